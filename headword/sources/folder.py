@@ -1,0 +1,53 @@
+"""Folders and small marker files, on any file system that Spark can read."""
+
+from __future__ import annotations
+
+from contextlib import closing
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A location on HDFS, an object store or local disk, reached with the session's Hadoop settings."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._hadoop_path(self.path)
+        self._system = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._system.exists(self._location)
+
+    def is_file(self) -> bool:
+        return self._system.isFile(self._location)
+
+    def names(self) -> list[str]:
+        """The sorted names of what lies directly inside; none if the folder does not exist."""
+        if not self.exists():
+            return []
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._location))
+
+    def size(self) -> int:
+        """The bytes of all files below the folder."""
+        return self._system.getContentSummary(self._location).getLength()
+
+    def create_file(self, name: str, text: str = "") -> None:
+        """Write a new file; it is an error if the name is taken."""
+        with closing(self._system.create(self._hadoop_path(self._location, name), False)) as stream:
+            stream.write(text.encode("utf-8"))
+
+    def read_file(self, name: str) -> str:
+        with closing(self._system.open(self._hadoop_path(self._location, name))) as stream:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+
+    def create_temporary(self) -> None:
+        """Make this folder, which must be new, and have it removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
