@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -9,10 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headword.corpus.network import Network
-from headword.plans.joins import SkewedRows, lookup_join
+from headword.plans.joins import Join, lookup_join, repeated_join
 from headword.plans.lineage import pin
 
-STEPS_PER_PIN = 5
+STEPS_PER_PIN = 6
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -28,12 +29,12 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _step(arcs: SkewedRows, ranks: DataFrame, damping: float, weight: float, small: bool) -> DataFrame:
+def _step(along_arcs: Join, ranks: DataFrame, damping: float, weight: float) -> DataFrame:
     """Pass rank along every arc. ``residual`` is what the plain update would add to the old rank."""
     is_loop = F.col("id") == F.col("to")
     own = [F.max(F.when(is_loop, F.col(name))).alias(name) for name in ("strength", "rank", "old_rank")]
     inflow = F.sum(F.col("rank") * F.col("weight") / F.col("strength"))
-    received = arcs.join(ranks.drop("residual"), small=small).groupBy("to").agg(inflow.alias("inflow"), *own)
+    received = along_arcs(ranks.drop("residual")).groupBy("to").agg(inflow.alias("inflow"), *own)
     update = (1 - damping) + damping * F.col("inflow")
     return received.select(
         F.col("to").alias("id"),
@@ -69,18 +70,18 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
     network = Network.from_edges(edges)
-    arcs = SkewedRows(network.arcs_with_loops(), ["id"])
-    # Ranks average 1 while iterating, so that no step needs the size of a language.
-    ranks = network.nodes.select("id", "strength", F.lit(1.0).alias("rank"), F.lit(1.0).alias("old_rank"))
-    weights = _chebyshev_weights(damping)
-    while True:
-        for weight in islice(weights, STEPS_PER_PIN):
-            ranks = _step(arcs, ranks, damping, weight, network.small)
-        ranks = pin(ranks)
-        if _relative_error_bound(ranks, network, damping) <= tolerance / (1 + tolerance):
-            break
-
-    sizes = network.nodes.groupBy("lang").agg(F.count("*").alias("n_nodes"))
+    sizes = network.nodes.groupBy("lang").agg(F.count("*").alias("n_nodes"), F.avg("strength").alias("average"))
     nodes = lookup_join(network.nodes, sizes, ["lang"], small=network.small)
+    # Ranks average 1 while iterating. In an undirected network they nearly follow strength, so they start there.
+    guess = (1 - damping) + damping * F.col("strength") / F.col("average")
+    ranks = nodes.select("id", "strength", guess.alias("rank"), guess.alias("old_rank"))
+    weights, error_bound = _chebyshev_weights(damping), math.inf
+    with repeated_join(network.arcs_with_loops(), "id", network.small, then_by="to") as along_arcs:
+        while error_bound > tolerance / (1 + tolerance):
+            for weight in islice(weights, STEPS_PER_PIN):
+                ranks = _step(along_arcs, ranks, damping, weight)
+            ranks = pin(ranks)
+            error_bound = _relative_error_bound(ranks, network, damping)
+
     score = (F.col("old_rank") + F.col("residual")) / F.col("n_nodes")
     return nodes.join(ranks.drop("strength"), "id").select("lang", "lemma", "strength", score.alias("score"))

@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 
 from headword.corpus.network import Network
 from headword.functions.arrays import best_by
-from headword.plans.joins import SkewedRows, lookup_join
+from headword.plans.joins import Join, lookup_join, repeated_join
 from headword.plans.lineage import pin
 
 # If all nodes moved at once, neighbours would swap places for ever; so each pass draws this share by lot.
 MOVING_PERCENT = 70
 
 
-def _move(arcs: SkewedRows, members: DataFrame, lot: int, small: bool) -> DataFrame:
+def _move(along_arcs: Join, members: DataFrame, lot: int, small: bool) -> DataFrame:
     """Let nodes ``(id, strength, community)`` join their best neighbouring community.
 
-    ``arcs`` carry ``pull``: the weight that chance gives their end ``to``, per unit of strength.
+    The arcs carry ``pull``: the weight that chance gives their end ``to``, per unit of strength.
     """
     volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
-    neighbours = arcs.join(lookup_join(members, volumes, ["community"], small=small), small=small)
+    neighbours = along_arcs(lookup_join(members, volumes, ["community"], small=small))
     ties = neighbours.groupBy("to", "pull", "community", "volume").agg(
         F.sum("weight").alias("weight"), F.max(F.when(F.col("id") == F.col("to"), F.col("strength"))).alias("own")
     )
@@ -43,10 +43,11 @@ def _local_communities(network: Network, resolution: float, lots: range) -> Data
     pulls = lookup_join(network.nodes, totals, ["lang"], small=network.small).select(
         F.col("id").alias("to"), (resolution * F.col("strength") / F.col("total")).alias("pull")
     )
-    arcs = SkewedRows(pin(lookup_join(network.arcs_with_loops(), pulls, ["to"], small=network.small)), ["id"])
+    arcs = lookup_join(network.arcs_with_loops(), pulls, ["to"], small=network.small)
     members = network.nodes.select("id", "strength", F.col("id").alias("community"))
-    for lot in lots:
-        members = pin(_move(arcs, members, lot, network.small))
+    with repeated_join(arcs, "id", network.small, then_by="to") as along_arcs:
+        for lot in lots:
+            members = pin(_move(along_arcs, members, lot, network.small))
     return members.select("id", "community")
 
 

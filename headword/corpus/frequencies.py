@@ -43,7 +43,7 @@ def batch_lemma_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
     ``top_form`` is the lemma's commonest written form, for display; ties go to the smallest.
     """
-    key = ["batch_id", "lang", "lemma"]
+    key = ["lemma", "lang", "batch_id"]
     return (
         word_occurrences(texts, lexicon)
         .groupBy(*key, "form")
@@ -55,6 +55,7 @@ def batch_lemma_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
             F.count("*").alias("n_forms"),
             best_by("form", "form_freq").alias("top_form"),
         )
+        .select("batch_id", "lang", "lemma", "freq", "n_texts", "n_forms", "top_form")
     )
 
 

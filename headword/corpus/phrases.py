@@ -70,9 +70,11 @@ def recurring_ngrams(texts: DataFrame, lexicon: Lexicon, max_n: int = 4, min_fre
         .where(F.col("written").isNotNull())
         .groupBy(*key, "written")
         .agg(F.count("*").alias("written_freq"))
-        .groupBy(*key)
+        # Phrases often start alike, so they sort much faster behind a hash.
+        .groupBy(F.xxhash64(*key).alias("key_hash"), *key)
         .agg(best_by("written", "written_freq").alias("original_form"), F.sum("written_freq").alias("freq"))
         .where(F.col("freq") >= min_freq)
+        .drop("key_hash")
     )
 
 

@@ -20,7 +20,7 @@ from headword.functions.arrays import collect_ordered
 from headword.functions.vectors import as_lists, as_matrix, hashed_noise, vector_sum
 from headword.operators.lexicon import Lexicon
 from headword.plans.identifiers import with_hashed_ids
-from headword.plans.joins import SkewedRows, fits_broadcast, lookup_join
+from headword.plans.joins import fits_broadcast, lookup_join, repeated_join
 from headword.plans.lineage import pin
 from headword.plans.ranking import top_per_group
 
@@ -119,27 +119,27 @@ def _normalize(masses: DataFrame, n_topics: int, small: bool) -> DataFrame:
     return with_totals.select("id", "lang", "lemma", F.zip_with("masses", "totals", chance).alias("chances"))
 
 
-def _with_chances(terms: SkewedRows, model: DataFrame, small: bool) -> DataFrame:
-    """Join the model to the terms and keep each text's rows adjacent, as a broadcast join does by itself."""
-    joined = terms.join(model.select("id", "chances"), small=small)
-    return joined if small else joined.repartition("text_id").sortWithinPartitions("text_id")
+def _by_text(terms: DataFrame, small: bool) -> DataFrame:
+    """Bring each text's rows together again after a join. A broadcast join has left them so."""
+    return terms if small else terms.repartition("text_id").sortWithinPartitions("text_id")
 
 
 def learn_topics(texts: DataFrame, lexicon: Lexicon, n_topics: int = 10, passes: int = 10, seed: int = 0) -> Topics:
     """Learn ``n_topics`` topics in each language, and the mix of every text that has a word."""
-    bags = pin(lemma_bags(texts, lexicon))
-    terms = bags.select("text_id", "lang", F.inline("terms"))
-    vocabulary, lemma_id = with_hashed_ids(terms.select("lang", "lemma").distinct(), ["lang", "lemma"])
-    terms = SkewedRows(terms.select("text_id", "lang", lemma_id("lang", "lemma").alias("id"), "tf"), ["id"])
+    terms = pin(lemma_bags(texts, lexicon)).select("text_id", "lang", F.inline("terms"))
+    vocabulary, identify = with_hashed_ids(terms.select("lang", "lemma").distinct(), ["lang", "lemma"])
+    terms = terms.select("text_id", "lang", identify("lang", "lemma").alias("id"), "tf")
 
-    noise = hashed_noise(F.col("id"), n_topics, seed)
-    masses = vocabulary.withColumn("masses", F.transform(noise, lambda value: 1 + START_NOISE * value))
+    start = F.transform(hashed_noise(F.col("id"), n_topics, seed), lambda noise: 1 + START_NOISE * noise)
+    masses = pin(vocabulary.withColumn("masses", start))
     small = fits_broadcast(masses)
     model = _normalize(masses, n_topics, small)
-    for _ in range(passes):
-        partial = _with_chances(terms, model, small).drop("lang").mapInArrow(_lemma_masses, "id long, masses array<double>")
-        summed = partial.groupBy("id").agg(vector_sum("masses", n_topics).alias("masses"))
-        model = _normalize(pin(summed.join(vocabulary, "id")), n_topics, small)
-
-    mixes = _with_chances(terms, model, small).mapInArrow(_text_mixes, "text_id long, lang string, mix array<double>")
-    return Topics(model.drop("id"), mixes)
+    with repeated_join(terms.drop("lang"), "id", small) as with_model:
+        for _ in range(passes):
+            rows = _by_text(with_model(model.select("id", "chances")), small)
+            partial = rows.mapInArrow(_lemma_masses, "id long, masses array<double>")
+            masses = partial.groupBy("id").agg(vector_sum("masses", n_topics).alias("masses"))
+            model = _normalize(pin(masses.join(vocabulary, "id")), n_topics, small)
+
+    rows = _by_text(lookup_join(terms, model.select("id", "chances"), ["id"], small=small), small)
+    return Topics(model.drop("id"), rows.mapInArrow(_text_mixes, "text_id long, lang string, mix array<double>"))

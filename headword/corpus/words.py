@@ -19,9 +19,9 @@ def resolved_texts(texts: DataFrame) -> DataFrame:
 
 
 def form_counts(texts: DataFrame) -> DataFrame:
-    """The vocabulary as ``(lang, form, freq)``, so that each form needs to be looked up only once."""
+    """The vocabulary as ``(form, lang, freq)``, so that each form needs to be looked up only once."""
     tokens = resolved_texts(texts).select("lang", F.explode(tokenize("text")).alias("form"))
-    return tokens.groupBy("lang", "form").agg(F.count("*").alias("freq"))
+    return tokens.groupBy("form", "lang").agg(F.count("*").alias("freq"))
 
 
 def word_lemmas(texts: DataFrame, lexicon: Lexicon) -> DataFrame:

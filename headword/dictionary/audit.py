@@ -31,7 +31,7 @@ def audit(lexicons: Mapping[str, Lexicon]) -> DataFrame:
         reduce(DataFrame.unionByName, named)
         .groupBy(*dictionary, "form", "lemma")
         .count()
-        .groupBy(*dictionary, "form")
+        .groupBy("form", *dictionary)
         .agg(
             F.sum("count").alias("n_rows"),
             F.bool_or(F.col("lemma").isNull()).alias("has_null"),
@@ -51,5 +51,5 @@ def audit(lexicons: Mapping[str, Lexicon]) -> DataFrame:
         "chained": F.col("leads_on"),
     }
     found = F.array_compact(F.array(*[F.when(applies, name) for name, applies in problems.items()]))
-    linked = lookup_join(forms, leading_on, [*dictionary, "lemma"], "left")
+    linked = lookup_join(forms, leading_on, ["lemma", *dictionary], "left")
     return linked.select(*dictionary, "form", F.explode(found).alias("problem"), "n_rows")

@@ -28,7 +28,7 @@ def _leaders(links: DataFrame, rank_of_one: Column, rank_of_other: Column) -> Da
         for end, rank in (("one", rank_of_one), ("other", rank_of_other))
     ]
     offers = links.select("lang", F.least(*ends).alias("offer"), F.explode(F.array("one", "other")).alias("word"))
-    return offers.groupBy("lang", "word").agg(F.min("offer")["word"].alias("leader"))
+    return offers.groupBy("word", "lang").agg(F.min("offer")["word"].alias("leader")).select("lang", "word", "leader")
 
 
 def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -89,5 +89,5 @@ def word_families(pairs: DataFrame) -> DataFrame:
     Returns ``(lang, word, family, family_size)``; a family is named after its smallest word.
     """
     words = _components(pairs)
-    families = words.groupBy("lang", "leader").agg(F.min("word").alias("family"), F.count("*").alias("family_size"))
+    families = words.groupBy("leader", "lang").agg(F.min("word").alias("family"), F.count("*").alias("family_size"))
     return lookup_join(words, pin(families), ["lang", "leader"]).select("lang", "word", "family", "family_size")

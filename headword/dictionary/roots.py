@@ -1,12 +1,12 @@
 """Repeating the lookup until it settles, since a lemma can itself be a form of another lemma.
 
-Each pass joins the table of jumps to itself and so doubles their length. A chain or circle of n
-entries therefore takes about log2(n) passes, and no row ever holds a whole path.
+Each pass joins the table of jumps to itself and so makes them several times longer. The number of
+passes grows only with the logarithm of the longest chain or circle, and no row holds a whole path.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headword.corpus.words import form_counts
@@ -14,51 +14,45 @@ from headword.operators.lexicon import Lexicon
 from headword.plans.joins import lookup_join, measure
 from headword.plans.lineage import pin
 
+JUMPS_PER_PASS = 4
 
-def _with_onward_jump(jumps: DataFrame, how: str, small: bool) -> DataFrame:
-    """Add to each jump, as struct ``onward``, the jump that starts where it lands."""
-    values = [name for name in jumps.columns if name not in ("lang", "form")]
-    onward = jumps.select("lang", F.struct(*values).alias("onward"), F.col("form").alias("target"))
-    return lookup_join(jumps, onward, ["lang", "target"], how, small=small)
+
+def _lengthen(jumps: DataFrame, how: str, small: bool, **combined: Column) -> DataFrame:
+    """Chain jumps from ``form`` to ``target``. ``combined`` merges a jump's columns with the ``onward`` one's."""
+    onward = jumps.select("lang", F.struct(*combined).alias("onward"), F.col("form").alias("target"))
+    for _ in range(JUMPS_PER_PASS - 1):
+        jumps = lookup_join(jumps, onward, ["target", "lang"], how, small=small).withColumns(combined).drop("onward")
+    return pin(jumps)
 
 
 def _circles(links: DataFrame) -> DataFrame:
     """The forms that lie on a circle of links, with the circle's smallest form as ``root``.
 
-    Jumps that run off the end of a chain drop out. Once a doubling leaves the set of landing places
-    as it was, those places are the circles.
+    Jumps that run off the end of a chain drop out. Once a pass leaves the set of landing places as
+    it was, those places are the circles. A jump carries the smallest form that it passes.
     """
     n_targets = F.count_distinct("lang", "target")
     jumps = links.withColumn("root", F.col("form"))
     facts = measure(jumps, n_targets=n_targets)
     while facts.n_targets:
-        doubled = _with_onward_jump(jumps, "inner", facts.small).select(
-            "lang",
-            "form",
-            "onward.target",
-            F.least("root", "onward.root").alias("root"),
-            (F.col("onward.root") < F.col("root")).alias("lowered"),
-        )
-        doubled = pin(doubled)
-        before, facts = facts, measure(doubled, n_targets=n_targets, lowered=F.bool_or("lowered"))
-        jumps = doubled.drop("lowered")
+        jumps = jumps.withColumn("old_root", F.col("root"))
+        jumps = _lengthen(jumps, "inner", facts.small, target=F.col("onward.target"), root=F.least("root", "onward.root"))
+        lowered = F.bool_or(F.col("root") != F.col("old_root"))
+        before, facts = facts, measure(jumps, n_targets=n_targets, lowered=lowered)
         if facts.n_targets == before.n_targets and not facts.lowered:
             break
     landing_places = jumps.select("lang", F.col("target").alias("form")).distinct()
-    return jumps.join(landing_places, ["lang", "form"], "left_semi").select("lang", "form", "root")
+    return jumps.join(landing_places, ["form", "lang"], "left_semi").select("lang", "form", "root")
 
 
 def _chain_ends(links: DataFrame) -> DataFrame:
     """Follow links without circles to their ends, as ``(lang, form, target, hops)``."""
-    jumps = pin(links.withColumn("hops", F.lit(1).cast("long")))
-    span = 1
+    target = F.coalesce("onward.target", "target")
+    hops = F.col("hops") + F.coalesce("onward.hops", F.lit(0))
+    jumps, span = links.withColumn("hops", F.lit(1).cast("long")), 1
     # A jump that is shorter than the span has reached the end of its chain.
     while (facts := measure(jumps, longest=F.max("hops"))).longest == span:
-        target = F.coalesce("onward.target", "target")
-        hops = F.col("hops") + F.coalesce("onward.hops", F.lit(0))
-        doubled = _with_onward_jump(jumps, "left", facts.small)
-        jumps = pin(doubled.select("lang", "form", target.alias("target"), hops.alias("hops")))
-        span *= 2
+        jumps, span = _lengthen(jumps, "left", facts.small, target=target, hops=hops), span * JUMPS_PER_PASS
     return jumps
 
 

@@ -12,18 +12,17 @@ from headword.plans.joins import lookup_join
 from headword.plans.lineage import pin
 
 
-def _gap_patterns(words: DataFrame, word: Column) -> DataFrame:
-    """Add one row per way to put a gap in the word, over a character or between two, as hash ``pattern``.
+def _with_variants(words: DataFrame) -> DataFrame:
+    """Add a row for ``form`` itself and for each way to delete one of its characters, as hash ``variant``.
 
-    Two words differ by one character exactly if they share a pattern in which at least one of them
-    has a character under the gap. So a pattern is shared by at most one word per character of the
-    alphabet, and no join key is hot, however many words share a stem or an ending.
+    Two words that differ by one character always share a variant. A variant is shared only by words
+    that are one insertion away from it, so no join key is hot, however many words have the same
+    stem or ending.
     """
-    slot = F.col("slot")
-    before = F.shiftright(slot, 1)
-    pattern = F.xxhash64("lang", before, F.left(word, before), F.substr(word, before + 1 + slot % 2))
-    slots = words.withColumn("slot", F.explode(F.sequence(F.lit(0), 2 * F.length(word))))
-    return slots.withColumn("pattern", pattern).drop("slot")
+    gap = F.col("gap")
+    variant = F.xxhash64("lang", F.concat(F.left("form", gap), F.substr("form", gap + 2)))
+    gaps = words.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length("form"))))
+    return gaps.withColumn("variant", variant).drop("gap")
 
 
 def nearest_known_forms(texts: DataFrame, lexicon: Lexicon, min_length: int = 5) -> DataFrame:
@@ -33,23 +32,23 @@ def nearest_known_forms(texts: DataFrame, lexicon: Lexicon, min_length: int = 5)
     ``known_form`` is the one that the corpus uses most; ties go to the smallest.
     """
     entries = lexicon.entries.drop("model")
-    vocabulary = pin(form_counts(texts).join(entries, ["lang", "form"], "full").fillna(0, ["freq"]))
+    vocabulary = pin(form_counts(texts).join(entries, ["form", "lang"], "full").fillna(0, ["freq"]))
     vocabulary = vocabulary.withColumn("length", F.length("form"))
     known = vocabulary.where(F.col("lemma").isNotNull())
     unknown = vocabulary.where(F.col("lemma").isNull() & (F.col("length") >= min_length) & is_word("form"))
-    # Tokens of thousands of characters are costly to cut into patterns, and no entry is about as long.
+    # Tokens of thousands of characters are costly to vary, and pointless unless an entry is about as long.
     length = F.col("length")
     near_lengths = known.select("lang", F.explode(F.sequence(length - 1, length + 1)).alias("length")).distinct()
     unknown = lookup_join(unknown, near_lengths, ["lang", "length"], "left_semi")
 
-    targets = _gap_patterns(known, F.col("form")).select(
-        "lang", "pattern", F.struct((-F.col("freq")).alias("rarity"), "form", "lemma").alias("target")
-    )
+    target = F.struct((-F.col("freq")).alias("rarity"), "form", "lemma", "lang")
+    targets = _with_variants(known).select("variant", target.alias("target"))
+    # Spark's size estimate overlooks the explode, so the hint keeps it from broadcasting the variants.
     matches = (
-        _gap_patterns(unknown.select("lang", "form", "freq"), F.col("form"))
-        .join(targets.hint("merge"), ["lang", "pattern"])
-        .where(F.levenshtein("form", "target.form", 1) == 1)
-        .groupBy("lang", "form", "freq")
+        _with_variants(unknown.select("lang", "form", "freq"))
+        .join(targets.hint("merge"), "variant")
+        .where(F.when(F.col("lang") == F.col("target.lang"), F.levenshtein("form", "target.form", 1)) == 1)
+        .groupBy("form", "lang", "freq")
         .agg(F.collect_set("target").alias("targets"))
     )
     best = F.array_min("targets")

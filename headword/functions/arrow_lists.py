@@ -1,20 +1,11 @@
-"""Helpers for Arrow functions that map token lists to token lists."""
+"""A helper for Arrow functions that map token lists to token lists."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import pyarrow as pa
 import pyarrow.compute as pc
 
 
-def map_distinct(values: pa.Array, convert: Callable) -> pa.Array:
-    """Convert Arrow values to strings, calling ``convert`` once per distinct value; null stays null."""
-    encoded = values.dictionary_encode()
-    distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-    return pa.array(list(map(convert, distinct)), pa.string()).take(encoded.indices)
-
-
 def refill(lists: pa.Array, items: pa.Array) -> pa.Array:
     """Lists shaped like ``lists`` that hold ``items`` in place of ``lists.flatten()``."""
     return pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), items, mask=lists.is_null())

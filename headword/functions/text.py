@@ -41,9 +41,14 @@ def mask_non_words(tokens: Column | str) -> Column:
     return F.transform(tokens, lambda token: F.when(is_word(token), token))
 
 
+def strip_padding(text: Column | str) -> Column:
+    """Strip spaces and control characters from both ends; Spark's ``trim`` would leave the latter."""
+    return F.btrim(text, F.lit(PADDING))
+
+
 def join_lemmas(lemmas: Column | str) -> Column:
-    """Join lemmas with single spaces and strip spaces and control characters from both ends."""
-    return F.btrim(F.array_join(lemmas, " "), F.lit(PADDING))
+    """Join a list of lemmas with single spaces and strip the padding."""
+    return strip_padding(F.array_join(lemmas, " "))
 
 
 def utf16_order(text: Column | str) -> Column:

@@ -9,12 +9,14 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from headword.functions.arrow_lists import map_distinct, refill
+from headword.functions.arrow_lists import refill
 
 
 def _respell(tokens: Column, spelling: Callable[[str], str]) -> Column:
     def respell(lists: pa.Array) -> pa.Array:
-        return refill(lists, map_distinct(lists.flatten(), spelling))
+        encoded = lists.flatten().dictionary_encode()
+        respelled = [spelling(token) for token in encoded.dictionary.to_numpy(zero_copy_only=False)]
+        return refill(lists, pa.array(respelled, lists.type.value_type).take(encoded.indices))
 
     return F.arrow_udf(respell, "array<string>")(tokens)
 

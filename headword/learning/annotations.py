@@ -52,7 +52,7 @@ def train_lexicon(sentences: DataFrame) -> DataFrame:
     have this label, and ``n_tokens``, all its labelled tokens.
     """
     votes = labelled_tokens(in_fold(sentences, TRAIN)).groupBy("lang", "form", "lemma").count()
-    winners = votes.groupBy("lang", "form").agg(
+    winners = votes.groupBy("form", "lang").agg(
         best_by("lemma", "count").alias("lemma"), F.max("count").alias("support"), F.sum("count").alias("n_tokens")
     )
     return winners.select("lang", "form", model_name(F.col("lang")).alias("model"), "lemma", "support", "n_tokens")
@@ -69,7 +69,7 @@ def score_lexicons(sentences: DataFrame, lexicons: Mapping[str, Lexicon]) -> Dat
     named = [lexicon.entries.withColumn("dictionary", F.lit(name)) for name, lexicon in lexicons.items()]
     is_right = F.coalesce("lemma", "form") == F.col("label")
     return (
-        trials.join(reduce(DataFrame.unionByName, named), ["dictionary", "lang", "form"], "left")
+        trials.join(reduce(DataFrame.unionByName, named), ["form", "lang", "dictionary"], "left")
         .groupBy("lang", "dictionary")
         .agg(
             F.sum("count").alias("n_tokens"),

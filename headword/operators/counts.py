@@ -37,7 +37,7 @@ def _collisions(counts: DataFrame, lexicon: Lexicon, form_col: str, group_cols:
     forms = counted.groupBy(*group_cols, "lang", F.col(form_col).alias("form")).agg(F.sum("freq").alias("freq"))
     return (
         lemmatize(forms, lexicon, "form", "lemma")
-        .groupBy(*group_cols, "lang", "lemma")
+        .groupBy("lemma", "lang", *group_cols)
         .agg(
             F.min_by(F.struct("form", "freq"), utf16_order("form")).alias("first"),
             F.count("*").alias("n_forms"),

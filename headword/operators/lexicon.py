@@ -5,24 +5,17 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import cached_property
 
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headword.functions.arrays import collect_ordered
-from headword.functions.arrow_lists import map_distinct, refill
 from headword.functions.language import language_code, model_name, resolve_language
+from headword.operators.row_lookup import Result, broadcast_entries, look_up_in_row
 from headword.plans.joins import fits_broadcast, lookup_join
 from headword.plans.lineage import pin
 
 
-def _entry_keys(langs: pa.Array, forms: pa.Array) -> pa.Array:
-    """Language and form as one key, joined by a byte that UTF-8 never uses."""
-    return pc.binary_join_element_wise(langs.cast(pa.binary()), forms.cast(pa.binary()), b"\xff")
-
-
 class Lexicon:
     """The dictionaries of any number of languages, given as rows ``(lang, model, form, lemma)``.
 
@@ -50,14 +43,14 @@ class Lexicon:
     @cached_property
     def entries(self) -> DataFrame:
         """What lookup gives: ``(lang, form, model, lemma)``, one row per language and form."""
-        smallest = self.usable.groupBy("lang", "form").agg(F.min("lemma").alias("lemma"))
+        smallest = self.usable.groupBy("form", "lang").agg(F.min("lemma").alias("lemma"))
         return smallest.select("lang", "form", model_name(F.col("lang")).alias("model"), "lemma")
 
     @cached_property
     def ambiguous(self) -> DataFrame:
         """The forms with several lemmas, as ``(lang, form, candidates)`` with the lemmas in order."""
-        lemmas = self.usable.groupBy("lang", "form").agg(F.sort_array(F.collect_set("lemma")).alias("candidates"))
-        return lemmas.where(F.size("candidates") > 1)
+        lemmas = self.usable.groupBy("form", "lang").agg(F.sort_array(F.collect_set("lemma")).alias("candidates"))
+        return lemmas.where(F.size("candidates") > 1).select("lang", "form", "candidates")
 
     @cached_property
     def languages(self) -> DataFrame:
@@ -94,53 +87,41 @@ class Lexicon:
         output_col: str = "lemmas",
         *,
         lang: Column | str | None = None,
-        keep_unknown: bool = True,
+        result: Result = "lemmas",
     ) -> DataFrame:
         """Add the lemmas of the token list ``tokens``, one per token and in order.
 
-        An unknown token is its own lemma, or null if ``keep_unknown`` is off. Null tokens and null
-        lists stay null. Small dictionaries are broadcast and no row is shuffled. Larger ones are
-        joined to the tokens, which a stream has to do inside ``foreachBatch``.
+        The ``result`` is the list of ``"lemmas"``, in which an unknown token is its own lemma; the
+        list of ``"matches"``, in which it is null; or the lemmas ``"joined"`` by spaces. Null lists
+        stay null, and so do null tokens, of which a list to be joined must have none.
+
+        Small dictionaries are broadcast and no row is shuffled. Larger ones are joined to the
+        tokens, which a stream has to do inside ``foreachBatch``.
         """
         resolved = resolve_language(language_code(lang))
         if self.is_small:
-            return df.withColumn(output_col, self._lookup_in_place(resolved, tokens, keep_unknown))
+            return df.withColumn(output_col, look_up_in_row(self._broadcast, resolved, tokens, result))
         if df.isStreaming:
             raise ValueError("These dictionaries are too large to broadcast; look up each portion in foreachBatch.")
-        return self._lookup_by_join(df, resolved, tokens, output_col, keep_unknown)
-
-    def _match(self, probes: DataFrame) -> DataFrame:
-        entries = self.entries.select("lang", "form", "lemma").toDF("_lang", "_form", "_lemma")
-        return lookup_join(probes, entries, ["_lang", "_form"], "left", small=self.is_small)
+        return self._lookup_by_join(df, resolved, tokens, output_col, result)
 
     @cached_property
     def _broadcast(self) -> Broadcast:
-        """The entries as a hash table on every executor; used only where :attr:`is_small` holds."""
-        # A later pair replaces an earlier one, so in descending order each form ends with its smallest lemma.
-        pairs = self.usable.toArrow().sort_by([("lemma", "descending")])
-        lemmas = dict(zip(_entry_keys(pairs["lang"], pairs["form"]).to_numpy(), pairs["lemma"].to_numpy()))
-        return self.rows.sparkSession.sparkContext.broadcast(lemmas)
-
-    def _lookup_in_place(self, lang: Column, tokens: Column, keep_unknown: bool) -> Column:
-        """Spark's own maps are searched entry by entry, and a join would have to shuffle every text."""
-        dictionary = self._broadcast
-
-        def look_up(langs: pa.Array, lists: pa.Array) -> pa.Array:
-            forms = lists.flatten()
-            keys = _entry_keys(langs.take(pc.list_parent_indices(lists)), forms)
-            lemmas = map_distinct(keys, dictionary.value.get)
-            return refill(lists, pc.coalesce(lemmas, forms) if keep_unknown else lemmas)
+        return broadcast_entries(self.usable)
 
-        return F.arrow_udf(look_up, "array<string>")(lang, tokens)
+    def _match(self, probes: DataFrame) -> DataFrame:
+        entries = self.entries.select("lang", "form", "lemma").toDF("_lang", "_form", "_lemma")
+        return lookup_join(probes, entries, ["_form", "_lang"], "left", small=self.is_small)
 
     def _lookup_by_join(
-        self, df: DataFrame, lang: Column, tokens: Column, output_col: str, keep_unknown: bool
+        self, df: DataFrame, lang: Column, tokens: Column, output_col: str, result: Result
     ) -> DataFrame:
         # Pinning fixes the row numbers, so the input needs no key and retried tasks agree.
         rows = pin(df.withColumns({"_row": F.monotonically_increasing_id(), "_lang": lang, "_tokens": tokens}))
-        matched = self._match(rows.select("_row", "_lang", F.posexplode("_tokens").alias("_pos", "_form")))
-        lemma = F.coalesce("_lemma", "_form") if keep_unknown else F.col("_lemma")
-        lists = matched.groupBy("_row").agg(collect_ordered(lemma, F.col("_pos")).alias("_lemmas"))
+        forms = rows.select("_row", "_lang", F.posexplode("_tokens").alias("_pos", "_form"))
+        lemma = F.col("_lemma") if result == "matches" else F.coalesce("_lemma", "_form")
+        lists = self._match(forms).groupBy("_row").agg(collect_ordered(lemma, F.col("_pos")).alias("_lemmas"))
         # Rows without a list of lemmas had a null or empty list of tokens, and keep that.
-        joined = rows.join(lists, "_row", "left").withColumn(output_col, F.coalesce("_lemmas", "_tokens"))
-        return joined.drop("_row", "_lang", "_tokens", "_lemmas")
+        lemmas = F.coalesce("_lemmas", "_tokens")
+        found = F.array_join(lemmas, " ") if result == "joined" else lemmas
+        return rows.join(lists, "_row", "left").withColumn(output_col, found).drop("_row", "_lang", "_tokens", "_lemmas")

@@ -1,0 +1,62 @@
+"""Looking up a row's tokens where the row is, for dictionaries that are measured to be small.
+
+Spark has no built-in for this. Its maps are searched entry by entry, and exploding the tokens for a
+join means shuffling the whole corpus to put each text together again. Here a batch of token lists
+goes through a few Arrow kernels, and no Python code runs per row or token.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from typing import Literal
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from headword.functions.arrow_lists import refill
+
+Result = Literal["lemmas", "matches", "joined"]
+Batches = Iterator[tuple[pa.Array, pa.Array]]
+
+
+def _keys(langs: pa.Array, forms: pa.Array) -> pa.Array:
+    """Language and form as one key, joined by a byte that UTF-8 never uses."""
+    return pc.binary_join_element_wise(langs.cast(pa.binary()), forms.cast(pa.binary()), b"\xff")
+
+
+def broadcast_entries(usable: DataFrame) -> Broadcast:
+    """Broadcast rows ``(lang, form, lemma)``, sorted so that a form's first match is its smallest lemma."""
+    pairs = usable.toArrow().sort_by("lemma")
+    entries = _keys(pairs["lang"], pairs["form"]).combine_chunks(), pairs["lemma"].combine_chunks()
+    return usable.sparkSession.sparkContext.broadcast(entries)
+
+
+def _merged(batches: Batches, min_size: int) -> Batches:
+    """Merge batches until each has about ``min_size`` tokens."""
+    held, size = [], 0
+    for langs, lists in batches:
+        held.append((langs, lists))
+        size += len(lists) + len(lists.values)
+        if size >= min_size:
+            yield tuple(map(pa.concat_arrays, zip(*held)))
+            held, size = [], 0
+    if held:
+        yield tuple(map(pa.concat_arrays, zip(*held)))
+
+
+def look_up_in_row(entries: Broadcast, lang: Column, tokens: Column, result: Result) -> Column:
+    """Look up a list of tokens in :func:`broadcast_entries`; ``result`` is as in ``Lexicon.lookup_lists``."""
+
+    def look_up(batches: Batches) -> Iterator[pa.Array]:
+        keys, lemmas = entries.value
+        # Each search hashes the whole dictionary, which pays only for at least as many tokens.
+        for langs, lists in _merged(batches, len(keys)):
+            forms = lists.flatten()
+            matches = lemmas.take(pc.index_in(_keys(langs.take(pc.list_parent_indices(lists)), forms), keys))
+            found = refill(lists, matches if result == "matches" else pc.coalesce(matches, forms))
+            yield pc.binary_join(found, pa.scalar(" ", forms.type)) if result == "joined" else found
+
+    return F.arrow_udf(look_up, "string" if result == "joined" else "array<string>")(lang, tokens)

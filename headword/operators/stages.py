@@ -55,7 +55,7 @@ class LemmaStage(_ColumnStage):
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         lang, tokens = F.col(self.getOrDefault(self.langCol)), F.col(self.getInputCol())
-        looked_up = self.lexicon.lookup_lists(dataset, tokens, "_found", lang=lang, keep_unknown=False)
+        looked_up = self.lexicon.lookup_lists(dataset, tokens, "_found", lang=lang, result="matches")
         annotations = F.when(lang.isNotNull(), zip_named(token=tokens, lemma="_found"))
         return looked_up.withColumn(self.getOutputCol(), annotations).drop("_found")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headword.functions.language import language_code, resolve_language
-from headword.functions.text import join_lemmas, tokenize
+from headword.functions.text import join_lemmas, strip_padding, tokenize
 from headword.functions.unicode_forms import composed, composed_lower
 from headword.operators.lexicon import Lexicon
 
@@ -34,8 +34,8 @@ def require_dictionaries(df: DataFrame, lexicon: Lexicon, *, lang: Column | str
         raise MissingDictionaryError([row.lang for row in missing])
 
 
-def _finished_text(text_col: str, lemmas: Column, lang: Column | str | None) -> Column:
-    return F.when(language_code(lang).isNull(), F.col(text_col)).otherwise(join_lemmas(lemmas))
+def _unless_without_language(lemmatized: Column, text_col: str, lang: Column | str | None) -> Column:
+    return F.when(language_code(lang).isNull(), F.col(text_col)).otherwise(lemmatized)
 
 
 def _first_present(preferred: Column | str, fallback: Column | str) -> Column:
@@ -59,8 +59,9 @@ def lemmatize(
     """
     if strict:
         require_dictionaries(df, lexicon, lang=lang)
-    looked_up = lexicon.lookup_lists(df, tokenize(text_col), "_found", lang=lang)
-    return looked_up.withColumn(output_col, _finished_text(text_col, F.col("_found"), lang)).drop("_found")
+    looked_up = lexicon.lookup_lists(df, tokenize(text_col), "_found", lang=lang, result="joined")
+    lemmatized = _unless_without_language(strip_padding("_found"), text_col, lang)
+    return looked_up.withColumn(output_col, lemmatized).drop("_found")
 
 
 def lemmatize_with_fallback(
@@ -77,12 +78,12 @@ def lemmatize_with_fallback(
     spelled = df.withColumn("_written", tokenize(text_col)).withColumn(
         "_spellings", F.concat(tokens, composed(tokens), composed_lower(tokens))
     )
-    looked_up = lexicon.lookup_lists(spelled, F.col("_spellings"), "_found", lang=lang, keep_unknown=False)
+    looked_up = lexicon.lookup_lists(spelled, F.col("_spellings"), "_found", lang=lang, result="matches")
     exact, as_composed, as_lower = (F.slice("_found", length * attempt + 1, length) for attempt in range(3))
     best = looked_up.withColumn("_best", _first_present(exact, _first_present(as_composed, as_lower)))
     n_rescued = F.array_size(F.array_compact("_best")) - F.array_size(F.array_compact(exact))
     results = {
-        "lemmatized": _finished_text(text_col, _first_present("_best", tokens), lang),
+        "lemmatized": _unless_without_language(join_lemmas(_first_present("_best", tokens)), text_col, lang),
         "n_rescued": F.coalesce(n_rescued, F.lit(0)).cast("long"),
     }
     return best.withColumns(results).drop("_written", "_spellings", "_found", "_best")

@@ -1 +1,6 @@
-"""Plan shapes that keep a job balanced and recoverable on large, skewed input."""
+"""Plan shapes that keep a job balanced and recoverable on large, skewed input.
+
+One habit runs through the whole library: where Spark groups or joins by sorting, the key with the
+most distinct values is named first, as in ``(form, lang)``. The sorter keeps the first eight bytes
+of that key at hand and has to fetch the rows only to break ties.
+"""

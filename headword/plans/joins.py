@@ -6,13 +6,14 @@ one task. A table that is measured to be small is broadcast; for any other, hot
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from headword.plans.lineage import cached
 from headword.plans.settings import broadcast_limit, shuffle_partitions
 
 # What a hash table spends per row and per value, besides the bytes of strings.
@@ -22,6 +23,8 @@ SLOT_BYTES = 8
 HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.02
 
+Join = Callable[[DataFrame], DataFrame]
+
 
 def _value_bytes(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, (T.StringType, T.BinaryType)):
@@ -49,41 +52,61 @@ def fits_broadcast(table: DataFrame) -> bool:
     return measure(table).small
 
 
-class SkewedRows:
-    """The large side of a join. Keep it to join many times without looking for hot keys again."""
+def _salts(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Over how many tasks to spread each key. The sample decides only that, never which rows match."""
+    key_hash = F.xxhash64(*keys)
+    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(key_hash.alias("key_hash")).count()
+    hottest = counts.where(F.col("count") > 1).orderBy(F.desc("count")).limit(HOT_KEYS).collect()
+    is_hot = key_hash.isin([row.key_hash for row in hottest])
+    return F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        self.rows = rows
-        self.keys = list(keys)
 
-    @cached_property
-    def _is_hot(self) -> Column:
-        """The sample decides only which keys are spread out, never which rows match."""
-        key_hash = F.xxhash64(*self.keys)
-        counts = self.rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(key_hash.alias("key_hash")).count()
-        hottest = counts.orderBy(F.desc("count")).limit(HOT_KEYS).collect()
-        return key_hash.isin([row.key_hash for row in hottest])
+def _spread_out(rows: DataFrame, salts: Column) -> DataFrame:
+    """Salting by source partition spreads even identical rows, and a retried task salts them alike."""
+    return rows.withColumn("_salt", F.spark_partition_id() % salts)
 
-    def join(self, table: DataFrame, how: str = "inner", *, small: bool | None = None) -> DataFrame:
-        """Join to ``table``, which has few rows per key and key columns of the same types.
 
-        ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``small`` if
-        :func:`fits_broadcast` was already asked about the table or about one that bounds it.
-        """
-        if fits_broadcast(table) if small is None else small:
-            return self.rows.join(F.broadcast(table), self.keys, how)
-        if self.rows.isStreaming:
-            # A stream cannot be sampled ahead, but there a key never has more rows than one portion.
-            return self.rows.join(table, self.keys, how)
-        # Salting by source partition spreads even identical rows, and a retried task salts alike.
-        salts = F.when(self._is_hot, shuffle_partitions(table.sparkSession)).otherwise(1)
-        spread = self.rows.withColumn("_salt", F.spark_partition_id() % salts)
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return spread.join(copies, [*self.keys, "_salt"], how).drop("_salt")
+def _copied(table: DataFrame, salts: Column) -> DataFrame:
+    return table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, small: bool | None = None
 ) -> DataFrame:
-    """Join once through :class:`SkewedRows`. Pin ``table`` first if it is costly, as it is read twice."""
-    return SkewedRows(rows, keys).join(table, how, small=small)
+    """Join ``rows`` to ``table``, which has few rows per key and key columns of the same types.
+
+    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``small`` if
+    :func:`fits_broadcast` was already asked about the table, or about one that bounds its size.
+    Otherwise it is asked here, so pin a table that is costly to compute.
+    """
+    if fits_broadcast(table) if small is None else small:
+        return rows.join(F.broadcast(table), list(keys), how)
+    if rows.isStreaming:
+        # A stream cannot be sampled ahead, but there a key never has more rows than one portion.
+        return rows.join(table, list(keys), how)
+    salts = _salts(rows, keys)
+    return _spread_out(rows, salts).join(_copied(table, salts), [*keys, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def repeated_join(rows: DataFrame, key: str, small: bool, *, then_by: str | None = None) -> Iterator[Join]:
+    """Yield an inner :func:`lookup_join` for iterative jobs, which shuffles ``rows`` only once.
+
+    If the tables to come are ``small``, the rows are laid out for a grouping by ``then_by``, which
+    must have at most one row per key in each group. Pin what is needed after the block.
+    """
+    if small:
+        placed = rows.repartition(then_by) if then_by else rows
+    else:
+        salts = _salts(rows, [key])
+        placed = _spread_out(rows, salts).repartition(key, "_salt").sortWithinPartitions(key, "_salt")
+
+    def join(table: DataFrame) -> DataFrame:
+        if small:
+            return placed.join(F.broadcast(table), key)
+        return placed.join(_copied(table, salts), [key, "_salt"]).drop("_salt")
+
+    with cached(placed):
+        # Later plans can rely on the layout only once the cache is filled.
+        placed.write.save(format="noop", mode="append")
+        yield join

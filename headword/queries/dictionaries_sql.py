@@ -86,28 +86,33 @@ SELECT lang, form, options.lemma, options.lemma = tokens.lemma AS chosen, count(
 FROM options JOIN tokens USING (lang, form) GROUP BY ALL
 """
 
+
+def _cuts(words: str) -> str:
+    """Each word whole, as cut 0, and without its first, second, ... character."""
+    return f"""(
+  SELECT *, left(form, greatest(cut - 1, 0)) || substr(form, cut + 1) AS rest
+  FROM (
+    SELECT *, unnest(range(length(form) + 1)) AS cut
+    FROM {words} WHERE length(form) <= (SELECT max(length(form)) + 1 FROM entries)
+  )
+)"""
+
+
 NEAREST_KNOWN_FORMS = f"""
 WITH {TOKENS},
 strangers AS (SELECT lang, form, count(*) AS freq FROM words WHERE NOT known AND length(form) >= 5 GROUP BY ALL),
 targets AS (
   SELECT lang, form, entries.lemma, count(pos) AS uses FROM entries LEFT JOIN tokens USING (lang, form) GROUP BY ALL
 ),
-cuts AS (
-  SELECT lang, form, is_target, i, substr(form, 1, i - 1) || substr(form, i + 1) AS rest
-  FROM (
-    SELECT *, unnest(range(1, length(form) + 1)) AS i
-    FROM (SELECT lang, form, false AS is_target FROM strangers UNION ALL SELECT lang, form, true FROM targets)
-  )
-),
+stranger_cuts AS {_cuts("strangers")},
+target_cuts AS {_cuts("targets")},
 near AS (
-  SELECT lang, form, rest AS known_form FROM cuts WHERE NOT is_target
-  UNION SELECT lang, rest, form FROM cuts WHERE is_target
-  UNION SELECT lang, s.form, t.form FROM cuts s JOIN cuts t USING (lang, i, rest) WHERE t.is_target AND NOT s.is_target
+  SELECT DISTINCT lang, s.form, freq, t.form AS known_form, lemma, uses
+  FROM stranger_cuts s JOIN target_cuts t USING (lang, rest) WHERE s.cut = t.cut OR s.cut = 0 OR t.cut = 0
 )
-SELECT near.lang, near.form, first(known_form ORDER BY uses DESC, known_form) AS known_form,
+SELECT lang, form, first(known_form ORDER BY uses DESC, known_form) AS known_form,
   first(lemma ORDER BY uses DESC, known_form) AS lemma, count(*) AS n_candidates, freq
-FROM near JOIN strangers USING (lang, form) JOIN targets ON targets.lang = near.lang AND targets.form = known_form
-GROUP BY near.lang, near.form, freq
+FROM near GROUP BY lang, form, freq
 """
 
 ROOTS = f"""

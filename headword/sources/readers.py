@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headword.functions.language import resolve_code
 from headword.operators.lexicon import Lexicon
@@ -19,15 +20,17 @@ def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small scan out to all cores; a large one is returned as it is, without a shuffle.
+    """Deal a scan out to all cores if it would leave most of them idle; any other is not shuffled.
 
     A Parquet row group is read by one task, so a few compact files would otherwise be tokenized
     by a few cores while the others wait.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if len(rows.inputFiles()) * 2 <= cores and rows.rdd.getNumPartitions() <= cores:
-        return rows.repartition(cores)
-    return rows
+    busy = rows.rdd.getNumPartitions()
+    if cores < 2 * busy <= 2 * cores:
+        # Files were split by size to give every core a task, but only splits with a row group have rows.
+        busy = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(cores) if 2 * busy <= cores else rows
 
 
 def read_texts(spark: SparkSession, path: str) -> DataFrame:

@@ -66,7 +66,7 @@ def first_sightings(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     stamped = resolved_texts(texts).withColumn("portion_time", F.current_timestamp())
     forms = stamped.withColumn("form", F.explode(F.array_distinct(tokenize("text"))))
     sighting = F.struct("arrived_at", "text_id", "portion_time")
-    earliest = unknown_words(forms, lexicon).groupBy("lang", "form").agg(F.min(sighting).alias("first"))
+    earliest = unknown_words(forms, lexicon).groupBy("form", "lang").agg(F.min(sighting).alias("first"))
     return earliest.where(F.col("first.portion_time") == F.current_timestamp()).select(
         "lang", "form", F.col("first.text_id").alias("first_text_id"), utc_date("first.arrived_at").alias("first_day")
     )
