@@ -12,6 +12,7 @@ from typing import Literal, get_args, get_origin, get_type_hints
 from pyspark.sql import SparkSession
 
 from headword.jobs import corpus, dictionaries, learning, lemmatizing, requests, tables
+from headword.queries import by_name
 from headword.sources.table import Table
 from headword.streaming import lemmatizing as lemmatizing_streams
 from headword.streaming import requests as request_streams
@@ -48,8 +49,8 @@ JOBS = (
     vocabulary_streams.stream_unknown_forms,
     request_streams.serve_requests,
     request_streams.stream_request_health,
-    tables.query,
     tables.compact,
+    by_name.query,
 )
 
 

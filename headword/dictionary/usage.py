@@ -54,9 +54,9 @@ def coverage(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def unknown_words(forms: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Keep the rows whose ``form`` is a word that its language has a dictionary for, but no entry."""
-    served = lookup_join(forms, lexicon.languages, ["lang"], "left_semi", small=lexicon.is_small or None)
-    known = lexicon.entries.select("lang", "form")
-    return lookup_join(served, known, ["lang", "form"], "left_anti", small=lexicon.is_small).where(is_word("form"))
+    key = ["form", "lang"]
+    known = lexicon.entries.select(*key)
+    return lookup_join(lexicon.served_rows(forms), known, key, "left_anti", small=lexicon.is_small).where(is_word("form"))
 
 
 def _form_occurrences(texts: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -27,10 +28,11 @@ class Folder:
         return self._system.isFile(self._location)
 
     def names(self) -> list[str]:
-        """The sorted names of what lies directly inside; none if the folder does not exist."""
+        """The sorted names of what lies directly inside, without dot files; none if there is no folder."""
         if not self.exists():
             return []
-        return sorted(status.getPath().getName() for status in self._system.listStatus(self._location))
+        names = (status.getPath().getName() for status in self._system.listStatus(self._location))
+        return sorted(name for name in names if not name.startswith("."))
 
     def size(self) -> int:
         """The bytes of all files below the folder."""
@@ -45,9 +47,15 @@ class Folder:
         with closing(self._system.open(self._hadoop_path(self._location, name))) as stream:
             return bytes(stream.readAllBytes()).decode("utf-8")
 
-    def create_temporary(self) -> None:
-        """Make this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
+
+class TemporaryFolder(Folder):
+    """A folder that is made here under a new, random name, and removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent.rstrip('/')}/headword-{uuid.uuid4().hex}")
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)

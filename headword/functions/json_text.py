@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 
 def json_member(name: Column, value: Column) -> Column:
-    """The text ``"name":value``. A null value is written as ``null``; a null name gives null."""
+    """The text ``"name":value`` for a string or number. A null value is written as ``null``."""
     enclosed = F.to_json(F.create_map(name.cast("string"), value))
     # The member starts with a quote and ends with a quote, digit or letter, so only the object's own braces go.
-    return F.when(name.isNotNull(), F.btrim(enclosed, F.lit("{}")))
+    return F.btrim(enclosed, F.lit("{}"))
 
 
 def json_object(members: Column) -> Column:
-    """Enclose a list of :func:`json_member` texts as one object."""
+    """Enclose a list of :func:`json_member` texts as one object, skipping nulls."""
     return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))

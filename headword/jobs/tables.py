@@ -1,34 +1,15 @@
-"""Jobs that work on any table."""
+"""Upkeep of result tables."""
 
 from __future__ import annotations
 
-import inspect
-from collections.abc import Callable
+from pyspark.sql import SparkSession
 
-from pyspark.sql import DataFrame, SparkSession
-
-from headword.queries import corpus, dictionaries, learning, lemmatizing, requests, streams
 from headword.sources.table import Table
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The ready-made queries by name."""
-    return {
-        name: function
-        for module in (lemmatizing, requests, dictionaries, learning, corpus, streams)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def query(spark: SparkSession, *, name: str, data: str, output: str) -> Table:
-    """Run a ready-made query over a data folder and write its result."""
-    queries = named_queries()
-    if name not in queries:
-        raise ValueError(f"There is no query {name!r}. Choose from: {', '.join(sorted(queries))}")
-    return Table(spark, output).replace(queries[name](spark, data))
-
-
 def compact(spark: SparkSession, *, table: str) -> list[str]:
-    """Fold a table's changes into one snapshot, and list the folders that are no longer needed."""
+    """Fold a table's changes into one snapshot, and list the folders that are no longer needed.
+
+    Run it while no stream is writing to the table.
+    """
     return Table(spark, table).compact().superseded_folders()

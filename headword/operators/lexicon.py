@@ -70,6 +70,24 @@ class Lexicon:
         """The dictionaries of all but the given resolved languages."""
         return Lexicon(self.rows.where(~F.col("lang").isin(list(langs))))
 
+    def narrowed_to(self, df: DataFrame) -> Lexicon:
+        """Leave out languages that column ``lang`` of ``df`` never asks for, if that may allow a broadcast."""
+        return self if self.is_small else self.only(self.languages_among(df))
+
+    def languages_among(self, df: DataFrame) -> list[str]:
+        """The languages with entries that column ``lang`` of ``df`` asks for.
+
+        However many codes callers make up, no more come back than there are dictionaries.
+        """
+        asked = df.select(resolve_language(F.col("lang")).alias("lang")).distinct()
+        return [row.lang for row in self.languages.join(asked, "lang", "left_semi").collect()]
+
+    def served_rows(self, df: DataFrame) -> DataFrame:
+        """The rows of ``df`` whose ``lang`` resolves to a language with entries."""
+        probes = df.withColumn("_lang", resolve_language(F.col("lang")))
+        small = self.is_small or fits_broadcast(self.languages)
+        return lookup_join(probes, self.languages.toDF("_lang"), ["_lang"], "left_semi", small=small).drop("_lang")
+
     def lookup(self, df: DataFrame, token_col: str = "token", *, lang: Column | str | None = None) -> DataFrame:
         """Add ``lemma`` and ``known`` for a column of single tokens. An unknown token is its own lemma.
 

@@ -13,20 +13,21 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headword.functions.arrays import collect_ordered, zip_named
+from headword.functions.arrays import zip_named
 from headword.functions.json_text import json_member, json_object
 from headword.functions.language import resolve_language
 from headword.functions.request_body import COUNTS_ROUTE, LINES_ROUTE, decode_body
 from headword.functions.text import utf16_order
 from headword.operators.lexicon import Lexicon
-from headword.operators.texts import lemmatize
+from headword.operators.texts import lemmatize_each
+from headword.plans.copies import drop_copies
 
 
 def distinct_requests(requests: DataFrame, route: str | None = None) -> DataFrame:
     """Each request once, however often it was delivered; with ``route``, only those on that route."""
     if route is not None:
         requests = requests.where(F.col("route") == route)
-    return requests.dropDuplicates(["request_id"])
+    return drop_copies(requests, "request_id")
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
@@ -69,26 +70,24 @@ def parse_term_counts(requests: DataFrame) -> DataFrame:
 
 
 def answer_requests(decoded: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Answer distinct, decoded requests as ``(request_id, route, error, response)``.
+    """Answer decoded requests as ``(request_id, route, error, response)``, each within its own row.
 
     A ``lines`` response maps "0", "1" and so on to the lemmatized lines. A ``counts`` response maps
-    lemmas, in UTF-16 order, to the count of their first term. A request with an error has no
-    response. No group here is larger than the one body it came from.
+    lemmas, in UTF-16 order, to the count of their first term. A request with an error has no response.
     """
-    request = ["request_id", "route", "error"]
-    is_sound = F.col("error").isNull()
-    is_lines = F.col("route") == LINES_ROUTE
-    # The outer explode carries rejected and empty requests along as one row without a member.
-    contents = F.when(is_sound, zip_named(text="texts", freq=F.coalesce("freqs", F.array())))
-    items = decoded.select(*request, "lang", F.posexplode_outer(contents).alias("pos", "item"))
-    lemmatized = lemmatize(items.select(*request, "lang", "pos", "item.*"), lexicon)
-
-    line = json_member(F.col("pos"), F.col("lemmatized"))
-    count = json_member(F.col("lemmatized"), F.col("freq"))
-    # Each line has a slot of its own, while terms with the same lemma compete for one.
-    slot = F.struct(F.when(is_lines, F.col("pos")), F.when(~is_lines, utf16_order("lemmatized")))
-    members = lemmatized.groupBy(*request, slot.alias("slot")).agg(
-        F.min_by(F.when(is_lines, line).otherwise(count), utf16_order("text")).alias("member")
+
+    def by_lemma_and_term(item: Column) -> Column:
+        return F.struct(utf16_order(item["lemma"]).alias("key"), utf16_order(item["term"]), item.alias("item"))
+
+    def count_of_first(entry: Column, index: Column) -> Column:
+        is_first = ~entry["key"].eqNullSafe(F.get("ordered", index - 1)["key"])
+        return F.when(is_first, json_member(entry["item"]["lemma"], entry["item"]["freq"]))
+
+    items = zip_named(lemma="lemmatized", term="texts", freq="freqs")
+    lines = F.transform("lemmatized", lambda line, number: json_member(number, line))
+    members = F.when(F.col("route") == LINES_ROUTE, lines).otherwise(F.transform("ordered", count_of_first))
+    return (
+        lemmatize_each(decoded, lexicon, F.when(F.col("error").isNull(), F.col("texts")))
+        .withColumn("ordered", F.sort_array(F.transform(items, by_lemma_and_term)))
+        .select("request_id", "route", "error", json_object(members).alias("response"))
     )
-    response = json_object(collect_ordered(F.col("member"), F.col("slot")))
-    return members.groupBy(*request).agg(F.when(is_sound, response).alias("response"))

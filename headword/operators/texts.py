@@ -64,6 +64,22 @@ def lemmatize(
     return looked_up.withColumn(output_col, lemmatized).drop("_found")
 
 
+def lemmatize_each(
+    df: DataFrame, lexicon: Lexicon, texts: Column, *, lang: Column | str | None = None
+) -> DataFrame:
+    """Lemmatize a list of non-null ``texts`` per row without taking the row apart; adds the list ``lemmatized``."""
+    # The texts' tokens are looked up as one list, in which a null marks the end of each text.
+    tokens = F.flatten(F.transform(texts, lambda text: F.array_append(tokenize(text), F.lit(None))))
+    ends = F.array_compact(F.transform("_found", lambda lemma, index: F.when(lemma.isNull(), index)))
+
+    def text_before(end: Column, number: Column) -> Column:
+        start = F.coalesce(F.get("_ends", number - 1) + 1, F.lit(0))
+        return join_lemmas(F.slice("_found", start + 1, end - start))
+
+    looked_up = lexicon.lookup_lists(df, tokens, "_found", lang=lang).withColumn("_ends", ends)
+    return looked_up.withColumn("lemmatized", F.transform("_ends", text_before)).drop("_found", "_ends")
+
+
 def lemmatize_with_fallback(
     df: DataFrame, lexicon: Lexicon, text_col: str = "text", *, lang: Column | str | None = None
 ) -> DataFrame:

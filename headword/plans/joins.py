@@ -22,6 +22,8 @@ SLOT_BYTES = 8
 # With the 1,000 commonest keys salted, no other key holds more than about 0.1% of the rows.
 HOT_KEYS = 1000
 HOT_KEY_SAMPLE = 0.02
+# A stream cannot be sampled ahead, so there every key is spread over this many tasks.
+STREAM_SALTS = 16
 
 Join = Callable[[DataFrame], DataFrame]
 
@@ -81,10 +83,7 @@ def lookup_join(
     """
     if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), list(keys), how)
-    if rows.isStreaming:
-        # A stream cannot be sampled ahead, but there a key never has more rows than one portion.
-        return rows.join(table, list(keys), how)
-    salts = _salts(rows, keys)
+    salts = F.lit(STREAM_SALTS) if rows.isStreaming else _salts(rows, keys)
     return _spread_out(rows, salts).join(_copied(table, salts), [*keys, "_salt"], how).drop("_salt")
 
 

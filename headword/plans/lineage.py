@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headword.sources.folder import Folder
+from headword.folder import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -26,12 +28,28 @@ def _shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder inside the cluster's checkpoint folder; it lasts until the application ends."""
-    folder = Folder(spark, _shared_root(spark)) / f"headword-{uuid.uuid4().hex}"
-    folder.create_temporary()
+    """Make a new folder inside the cluster's checkpoint folder.
+
+    It lasts until the enclosing :func:`scratch_scope` ends or, without one, until the application does.
+    """
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    _scope.get([]).append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block, so that a long-lived application does not pile them up."""
+    made: list[TemporaryFolder] = []
+    outer = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        for folder in made:
+            folder.remove()
+
+
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once, into shared storage, and return it as read from there.
 

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from headword.sources.folder import Folder
+from headword.folder import Folder
 
 
 class Commit(NamedTuple):

@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headword.functions.language import resolve_code, resolve_language
+from headword.folder import Folder
+from headword.functions.language import resolve_code
 from headword.operators.lexicon import Lexicon
 from headword.sources import schemas
 from headword.sources.commits import CommitLog
-from headword.sources.folder import Folder
 
 # How an edition came into the store.
 IMPORTED = "imported"
@@ -88,8 +88,5 @@ class LexiconStore:
 
     def fetch_needed(self, rows: DataFrame, catalog: Lexicon) -> list[str]:
         """Add the catalog's languages that column ``lang`` of ``rows`` asks for and the store lacks."""
-        asked = rows.select(resolve_language(F.col("lang")).alias("lang"))
-        missing = asked.where(~F.col("lang").isin(list(self.editions()))).distinct()
-        # However many codes callers make up, no more come back than the catalog has languages.
-        available = [row.lang for row in catalog.languages.join(missing, "lang", "left_semi").collect()]
-        return self.put(catalog.only(available), FETCHED) if available else []
+        missing = catalog.without(self.editions()).languages_among(rows)
+        return self.put(catalog.only(missing), FETCHED) if missing else []

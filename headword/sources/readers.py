@@ -7,12 +7,15 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headword.folder import Folder
 from headword.functions.language import resolve_code
 from headword.operators.lexicon import Lexicon
 from headword.sources import schemas
-from headword.sources.folder import Folder
 from headword.sources.lexicon_store import LexiconStore
 
+# A backlog is worked off in portions of about this size, so that a stop loses little work.
+BYTES_PER_PORTION = 64 * 1024**3
+
 
 def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet file or folder with a declared schema."""
@@ -54,9 +57,8 @@ def read_lexicon(spark: SparkSession, path: str, codes: Iterable[str] | None = N
 
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_portion: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in a folder, oldest first, or the rows of a single file."""
-    reader = spark.readStream.schema(schema)
-    if files_per_portion:
-        reader = reader.option("maxFilesPerTrigger", files_per_portion)
+    pace = {"maxFilesPerTrigger": files_per_portion} if files_per_portion else {"maxBytesPerTrigger": BYTES_PER_PORTION}
+    reader = spark.readStream.schema(schema).options(**pace)
     source = Folder(spark, path)
     if source.is_file():
         # The file source takes only folders and patterns, so name the file by a pattern.

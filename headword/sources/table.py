@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from headword.folder import Folder
 from headword.plans.ranking import latest_per_key
 from headword.sources.commits import Commit, CommitLog
-from headword.sources.folder import Folder
 
 SNAPSHOT = "snapshot"
 LAYOUT_FILE = "_layout.json"

@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from headword.plans.lineage import scratch_scope
 from headword.plans.settings import preferring
 
 # State grows with the vocabulary or the number of requests, so it is kept off the heap.
@@ -28,7 +29,12 @@ def run_stream(
 
     After a stop the last portion may be handed over again, with the same rows and number.
     """
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_portion)
+
+    def write_and_tidy(arrivals: DataFrame, portion: int) -> None:
+        with scratch_scope():
+            write_portion(arrivals, portion)
+
+    writer = rows.writeStream.outputMode(output_mode).foreachBatch(write_and_tidy)
     if not follow:
         writer = writer.trigger(availableNow=True)
     with preferring(rows.sparkSession, STATE_SETTINGS):

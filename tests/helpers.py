@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from headword.sources.folder import Folder
+from headword.folder import Folder
 
 
 def frame(spark: SparkSession, rows, schema: str) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from headword import explode_lemmas, lemmatize, lemmatize_with_fallback
 from headword.corpus import frequencies, index, network, phrases, sketches, words
 from headword.dictionary import upgrade, usage
+from headword.folder import Folder
 from headword.operators import requests
 from headword.plans.joins import fits_broadcast, lookup_join, repeated_join
-from headword.plans.lineage import pin, scratch_folder
+from headword.plans.lineage import pin, scratch_folder, scratch_scope
 from headword.plans.ranking import number_within, top_per_group
 from headword.plans.settings import BROADCAST_LIMIT_SETTING, preferring
 from headword.sources import schemas
@@ -89,6 +90,14 @@ def test_pinned_rows_lie_in_the_checkpoint_folder(spark):
     assert files and all(root.removeprefix("file:") in file for file in files)
 
 
+def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
+    before = scratch_folder(spark)
+    with scratch_scope():
+        inside = scratch_folder(spark)
+        assert Folder(spark, inside).exists()
+    assert Folder(spark, before).exists() and not Folder(spark, inside).exists()
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -142,3 +151,9 @@ def test_texts_are_tokenized_and_looked_up_once(texts, lexicon, analysis):
 def test_bodies_are_decoded_once_and_only_on_their_route(spark, odd_dir, parse):
     plan = physical_plan(parse(read_rows(spark, odd_dir / "requests.parquet", schemas.REQUESTS)))
     assert plan.count("ArrowEvalPython") == 1 and "EqualTo(route," in plan
+
+
+def test_answering_shuffles_nothing(spark, odd_dir, lexicon):
+    decoded = requests.decode_requests(read_rows(spark, odd_dir / "requests.parquet", schemas.REQUESTS))
+    plan = physical_plan(requests.answer_requests(decoded, lexicon))
+    assert "Exchange" not in plan and plan.count("sort_array(") == 1
