@@ -37,7 +37,9 @@ JOBS = (
     dictionaries.relemmatize,
     learning.train_dictionaries,
     learning.learn_inflection,
+    learning.guess_lemmas,
     learning.learn_context,
+    learning.choose_lemmas,
     corpus.count_batches,
     corpus.index_lemmas,
     corpus.link_lemmas,

@@ -94,7 +94,8 @@ class Topics:
     def labels(self, n_lemmas: int = 5) -> DataFrame:
         """Describe each topic as ``(lang, topic, topic_lemmas)`` by lemmas both likely in it and special to it."""
         average = F.aggregate("chances", F.lit(0.0), lambda total, chance: total + chance) / F.size("chances")
-        chances = self.model.withColumn("average", average).select("*", F.posexplode("chances").alias("topic", "chance"))
+        chances = self.model.withColumn("average", average)
+        chances = chances.select("*", F.posexplode("chances").alias("topic", "chance"))
         relevance = F.col("chance") * F.ln(F.col("chance") / F.col("average"))
         scored = chances.select("lang", "topic", "lemma", relevance.alias("relevance"))
         leading = top_per_group(scored, ["lang", "topic"], [F.desc("relevance"), "lemma"], n_lemmas)

@@ -31,12 +31,13 @@ def _circles(links: DataFrame) -> DataFrame:
     Jumps that run off the end of a chain drop out. Once a pass leaves the set of landing places as
     it was, those places are the circles. A jump carries the smallest form that it passes.
     """
+    target, root = F.col("onward.target"), F.least("root", "onward.root")
     n_targets = F.count_distinct("lang", "target")
     jumps = links.withColumn("root", F.col("form"))
     facts = measure(jumps, n_targets=n_targets)
     while facts.n_targets:
         jumps = jumps.withColumn("old_root", F.col("root"))
-        jumps = _lengthen(jumps, "inner", facts.small, target=F.col("onward.target"), root=F.least("root", "onward.root"))
+        jumps = _lengthen(jumps, "inner", facts.small, target=target, root=root)
         lowered = F.bool_or(F.col("root") != F.col("old_root"))
         before, facts = facts, measure(jumps, n_targets=n_targets, lowered=lowered)
         if facts.n_targets == before.n_targets and not facts.lowered:

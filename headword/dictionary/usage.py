@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from headword.corpus.words import resolved_texts
 from headword.functions.arrays import behind, zip_named
-from headword.functions.language import model_name, resolve_language
 from headword.functions.text import is_word, tokenize
 from headword.operators.lexicon import Lexicon
 from headword.operators.texts import explode_lemmas
@@ -15,20 +14,6 @@ from headword.plans.joins import lookup_join
 from headword.plans.ranking import top_per_group
 
 
-def language_report(texts: DataFrame, stored: Lexicon, offered: Lexicon) -> DataFrame:
-    """What each language code of ``texts``, null included, resolves to and whether it has a dictionary.
-
-    Returns ``(lang, resolved_lang, model, n_texts, stored, offered)`` with ``lang`` as given.
-    """
-    report = texts.groupBy("lang").agg(F.count("*").alias("n_texts"))
-    report = report.withColumn("resolved_lang", resolve_language(F.col("lang")))
-    for name, lexicon in (("stored", stored), ("offered", offered)):
-        served = lexicon.languages.select(F.col("lang").alias("resolved_lang"), F.lit(True).alias(name))
-        report = report.join(served, "resolved_lang", "left").fillna(False, [name])
-    model = model_name(F.col("resolved_lang")).alias("model")
-    return report.select("lang", "resolved_lang", model, "n_texts", "stored", "offered")
-
-
 def coverage(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per language, how many tokens are known or changed and how far lemmas shrink the vocabulary.
 
@@ -56,7 +41,8 @@ def unknown_words(forms: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Keep the rows whose ``form`` is a word that its language has a dictionary for, but no entry."""
     key = ["form", "lang"]
     known = lexicon.entries.select(*key)
-    return lookup_join(lexicon.served_rows(forms), known, key, "left_anti", small=lexicon.is_small).where(is_word("form"))
+    unknown = lookup_join(lexicon.served_rows(forms), known, key, "left_anti", small=lexicon.is_small)
+    return unknown.where(is_word("form"))
 
 
 def _form_occurrences(texts: DataFrame) -> DataFrame:

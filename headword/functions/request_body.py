@@ -1,8 +1,8 @@
 """Strict decoding of a request's JSON body.
 
-Spark's JSON functions cannot do this: they ignore text after the closing brace, round long
-numbers, and either sort member names or refuse repeated ones. So each body is decoded once by
-Python's parser, in Arrow batches, and all further work is done on the columns it yields.
+Spark's JSON functions are too lenient for this: they ignore text after the closing brace and lose
+the last digits of long numbers. So each body is decoded once by Python's parser, in Arrow batches,
+and all further work is done on the columns it yields.
 """
 
 from __future__ import annotations

@@ -1,15 +1,18 @@
-"""Jobs that learn from annotated sentences and save what they learned."""
+"""Jobs that learn from annotated sentences and apply what they learned."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from headword.corpus.words import form_counts
+from headword.functions.text import is_word
 from headword.learning.annotations import TRAIN, in_fold, train_lexicon, training_pairs
 from headword.learning.context import ContextModel
 from headword.learning.inflection import InflectionModel
 from headword.operators.lexicon import Lexicon
 from headword.sources.lexicon_store import TRAINED, LexiconStore
-from headword.sources.readers import read_lexicon, read_sentences
+from headword.sources.readers import read_lexicon, read_sentences, read_texts
 from headword.sources.table import Table
 
 
@@ -29,6 +32,22 @@ def learn_inflection(spark: SparkSession, *, sentences: str, lexicon: str, model
     return InflectionModel.learn(pairs).save(model)
 
 
+def guess_lemmas(spark: SparkSession, *, texts: str, lexicon: str, model: str, output: str) -> Table:
+    """Apply a saved inflection model to the words of the texts that the dictionaries lack.
+
+    The output has a lexicon's columns, so it can be checked and then added to one.
+    """
+    forms = read_lexicon(spark, lexicon).lookup(form_counts(read_texts(spark, texts)), "form")
+    guesses = InflectionModel.load(spark, model).guess(forms.where(~F.col("known") & is_word("form")))
+    return Table(spark, output).replace(Lexicon.from_pairs(guesses.withColumnRenamed("guess", "lemma")).rows)
+
+
 def learn_context(spark: SparkSession, *, sentences: str, model: str) -> Table:
     """Learn from the training sentences how neighbouring words decide between lemmas, and save the model."""
     return ContextModel.learn(in_fold(read_sentences(spark, sentences), TRAIN)).save(model)
+
+
+def choose_lemmas(spark: SparkSession, *, sentences: str, lexicon: str, model: str, output: str) -> Table:
+    """Apply a saved context model to the ambiguous tokens of sentences, which need no labels."""
+    choices = ContextModel.load(spark, model).choose(read_sentences(spark, sentences), read_lexicon(spark, lexicon))
+    return Table(spark, output).replace(choices)

@@ -78,3 +78,25 @@ def score_lexicons(sentences: DataFrame, lexicons: Mapping[str, Lexicon]) -> Dat
         )
         .withColumn("accuracy", F.col("n_right") / F.col("n_tokens"))
     )
+
+
+def disputed_entries(sentences: DataFrame, lexicon: Lexicon, min_tokens: int = 2) -> DataFrame:
+    """The entries whose form the annotators, in any fold, more often give another label.
+
+    A label needs ``min_tokens`` tokens, so that one slip disputes nothing. Returns
+    ``(lang, form, lemma, label, n_lemma, n_label)``: what lookup gives, the commonest label, and the
+    tokens labelled with either.
+    """
+    votes = labelled_tokens(sentences).groupBy("form", "lang", F.col("lemma").alias("label")).count()
+    return (
+        lexicon.lookup(votes, "form")
+        .where("known")
+        .groupBy("form", "lang", "lemma")
+        .agg(
+            best_by("label", "count").alias("label"),
+            F.sum(F.when(F.col("label") == F.col("lemma"), F.col("count")).otherwise(0)).alias("n_lemma"),
+            F.max("count").alias("n_label"),
+        )
+        .where((F.col("n_label") > F.col("n_lemma")) & (F.col("n_label") >= min_tokens))
+        .select("lang", "form", "lemma", "label", "n_lemma", "n_label")
+    )

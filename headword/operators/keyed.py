@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from headword.operators.lexicon import Lexicon
 from headword.operators.texts import lemmatize
-from headword.plans.ranking import latest_per_key, number_within
+from headword.plans.ranking import greatest_per_key, number_within
 
 KEY = ("batch_id", "line_key")
 # A key's current entry is the one sent last; of two sent at once, the one with the greater id.
@@ -19,7 +19,7 @@ VERSION = ("sent_at", "entry_id")
 
 def current_entries(log: DataFrame) -> DataFrame:
     """Reduce the log to each key's current entry, whatever the order of arrival."""
-    return latest_per_key(log.select(*KEY, *VERSION, "lang", "text"), KEY, VERSION)
+    return greatest_per_key(log.select(*KEY, *VERSION, "lang", "text"), KEY, VERSION)
 
 
 def lemmatize_keyed(log: DataFrame, lexicon: Lexicon) -> DataFrame:

@@ -142,4 +142,5 @@ class Lexicon:
         # Rows without a list of lemmas had a null or empty list of tokens, and keep that.
         lemmas = F.coalesce("_lemmas", "_tokens")
         found = F.array_join(lemmas, " ") if result == "joined" else lemmas
-        return rows.join(lists, "_row", "left").withColumn(output_col, found).drop("_row", "_lang", "_tokens", "_lemmas")
+        joined = rows.join(lists, "_row", "left").withColumn(output_col, found)
+        return joined.drop("_row", "_lang", "_tokens", "_lemmas")

@@ -17,11 +17,11 @@ def fan_in_lane() -> Column:
     return F.spark_partition_id() % FAN_IN_LANES
 
 
-def latest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+def greatest_per_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest ``order``; a hot key is reduced before the shuffle."""
     values = [name for name in df.columns if name not in key]
-    latest = df.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_latest"))
-    return latest.select(*key, "_latest.*").select(*df.columns)
+    winners = df.groupBy(*key).agg(F.max_by(F.struct(*values), F.struct(*order)).alias("_winner"))
+    return winners.select(*key, "_winner.*").select(*df.columns)
 
 
 def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:

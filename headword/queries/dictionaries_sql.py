@@ -19,6 +19,21 @@ SELECT lang, resolved_lang, {model_of("resolved_lang")} AS model, n_texts,
 FROM (SELECT lang, {resolved("lang")} AS resolved_lang, count(*) AS n_texts FROM texts GROUP BY lang)
 """
 
+SUGGESTED_LANGUAGES = rf"""
+WITH {ENTRIES},
+words AS (
+  SELECT *, count(*) OVER (PARTITION BY text_id) AS n_words
+  FROM (SELECT text_id, lang AS code, unnest({tokens_of("text")}) AS form FROM texts)
+  WHERE regexp_matches(form, '\p{{L}}')
+),
+hits AS (SELECT text_id, code, n_words, lang, count(*) AS n FROM words JOIN entries USING (form) GROUP BY ALL)
+SELECT best.text_id, best.code AS lang, best.lang AS suggested_lang, best.n_words, coalesce(own.n, 0) AS n_known,
+  best.n AS n_known_suggested
+FROM (FROM hits QUALIFY row_number() OVER (PARTITION BY text_id ORDER BY n DESC, lang) = 1) AS best
+LEFT JOIN hits own ON own.text_id = best.text_id AND own.lang = {resolved("best.code")}
+WHERE best.n >= 3 AND 2 * best.n >= best.n_words AND best.n > 2 * coalesce(own.n, 0)
+"""
+
 LOADED_ENTRIES = f"""
 WITH {ENTRIES} SELECT lang, form, {model_of("lang")} AS model, lemma FROM entries WHERE lang IN ('en', 'nb', 'pt')
 """
@@ -115,6 +130,20 @@ SELECT lang, form, first(known_form ORDER BY uses DESC, known_form) AS known_for
 FROM near GROUP BY lang, form, freq
 """
 
+COMPOUNDS = f"""
+WITH {TOKENS},
+splits AS (
+  SELECT *, substr(form, cut + 1) AS tail
+  FROM (
+    SELECT *, unnest(range(3, length(form) - 4)) AS cut
+    FROM (SELECT lang, form, count(*) AS freq FROM words WHERE NOT known GROUP BY ALL)
+  )
+)
+SELECT s.lang, s.form, left(s.form, cut) AS head, tail, head || lemma AS lemma, freq
+FROM splits s JOIN entries e ON e.lang = s.lang AND e.form = tail
+QUALIFY row_number() OVER (PARTITION BY s.lang, s.form ORDER BY cut) = 1
+"""
+
 ROOTS = f"""
 WITH RECURSIVE {TOKENS},
 walks AS (

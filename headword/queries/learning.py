@@ -27,6 +27,12 @@ def lemmatizer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return annotations.score_lexicons(data.sentences, contenders)
 
 
+def disputed_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored entries that the annotators mostly contradict, as a work list for correcting them."""
+    data = Workspace(spark, data_dir)
+    return annotations.disputed_entries(data.sentences, data.lexicon)
+
+
 def learn_unseen_form_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Guessed lemmas for the test words that no dictionary or training sentence holds."""
     data = Workspace(spark, data_dir)
@@ -35,6 +41,14 @@ def learn_unseen_form_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     return InflectionModel.load(spark, model).guess(annotations.unseen_forms(data.sentences, data.lexicon))
 
 
+def guess_unknown_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Guessed dictionary entries for every word of the texts that the lexicon lacks."""
+    data = Workspace(spark, data_dir)
+    shared = data.tables("lexicon") | data.scratches("model")
+    jobs.learn_inflection(spark, sentences=data.table("annotated_sentences"), **shared)
+    return jobs.guess_lemmas(spark, texts=data.table("texts"), output=data.scratch("output"), **shared).read()
+
+
 def learn_context_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lemma that its context suggests for each ambiguous token of the test sentences."""
     data = Workspace(spark, data_dir)

@@ -23,3 +23,14 @@ FROM (SELECT *, unnest(['lexicon', 'model_catalog', 'trained']) AS dictionary FR
 LEFT JOIN answers USING (dictionary, lang, form)
 GROUP BY lang, dictionary
 """
+
+DISPUTED_ENTRIES = f"""
+WITH {LABELS},
+votes AS (SELECT lang, form, lemma AS label, count(*) AS n FROM labels GROUP BY ALL)
+SELECT e.lang, e.form, e.lemma, best.label, coalesce(own.n, 0) AS n_lemma, best.n AS n_label
+FROM {reduced("lexicon")} AS e
+JOIN (FROM votes QUALIFY row_number() OVER (PARTITION BY lang, form ORDER BY n DESC, label) = 1) AS best
+  USING (lang, form)
+LEFT JOIN votes own ON own.lang = e.lang AND own.form = e.form AND own.label = e.lemma
+WHERE best.n >= 2 AND best.n > coalesce(own.n, 0)
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headword.folder import Folder
-from headword.plans.ranking import latest_per_key
+from headword.plans.ranking import greatest_per_key
 from headword.sources.commits import Commit, CommitLog
 
 SNAPSHOT = "snapshot"
@@ -77,7 +77,7 @@ class Table:
             return rows.groupBy(*layout.key).agg(*sums).select(*rows.columns)
         # Folder names start with the commit's number, so they sort by age.
         dated = rows.withColumn("_commit", F.substring_index("_metadata.file_path", "/", -2).substr(1, 8))
-        return latest_per_key(dated, layout.key, [*layout.newest_by, "_commit"]).drop("_commit")
+        return greatest_per_key(dated, layout.key, [*layout.newest_by, "_commit"]).drop("_commit")
 
     def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Table:
         """Make ``rows`` the whole table. Until they are fully written, readers see the old rows."""

@@ -3,6 +3,7 @@
 import json
 import random
 from datetime import UTC, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -83,7 +84,7 @@ _EDGE_TEXTS = [
     "Cats CATS cafe\N{COMBINING ACUTE ACCENT}s CAFÉS Häuser HÄUSER ΛΌΓΟΥΣ",
     f"{WIDE_A} {SMILEY} 2 42 a\\b {{braces}}",
     "foundings tickings tick found leaves saw mice birds",
-    f"runing runnning rumning Running rnuning runnin{SMILEY} leavess founds ticking",
+    f"runing runnning rumning Running rnuning runnin{SMILEY} leavess founds ticking dogscats foundingsticks catdogs",
     "studentene gatos chevaux niños",
     "x" * 3000 + " cats" * 50,
 ]
@@ -134,16 +135,18 @@ def _texts(draw: random.Random) -> list[tuple]:
     contents = [(code, text) for code in _CODES for text in _EDGE_TEXTS] + [("ko", "")]
     contents += [(_code(draw), _phrase(draw, 14)) for _ in range(150)] + [("en", "black cats ran black cats")] * 100
     draw.shuffle(contents)
-    return [
-        (3 * at, draw.choice([1, 1, 2]), *content, _hours(at // 4) - draw.choice(_DELAYS) if at % 9 else None, _hours(at // 4))
-        for at, content in enumerate(contents)
-    ]
+    rows = []
+    for number, (code, text) in enumerate(contents):
+        arrived_at = _hours(number // 4)
+        written_at = arrived_at - draw.choice(_DELAYS) if number % 9 else None
+        rows.append((3 * number, draw.choice([1, 1, 2]), code, text, written_at, arrived_at))
+    return rows
 
 
 def _keyed_texts(draw: random.Random) -> list[tuple]:
-    keys = [-(2**63), -4, 2**63 - 1, *range(0, 40, 3)]
+    keys = list(product([1, 1, 2], [-(2**63), -4, 2**63 - 1, *range(0, 40, 3)]))
     entries = [
-        (entry, draw.choice([1, 1, 2]), draw.choice(keys), _code(draw), draw.choice(_EDGE_TEXTS), _hours(draw.randrange(3)), START)
+        (entry, *draw.choice(keys), _code(draw), draw.choice(_EDGE_TEXTS), _hours(draw.randrange(3)), START)
         for entry in range(90)
     ]
     return entries + entries[:10]
@@ -154,7 +157,7 @@ def _count(draw: random.Random) -> int:
 
 
 def _requests(draw: random.Random) -> list[tuple]:
-    calls = [(route, code, body) for route in ("lines", "counts") for code in ("en", "no", "pt", "EN") for body in _BODIES]
+    calls = list(product(["lines", "counts"], ["en", "no", "pt", "EN"], _BODIES))
     calls += [("Lines", "en", "{}"), ("stems", "fi", None), ("lines", "../en", '{"a":"cats"}'), ("lines", "fi", "{")]
     draw.shuffle(calls)
     rows = [(number, *call, _hours(draw.randrange(5)), _hours(200)) for number, call in enumerate(calls)]

@@ -78,7 +78,8 @@ def test_files_are_lemmatized_line_by_line_into_a_folder_per_language(spark, dat
 
     files = Path(folder).glob("*/part-*")
     lines = [(file.parent.name, line) for file in files for line in file.read_text("utf-8").splitlines()]
-    assert bag(lines) == bag([*(("lang=en", line) for line in ("cat", "", "dog", "cat", "run")), ("lang=no", "student å")])
+    english = [("lang=en", line) for line in ("cat", "", "dog", "cat", "run")]
+    assert bag(lines) == bag([*english, ("lang=no", "student å")])
 
 
 def test_a_trained_store_serves_the_lemmatizing_jobs(spark, data):
@@ -89,6 +90,19 @@ def test_a_trained_store_serves_the_lemmatizing_jobs(spark, data):
     assert results["en", "The cat were running ."] == 1
 
 
+def test_saved_models_are_applied_by_later_jobs(spark, data):
+    sentences = {"sentences": data.table("annotated_sentences"), "model": data.scratch("context")}
+    learning.learn_context(spark, **sentences)
+    choices = learning.choose_lemmas(spark, **sentences, **data.tables("lexicon"), output=data.scratch("choices"))
+    assert {row.form for row in choices.read().collect()} == {"leaves"}
+
+    texts = {"texts": data.table("texts"), "model": data.scratch("stages")}
+    lemmatizing.save_stages(spark, **texts, **data.tables("lexicon"))
+    staged = lemmatizing.apply_stages(spark, **texts, output=data.scratch("staged")).read()
+    lists = staged.selectExpr("text_id", "to_json(finished_lemma) AS lemmas")
+    assert_matches_sql(lists, data.data_dir, lemmatizing_sql.LEMMA_LISTS)
+
+
 def test_one_lemma_is_found_in_one_bucket_of_the_index(spark, data):
     index = corpus.index_lemmas(spark, **data.tables("texts", "lexicon"), output=data.scratch("index")).read()
     postings = find_postings(index, "no", "student")

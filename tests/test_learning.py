@@ -2,10 +2,11 @@
 
 from collections import defaultdict
 
+from headword import Lexicon
 from headword.learning.context import ContextModel
 from headword.learning.inflection import InflectionModel
 from headword.queries import learning
-from headword.queries.common_sql import LABELS, resolved, usable
+from headword.queries.common_sql import LABELS, TOKENS, resolved, usable
 from headword.sources import schemas
 from tests.helpers import bag, frame, run_sql
 
@@ -43,6 +44,13 @@ def test_every_odd_unseen_word_gets_a_guess(spark, odd_dir, no_broadcast):
     assert ("ko", "word", "word") in guesses and ("en", "rats", "rat") in guesses
 
 
+def test_every_unknown_word_of_the_texts_gets_an_entry(spark, odd_dir):
+    entries = learning.guess_unknown_lemmas(spark, str(odd_dir))
+    _, unknown = run_sql(odd_dir, f"WITH {TOKENS} SELECT DISTINCT lang, form FROM words WHERE NOT known")
+    assert bag(Lexicon(entries).usable.select("lang", "form")) == bag(unknown)
+    assert ("en", "lemma_antbnc", "dogscats", "dogscat") in entries.collect()
+
+
 def test_a_saved_inflection_model_applies_to_other_words(spark, tmp_path):
     pairs = "cats>cat dogs>dog Rats>rat ladies>lady cities>city flies>fly ties>tie movie>movie".split()
     training = frame(spark, [("en", *pair.split(">")) for pair in pairs], "lang string, form string, lemma string")

@@ -67,4 +67,5 @@ def test_counts(spark):
 @given(st.lists(st.dictionaries(st.text(), st.text()), min_size=15), st.booleans())
 def test_any_object_of_strings_comes_back(spark, objects, escaped):
     bodies = [json.dumps(members, ensure_ascii=escaped) for members in objects]
-    assert [result.texts for result in decode(spark, "lines", bodies)] == [list(members.values()) for members in objects]
+    results = decode(spark, "lines", bodies)
+    assert [result.texts for result in results] == [list(members.values()) for members in objects]
