@@ -10,12 +10,15 @@ from headword.functions.language import resolve_code
 from headword.operators.lexicon import Lexicon
 from headword.plans.joins import fits_broadcast, lookup_join
 from headword.plans.lineage import pin
+from headword.plans.settings import shuffle_partitions
 
-INDEX_BUCKETS = 32
+# The index has 2^bits buckets: about two per shuffle partition, so that it grows with the cluster.
+BUCKET_BITS = range(4, 15)
 
 
-def _bucket(lang: Column, lemma: Column) -> Column:
-    return F.pmod(F.xxhash64(lang, lemma), F.lit(INDEX_BUCKETS))
+def _bucket(lang: Column, lemma: Column, bits: int) -> Column:
+    """Buckets are numbered from 2^bits, so a reader can find a lemma without being told their number."""
+    return F.pmod(F.xxhash64(lang, lemma), F.lit(2**bits)) + 2**bits
 
 
 def build_index(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -24,6 +27,7 @@ def build_index(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     ``positions`` lists the token positions, joined by commas. Rebalancing splits the bucket of a
     very frequent lemma over many tasks, and sorting lets Parquet skip to a lemma within a file.
     """
+    bits = min(max(shuffle_partitions(texts.sparkSession).bit_length(), BUCKET_BITS[0]), BUCKET_BITS[-1])
     # A plain inline would make Spark compute the list a second time, just to test it for being empty.
     terms = lemma_positions(texts, lexicon).select("text_id", "lang", F.inline_outer("terms"))
     postings = terms.where(F.col("lemma").isNotNull()).select(
@@ -32,7 +36,7 @@ def build_index(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
         "text_id",
         F.size("positions").cast("long").alias("freq"),
         F.array_join(F.col("positions").cast("array<string>"), ",").alias("positions"),
-        _bucket(F.col("lang"), F.col("lemma")).alias("bucket"),
+        _bucket(F.col("lang"), F.col("lemma"), bits).alias("bucket"),
     )
     return postings.hint("rebalance", "bucket").sortWithinPartitions("bucket", "lang", "lemma", "text_id")
 
@@ -40,8 +44,8 @@ def build_index(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
 def find_postings(index: DataFrame, code: str, lemma: str) -> DataFrame:
     """One lemma's postings from a written index; only its bucket's files are opened."""
     lang, wanted = F.lit(resolve_code(code)), F.lit(lemma)
-    matches = (F.col("bucket") == _bucket(lang, wanted)) & (F.col("lang") == lang) & (F.col("lemma") == wanted)
-    return index.where(matches).drop("bucket")
+    bucket = index.where(F.col("bucket").isin([_bucket(lang, wanted, bits) for bits in BUCKET_BITS]))
+    return bucket.where((F.col("lang") == lang) & (F.col("lemma") == wanted)).drop("bucket")
 
 
 def keywords(texts: DataFrame, lexicon: Lexicon, limit: int = 5) -> DataFrame:

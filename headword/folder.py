@@ -27,12 +27,12 @@ class Folder:
     def is_file(self) -> bool:
         return self._system.isFile(self._location)
 
-    def names(self) -> list[str]:
-        """The sorted names of what lies directly inside, without dot files; none if there is no folder."""
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names directly inside that match a glob pattern; none if there is no folder."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._system.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith("."))
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return sorted(status.getPath().getName() for status in self._system.listStatus(self._location, matching))
 
     def size(self) -> int:
         """The bytes of all files below the folder."""

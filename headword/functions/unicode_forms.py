@@ -1,4 +1,7 @@
-"""Unicode normalization of token lists, for which Spark has no built-in function."""
+"""Unicode normalization of token lists, for which Spark has no built-in function.
+
+A token that would stay the same becomes null, as there is no point in looking it up again.
+"""
 
 from __future__ import annotations
 
@@ -15,7 +18,8 @@ from headword.functions.arrow_lists import refill
 def _respell(tokens: Column, spelling: Callable[[str], str]) -> Column:
     def respell(lists: pa.Array) -> pa.Array:
         encoded = lists.flatten().dictionary_encode()
-        respelled = [spelling(token) for token in encoded.dictionary.to_numpy(zero_copy_only=False)]
+        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
+        respelled = [new if (new := spelling(token)) != token else None for token in distinct]
         return refill(lists, pa.array(respelled, lists.type.value_type).take(encoded.indices))
 
     return F.arrow_udf(respell, "array<string>")(tokens)

@@ -29,14 +29,15 @@ class CommitLog:
     def __init__(self, root: Folder, markers: str):
         self.root = root
         self._markers = root / markers
+        self._seen: list[Commit] = []
 
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first."""
-        found = []
-        for name in self._markers.names():
-            number, label, _ = name.split("-")
-            found.append(Commit(int(number), label, f"{self.root.path}/{name}"))
-        return sorted(found)
+        """All finished writes, oldest first. Later calls fetch only the new ones, as a stream may make thousands."""
+        while found := self._markers.names(f"{self._seen[-1].number + 1:08d}-*" if self._seen else "[0-9]*"):
+            for name in found:
+                number, label, _ = name.split("-")
+                self._seen.append(Commit(int(number), label, f"{self.root.path}/{name}"))
+        return list(self._seen)
 
     @contextmanager
     def writing(self, label: str) -> Iterator[Folder]:

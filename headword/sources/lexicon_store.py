@@ -60,8 +60,7 @@ class LexiconStore:
         return {
             _language_of(name): Edition(f"{commit.path}/{name}", commit.label)
             for commit in self._log.commits()
-            for name in Folder(self.spark, commit.path).names()
-            if name.startswith(f"{_PARTITION}=")
+            for name in Folder(self.spark, commit.path).names(f"{_PARTITION}=*")
         }
 
     def load(self, codes: Iterable[str] | None = None) -> Lexicon:

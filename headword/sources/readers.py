@@ -30,10 +30,10 @@ def spread(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     busy = rows.rdd.getNumPartitions()
-    if cores < 2 * busy <= 2 * cores:
+    if cores / 2 < busy <= cores and len(rows.inputFiles()) < cores:
         # Files were split by size to give every core a task, but only splits with a row group have rows.
         busy = rows.select(F.spark_partition_id()).distinct().count()
-    return rows.repartition(cores) if 2 * busy <= cores else rows
+    return rows.repartition(cores) if busy <= cores / 2 else rows
 
 
 def read_texts(spark: SparkSession, path: str) -> DataFrame:

@@ -107,7 +107,7 @@ def test_one_lemma_is_found_in_one_bucket_of_the_index(spark, data):
     index = corpus.index_lemmas(spark, **data.tables("texts", "lexicon"), output=data.scratch("index")).read()
     postings = find_postings(index, "no", "student")
     assert_matches_sql(postings, data.data_dir, f"FROM ({corpus_sql.POSTINGS}) WHERE lang = 'nb' AND lemma = 'student'")
-    assert "PartitionFilters: [isnotnull(bucket" in physical_plan(postings)
+    assert "PartitionFilters: [bucket" in physical_plan(postings)
 
 
 def test_the_command_line_runs_a_job_and_prints_its_folder(spark, data, tmp_path, capsys):

@@ -56,6 +56,12 @@ def test_a_repeated_join_needs_no_shuffle_to_regroup(spark, skewed):
         assert "ENSURE_REQUIREMENTS" not in physical_plan(regrouped)
 
 
+def test_a_repeated_join_to_a_large_table_shuffles_only_that_table(spark, skewed, no_broadcast):
+    with repeated_join(skewed, "key", small=False) as join:
+        plan = physical_plan(join(spark.range(9).toDF("key")))
+        assert "InMemoryTableScan" in plan and plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_the_size_check_counts_bytes_inside_lists(spark):
     schema = "items array<struct<text: string>>"
     with preferring(spark, {BROADCAST_LIMIT_SETTING: "1000"}):

@@ -34,6 +34,12 @@ def test_replacing_removes_no_file(table, rows):
     assert table.superseded_folders() == [first]
 
 
+def test_an_open_table_sees_what_others_write_later(spark, table, rows):
+    table.replace(rows(("a", 1))).read()
+    Table(spark, table.path).replace(rows(("b", 2))).append(rows(("c", 3)))
+    assert dict(table.read().collect()) == {"b": 2, "c": 3}
+
+
 def test_a_stopped_write_is_never_seen(table, rows):
     table.replace(rows(("a", 1)))
     with stopped_at_commit(table.path):
