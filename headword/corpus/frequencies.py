@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headword.corpus.words import form_counts, word_lemmas
+from headword.corpus.words import word_counts, word_lemmas
 from headword.functions.arrays import behind, best_by, zip_named
-from headword.functions.text import is_word
 from headword.functions.utc import utc_date
 from headword.operators.lexicon import Lexicon
 from headword.plans.lineage import pin
@@ -19,7 +18,7 @@ def top_lemmas(texts: DataFrame, lexicon: Lexicon, limit: int = 100) -> DataFram
 
     ``n_forms`` counts the written words behind a lemma; ``share`` is its part of all the language's words.
     """
-    words = lexicon.lookup(form_counts(texts).where(is_word("form")), "form")
+    words = word_counts(texts, lexicon)
     lemmas = pin(words.groupBy("lang", "lemma").agg(F.sum("freq").alias("freq"), F.count("*").alias("n_forms")))
     totals = lemmas.groupBy("lang").agg(F.sum("freq").alias("n_words"))
     top = top_per_group(lemmas, ["lang"], [F.desc("freq"), "lemma"], limit).join(totals, "lang")

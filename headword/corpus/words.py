@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headword.functions.language import resolve_language
-from headword.functions.text import mask_non_words, tokenize
+from headword.functions.text import is_word, mask_non_words, tokenize
 from headword.operators.lexicon import Lexicon
 
 
@@ -24,6 +24,11 @@ def form_counts(texts: DataFrame) -> DataFrame:
     return tokens.groupBy("form", "lang").agg(F.count("*").alias("freq"))
 
 
+def word_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The distinct words as ``(form, lang, freq, lemma, known)``."""
+    return lexicon.lookup_vocabulary(form_counts(texts).where(is_word("form")))
+
+
 def word_lemmas(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Replace ``text`` by the lists ``words`` and ``lemmas``: one item per token, null where it is no word."""
     words = resolved_texts(texts).withColumn("words", mask_non_words(tokenize("text"))).drop("text")

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headword.corpus.words import form_counts
-from headword.dictionary.usage import unknown_words
+from headword.corpus.words import word_counts
 from headword.operators.lexicon import Lexicon
 from headword.plans.joins import lookup_join
+from headword.plans.lineage import pin
 from headword.plans.ranking import greatest_per_key
 
 
@@ -24,7 +24,7 @@ def split_compounds(texts: DataFrame, lexicon: Lexicon, min_head: int = 3, min_t
     longest = lexicon.usable.groupBy("lang").agg(F.max(length).alias("longest"))
     max_tail = F.least(length - min_head, F.col("longest"))
     splits = (
-        lookup_join(unknown_words(form_counts(texts), lexicon), longest, ["lang"])
+        lookup_join(pin(word_counts(texts, lexicon).where("NOT known")), longest, ["lang"])
         .withColumn("tail_length", F.explode(F.when(max_tail >= min_tail, F.sequence(F.lit(min_tail), max_tail))))
         .withColumns({"head": F.left("form", length - tail_length), "tail": F.right("form", tail_length)})
     )

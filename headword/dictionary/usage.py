@@ -24,7 +24,7 @@ def coverage(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     forms = tokens.groupBy("lang", "form").agg(
         F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("n_texts"), F.count("pos").alias("n_tokens")
     )
-    figures = lexicon.lookup(forms, "form").withColumns(
+    figures = lexicon.lookup_vocabulary(forms).withColumns(
         {
             "n_known": F.when(F.col("known"), F.col("n_tokens")).otherwise(0),
             "n_changed": F.when(F.col("lemma") != F.col("form"), F.col("n_tokens")).otherwise(0),

@@ -1,5 +1,5 @@
 """Batch jobs: they take locations, read with declared schemas and write tables.
 
-A ``lexicon`` or ``catalog`` location is a Parquet table or a dictionary store. A rerun replaces its
-output as a whole, and a job that is stopped leaves the previous output in place.
+A ``lexicon`` or ``catalog`` location is a Parquet table or a dictionary store. A rerun doubles no
+rows, and a job that is stopped leaves the previous output in place.
 """

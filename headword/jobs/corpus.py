@@ -34,6 +34,11 @@ def link_lemmas(spark: SparkSession, *, texts: str, lexicon: str, output: str) -
 
 
 def summarize_days(spark: SparkSession, *, texts: str, lexicon: str, output: str) -> Table:
-    """Write daily vocabulary sketches, from which ``estimate_vocabulary`` answers any range of days."""
+    """Write daily vocabulary sketches, from which ``estimate_vocabulary`` answers any range of days.
+
+    Only the days that occur in ``texts`` are added or replaced, so the job can be run on each new day alone.
+    """
+    table = Table(spark, output)
     with preferring(spark, SKETCH_SETTINGS):
-        return Table(spark, output).replace(daily_summaries(read_texts(spark, texts), read_lexicon(spark, lexicon)))
+        table.upsert(daily_summaries(read_texts(spark, texts), read_lexicon(spark, lexicon)), ["lang", "day"])
+    return table

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from headword.corpus.words import form_counts
-from headword.functions.text import is_word
+from headword.corpus.words import word_counts
 from headword.learning.annotations import TRAIN, in_fold, train_lexicon, training_pairs
 from headword.learning.context import ContextModel
 from headword.learning.inflection import InflectionModel
 from headword.operators.lexicon import Lexicon
+from headword.plans.lineage import pin
 from headword.sources.lexicon_store import TRAINED, LexiconStore
 from headword.sources.readers import read_lexicon, read_sentences, read_texts
 from headword.sources.table import Table
@@ -37,8 +36,8 @@ def guess_lemmas(spark: SparkSession, *, texts: str, lexicon: str, model: str, o
 
     The output has a lexicon's columns, so it can be checked and then added to one.
     """
-    forms = read_lexicon(spark, lexicon).lookup(form_counts(read_texts(spark, texts)), "form")
-    guesses = InflectionModel.load(spark, model).guess(forms.where(~F.col("known") & is_word("form")))
+    words = word_counts(read_texts(spark, texts), read_lexicon(spark, lexicon))
+    guesses = InflectionModel.load(spark, model).guess(pin(words.where("NOT known")))
     return Table(spark, output).replace(Lexicon.from_pairs(guesses.withColumnRenamed("guess", "lemma")).rows)
 
 

@@ -89,7 +89,7 @@ def disputed_entries(sentences: DataFrame, lexicon: Lexicon, min_tokens: int = 2
     """
     votes = labelled_tokens(sentences).groupBy("form", "lang", F.col("lemma").alias("label")).count()
     return (
-        lexicon.lookup(votes, "form")
+        lexicon.lookup_vocabulary(votes)
         .where("known")
         .groupBy("form", "lang", "lemma")
         .agg(

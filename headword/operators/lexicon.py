@@ -37,8 +37,9 @@ class Lexicon:
     @cached_property
     def usable(self) -> DataFrame:
         """The usable rows as ``(lang, form, lemma)``, repeats and rival lemmas included."""
-        is_usable = F.col("lemma").isNotNull() & (F.col("model") == model_name(F.col("lang")))
-        return self.rows.where(is_usable).select("lang", "form", "lemma")
+        is_whole = F.col("form").isNotNull() & F.col("lemma").isNotNull()
+        has_own_model = F.col("model") == model_name(F.col("lang"))
+        return self.rows.where(is_whole & has_own_model).select("lang", "form", "lemma")
 
     @cached_property
     def entries(self) -> DataFrame:
@@ -98,6 +99,11 @@ class Lexicon:
         found = {"lemma": F.coalesce("_lemma", "_form"), "known": F.col("_lemma").isNotNull()}
         return self._match(probes).withColumns(found).drop("_lang", "_form", "_lemma")
 
+    def lookup_vocabulary(self, forms: DataFrame) -> DataFrame:
+        """:meth:`lookup` for rows already counted per ``form`` and resolved ``lang``, where no key can be hot."""
+        matched = forms.join(self.entries.drop("model"), ["form", "lang"], "left")
+        return matched.withColumns({"lemma": F.coalesce("lemma", "form"), "known": F.col("lemma").isNotNull()})
+
     def lookup_lists(
         self,
         df: DataFrame,

@@ -3,6 +3,7 @@
 from headword.queries.common_sql import (
     ENTRIES,
     EXTENDED,
+    LABELS,
     TOKENS,
     UPGRADED,
     lemmatized,
@@ -155,3 +156,12 @@ walks AS (
 SELECT lang, form, list_min(path[entry:]) AS root, (entry - 1)::BIGINT AS hops, entry < len(path) AS cyclic
 FROM (SELECT *, list_position(path, next) AS entry FROM walks WHERE list_contains(path, next))
 """
+
+# What the sample is drawn from, and the links that make the families.
+CHANGED_TOKENS = f"""
+WITH {TOKENS} SELECT text_id, pos, lang, form AS token, lemma FROM tokens WHERE form <> lemma ORDER BY text_id, pos
+"""
+
+WORD_LINKS = f"""
+WITH {LABELS} FROM {usable("lexicon")} UNION FROM {usable("model_catalog")} UNION SELECT lang, form, lemma FROM labels
+"""

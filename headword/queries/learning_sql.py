@@ -1,6 +1,6 @@
-"""The results of the exact learning queries in DuckDB's SQL."""
+"""The results of the exact learning queries in DuckDB's SQL, and the rows on which the models are judged."""
 
-from headword.queries.common_sql import LABELS, model_of, reduced
+from headword.queries.common_sql import LABELS, TOKENS, model_of, reduced, resolved, usable
 
 TRAINED_ENTRIES = f"""
 WITH {LABELS}
@@ -34,3 +34,22 @@ JOIN (FROM votes QUALIFY row_number() OVER (PARTITION BY lang, form ORDER BY n D
 LEFT JOIN votes own ON own.lang = e.lang AND own.form = e.form AND own.label = e.lemma
 WHERE best.n >= 2 AND best.n > coalesce(own.n, 0)
 """
+
+_TEST_TOKENS = f"""(
+  SELECT sentence_id, generate_subscripts(tokens, 1) - 1 AS pos, {resolved("lang")} AS lang,
+    unnest(tokens).form AS form, unnest(tokens).lemma AS label
+  FROM annotated_sentences WHERE fold = 'test'
+)"""
+
+UNSEEN_TEST_TOKENS = f"""
+WITH {LABELS},
+seen AS (SELECT lang, form FROM labels WHERE fold = 'train' UNION SELECT lang, form FROM {usable("lexicon")})
+SELECT lang, form, label FROM {_TEST_TOKENS} ANTI JOIN seen USING (lang, form) WHERE form IS NOT NULL
+"""
+
+AMBIGUOUS_TEST_TOKENS = f"""
+SELECT sentence_id, pos, label, list(DISTINCT lemma) AS candidates
+FROM {_TEST_TOKENS} JOIN {usable("lexicon")} USING (lang, form) GROUP BY ALL HAVING len(candidates) > 1
+"""
+
+UNKNOWN_WORDS = f"WITH {TOKENS} SELECT DISTINCT lang, form FROM words WHERE NOT known"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from headword.corpus.sketches import daily_summaries, estimate_vocabulary, frequent_pairs
 from headword.dictionary.usage import changed_token_sample
 from headword.queries import corpus as corpus_queries
-from headword.queries import corpus_sql, dictionaries
+from headword.queries import corpus_sql, dictionaries, dictionaries_sql
 from headword.queries.common_sql import TOKENS, utc_date
 from headword.queries.workspace import Workspace
 from tests.helpers import bag, corpus, run_sql
@@ -75,9 +75,8 @@ def test_frequent_pairs_among_far_more_than_the_sketch_holds(spark, lexicon):
 
 def test_the_sample_of_changed_tokens_is_fair_and_independent_of_row_order(spark, data_root):
     data = Workspace(spark, str(data_root / "sf0.01"))
-    changed = f"WITH {TOKENS} SELECT text_id, pos, lang, form, lemma FROM tokens WHERE form <> lemma ORDER BY 1, 2"
     candidates = defaultdict(list)
-    for row in run_sql(data.data_dir, changed)[1]:
+    for row in run_sql(data.data_dir, dictionaries_sql.CHANGED_TOKENS)[1]:
         candidates[row[2]].append(row)
     sample = bag(dictionaries.lemma_review_sample(spark, data.data_dir))
 

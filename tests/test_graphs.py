@@ -12,7 +12,7 @@ from headword.corpus.centrality import page_rank
 from headword.corpus.communities import communities
 from headword.dictionary.families import word_families
 from headword.dictionary.roots import lemma_roots
-from headword.queries import common_sql, dictionaries
+from headword.queries import dictionaries, dictionaries_sql
 from tests.helpers import bag, corpus, frame, run_sql
 
 PAIRS = "lang string, form string, lemma string"
@@ -72,8 +72,7 @@ def test_families_of_a_chain_a_star_and_loners(spark, either_join):
 
 
 def test_families_link_all_three_sources(spark, odd_dir):
-    sources = [common_sql.usable("lexicon"), common_sql.usable("model_catalog"), "SELECT lang, form, lemma FROM labels"]
-    _, pairs = run_sql(odd_dir, f"WITH {common_sql.LABELS} {' UNION '.join(sources)}")
+    _, pairs = run_sql(odd_dir, dictionaries_sql.WORD_LINKS)
     assert bag(dictionaries.lemma_families(spark, str(odd_dir))) == bag(families_by_hand(pairs))
 
 

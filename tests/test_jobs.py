@@ -40,9 +40,14 @@ def test_fetching_quarantines_missing_models_and_a_second_run_fetches_nothing(sp
     assert bag(Table(spark, locations["quarantine"]).read()) == bag(missing) != {}
 
 
-def test_relemmatizing_after_a_stop_ends_in_the_table_of_a_full_run(spark, data, tmp_path):
+@pytest.mark.parametrize("from_report", [False, True])
+def test_relemmatizing_after_a_stop_ends_in_the_table_of_a_full_run(spark, data, tmp_path, from_report):
     stored = lemmatizing.lemmatize_texts(spark, **data.tables("texts", "lexicon"), output=tmp_path / "stored")
     locations = dict(texts=data.table("texts"), editions=data.table("model_catalog"), report=tmp_path / "report")
+    if from_report:
+        store = data.stocked_store()
+        upgrade_report = dictionaries.upgrade_dictionaries(spark, **store, report=tmp_path / "upgrade")
+        locations |= {"editions": store["store"], "upgrade_report": upgrade_report.path}
     with stopped_at_commit(stored.path):
         dictionaries.relemmatize(spark, lemmatized=stored.path, **locations)
     assert not dictionaries.relemmatize(spark, lemmatized=stored.path, **locations).read().isEmpty()

@@ -6,29 +6,14 @@ from headword import Lexicon
 from headword.learning.context import ContextModel
 from headword.learning.inflection import InflectionModel
 from headword.queries import learning
-from headword.queries.common_sql import LABELS, TOKENS, resolved, usable
+from headword.queries.learning_sql import AMBIGUOUS_TEST_TOKENS, UNKNOWN_WORDS, UNSEEN_TEST_TOKENS
 from headword.sources import schemas
 from tests.helpers import bag, frame, run_sql
 
-TEST_TOKENS = f"""(
-  SELECT sentence_id, generate_subscripts(tokens, 1) - 1 AS pos, {resolved("lang")} AS lang,
-    unnest(tokens).form AS form, unnest(tokens).lemma AS label
-  FROM annotated_sentences WHERE fold = 'test'
-)"""
-UNSEEN = f"""
-WITH {LABELS},
-seen AS (SELECT lang, form FROM labels WHERE fold = 'train' UNION SELECT lang, form FROM {usable("lexicon")})
-SELECT lang, form, label FROM {TEST_TOKENS} ANTI JOIN seen USING (lang, form) WHERE form IS NOT NULL
-"""
-AMBIGUOUS = f"""
-SELECT sentence_id, pos, label, list(DISTINCT lemma) AS candidates
-FROM {TEST_TOKENS} JOIN {usable("lexicon")} USING (lang, form) GROUP BY ALL HAVING len(candidates) > 1
-"""
-
 
 def test_most_unseen_words_are_guessed_right(spark, data_root):
     labels = defaultdict(set)
-    for lang, form, label in run_sql(data_root / "sf0.01", UNSEEN)[1]:
+    for lang, form, label in run_sql(data_root / "sf0.01", UNSEEN_TEST_TOKENS)[1]:
         labels[lang, form] |= {label} - {None}
     guesses = learning.learn_unseen_form_lemmas(spark, str(data_root / "sf0.01")).collect()
 
@@ -39,14 +24,14 @@ def test_most_unseen_words_are_guessed_right(spark, data_root):
 
 def test_every_odd_unseen_word_gets_a_guess(spark, odd_dir, no_broadcast):
     guesses = learning.learn_unseen_form_lemmas(spark, str(odd_dir)).collect()
-    assert bag(row[:2] for row in guesses) == bag({row[:2] for row in run_sql(odd_dir, UNSEEN)[1]})
+    assert bag(row[:2] for row in guesses) == bag({row[:2] for row in run_sql(odd_dir, UNSEEN_TEST_TOKENS)[1]})
     assert all(row.guess is not None for row in guesses)
     assert ("ko", "word", "word") in guesses and ("en", "rats", "rat") in guesses
 
 
 def test_every_unknown_word_of_the_texts_gets_an_entry(spark, odd_dir):
     entries = learning.guess_unknown_lemmas(spark, str(odd_dir))
-    _, unknown = run_sql(odd_dir, f"WITH {TOKENS} SELECT DISTINCT lang, form FROM words WHERE NOT known")
+    _, unknown = run_sql(odd_dir, UNKNOWN_WORDS)
     assert bag(Lexicon(entries).usable.select("lang", "form")) == bag(unknown)
     assert ("en", "lemma_antbnc", "dogscats", "dogscat") in entries.collect()
 
@@ -62,7 +47,7 @@ def test_a_saved_inflection_model_applies_to_other_words(spark, tmp_path):
 
 
 def test_context_beats_plain_lookup(spark, data_root):
-    tokens = {row[:2]: row[2:] for row in run_sql(data_root / "sf0.1", AMBIGUOUS)[1]}
+    tokens = {row[:2]: row[2:] for row in run_sql(data_root / "sf0.1", AMBIGUOUS_TEST_TOKENS)[1]}
     choices = learning.learn_context_lemmas(spark, str(data_root / "sf0.1")).collect()
 
     assert bag(row[:2] for row in choices) == bag(tokens)

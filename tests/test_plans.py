@@ -122,8 +122,8 @@ def test_a_large_lexicon_is_never_broadcast(texts, lexicon, no_broadcast):
         assert "Broadcast" not in physical_plan(result) and "Python" not in physical_plan(result)
 
 
-def text_changes(texts, lexicon):
-    return upgrade.text_changes(texts, texts.withColumnRenamed("text", "lemmatized"), lexicon)
+def texts_touched(texts, lexicon):
+    return upgrade.texts_touched(texts, upgrade.entry_changes(lexicon, lexicon.only(["fr"])))
 
 
 @pytest.mark.parametrize(
@@ -131,7 +131,7 @@ def text_changes(texts, lexicon):
     [
         lemmatize_with_fallback,
         explode_lemmas,
-        text_changes,
+        texts_touched,
         words.lemma_bags,
         frequencies.batch_lemma_counts,
         frequencies.daily_lemma_counts,

@@ -2,9 +2,11 @@
 
 import pytest
 
-from headword import Table
+from headword import Table, lemmatize
 from headword.queries import lemmatizing_sql, requests_sql, streams_sql
 from headword.queries.workspace import Workspace
+from headword.sources import schemas
+from headword.sources.readers import read_stream
 from headword.streaming import lemmatizing, requests, vocabulary
 from tests import odd_tables
 from tests.helpers import assert_matches_sql, stopped_at_commit
@@ -41,6 +43,14 @@ def test_texts(run_with_stops, data):
     assert_matches_sql(result, data.data_dir, streams_sql.STREAMED_TEXTS)
 
 
+def test_the_operator_itself_takes_a_stream(spark, data):
+    texts = read_stream(spark, data.table("texts"), schemas.TEXTS)
+    writer = lemmatize(texts, data.lexicon).select("text_id", "lang", "lemmatized").writeStream
+    query = writer.trigger(availableNow=True).start(data.scratch("out"), checkpointLocation=data.scratch("checkpoint"))
+    query.awaitTermination()
+    assert_matches_sql(spark.read.parquet(data.scratch("out")), data.data_dir, lemmatizing_sql.LEMMATIZED_TEXTS)
+
+
 def test_keyed_texts(run_with_stops, data):
     result = run_with_stops(lemmatizing.stream_keyed_texts, "keyed_texts", **data.tables("lexicon"))
     assert_matches_sql(result.drop("sent_at"), data.data_dir, lemmatizing_sql.CURRENT_ENTRIES)
