@@ -5,11 +5,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from headword import Lexicon
-from headword.plans.settings import BROADCAST_LIMIT_SETTING, preferring
+from headword.plans.settings import preferring
 from headword.sources import schemas
 from tests import odd_tables
-
-NEVER_BROADCAST = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+from tests.helpers import NEVER_BROADCAST
 
 
 @pytest.fixture(scope="session")
@@ -23,7 +22,10 @@ def spark():
         .config("spark.driver.memory", "4g")
         # Far from UTC, so that any result that depends on the session's time zone comes out wrong.
         .config("spark.sql.session.timeZone", "Asia/Kathmandu")
+        # These cut the fixed cost of the thousands of tiny jobs that the tests run.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
         .getOrCreate()
     )
     yield session

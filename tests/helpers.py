@@ -12,6 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from headword.folder import Folder
+from headword.plans.settings import BROADCAST_LIMIT_SETTING
+
+NEVER_BROADCAST = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def frame(spark: SparkSession, rows, schema: str) -> DataFrame:

@@ -71,7 +71,7 @@ def test_fallback_tries_composed_then_lower_case(spark, lexicon):
     assert bag(lemmatize_with_fallback(frame(spark, examples, TEXTS), lexicon)) == bag(examples)
 
 
-def test_saved_stages_carry_their_dictionaries_and_column_names(spark, tmp_path):
+def test_saved_stages_carry_their_dictionaries_and_column_names(spark, tmp_path, either_join):
     in_memory = Lexicon.from_pairs(frame(spark, [("en", "cats", "cat")], "lang string, form string, lemma string"))
     rows = frame(spark, [(7, "en", " cats! ")], "id long, code string, body string")
     lemma_stages(in_memory, "body", "code").fit(rows.limit(0)).save(str(tmp_path / "model"))
