@@ -13,7 +13,7 @@ from headword.corpus.network import Network
 from headword.plans.joins import Join, lookup_join, repeated_join
 from headword.plans.lineage import pin
 
-STEPS_PER_PIN = 6
+STEPS_PER_PIN = 7
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:

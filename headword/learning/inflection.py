@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headword.functions.arrays import best_by
-from headword.plans.joins import lookup_join
+from headword.plans.joins import fits_broadcast, lookup_join
+from headword.plans.lineage import pin
 from headword.sources.table import Table
 
 MAX_ENDING = 6
@@ -74,9 +75,11 @@ class InflectionModel:
             .withColumn("kept", _shared_start(F.col("recased"), lemma))
             .withColumns({"cut": F.length("recased") - F.col("kept"), "suffix": F.substr(lemma, F.col("kept") + 1)})
         )
-        counts = _with_endings(rewrites, F.col("cut")).groupBy(*_CONTEXT, *_REWRITE).count()
-        confidence = F.col("count") / (F.sum("count").over(Window.partitionBy(*_CONTEXT)) + SMOOTHING)
-        rules = counts.select(*_CONTEXT, *_REWRITE, confidence.alias("confidence"))
+        counts = pin(_with_endings(rewrites, F.col("cut")).groupBy(*_CONTEXT, *_REWRITE).count())
+        examples = counts.groupBy(*_CONTEXT).agg(F.sum("count").alias("n_examples"))
+        confidence = (F.col("count") / (F.col("n_examples") + SMOOTHING)).alias("confidence")
+        shares = lookup_join(counts, examples, _CONTEXT, small=fits_broadcast(counts))
+        rules = shares.select(*_CONTEXT, *_REWRITE, confidence)
         return cls(rules.where(F.col("confidence") >= MIN_CONFIDENCE), pairs.select("lang", "lemma").distinct())
 
     @classmethod

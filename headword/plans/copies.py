@@ -7,13 +7,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
-def drop_copies(df: DataFrame, id_col: str) -> DataFrame:
+def drop_copies(df: DataFrame, id_col: str, forget_after: str | None = None) -> DataFrame:
     """Keep one row per value of the non-null, numeric ``id_col``.
 
     In a batch, Spark thins out copies before the shuffle. On a stream it would send them all to the
     task that holds the id's state, so there they are thinned out here first.
+
+    A stream remembers every id for good, unless ``forget_after`` gives an interval such as
+    ``"30 days"``. That interval runs from when the id was first read, so no row is ever too late.
     """
 
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -22,4 +26,7 @@ def drop_copies(df: DataFrame, id_col: str) -> DataFrame:
             yield batch.take(firsts)
 
     thinned = df.mapInArrow(thin_out, df.schema) if df.isStreaming else df
-    return thinned.dropDuplicates([id_col])
+    if forget_after is None or not df.isStreaming:
+        return thinned.dropDuplicates([id_col])
+    stamped = thinned.withColumn("_read_at", F.current_timestamp()).withWatermark("_read_at", forget_after)
+    return stamped.dropDuplicatesWithinWatermark([id_col]).drop("_read_at")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from headword.functions.utc import utc_date, utc_hour
 from headword.jobs.requests import Responder
-from headword.operators.requests import decode_requests, distinct_requests
+from headword.operators.requests import decode_requests
+from headword.plans.copies import drop_copies
 from headword.sources import schemas
 from headword.sources.lexicon_store import LexiconStore
 from headword.sources.readers import read_lexicon, read_stream
@@ -26,12 +27,14 @@ def serve_requests(
     output: str,
     quarantine: str,
     checkpoint: str,
+    forget_after: str | None = None,
     follow: bool = False,
     files_per_portion: int | None = None,
 ) -> Table:
     """Answer each arriving request once, fetching a language into the store when it is first needed.
 
-    A request may be delivered again at any later time, so its id stays in the state for good.
+    A request may be delivered again at any later time, so its id stays in the state for good. If
+    deliveries are known to end, ``forget_after`` bounds the state, for example "30 days".
     """
     responder = Responder(LexiconStore(spark, store), read_lexicon(spark, catalog))
     answers, rejects = Table(spark, output), Table(spark, quarantine)
@@ -42,11 +45,11 @@ def serve_requests(
             rejects.append(rejected, portion=portion)
 
     rows = read_stream(spark, requests, schemas.REQUESTS, files_per_portion)
-    run_stream(distinct_requests(rows), serve, checkpoint, follow)
+    run_stream(drop_copies(rows, "request_id", forget_after), serve, checkpoint, follow)
     return answers
 
 
-def hourly_health(requests: DataFrame) -> DataFrame:
+def hourly_health(requests: DataFrame, forget_after: str | None = None) -> DataFrame:
     """Count distinct requests and their bytes per UTC hour of sending, route and outcome."""
     # Bodies are judged before repeats are dropped, so that only a few small columns are shuffled.
     judged = decode_requests(requests).select(
@@ -57,7 +60,7 @@ def hourly_health(requests: DataFrame) -> DataFrame:
         F.coalesce("error", F.lit("accepted")).alias("outcome"),
         F.coalesce(F.octet_length("body"), F.lit(0)).alias("body_bytes"),
     )
-    hours = distinct_requests(judged).groupBy(*HEALTH_KEY)
+    hours = drop_copies(judged, "request_id", forget_after).groupBy(*HEALTH_KEY)
     return hours.agg(F.count("*").alias("n_requests"), F.sum("body_bytes").alias("body_bytes"))
 
 
@@ -67,15 +70,19 @@ def stream_request_health(
     requests: str,
     output: str,
     checkpoint: str,
+    forget_after: str | None = None,
     follow: bool = False,
     files_per_portion: int | None = None,
 ) -> Table:
-    """Keep a table of hourly load and rejections. An hour is never closed, so late requests still count."""
+    """Keep a table of hourly load and rejections. An hour is never closed, so late requests still count.
+
+    ``forget_after`` is as in ``serve_requests``.
+    """
     table = Table(spark, output)
 
     def update(hours: DataFrame, portion: int) -> None:
         table.upsert(hours, HEALTH_KEY, portion=portion)
 
     rows = read_stream(spark, requests, schemas.REQUESTS, files_per_portion)
-    run_stream(hourly_health(rows), update, checkpoint, follow, "update")
+    run_stream(hourly_health(rows, forget_after), update, checkpoint, follow, "update")
     return table

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame
 from headword.plans.lineage import scratch_scope
 from headword.plans.settings import preferring
 
-# State grows with the vocabulary or the number of requests, so it is kept off the heap.
 STATE_SETTINGS = {
+    # State grows with the vocabulary or the number of requests, so it is kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No job holds rows back for a watermark, so a portion without data would have nothing to write.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 

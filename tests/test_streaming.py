@@ -1,5 +1,7 @@
 """Each stream gets its table in portions, newest rows first, and is stopped in the middle of a write."""
 
+import os
+
 import pytest
 
 from headword import Table, lemmatize
@@ -96,3 +98,13 @@ def test_service_and_its_quarantine(spark, run_with_stops, data):
 def test_request_health(run_with_stops, data):
     result = run_with_stops(requests.stream_request_health, "requests")
     assert_matches_sql(result, data.data_dir, streams_sql.HOURLY_HEALTH)
+
+
+@pytest.mark.parametrize("forget_after, n_requests", [("30 days", 3), ("0 seconds", 4)])
+def test_an_old_request_counts_again_only_once_it_is_forgotten(spark, data, tmp_path, forget_after, n_requests):
+    for number, request_id in enumerate([1, 2, 3, 1]):
+        request = (request_id, "lines", "en", "{}", odd_tables.START, odd_tables.START)
+        path = odd_tables.write(tmp_path / f"{number}.parquet", "requests", [request])
+        os.utime(path, (number, number))
+    options = dict(data.scratches("output", "checkpoint"), files_per_portion=1, forget_after=forget_after)
+    assert requests.stream_request_health(spark, requests=tmp_path, **options).read().first().n_requests == n_requests
