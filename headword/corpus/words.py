@@ -35,33 +35,35 @@ def word_lemmas(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     return lexicon.lookup_lists(words, F.col("words"))
 
 
-def _lemma_runs(texts: DataFrame, lexicon: Lexicon, describe: Callable[[Column], Column]) -> DataFrame:
-    """Sort each text's words by lemma and list as ``terms`` what ``describe`` makes of each run of equal lemmas."""
-    numbered = F.transform("lemmas", lambda lemma, pos: F.struct(lemma.alias("lemma"), pos.alias("pos")))
-    ordered, starts = F.col("ordered"), F.col("starts")
+def _runs(texts: DataFrame, lemma_at: Callable[[Column], Column], describe: Callable[..., Column]) -> DataFrame:
+    """List the runs of equal lemmas in column ``ordered`` as ``terms``, describing each by its start and length."""
 
-    def run_start(word: Column, index: Column) -> Column:
-        return F.when(~word["lemma"].eqNullSafe(F.get(ordered, index - 1)["lemma"]), index)
+    def run_start(_: Column, index: Column) -> Column:
+        return F.when(~lemma_at(index).eqNullSafe(lemma_at(index - 1)), index)
 
     def term(start: Column, index: Column) -> Column:
-        end = F.coalesce(F.get(starts, index + 1), F.size(ordered))
-        return describe(F.slice(ordered, start + 1, end - start))
-
-    return (
-        word_lemmas(texts, lexicon)
-        .withColumn("ordered", F.sort_array(F.filter(numbered, lambda word: word["lemma"].isNotNull())))
-        .withColumn("starts", F.array_compact(F.transform(ordered, run_start)))
-        .select("text_id", "lang", F.transform(starts, term).alias("terms"))
-    )
+        end = F.coalesce(F.get("starts", index + 1), F.size("ordered"))
+        return F.struct(lemma_at(start).alias("lemma"), describe(start, end - start))
+
+    marked = texts.withColumn("starts", F.array_compact(F.transform("ordered", run_start)))
+    return marked.select("text_id", "lang", F.transform("starts", term).alias("terms"))
 
 
 def lemma_positions(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each text as ``(text_id, lang, terms)``, with one ``struct<lemma, positions>`` per lemma of its words."""
-    return _lemma_runs(
-        texts, lexicon, lambda run: F.struct(run[0]["lemma"].alias("lemma"), run["pos"].alias("positions"))
+    numbered = F.transform("lemmas", lambda lemma, pos: F.struct(lemma.alias("lemma"), pos.alias("pos")))
+    ordered = F.sort_array(F.filter(numbered, lambda word: word["lemma"].isNotNull()))
+    return _runs(
+        word_lemmas(texts, lexicon).withColumn("ordered", ordered),
+        lambda index: F.get("ordered", index)["lemma"],
+        lambda start, length: F.slice("ordered", start + 1, length)["pos"].alias("positions"),
     )
 
 
 def lemma_bags(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Each text as ``(text_id, lang, terms)``, with one ``struct<lemma, tf>`` that counts each lemma of its words."""
-    return _lemma_runs(texts, lexicon, lambda run: F.struct(run[0]["lemma"].alias("lemma"), F.size(run).alias("tf")))
+    return _runs(
+        word_lemmas(texts, lexicon).withColumn("ordered", F.sort_array(F.array_compact("lemmas"))),
+        lambda index: F.get("ordered", index),
+        lambda start, length: length.alias("tf"),
+    )

@@ -6,19 +6,24 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from headword.folder import Folder
 from headword.functions.language import resolve_code
 from headword.operators.lexicon import Lexicon
 from headword.sources import schemas
 from headword.sources.lexicon_store import LexiconStore
+from headword.sources.table import Table
 
 # A backlog is worked off in portions of about this size, so that a stop loses little work.
 BYTES_PER_PORTION = 64 * 1024**3
 
 
 def read_rows(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a Parquet file or folder with a declared schema."""
+    """Read a Parquet file or folder, or the table that another job wrote, with a declared schema."""
+    table = Table(spark, path)
+    if table.exists():
+        return table.read().to(StructType.fromDDL(schema))
     return spark.read.schema(schema).parquet(str(path))
 
 

@@ -14,7 +14,11 @@ from headword.folder import Folder
 from headword.plans.ranking import greatest_per_key
 from headword.sources.commits import Commit, CommitLog
 
+# What a write is called in the name of its folder.
 SNAPSHOT = "snapshot"
+CHANGE = "change"
+PORTION = "portion"
+
 LAYOUT_FILE = "_layout.json"
 # Changes are folded into a new snapshot once they are this many and this large relative to the
 # last one, which keeps all rewriting in proportion to the data that has arrived.
@@ -51,6 +55,11 @@ class Table:
     def exists(self) -> bool:
         return bool(self._log.commits())
 
+    def portions(self) -> set[int]:
+        """The numbers of the stream portions that have been written."""
+        labels = (commit.label for commit in self._log.commits())
+        return {int(label.removeprefix(PORTION)) for label in labels if label.startswith(PORTION)}
+
     def current_folders(self) -> list[str]:
         """The folders that make up the table. After a batch job it is one folder of plain files."""
         return [commit.path for commit in self._current()]
@@ -121,12 +130,11 @@ class Table:
             folder.create_file(LAYOUT_FILE, json.dumps(asdict(layout)))
 
     def _change(self, rows: DataFrame, portion: int | None, layout: _Layout) -> None:
-        label = "change" if portion is None else f"portion{portion}"
-        if portion is not None and any(commit.label == label for commit in self._log.commits()):
+        if portion in self.portions():
             # The rows are computed all the same, because that is what saves a stream's state.
             rows.write.save(format="noop", mode="append")
             return
-        self._write(rows, label, layout)
+        self._write(rows, CHANGE if portion is None else f"{PORTION}{portion}", layout)
         if layout.key and self._compaction_is_due():
             self.compact()
 

@@ -33,8 +33,7 @@ def stream_texts(
         table.append(lemmatize(spread(arrivals), dictionaries).drop("text"), portion=portion)
 
     rows = read_stream(spark, texts, schemas.TEXTS, files_per_portion)
-    run_stream(rows.select("text_id", "batch_id", "lang", "text"), append, checkpoint, follow)
-    return table
+    return run_stream(rows.select("text_id", "batch_id", "lang", "text"), append, table, checkpoint, follow)
 
 
 def stream_keyed_texts(
@@ -57,8 +56,8 @@ def stream_keyed_texts(
     def upsert(arrivals: DataFrame, portion: int) -> None:
         table.upsert(keyed.lemmatize_keyed(arrivals, dictionaries), keyed.KEY, newest_by=keyed.VERSION, portion=portion)
 
-    run_stream(read_stream(spark, keyed_texts, schemas.KEYED_TEXTS, files_per_portion), upsert, checkpoint, follow)
-    return table
+    rows = read_stream(spark, keyed_texts, schemas.KEYED_TEXTS, files_per_portion)
+    return run_stream(rows, upsert, table, checkpoint, follow)
 
 
 def stream_lemma_totals(
@@ -78,5 +77,4 @@ def stream_lemma_totals(
         table.increment(lemma_totals(arrivals, dictionaries), ["lang", "lemma"], portion=portion)
 
     rows = read_stream(spark, term_counts, schemas.TERM_COUNTS, files_per_portion)
-    run_stream(rows.select("lang", "term", "freq"), add, checkpoint, follow)
-    return table
+    return run_stream(rows.select("lang", "term", "freq"), add, table, checkpoint, follow)

@@ -45,8 +45,7 @@ def serve_requests(
             rejects.append(rejected, portion=portion)
 
     rows = read_stream(spark, requests, schemas.REQUESTS, files_per_portion)
-    run_stream(drop_copies(rows, "request_id", forget_after), serve, checkpoint, follow)
-    return answers
+    return run_stream(drop_copies(rows, "request_id", forget_after), serve, answers, checkpoint, follow)
 
 
 def hourly_health(requests: DataFrame, forget_after: str | None = None) -> DataFrame:
@@ -84,5 +83,4 @@ def stream_request_health(
         table.upsert(hours, HEALTH_KEY, portion=portion)
 
     rows = read_stream(spark, requests, schemas.REQUESTS, files_per_portion)
-    run_stream(hourly_health(rows, forget_after), update, checkpoint, follow, "update")
-    return table
+    return run_stream(hourly_health(rows, forget_after), update, table, checkpoint, follow, "update")

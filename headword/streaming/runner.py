@@ -6,8 +6,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from headword.folder import Folder
 from headword.plans.lineage import scratch_scope
 from headword.plans.settings import preferring
+from headword.sources.table import Table
 
 STATE_SETTINGS = {
     # State grows with the vocabulary or the number of requests, so it is kept off the heap.
@@ -20,17 +22,28 @@ STATE_SETTINGS = {
 }
 
 
+def _require_same_history(table: Table, checkpoint: str) -> None:
+    """A new checkpoint numbers its portions from 0 again, which an old table would take for replays."""
+    progress = Folder(table.spark, checkpoint)
+    if table.portions() and not (progress / "offsets").names("[0-9]*"):
+        raise ValueError(f"{table.path} was fed from another checkpoint than {checkpoint}.")
+    if not table.portions() and (progress / "commits").names("[0-9]*"):
+        raise ValueError(f"{checkpoint} has already fed another table than {table.path}.")
+
+
 def run_stream(
     rows: DataFrame,
     write_portion: Callable[[DataFrame, int], None],
+    table: Table,
     checkpoint: str,
     follow: bool,
     output_mode: str = "append",
-) -> None:
-    """Hand each portion and its number to ``write_portion``, until caught up or, with ``follow``, until stopped.
+) -> Table:
+    """Feed ``table`` through ``write_portion`` until caught up or, with ``follow``, until stopped.
 
-    After a stop the last portion may be handed over again, with the same rows and number.
+    The function gets each portion's rows and number. After a stop it may get the last one again.
     """
+    _require_same_history(table, checkpoint)
 
     def write_and_tidy(arrivals: DataFrame, portion: int) -> None:
         with scratch_scope():
@@ -45,3 +58,4 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    return table

@@ -52,8 +52,7 @@ def stream_daily_counts(
         counts.increment(new_counts, ["day", "lang", "lemma"], portion=portion)
 
     rows = read_stream(spark, texts, schemas.TEXTS, files_per_portion)
-    run_stream(rows.withColumn("fault", timing_fault(max_delay_hours)), count, checkpoint, follow)
-    return counts
+    return run_stream(rows.withColumn("fault", timing_fault(max_delay_hours)), count, counts, checkpoint, follow)
 
 
 def first_sightings(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
@@ -88,6 +87,5 @@ def stream_unknown_forms(
     def register(sightings: DataFrame, portion: int) -> None:
         table.upsert(sightings, ["lang", "form"], portion=portion)
 
-    rows = read_stream(spark, texts, schemas.TEXTS, files_per_portion)
-    run_stream(first_sightings(rows, read_lexicon(spark, lexicon)), register, checkpoint, follow, "update")
-    return table
+    rows = first_sightings(read_stream(spark, texts, schemas.TEXTS, files_per_portion), read_lexicon(spark, lexicon))
+    return run_stream(rows, register, table, checkpoint, follow, "update")

@@ -66,6 +66,13 @@ def test_rejected_requests_are_quarantined_with_body_and_error(spark, data):
     assert_matches_sql(quarantined, data.data_dir, f"{sql} WHERE error IS NOT NULL")
 
 
+def test_one_job_reads_what_another_wrote(spark, data):
+    screened = requests.screen_requests(spark, **data.tables("requests"), **data.scratches("output", "quarantine"))
+    locations = dict(data.stocked_store(), output=data.scratch("answers"), quarantine=data.scratch("unserved"))
+    answers = requests.answer_requests(spark, requests=screened.path, **locations).read()
+    assert_matches_sql(answers, data.data_dir, f"{requests_sql.ANSWERS} WHERE error IS NULL OR error = 'no_model'")
+
+
 def test_exported_bodies_are_plain_utf8_files(spark, data, tmp_path):
     table = requests.export_lines(spark, **data.tables("keyed_texts", "lexicon"), output=tmp_path / "out")
     [folder] = table.current_folders()

@@ -1,5 +1,6 @@
 """The plans must stay balanced under skew, and must not do their costly steps twice."""
 
+import json
 from types import SimpleNamespace
 
 import pytest
@@ -17,7 +18,7 @@ from headword.plans.ranking import number_within, top_per_group
 from headword.plans.settings import BROADCAST_LIMIT_SETTING, preferring
 from headword.sources import schemas
 from headword.sources.readers import read_rows, spread
-from tests.helpers import bag, frame, physical_plan
+from tests.helpers import bag, corpus, frame, physical_plan
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -163,3 +164,14 @@ def test_answering_shuffles_nothing(spark, odd_dir, lexicon):
     decoded = requests.decode_requests(read_rows(spark, odd_dir / "requests.parquet", schemas.REQUESTS))
     plan = physical_plan(requests.answer_requests(decoded, lexicon))
     assert "Exchange" not in plan and plan.count("sort_array(") == 1
+
+
+def test_work_inside_a_row_grows_in_line_with_its_length(spark, lexicon):
+    """A step that went through the whole list for each token would not finish on these."""
+    distinct_words = [f"w{number}" for number in range(200_000)]
+    text = corpus(spark, [" ".join(distinct_words)])
+    assert index.build_index(text, lexicon).agg(F.max("positions"), F.sum("freq")).first() == ("99999", 200_000)
+
+    request = (1, "counts", "en", json.dumps({"lines": dict.fromkeys(distinct_words, 1)}))
+    decoded = requests.decode_requests(frame(spark, [request], schemas.REQUESTS))
+    assert list(json.loads(requests.answer_requests(decoded, lexicon).first().response)) == sorted(distinct_words)

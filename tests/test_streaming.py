@@ -53,6 +53,15 @@ def test_the_operator_itself_takes_a_stream(spark, data):
     assert_matches_sql(spark.read.parquet(data.scratch("out")), data.data_dir, lemmatizing_sql.LEMMATIZED_TEXTS)
 
 
+def test_a_checkpoint_and_its_table_belong_together(spark, data, tmp_path):
+    locations = data.tables("texts", "lexicon") | data.scratches("output", "checkpoint")
+    lemmatizing.stream_texts(spark, **locations)
+    with pytest.raises(ValueError, match="another checkpoint"):
+        lemmatizing.stream_texts(spark, **locations | {"checkpoint": tmp_path})
+    with pytest.raises(ValueError, match="another table"):
+        lemmatizing.stream_texts(spark, **locations | {"output": tmp_path})
+
+
 def test_keyed_texts(run_with_stops, data):
     result = run_with_stops(lemmatizing.stream_keyed_texts, "keyed_texts", **data.tables("lexicon"))
     assert_matches_sql(result.drop("sent_at"), data.data_dir, lemmatizing_sql.CURRENT_ENTRIES)
