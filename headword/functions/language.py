@@ -6,6 +6,8 @@ which nobody has a dictionary.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,12 @@ def resolve_code(code: str) -> str:
     return ALIASES.get(code, code)
 
 
+def resolves_into(code: Column, langs: Iterable[str]) -> Column:
+    """Whether ``code`` resolves to one of ``langs``, as a plain list test that Spark can push into a scan."""
+    targets = set(langs)
+    return code.isin(sorted(name for name in targets | ALIASES.keys() if resolve_code(name) in targets))
+
+
 def model_name(lang: Column) -> Column:
     """The name of the dictionary that a resolved language uses; null stays null."""
     return F.when(lang.isNotNull(), _translate(lang, MODELS, F.lit(DEFAULT_MODEL)))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from headword.functions.arrays import zip_named
 from headword.functions.json_text import json_member, json_object
-from headword.functions.language import resolve_language
+from headword.functions.language import resolves_into
 from headword.functions.request_body import COUNTS_ROUTE, LINES_ROUTE, decode_body
 from headword.functions.text import utf16_order
 from headword.operators.lexicon import Lexicon
@@ -38,7 +38,7 @@ def decode_requests(requests: DataFrame) -> DataFrame:
 
 def reject_unserved(decoded: DataFrame, languages: Iterable[str]) -> DataFrame:
     """Give the error ``no_model`` to sound requests whose resolved language is not among ``languages``."""
-    served = resolve_language(F.col("lang")).isin(list(languages))
+    served = resolves_into(F.col("lang"), languages)
     return decoded.withColumn("error", F.coalesce("error", F.when(~served, "no_model")))
 
 

@@ -6,11 +6,12 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headword.folder import Folder
+from headword.plans.joins import fits_broadcast
 from headword.plans.ranking import greatest_per_key
 from headword.sources.commits import Commit, CommitLog
 
@@ -38,6 +39,19 @@ class _Layout:
     newest_by: Sequence[str] = ()
     summed: bool = False
 
+    def merge(self, rows: DataFrame) -> DataFrame:
+        """Reduce rows from several commits, numbered in ``_commit``, to one per key."""
+        columns = rows.drop("_commit").columns
+        if self.summed:
+            sums = [F.sum(name).alias(name) for name in columns if name not in self.key]
+            return rows.groupBy(*self.key).agg(*sums).select(*columns)
+        return greatest_per_key(rows, self.key, [*self.newest_by, "_commit"]).select(*columns)
+
+
+def _commit_number() -> Column:
+    """The number of the commit that a row was read from, with which its folder's name begins."""
+    return F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "-", 1).cast("long")
+
 
 class Table:
     """A folder that holds a snapshot of a table and the changes made since, one subfolder each.
@@ -71,22 +85,21 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows as of now; later writes do not affect the returned DataFrame."""
-        commits = self._current()
+        base, *changes = commits = self._current()
         layout = self._layout(commits[-1])
-        rows = self.spark.read.load(
-            [commit.path for commit in commits],
-            format=layout.file_format,
-            schema=StructType.fromJson(layout.schema),
-            **READ_OPTIONS.get(layout.file_format, {}),
+        if not changes or not layout.key:
+            return self._load(commits, layout)
+        stored = self._load([base], layout).withColumn("_commit", F.lit(base.number))
+        changed = self._load(changes, layout).withColumn("_commit", _commit_number())
+        key = F.struct(*layout.key)
+        changed_keys = changed.select(key.alias("_key"))
+        if not fits_broadcast(changed_keys):
+            return layout.merge(stored.unionByName(changed))
+        # While the changes are few, the stored rows that they do not touch are passed on without a shuffle.
+        touched, untouched = (
+            stored.join(F.broadcast(changed_keys), key == F.col("_key"), how) for how in ("left_semi", "left_anti")
         )
-        if len(commits) == 1 or not layout.key:
-            return rows
-        if layout.summed:
-            sums = [F.sum(name).alias(name) for name in rows.columns if name not in layout.key]
-            return rows.groupBy(*layout.key).agg(*sums).select(*rows.columns)
-        # Folder names start with the commit's number, so they sort by age.
-        dated = rows.withColumn("_commit", F.substring_index("_metadata.file_path", "/", -2).substr(1, 8))
-        return greatest_per_key(dated, layout.key, [*layout.newest_by, "_commit"]).drop("_commit")
+        return untouched.drop("_commit").unionByName(layout.merge(touched.unionByName(changed)))
 
     def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = (), file_format: str = "parquet") -> Table:
         """Make ``rows`` the whole table. Until they are fully written, readers see the old rows."""
@@ -124,6 +137,10 @@ class Table:
     def _layout(self, commit: Commit) -> _Layout:
         return _Layout(**json.loads(Folder(self.spark, commit.path).read_file(LAYOUT_FILE)))
 
+    def _load(self, commits: list[Commit], layout: _Layout) -> DataFrame:
+        reader = self.spark.read.format(layout.file_format).options(**READ_OPTIONS.get(layout.file_format, {}))
+        return reader.schema(StructType.fromJson(layout.schema)).load([commit.path for commit in commits])
+
     def _write(self, rows: DataFrame, label: str, layout: _Layout, partition_by: Sequence[str] = ()) -> None:
         with self._log.writing(label) as folder:
             rows.write.save(folder.path, format=layout.file_format, partitionBy=list(partition_by) or None)

@@ -58,19 +58,20 @@ def test_a_portion_is_appended_once(table, rows):
     assert table.read().count() == 2
 
 
-def test_the_later_upsert_wins(table, rows):
+def test_the_later_upsert_wins(table, rows, either_join):
     table.replace(rows(("a", 5), ("b", 5), (None, 5)))
+    table.upsert(rows(("a", 9), ("c", 0)), ["key"])
     table.upsert(rows(("a", 1), (None, None), ("c", 1)), ["key"])
     assert dict(table.read().collect()) == {"a": 1, "b": 5, "c": 1, None: None}
 
 
-def test_an_older_version_does_not_win_by_coming_later(table, rows):
+def test_an_older_version_does_not_win_by_coming_later(table, rows, either_join):
     table.upsert(rows(("a", 5), ("b", 5)), ["key"], newest_by=["value"])
     table.upsert(rows(("a", 1), ("b", 9)), ["key"], newest_by=["value"])
     assert dict(table.read().collect()) == {"a": 5, "b": 9}
 
 
-def test_changes_are_folded_into_a_snapshot_and_still_count_once(spark, table, rows, monkeypatch):
+def test_changes_are_folded_into_a_snapshot_and_still_count_once(spark, table, rows, monkeypatch, either_join):
     monkeypatch.setattr(table_module, "COMPACT_AFTER_CHANGES", 2)
     for portion in (0, 1, 2, 2):
         table.increment(rows(("a", 1), (None, portion)), ["key"], portion=portion)
