@@ -9,11 +9,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headword.functions.arrays import collect_ordered
 from headword.functions.language import language_code, model_name, resolve_language
-from headword.operators.row_lookup import Result, broadcast_entries, look_up_in_row
+from headword.operators.list_lookup import Result, broadcast_entries, look_up_by_block, look_up_in_broadcast
 from headword.plans.joins import fits_broadcast, lookup_join
-from headword.plans.lineage import pin
 
 
 class Lexicon:
@@ -96,8 +94,10 @@ class Lexicon:
         Rows are neither lost nor multiplied, and ``df`` may be a stream.
         """
         probes = df.withColumns({"_lang": resolve_language(language_code(lang)), "_form": F.col(token_col)})
+        entries = self.entries.select("lang", "form", "lemma").toDF("_lang", "_form", "_lemma")
+        matched = lookup_join(probes, entries, ["_form", "_lang"], "left", small=self.is_small)
         found = {"lemma": F.coalesce("_lemma", "_form"), "known": F.col("_lemma").isNotNull()}
-        return self._match(probes).withColumns(found).drop("_lang", "_form", "_lemma")
+        return matched.withColumns(found).drop("_lang", "_form", "_lemma")
 
     def lookup_vocabulary(self, forms: DataFrame) -> DataFrame:
         """:meth:`lookup` for rows already counted per ``form`` and resolved ``lang``, where no key can be hot."""
@@ -119,34 +119,16 @@ class Lexicon:
         list of ``"matches"``, in which it is null; or the lemmas ``"joined"`` by spaces. Null lists
         stay null, and so do null tokens, of which a list to be joined must have none.
 
-        Small dictionaries are broadcast and no row is shuffled. Larger ones are joined to the
-        tokens, which a stream has to do inside ``foreachBatch``.
+        Small dictionaries are broadcast and no row is shuffled. Larger ones are joined to blocks
+        of rows, which a stream has to do inside ``foreachBatch``.
         """
         resolved = resolve_language(language_code(lang))
         if self.is_small:
-            return df.withColumn(output_col, look_up_in_row(self._broadcast, resolved, tokens, result))
+            return df.withColumn(output_col, look_up_in_broadcast(self._broadcast, resolved, tokens, result))
         if df.isStreaming:
             raise ValueError("These dictionaries are too large to broadcast; look up each portion in foreachBatch.")
-        return self._lookup_by_join(df, resolved, tokens, output_col, result)
+        return look_up_by_block(self.entries, df, resolved, tokens, output_col, result)
 
     @cached_property
     def _broadcast(self) -> Broadcast:
         return broadcast_entries(self.usable)
-
-    def _match(self, probes: DataFrame) -> DataFrame:
-        entries = self.entries.select("lang", "form", "lemma").toDF("_lang", "_form", "_lemma")
-        return lookup_join(probes, entries, ["_form", "_lang"], "left", small=self.is_small)
-
-    def _lookup_by_join(
-        self, df: DataFrame, lang: Column, tokens: Column, output_col: str, result: Result
-    ) -> DataFrame:
-        # Pinning fixes the row numbers, so the input needs no key and retried tasks agree.
-        rows = pin(df.withColumns({"_row": F.monotonically_increasing_id(), "_lang": lang, "_tokens": tokens}))
-        forms = rows.select("_row", "_lang", F.posexplode("_tokens").alias("_pos", "_form"))
-        lemma = F.col("_lemma") if result == "matches" else F.coalesce("_lemma", "_form")
-        lists = self._match(forms).groupBy("_row").agg(collect_ordered(lemma, F.col("_pos")).alias("_lemmas"))
-        # Rows without a list of lemmas had a null or empty list of tokens, and keep that.
-        lemmas = F.coalesce("_lemmas", "_tokens")
-        found = F.array_join(lemmas, " ") if result == "joined" else lemmas
-        joined = rows.join(lists, "_row", "left").withColumn(output_col, found)
-        return joined.drop("_row", "_lang", "_tokens", "_lemmas")

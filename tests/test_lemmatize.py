@@ -1,8 +1,10 @@
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from headword import Lexicon, MissingDictionaryError, lemma_stages, lemmatize, lemmatize_with_fallback
+from headword.operators import list_lookup
 from headword.plans.settings import preferring
 from headword.sources import schemas
 from tests.helpers import bag, frame
@@ -37,18 +39,35 @@ def test_examples_need_no_key_and_keep_equal_rows(spark, lexicon, either_join):
     "setting",
     [{"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}, {"spark.sql.execution.arrow.useLargeVarTypes": "true"}],
 )
-def test_arrow_settings_do_not_matter(spark, lexicon, setting):
+def test_arrow_settings_do_not_matter(spark, lexicon, either_join, setting):
     with preferring(spark, setting):
         assert bag(lemmatize(frame(spark, EXAMPLES * 5, TEXTS).coalesce(1), lexicon)) == bag(EXAMPLES * 5)
 
 
+def test_copies_of_one_text_are_spread_over_blocks(spark, lexicon, no_broadcast, monkeypatch):
+    monkeypatch.setattr(list_lookup, "TOKENS_PER_BLOCK", 500)
+    copies = frame(spark, EXAMPLES[:1] * 2000 + EXAMPLES, TEXTS).coalesce(1)
+    with preferring(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        results = lemmatize(copies, lexicon).withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:3] for row in results) == bag(EXAMPLES[:1] * 2000 + EXAMPLES)
+    assert max(bag(row[3:] for row in results).values()) < 600
+
+
+def test_other_columns_pass_through_whatever_their_type(spark, lexicon, either_join):
+    rows = spark.sql("""
+        SELECT 'en' AS lang, 'cats' AS text, timestamp_micros(1741000000123456) AS `written.at`, 1.50 AS price,
+          map('a', array(1, null)) AS tags, named_struct('day', date '2025-03-03', 'raw', x'ff') AS detail
+    """).withColumn("features", array_to_vector(F.lit([1.0, 2.0])))
+    assert lemmatize(rows, lexicon).collect() == [(*rows.first(), "cat")]
+
+
 def test_language_is_a_column_or_one_code(spark, lexicon, either_join):
     rows = frame(spark, [("fr", "cats chevaux")], "code string, body string")
     assert lemmatize(rows, lexicon, "body", "body", lang="en").collect() == [("fr", "cat chevaux")]
     assert lemmatize(rows, lexicon, "body", "body", lang=F.col("code")).collect() == [("fr", "cats cheval")]
 
 
-def test_an_empty_lexicon_only_tokenizes(spark):
+def test_an_empty_lexicon_only_tokenizes(spark, either_join):
     empty = Lexicon(frame(spark, [], schemas.LEXICON))
     assert lemmatize(frame(spark, [("en", "cats.")], TEXTS), empty).first().lemmatized == "cats ."
 

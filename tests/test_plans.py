@@ -118,9 +118,10 @@ def test_lemmatizing_shuffles_nothing_and_reads_only_what_it_needs(texts, lexico
     assert "ReadSchema: struct<batch_id:bigint,lang:string,text:string>" in plan
 
 
-def test_a_large_lexicon_is_never_broadcast(texts, lexicon, no_broadcast):
+def test_a_large_lexicon_is_never_broadcast(spark, texts, lexicon, no_broadcast, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: pytest.fail("a variable was broadcast"))
     for result in (lemmatize(texts, lexicon), explode_lemmas(texts, lexicon)):
-        assert "Broadcast" not in physical_plan(result) and "Python" not in physical_plan(result)
+        assert "Broadcast" not in physical_plan(result) and "EvalPython" not in physical_plan(result)
 
 
 def texts_touched(texts, lexicon):
