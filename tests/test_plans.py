@@ -85,6 +85,20 @@ def test_leaders_by_lane_equal_a_window(skewed):
     assert bag(top_per_group(skewed, ["key"], [F.desc("id")], 3)) == bag(expected)
 
 
+def test_salts_and_lanes_come_out_the_same_when_lost_work_is_redone(spark, skewed, no_broadcast):
+    joined = lookup_join(skewed.repartition(8), spark.range(3001).toDF("key"), ["key"])
+    with preferring(spark, KEEP_PARTITIONS):
+        leaders = top_per_group(joined, ["key"], [F.desc("id")], 3)
+        before = bag(leaders.collect())
+        # Forget one task's output of every shuffle, as happens when an executor is lost.
+        environment = spark._jsc.sc().env()
+        outputs = environment.mapOutputTracker()
+        for shuffle in sorted(map(int, outputs.shuffleStatuses().keys().mkString(",").split(",")))[-5:]:
+            outputs.unregisterMapOutput(shuffle, 0, environment.blockManager().blockManagerId())
+            assert outputs.findMissingPartitions(shuffle).get().nonEmpty()
+        assert bag(leaders.collect()) == before
+
+
 def test_only_input_that_leaves_cores_idle_is_spread(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(999, numPartitions=1)).rdd.getNumPartitions() == cores
