@@ -75,7 +75,7 @@ class Table:
         return {int(label.removeprefix(PORTION)) for label in labels if label.startswith(PORTION)}
 
     def current_folders(self) -> list[str]:
-        """The folders that make up the table. After a batch job it is one folder of plain files."""
+        """The folders that make up the table. Once replaced or compacted, it is one folder of plain files."""
         return [commit.path for commit in self._current()]
 
     def superseded_folders(self) -> list[str]:

@@ -12,7 +12,8 @@ from headword.corpus.centrality import page_rank
 from headword.corpus.communities import communities
 from headword.dictionary.families import word_families
 from headword.dictionary.roots import lemma_roots
-from headword.queries import dictionaries, dictionaries_sql
+from headword.queries import corpus as corpus_queries
+from headword.queries import corpus_sql, dictionaries, dictionaries_sql
 from tests.helpers import bag, corpus, frame, run_sql
 
 PAIRS = "lang string, form string, lemma string"
@@ -52,6 +53,14 @@ def page_rank_by_hand(edges):
     return dict(zip(nodes, zip(strengths, scores)))
 
 
+def expected_ranks(networks):
+    return {
+        (lang, lemma): (strength, pytest.approx(score, rel=1e-3))
+        for lang, network in networks.items()
+        for lemma, (strength, score) in page_rank_by_hand(network).items()
+    }
+
+
 def test_roots_of_long_chains_and_circles(spark):
     chain, tail = names("chain", 70), names("tail", 17)
     lemma_of = dict(pairwise(chain)) | dict(pairwise([*tail, "ring37x5"])) | {"same": "same"}
@@ -81,13 +90,7 @@ def test_page_rank_is_within_its_tolerance(spark, either_join):
     path = [(one, other, 2 ** (at % 12)) for at, (one, other) in enumerate(pairwise(["hub", *names("step", 40)]))]
     networks = {"en": [*star, *path, ("apart", "aside", 9)], "fr": [("hub", "ray1", 2), ("hub", "ray2", 3)]}
     edges = frame(spark, [(lang, *edge) for lang, network in networks.items() for edge in network], EDGES)
-
-    expected = {
-        (lang, lemma): (strength, pytest.approx(score, rel=1e-3))
-        for lang, network in networks.items()
-        for lemma, (strength, score) in page_rank_by_hand(network).items()
-    }
-    assert {(row.lang, row.lemma): (row.strength, row.score) for row in page_rank(edges).collect()} == expected
+    assert {row[:2]: row[2:] for row in page_rank(edges).collect()} == expected_ranks(networks)
 
 
 def test_planted_communities_are_found_despite_a_hub(spark, either_join):
@@ -102,3 +105,21 @@ def test_planted_communities_are_found_despite_a_hub(spark, either_join):
     assert Counter(frozenset(words - {"the"}) for words in members.values()) == Counter(map(frozenset, [*groups, "ab"]))
     assert all(row.community in members[row.lang, row.community] for row in found)
     assert all(row.community_size == len(members[row.lang, row.community]) for row in found)
+
+
+@pytest.fixture
+def odd_networks(odd_dir):
+    networks = defaultdict(list)
+    for lang, *edge in run_sql(odd_dir, corpus_sql.COOCCURRENCE)[1]:
+        networks[lang].append(edge)
+    return networks
+
+
+def test_centrality_of_odd_texts(spark, odd_dir, odd_networks):
+    scores = corpus_queries.lemma_centrality(spark, str(odd_dir)).collect()
+    assert {row[:2]: row[2:] for row in scores} == expected_ranks(odd_networks)
+
+
+def test_every_lemma_of_odd_texts_is_in_one_community(spark, odd_dir, odd_networks):
+    members = corpus_queries.lemma_communities(spark, str(odd_dir)).select("lang", "lemma", "strength")
+    assert bag(members) == bag((*node, strength) for node, (strength, _) in expected_ranks(odd_networks).items())

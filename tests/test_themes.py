@@ -10,7 +10,8 @@ from headword.corpus.neighbours import lemma_vectors, nearest_lemmas
 from headword.corpus.network import cooccurrence
 from headword.corpus.topics import learn_topics
 from headword.plans.settings import preferring
-from tests.helpers import frame
+from headword.queries import corpus, corpus_sql
+from tests.helpers import frame, run_sql
 
 THEMES = "abc"
 N_THEMED = 240
@@ -65,3 +66,19 @@ def test_blocked_search_against_brute_force(spark, block_size, least_recall):
     true = {(at, other) for at in range(800) for other in np.argsort(-cosines[at])[:5]}
     assert len(found) == len(true) and len(found.keys() & true) / len(true) >= least_recall
     assert all(similarity == pytest.approx(cosines[pair], abs=1e-5) for pair, similarity in found.items())
+
+
+def test_every_odd_text_with_a_word_gets_a_mix(spark, odd_dir):
+    totals = corpus.lemma_topics(spark, str(odd_dir)).groupBy("lang", "text_id").sum("weight").collect()
+    _, postings = run_sql(odd_dir, corpus_sql.POSTINGS)
+    assert {row[:2]: row[2] for row in totals} == {(lang, text): pytest.approx(1) for lang, _, text, _, _ in postings}
+
+
+def test_neighbours_in_odd_texts_are_other_lemmas_of_the_language_in_order(spark, odd_dir):
+    lemmas = {row[:2] for row in run_sql(odd_dir, corpus_sql.POSTINGS)[1]}
+    similarities = defaultdict(list)
+    for row in corpus.lemma_neighbours(spark, str(odd_dir)).orderBy("place").collect():
+        assert (row.lang, row.neighbour) in lemmas and row.neighbour != row.lemma
+        similarities[row.lang, row.lemma].append(row.similarity)
+    assert len(similarities["en", "cat"]) == 10
+    assert all([1, *found, -1] == sorted([1, *found, -1], reverse=True) for found in similarities.values())
