@@ -1,86 +1,13 @@
-"""Word families: the connected components of all links between forms and lemmas.
-
-The links are contracted again and again. Every word joins a leader among itself and its
-neighbours, and only links between different leaders remain. With leaders drawn by lot, each
-contraction removes a constant share of the words, even on one long chain (Bögeholz, Brand and
-Todor, "In-database connected component analysis", 2020).
-"""
+"""Word families: the connected components of all links between forms and lemmas."""
 
 from __future__ import annotations
 
-from itertools import count
-
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headword.plans.joins import fits_broadcast, lookup_join, measure
-from headword.plans.lineage import pin
-
-# The last few links are merged inside a task instead of by a dozen more, nearly empty, contractions.
-MAX_LINKS_TO_MERGE_IN_TASK = 200_000
-
-
-def _leaders(links: DataFrame, rank_of_one: Column, rank_of_other: Column) -> DataFrame:
-    """Give each word of the links ``(lang, one, other)`` the lowest-ranked end of its links as ``leader``."""
-    ends = [
-        F.struct(rank.alias("rank"), F.col(end).alias("word"))
-        for end, rank in (("one", rank_of_one), ("other", rank_of_other))
-    ]
-    offers = links.select("lang", F.least(*ends).alias("offer"), F.explode(F.array("one", "other")).alias("word"))
-    return offers.groupBy("word", "lang").agg(F.min("offer")["word"].alias("leader")).select("lang", "word", "leader")
-
-
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The links that remain between different leaders."""
-    small = fits_broadcast(leaders)
-    for end in ("one", "other"):
-        led = lookup_join(links, leaders.withColumnRenamed("word", end), ["lang", end], small=small)
-        links = led.withColumn(end, F.col("leader")).drop("leader")
-    between = links.where(F.col("one") != F.col("other"))
-    return between.select(
-        "lang", F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")
-    ).distinct()
-
-
-def _merge_last_links(links: pa.Table) -> pa.Table:
-    """Union-find over one language's share of the last few links."""
-    leader_of: dict[str, str] = {}
-
-    def find(word: str) -> str:
-        while leader_of.setdefault(word, word) != word:
-            leader_of[word] = leader_of[leader_of[word]]
-            word = leader_of[word]
-        return word
-
-    for one, other in zip(links["one"].to_pylist(), links["other"].to_pylist()):
-        leader_of[find(one)] = find(other)
-    words = list(leader_of)
-    return pa.table({"lang": pa.repeat(links["lang"][0], len(words)), "word": words, "leader": list(map(find, words))})
-
-
-def _components(pairs: DataFrame) -> DataFrame:
-    """Every word as ``(lang, word, leader)``; two words are connected exactly if they share the leader."""
-    links = pin(pairs.select("lang", F.col("form").alias("one"), F.col("lemma").alias("other")).distinct())
-    # At first lemmas lead their forms, which finishes most families in one contraction.
-    ranks = F.lit(1), F.lit(0)
-    levels = []
-    for level in count():
-        levels.append(pin(_leaders(links, *ranks)))
-        links = pin(_contract(links, levels[-1]))
-        rest = measure(links, n_links=F.count("*"))
-        if rest.n_links == 0:
-            break
-        if rest.small and rest.n_links <= MAX_LINKS_TO_MERGE_IN_TASK:
-            levels.append(pin(links.groupBy("lang").applyInArrow(_merge_last_links, levels[-1].schema)))
-            break
-        ranks = F.xxhash64(F.lit(level), "one"), F.xxhash64(F.lit(level), "other")
-
-    final = levels.pop()
-    for leaders in reversed(levels):
-        onward = lookup_join(leaders, final.toDF("lang", "leader", "final"), ["lang", "leader"], "left")
-        final = pin(onward.select("lang", "word", F.coalesce("final", "leader").alias("leader")))
-    return final
+from headword.plans.components import connected_components
+from headword.plans.joins import lookup_join
+from headword.plans.lineage import pin, release
 
 
 def word_families(pairs: DataFrame) -> DataFrame:
@@ -88,6 +15,10 @@ def word_families(pairs: DataFrame) -> DataFrame:
 
     Returns ``(lang, word, family, family_size)``; a family is named after its smallest word.
     """
-    words = _components(pairs)
-    families = words.groupBy("leader", "lang").agg(F.min("word").alias("family"), F.count("*").alias("family_size"))
-    return lookup_join(words, pin(families), ["lang", "leader"]).select("lang", "word", "family", "family_size")
+    ends = [F.struct(F.col(end).alias("word"), "lang") for end in ("form", "lemma")]
+    links = pin(pairs.select(*ends).toDF("one", "other").distinct())
+    words = pin(connected_components(links))
+    release(links)
+    sizes = pin(words.groupBy("component").agg(F.count("*").alias("family_size")))
+    sized = lookup_join(words, sizes, ["component"])
+    return sized.select("node.lang", "node.word", F.col("component.word").alias("family"), "family_size")

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,7 @@ from headword.folder import TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[TemporaryFolder]] = ContextVar("scratch_scope")
+_pinned: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -27,14 +29,18 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _new_folder(spark: SparkSession) -> TemporaryFolder:
+    folder = TemporaryFolder(spark, _shared_root(spark))
+    _scope.get([]).append(folder)
+    return folder
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the cluster's checkpoint folder.
 
     It lasts until the enclosing :func:`scratch_scope` ends or, without one, until the application does.
     """
-    folder = TemporaryFolder(spark, _shared_root(spark))
-    _scope.get([]).append(folder)
-    return folder.path
+    return _new_folder(spark).path
 
 
 @contextmanager
@@ -56,9 +62,19 @@ def pin(df: DataFrame) -> DataFrame:
     This cuts the lineage of iterative jobs, fixes generated row numbers, and lets several
     consumers share a pass over the corpus. Unlike a cache it outlives any executor.
     """
-    path = f"{scratch_folder(df.sparkSession)}/rows"
+    folder = _new_folder(df.sparkSession)
+    path = f"{folder.path}/rows"
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    _pinned[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove the files of results of :func:`pin` that nothing will read again; other tables are left alone."""
+    for table in tables:
+        if folder := _pinned.pop(table, None):
+            folder.remove()
 
 
 @contextmanager
