@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -70,6 +70,15 @@ def pin(df: DataFrame) -> DataFrame:
     return stored
 
 
+def pin_result(step: Callable[..., DataFrame], *arguments: object) -> DataFrame:
+    """Pin what ``step(*arguments)`` returns, and remove the scratch folders that it made on the way."""
+    outer = _scope.get([])
+    with scratch_scope():
+        result = pin(step(*arguments))
+        outer.append(_scope.get().pop())
+    return result
+
+
 def release(*tables: DataFrame) -> None:
     """Remove the files of results of :func:`pin` that nothing will read again; other tables are left alone."""
     for table in tables:
