@@ -68,6 +68,11 @@ def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def listed(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """A column of lists of these lengths."""
+    return pa.ListArray.from_arrays(offsets_of(lengths).astype(np.int32), values)
+
+
 def bounded_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Cut rows into slices that weigh at most ``limit`` plus one row."""
     bounds = stretches(offsets_of(weights)[:-1] // limit).tolist()
