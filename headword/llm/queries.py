@@ -6,10 +6,28 @@ queries return counts and digests in place of bulky outputs, so that two runs ar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headword.llm.bpe import BytePairCodec
+from headword.llm.embedding_dedup import near_duplicate_embeddings
+from headword.llm.jaccard_join import JaccardJoin
+from headword.llm.mixing import cycled_weights, plan_mixes
+from headword.llm.nearest import VectorIndex
+from headword.llm.sharding import shuffle_into_shards, write_shards
 from headword.llm.suffix_dedup import remaining_bytes, repeated_spans
+from headword.llm.toxicity import ToxicityLexicon
+from headword.llm.toxicity_training import learn_lexicon
+from headword.plans.lineage import scratch_folder
+
+REPEAT_BYTES = 100
+N_SHARDS = 40
+TOXICITY_THRESHOLD = 0.7
+WEIGHT_CYCLE = (5, 2, 1)
+MAX_PASSES = 3
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,9 +35,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """The third of the documents whose labels are never learned from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def toxicity_lexicon(documents: DataFrame, data_dir: str) -> ToxicityLexicon:
+    """The lexicon that the labels outside the held-out third teach."""
+    return learn_lexicon(documents, read_table(documents.sparkSession, data_dir, "labels").where(~is_held_out()))
+
+
+def word_codec(spark: SparkSession, tokenizer_dir: str | None = None) -> BytePairCodec:
+    """The corpus's tokenizer, from ``tokenizer_dir`` or else the folder that ``TOKENIZER_DIR`` names."""
+    return BytePairCodec(spark, os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how much of it repeats 100 or more earlier bytes, and a digest of the rest."""
-    found = repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=100)
+    found = repeated_spans(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_bytes=REPEAT_BYTES)
     text, spans = F.coalesce("text", F.lit("")), F.col("repeated_spans")
     return found.select(
         "doc_id",
@@ -28,3 +61,64 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(spans).cast("long").alias("n_spans"),
         F.sha2(remaining_bytes(text, spans), 256).alias("kept_sha256"),
     )
+
+
+def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document lies in the 40 written shards, whose row counts are at most one apart."""
+    sharded = shuffle_into_shards(read_table(spark, data_dir, "documents"), N_SHARDS)
+    written, text = write_shards(sharded, f"{scratch_folder(spark)}/shards"), F.coalesce("text", F.lit(""))
+    return written.select(
+        "doc_id",
+        (F.octet_length(text).cast("long") + 16).alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where a link is a Jaccard similarity of 0.85 on four-word shingles."""
+    return JaccardJoin(width=4, threshold=0.85).components(read_table(spark, data_dir, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon that has seen no label of the held-out third."""
+    documents = read_table(spark, data_dir, "documents")
+    score = toxicity_lexicon(documents, data_dir).score("text")
+    scored = documents.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group, where a link is a cosine of 0.9."""
+    return near_duplicate_embeddings(read_table(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 largest inner products of every 20th embedding, with the recall that was measured for the search."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    index, queries = VectorIndex(embeddings), embeddings.where(F.col("vec_id") % 20 == 0)
+    n_leaves, recall = index.calibrate(queries, k=20, recall=0.95)
+    return index.search(queries, k=20, n_leaves=n_leaves).withColumn("measured_recall", F.lit(recall))
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its number of tokens and digests of their ids and of what they decode to."""
+    documents = read_table(spark, data_dir, "documents")
+    coded = documents.select("doc_id", word_codec(spark).round_trip("text").alias("coded"))
+    return coded.select(
+        "doc_id",
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of the corpus's own size takes, with sources weighted 5, 2, 1 in turn."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    plan = plan_mixes(documents, cycled_weights(documents, WEIGHT_CYCLE), budgets=[1.0], max_passes=MAX_PASSES)
+    taken = F.col("size") * F.col("copies")[0]
+    return plan.select("doc_id", "size", "source_size", F.col("targets")[0].alias("target"), taken.alias("taken"))
