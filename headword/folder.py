@@ -21,6 +21,10 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def depth(self) -> int:
+        """How many steps lead here from the root of the file system."""
+        return self._system.makeQualified(self._location).depth()
+
     def exists(self) -> bool:
         return self._system.exists(self._location)
 
@@ -39,9 +43,12 @@ class Folder:
         return self._system.getContentSummary(self._location).getLength()
 
     def create_file(self, name: str, text: str = "") -> None:
-        """Write a new file; it is an error if the name is taken."""
-        with closing(self._system.create(self._hadoop_path(self._location, name), False)) as stream:
+        """Write a new file, which appears whole or not at all; it is an error if the name is taken."""
+        draft, final = (self._hadoop_path(self._location, part) for part in (f".{name}-{uuid.uuid4().hex}", name))
+        with closing(self._system.create(draft, False)) as stream:
             stream.write(text.encode("utf-8"))
+        if self._system.exists(final) or not self._system.rename(draft, final):
+            raise FileExistsError(f"{self.path}/{name}")
 
     def read_file(self, name: str) -> str:
         with closing(self._system.open(self._hadoop_path(self._location, name))) as stream:

@@ -1,8 +1,8 @@
-"""All-or-nothing writes: data goes to a new folder, which counts once an empty marker names it.
+"""All-or-nothing writes: data goes to a new folder, which counts once a numbered marker file names it.
 
-Creating one empty file is atomic on every file system, object stores included. A write that is
-stopped leaves no marker, so readers never see it. Nothing is renamed, overwritten or deleted.
-Each location must have one writer at a time.
+A write that is stopped leaves no marker, so readers never see it. The folders lie under
+``_versions``, which plain readers of the location skip, so none mistakes two versions for one table.
+No data is renamed, overwritten or deleted. Each location must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from typing import NamedTuple
 
 from headword.folder import Folder
 
+VERSIONS = "_versions"
+
 
 class Commit(NamedTuple):
     """A finished write: its place in the order of writes, what the writer called it, and its folder."""
@@ -27,22 +29,26 @@ class CommitLog:
     """The finished writes under ``root``, whose markers lie in the subfolder ``markers``."""
 
     def __init__(self, root: Folder, markers: str):
-        self.root = root
+        self._versions = root / VERSIONS
         self._markers = root / markers
         self._seen: list[Commit] = []
 
+    def _next_marker(self) -> str:
+        return f"{len(self._seen) + 1:08d}"
+
     def commits(self) -> list[Commit]:
-        """All finished writes, oldest first. Later calls fetch only the new ones, as a stream may make thousands."""
-        while found := self._markers.names(f"{self._seen[-1].number + 1:08d}-*" if self._seen else "[0-9]*"):
-            for name in found:
-                number, label, _ = name.split("-")
-                self._seen.append(Commit(int(number), label, f"{self.root.path}/{name}"))
+        """All finished writes, oldest first. Nothing is listed: a call asks only for the next marker, by its name."""
+        while (self._markers / self._next_marker()).exists():
+            name = self._markers.read_file(self._next_marker())
+            number, label, _ = name.split("-")
+            self._seen.append(Commit(int(number), label, f"{self._versions.path}/{name}"))
         return list(self._seen)
 
     @contextmanager
     def writing(self, label: str) -> Iterator[Folder]:
         """Hand out a new folder to write to, and commit it if the block ends without an error."""
-        number = 1 + max((commit.number for commit in self.commits()), default=0)
-        name = f"{number:08d}-{label}-{uuid.uuid4().hex[:8]}"
-        yield self.root / name
-        self._markers.create_file(name)
+        self.commits()
+        marker = self._next_marker()
+        name = f"{marker}-{label}-{uuid.uuid4().hex[:8]}"
+        yield self._versions / name
+        self._markers.create_file(marker, name)

@@ -60,8 +60,25 @@ def read_lexicon(spark: SparkSession, path: str, codes: Iterable[str] | None = N
     return lexicon if codes is None else lexicon.only(map(resolve_code, codes))
 
 
+def read_needed_lexicon(rows: DataFrame, path: str, catalog: str | None = None) -> Lexicon:
+    """The dictionaries for column ``lang`` of ``rows``.
+
+    With a ``catalog``, ``path`` is a store, perhaps a new one, into which missing languages are fetched first.
+    """
+    spark = rows.sparkSession
+    if catalog is None:
+        return read_lexicon(spark, path).narrowed_to(rows)
+    store = LexiconStore(spark, path)
+    if not store.exists() and (Folder(spark, path).names("*.parquet") or Table(spark, path).exists()):
+        raise ValueError(f"{path} is a plain table. Import it into a store before fetching from a catalog.")
+    store.fetch_needed(rows, read_lexicon(spark, catalog))
+    return store.load().narrowed_to(rows)
+
+
 def read_stream(spark: SparkSession, path: str, schema: str, files_per_portion: int | None = None) -> DataFrame:
     """Stream the Parquet files that land in a folder, oldest first, or the rows of a single file."""
+    if Table(spark, path).exists():
+        raise ValueError(f"{path} is another job's table, whose rows can be replaced. Stream a folder of plain files.")
     pace = {"maxFilesPerTrigger": files_per_portion} if files_per_portion else {"maxBytesPerTrigger": BYTES_PER_PORTION}
     reader = spark.readStream.schema(schema).options(**pace)
     source = Folder(spark, path)

@@ -12,6 +12,11 @@ TERM_COUNTS = "batch_id bigint, lang string, term string, freq bigint, arrived_a
 
 NGRAM_COUNTS = "batch_id bigint, lang string, original_form string, freq bigint"
 
+# Tables of two columns, for calls that give one language for all rows.
+PLAIN_TERM_COUNTS = "term string, freq bigint"
+
+PLAIN_NGRAM_COUNTS = "original_form string, freq bigint"
+
 REQUESTS = "request_id bigint, route string, lang string, body string, sent_at timestamp, arrived_at timestamp"
 
 ANNOTATED_SENTENCES = "sentence_id bigint, lang string, fold string, tokens array<struct<form: string, lemma: string>>"

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +20,15 @@ from headword.sources.commits import Commit, CommitLog
 SNAPSHOT = "snapshot"
 CHANGE = "change"
 PORTION = "portion"
+MERGED_FROM = "mergedfrom"
 
 LAYOUT_FILE = "_layout.json"
 # Changes are folded into a new snapshot once they are this many and this large relative to the
 # last one, which keeps all rewriting in proportion to the data that has arrived.
 COMPACT_AFTER_CHANGES = 16
 COMPACT_AT_SHARE = 0.25
+# Appended folders are merged until they have this size, so their number follows the data and not the portions.
+SMALL_FOLDER_BYTES = 128 * 1024**2
 # By default the JSON reader gives up on strings of more than 20 million characters.
 READ_OPTIONS = {"json": {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}}
 
@@ -79,9 +83,9 @@ class Table:
         return [commit.path for commit in self._current()]
 
     def superseded_folders(self) -> list[str]:
-        """The folders that a later snapshot has replaced."""
-        oldest_in_use = self._current()[0].number
-        return [commit.path for commit in self._log.commits() if commit.number < oldest_in_use]
+        """The folders that a later snapshot or merge has replaced."""
+        in_use = set(self._current())
+        return [commit.path for commit in self._log.commits() if commit not in in_use]
 
     def read(self) -> DataFrame:
         """The table's rows as of now; later writes do not affect the returned DataFrame."""
@@ -132,7 +136,14 @@ class Table:
         if not commits:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         start = max((index for index, commit in enumerate(commits) if commit.label == SNAPSHOT), default=0)
-        return commits[start:]
+        current = []
+        for commit in commits[start:]:
+            if commit.label.startswith(MERGED_FROM):
+                first = int(commit.label.removeprefix(MERGED_FROM))
+                while current and current[-1].number >= first:
+                    current.pop()
+            current.append(commit)
+        return current
 
     def _layout(self, commit: Commit) -> _Layout:
         return _Layout(**json.loads(Folder(self.spark, commit.path).read_file(LAYOUT_FILE)))
@@ -152,9 +163,20 @@ class Table:
             rows.write.save(format="noop", mode="append")
             return
         self._write(rows, CHANGE if portion is None else f"{PORTION}{portion}", layout)
-        if layout.key and self._compaction_is_due():
+        if not layout.key:
+            self._merge_small_folders(layout)
+        elif self._compaction_is_due():
             self.compact()
 
+    def _merge_small_folders(self, layout: _Layout) -> None:
+        commits = self._current()
+        if len(commits) % COMPACT_AFTER_CHANGES:
+            return
+        sized = ((commit, Folder(self.spark, commit.path).size()) for commit in reversed(commits))
+        small = [commit for commit, _ in takewhile(lambda pair: pair[1] < SMALL_FOLDER_BYTES, sized)]
+        if len(small) > 1:
+            self._write(self._load(small, layout), f"{MERGED_FROM}{small[-1].number}", layout)
+
     def _compaction_is_due(self) -> bool:
         base, *changes = self._current()
         if not changes or len(changes) % COMPACT_AFTER_CHANGES:

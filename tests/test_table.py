@@ -1,8 +1,10 @@
 from pathlib import Path
 
+import pyarrow.dataset
 import pytest
 
 from headword import Table
+from headword.folder import Folder
 from headword.sources import table as table_module
 from tests.helpers import bag, files_under, frame, stopped_at_commit
 
@@ -34,6 +36,26 @@ def test_replacing_removes_no_file(table, rows):
     assert table.superseded_folders() == [first]
 
 
+def test_plain_readers_never_see_two_versions_at_once(table, rows):
+    [current] = table.replace(rows(("a", 1))).replace(rows(("a", 1))).current_folders()
+    assert pyarrow.dataset.dataset(table.path).files == []
+    assert pyarrow.dataset.dataset(current).count_rows() == 1
+    assert max(Path(table.path).glob("_commits/0*")).read_text() == Path(current).name
+
+
+def test_work_per_portion_and_the_folders_to_read_do_not_grow(table, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AFTER_CHANGES", 4)
+    monkeypatch.setattr(Folder, "names", lambda *_: pytest.fail("a folder was listed"))
+    exists, probes = Folder.exists, []
+    monkeypatch.setattr(Folder, "exists", lambda folder: probes.append(portion) or exists(folder))
+    for portion in range(14):
+        table.append(rows(("a", portion)), portion=portion)
+        assert len(table.current_folders()) < 4
+    assert [*map(probes.count, (2, 3, 4))] == [*map(probes.count, (11, 12, 13))]
+    table.append(rows(("a", 3)), portion=3)
+    assert bag(Table(table.spark, table.path).read()) == bag(("a", portion) for portion in range(14))
+
+
 def test_an_open_table_sees_what_others_write_later(spark, table, rows):
     table.replace(rows(("a", 1))).read()
     Table(spark, table.path).replace(rows(("b", 2))).append(rows(("c", 3)))
