@@ -54,12 +54,13 @@ def fits_broadcast(table: DataFrame) -> bool:
     return measure(table).small
 
 
-def _salts(rows: DataFrame, keys: Sequence[str]) -> Column:
+def _salts(rows: DataFrame, keys: Sequence[str], counts: DataFrame | None = None) -> Column:
     """Over how many tasks to spread each key. The sample decides only that, never which rows match."""
     key_hash = F.xxhash64(*keys)
-    counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(key_hash.alias("key_hash")).count()
-    hottest = counts.where(F.col("count") > 1).orderBy(F.desc("count")).limit(HOT_KEYS).collect()
-    is_hot = key_hash.isin([row.key_hash for row in hottest])
+    if counts is None:
+        counts = rows.sample(HOT_KEY_SAMPLE, seed=0).groupBy(*keys).count()
+    hottest = counts.where(F.col("count") > 1).orderBy(F.desc("count")).limit(HOT_KEYS)
+    is_hot = key_hash.isin([value for (value,) in hottest.select(key_hash).collect()])
     return F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
 
 
@@ -73,17 +74,24 @@ def _copied(table: DataFrame, salts: Column) -> DataFrame:
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", *, small: bool | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    small: bool | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``table``, which has few rows per key and key columns of the same types.
 
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``small`` if
     :func:`fits_broadcast` was already asked about the table, or about one that bounds its size.
-    Otherwise it is asked here, so pin a table that is costly to compute.
+    Otherwise it is asked here, so pin a table that is costly to compute. If the ``count`` of
+    rows per key is known, pass it in ``counts``, and the rows need not be sampled for hot keys.
     """
     if fits_broadcast(table) if small is None else small:
         return rows.join(F.broadcast(table), list(keys), how)
-    salts = F.lit(STREAM_SALTS) if rows.isStreaming else _salts(rows, keys)
+    salts = F.lit(STREAM_SALTS) if rows.isStreaming else _salts(rows, keys, counts)
     return _spread_out(rows, salts).join(_copied(table, salts), [*keys, "_salt"], how).drop("_salt")
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,24 +41,41 @@ def top_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column |
     return leaders(finalists, group).withColumn("place", F.col("place").cast("long"))
 
 
-def number_within(df: DataFrame, group: Sequence[str], order: Column | str, number_col: str) -> DataFrame:
-    """Number each group's rows from 0 by ``order``, and add the group's size as ``group_size``.
+def _running_totals(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    """For each row of a sorted slice, the weight of the rows before it that have the same key."""
+    last_key, carried = None, 0
+    for keys, weights in (batch for batch in batches if len(batch[0])):
+        before = np.cumsum(weights.to_numpy()) - weights.to_numpy() + carried
+        opens = np.append(keys[0] != last_key, pc.not_equal(keys[1:], keys[:-1]).to_numpy(zero_copy_only=False))
+        totals = before - np.maximum.accumulate(before * opens)
+        last_key, carried = keys[-1], totals[-1] + weights[-1].as_py()
+        yield pa.array(totals)
 
-    ``order`` must be unique within a group. A window would sort a whole group in one task.
-    Instead the rows are cut into even, sorted slices that ignore group borders. A row's number is
-    its place in its slice plus the group's rows in earlier slices, so only one count per slice
-    and group passes through a window.
+
+def number_within(
+    df: DataFrame, group: Sequence[str], order: Column | str, number_col: str, weight: Column | int = 1
+) -> DataFrame:
+    """Number each group's rows from 0 by ``order``; a row takes up as many numbers as its ``weight``.
+
+    ``order`` must be unique within a group. A window would sort a whole group in one task. Instead
+    the rows are shuffled once, into even, sorted slices that ignore group borders, and numbered there.
+    Only a slice's first group can have begun earlier, so one offset per slice is broadcast.
     """
+    key, weight = F.to_json(F.struct(F.lit(0), *group)), F.lit(weight).cast("long")
     sliced = df.repartitionByRange(*group, order).sortWithinPartitions(*group, order)
-    placed = pin(sliced.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}))
-    # As a struct, the key also matches where a group column is null.
-    placed = placed.withColumn("_span", F.struct("_slice", *group))
-
-    whole_group = Window.partitionBy(*[F.col("_span")[name] for name in group])
-    rows_before = F.sum("_rows").over(whole_group.orderBy("_span._slice")) - F.col("_rows")
-    spans = placed.groupBy("_span").agg(F.min("_place").alias("_first"), F.count("*").alias("_rows"))
-    shifts = spans.select(
-        "_span", (rows_before - F.col("_first")).alias("_shift"), F.sum("_rows").over(whole_group).alias("group_size")
+    within = F.arrow_udf(_running_totals, "long").asNondeterministic()(key, weight)
+    position = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = pin(sliced.withColumn("_within", within).withColumns(position))
+
+    slices = placed.groupBy("_slice").agg(
+        F.min_by(key, "_place"), F.max_by(key, "_place"), F.max_by(F.col("_within") + weight, "_place")
     )
-    number = F.col("_place") + F.col("_shift")
-    return placed.join(shifts, "_span", "left").select(*df.columns, number.alias(number_col), "group_size")
+    continued, last_key, reached = [], None, 0
+    for number, first, last, tail in sorted(slices.collect()):
+        if first == last_key:
+            continued.append({"_slice": number, "_key": first, "_offset": reached})
+        last_key, reached = last, tail + (reached if last == last_key else 0)
+    schema = pa.schema({"_slice": pa.int32(), "_key": pa.string(), "_offset": pa.int64()})
+    offsets = df.sparkSession.createDataFrame(pa.Table.from_pylist(continued, schema))
+    shifted = placed.withColumn("_key", key).join(F.broadcast(offsets), ["_slice", "_key"], "left")
+    return shifted.select(*df.columns, (F.col("_within") + F.coalesce("_offset", F.lit(0))).alias(number_col))

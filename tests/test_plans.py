@@ -12,8 +12,9 @@ from headword.corpus import frequencies, index, network, phrases, sketches, word
 from headword.dictionary import upgrade, usage
 from headword.folder import Folder
 from headword.operators import requests
+from headword.plans import ranking
 from headword.plans.joins import fits_broadcast, lookup_join, repeated_join
-from headword.plans.lineage import pin, scratch_folder, scratch_scope
+from headword.plans.lineage import pin, pin_result, release, scratch_folder, scratch_scope
 from headword.plans.ranking import number_within, top_per_group
 from headword.plans.settings import BROADCAST_LIMIT_SETTING, preferring
 from headword.sources import schemas
@@ -70,13 +71,15 @@ def test_the_size_check_counts_bytes_inside_lists(spark):
         assert not fits_broadcast(frame(spark, [([("x" * 100,)] * 10,)], schema))
 
 
-def test_numbering_across_slices_equals_a_window(spark, skewed):
-    group = Window.partitionBy("key")
-    expected = skewed.select("*", F.row_number().over(group.orderBy("id")) - 1, F.count("*").over(group))
-    with preferring(spark, KEEP_PARTITIONS):
+def test_numbering_across_slices_equals_a_window_and_shuffles_once(spark, skewed, no_broadcast, monkeypatch):
+    expected = skewed.select("*", F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1)
+    plans = []
+    monkeypatch.setattr(ranking, "pin", lambda rows: plans.append(physical_plan(rows)) or pin(rows))
+    with preferring(spark, KEEP_PARTITIONS | {"spark.sql.execution.arrow.maxRecordsPerBatch": "999"}):
         numbered = number_within(skewed, ["key"], "id", "number")
         assert bag(numbered) == bag(expected)
         assert len(numbered.inputFiles()) == 8
+    assert [plan.count(" Exchange ") for plan in (*plans, physical_plan(numbered))] == [1, 0]
 
 
 def test_leaders_by_lane_equal_a_window(skewed):
@@ -119,6 +122,15 @@ def test_a_scope_removes_only_the_scratch_folders_made_inside_it(spark):
     assert Folder(spark, before).exists() and not Folder(spark, inside).exists()
 
 
+def test_only_a_steps_result_is_kept_and_only_until_it_is_released(spark, texts):
+    made = []
+    result = pin_result(lambda: made.append(scratch_folder(spark)) or spark.range(3))
+    assert result.count() == 3 and not Folder(spark, *made).exists()
+    file = Folder(spark, result.inputFiles()[0])
+    release(result, texts)
+    assert not file.exists() and texts.count() > 0
+
+
 def test_a_cluster_must_name_its_checkpoint_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
