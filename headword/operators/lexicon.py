@@ -10,7 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headword.functions.language import language_code, model_name, resolve_language
-from headword.operators.list_lookup import Result, broadcast_entries, look_up_by_block, look_up_in_broadcast
+from headword.operators.list_lookup import (
+    Result,
+    broadcast_entries,
+    look_up_by_block,
+    look_up_in_broadcast,
+    look_up_on_stream,
+)
 from headword.plans.joins import fits_broadcast, lookup_join
 
 
@@ -119,15 +125,14 @@ class Lexicon:
         list of ``"matches"``, in which it is null; or the lemmas ``"joined"`` by spaces. Null lists
         stay null, and so do null tokens, of which a list to be joined must have none.
 
-        Small dictionaries are broadcast and no row is shuffled. Larger ones are joined to blocks
-        of rows, which a stream has to do inside ``foreachBatch``.
+        Small dictionaries are broadcast and no row is shuffled. Larger ones are joined to the
+        rows. Either way ``df`` may be a stream.
         """
         resolved = resolve_language(language_code(lang))
         if self.is_small:
             return df.withColumn(output_col, look_up_in_broadcast(self._broadcast, resolved, tokens, result))
-        if df.isStreaming:
-            raise ValueError("These dictionaries are too large to broadcast; look up each portion in foreachBatch.")
-        return look_up_by_block(self.entries, df, resolved, tokens, output_col, result)
+        look_up = look_up_on_stream if df.isStreaming else look_up_by_block
+        return look_up(self.entries, df, resolved, tokens, output_col, result)
 
     @cached_property
     def _broadcast(self) -> Broadcast:

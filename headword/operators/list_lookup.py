@@ -1,4 +1,4 @@
-"""Two ways to look up a row's list of tokens without taking the list apart.
+"""Ways to look up a row's list of tokens without taking the list apart.
 
 Spark has no built-in for this. Its maps are searched entry by entry, and exploding the lists for a
 join means shuffling every token to put each text together again. Instead the entries are brought
@@ -9,21 +9,24 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 from typing import Literal
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from headword.functions.arrow_lists import refill
+from headword.plans.joins import lookup_join
 from headword.plans.lineage import pin
+from headword.plans.sharing import share
 
 Result = Literal["lemmas", "matches", "joined"]
-Entries = tuple[pa.Array, pa.Array]
-Batches = Iterator[tuple[pa.Array, pa.Array]]
 
 # A block is held in one task's memory. A row counts as this many tokens besides its own, for its other columns.
 TOKENS_PER_BLOCK = 1_000_000
@@ -35,48 +38,46 @@ def _keys(langs: pa.Array, forms: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(langs.cast(pa.binary()), forms.cast(pa.binary()), b"\xff")
 
 
-def _entries(pairs: pa.Table) -> Entries:
-    return _keys(pairs["lang"], pairs["form"]).combine_chunks(), pairs["lemma"].combine_chunks()
-
-
-def _search(entries: Entries, langs: pa.Array, lists: pa.Array, result: Result) -> pa.Array:
-    keys, lemmas = entries
-    forms = lists.flatten()
-    matches = lemmas.take(pc.index_in(_keys(langs.take(pc.list_parent_indices(lists)), forms), keys))
-    found = refill(lists, matches if result == "matches" else pc.coalesce(matches, forms))
-    return pc.binary_join(found, pa.scalar(" ", forms.type)) if result == "joined" else found
+def _results(lists: pa.Array, matches: pa.Array, result: Result) -> pa.Array:
+    """Shape the lemmas that were found, one or null per token, like the token ``lists``."""
+    found = refill(lists, matches if result == "matches" else pc.coalesce(matches, lists.flatten()))
+    return pc.binary_join(found, pa.scalar(" ", matches.type)) if result == "joined" else found
 
 
 def _result_type(result: Result) -> str:
     return "string" if result == "joined" else "array<string>"
 
 
-def _merged(batches: Batches, min_size: int) -> Batches:
-    """Merge batches until each has about ``min_size`` tokens."""
-    held, size = [], 0
-    for langs, lists in batches:
-        held.append((langs, lists))
-        size += len(lists) + len(lists.values)
-        if size >= min_size:
-            yield tuple(map(pa.concat_arrays, zip(*held)))
-            held, size = [], 0
-    if held:
-        yield tuple(map(pa.concat_arrays, zip(*held)))
+class _Entries:
+    """Rows ``(lang, form, lemma)`` to search; of a form's rows the last counts.
+
+    They travel as Arrow arrays. Each worker builds the hash table on first use and keeps it.
+    """
+
+    def __init__(self, pairs: pa.Table):
+        self._keys = _keys(pairs["lang"], pairs["form"]).combine_chunks()
+        self._lemmas = pairs["lemma"].combine_chunks()
+
+    @cached_property
+    def _row_of(self) -> dict[bytes, int]:
+        return dict(zip(self._keys.to_numpy(zero_copy_only=False), range(len(self._keys))))
+
+    def search(self, langs: pa.Array, lists: pa.Array, result: Result) -> pa.Array:
+        wanted = _keys(langs.take(pc.list_parent_indices(lists)), lists.flatten()).dictionary_encode()
+        rows = pa.array(list(map(self._row_of.get, wanted.dictionary.to_numpy(zero_copy_only=False))), pa.int32())
+        return _results(lists, self._lemmas.take(rows).take(wanted.indices), result)
 
 
 def broadcast_entries(usable: DataFrame) -> Broadcast:
     """Broadcast rows ``(lang, form, lemma)`` that were measured to be few enough."""
-    # In this order, a form's first match is its smallest lemma.
-    return usable.sparkSession.sparkContext.broadcast(_entries(usable.toArrow().sort_by("lemma")))
+    return share(usable.sparkSession, _Entries(usable.toArrow().sort_by([("lemma", "descending")])))
 
 
 def look_up_in_broadcast(entries: Broadcast, lang: Column, tokens: Column, result: Result) -> Column:
     """For small dictionaries: search :func:`broadcast_entries` where each row is, without a shuffle."""
 
-    def look_up(batches: Batches) -> Iterator[pa.Array]:
-        # Each search hashes the whole dictionary, which pays only for at least as many tokens.
-        for langs, lists in _merged(batches, len(entries.value[0])):
-            yield _search(entries.value, langs, lists, result)
+    def look_up(langs: pa.Array, lists: pa.Array) -> pa.Array:
+        return entries.value.search(langs, lists, result)
 
     return F.arrow_udf(look_up, _result_type(result))(lang, tokens)
 
@@ -91,6 +92,16 @@ def _in_blocks(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_block", F.col("_part").cast("long") * per_part + F.col("_row") % per_part).drop(*placed)
 
 
+def _answer_schemas(rows: DataFrame, result: Result) -> tuple[StructType, pa.Schema]:
+    """Timestamps arrive labelled with the session's time zone, but Spark takes them back only as UTC."""
+    schema = rows.select("_given", F.lit(None).cast(_result_type(result)).alias("_result")).schema
+    return schema, to_arrow_schema(schema)
+
+
+def _unfolded(answers: DataFrame, output_col: str) -> DataFrame:
+    return answers.select("_given.*", "_result").withColumn(output_col, F.col("_result")).drop("_result")
+
+
 def look_up_by_block(
     entries: DataFrame, df: DataFrame, lang: Column, tokens: Column, output_col: str, result: Result
 ) -> DataFrame:
@@ -102,13 +113,39 @@ def look_up_by_block(
     rows = _in_blocks(df.select(F.struct("*"), lang, tokens).toDF("_given", "_lang", "_tokens"))
     forms = rows.select("_block", "_lang", F.explode("_tokens")).toDF("block", "lang", "form").dropna().distinct()
     needed = forms.join(entries.select("lang", "form", "lemma"), ["form", "lang"])
-    schema = rows.select("_given", F.lit(None).cast(_result_type(result)).alias("_result")).schema
-    # Timestamps arrive labelled with the session's time zone, but Spark takes them back only as UTC.
-    arrow_schema = to_arrow_schema(schema)
+    schema, arrow_schema = _answer_schemas(rows, result)
 
     def look_up(block: pa.Table, pairs: pa.Table) -> pa.Table:
-        found = _search(_entries(pairs), block["_lang"].combine_chunks(), block["_tokens"].combine_chunks(), result)
+        found = _Entries(pairs).search(block["_lang"].combine_chunks(), block["_tokens"].combine_chunks(), result)
         return pa.table({"_given": block["_given"], "_result": found}).cast(arrow_schema)
 
-    looked_up = rows.groupBy("_block").cogroup(needed.groupBy("block")).applyInArrow(look_up, schema)
-    return looked_up.select("_given.*", "_result").withColumn(output_col, F.col("_result")).drop("_result")
+    return _unfolded(rows.groupBy("_block").cogroup(needed.groupBy("block")).applyInArrow(look_up, schema), output_col)
+
+
+def look_up_on_stream(
+    entries: DataFrame, df: DataFrame, lang: Column, tokens: Column, output_col: str, result: Result
+) -> DataFrame:
+    """For dictionaries of any size on a stream, which cannot be cogrouped: join the tokens and gather them again.
+
+    No state is kept. A task holds its share of one portion, so bound the portions or, faster, use
+    :func:`look_up_by_block` inside ``foreachBatch``.
+    """
+    rows = df.select(F.struct("*"), lang, tokens, F.expr("uuid()")).toDF("_given", "lang", "_tokens", "row")
+    schema, arrow_schema = _answer_schemas(rows, result)
+    forms = rows.withColumn("length", F.array_size("_tokens")).select(
+        "_given", "lang", "row", "length", F.posexplode_outer("_tokens").alias("pos", "form")
+    )
+    forms = forms.fillna({"pos": 0}).withColumn("_given", F.when(F.col("pos") == 0, F.array("_given")))
+    matched = lookup_join(forms, entries.select("lang", "form", "lemma"), ["form", "lang"], "left", small=False)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        ordered = pa.concat_batches(held).sort_by([("row", "ascending"), ("pos", "ascending")])
+        firsts, items = ordered.filter(pc.equal(ordered["pos"], 0)), ordered.filter(pc.greater(ordered["length"], 0))
+        offsets = np.cumsum([0, *firsts["length"].fill_null(0).to_pylist()], dtype=np.int32)
+        lists = pa.ListArray.from_arrays(offsets, items["form"], mask=firsts["length"].is_null())
+        found = _results(lists, items["lemma"], result)
+        yield pa.record_batch({"_given": firsts["_given"].flatten(), "_result": found}).cast(arrow_schema)
+
+    return _unfolded(matched.repartition("row").mapInArrow(gather, schema), output_col)

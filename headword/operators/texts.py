@@ -14,24 +14,29 @@ from headword.functions.text import join_lemmas, strip_padding, tokenize
 from headword.functions.unicode_forms import composed, composed_lower
 from headword.operators.lexicon import Lexicon
 
-MAX_LANGUAGES_IN_ERROR = 100
+MAX_LANGUAGES_IN_MESSAGE = 100
 
 
 class MissingDictionaryError(LookupError):
-    """Some rows are in languages that have no usable dictionary entries."""
+    """Some rows are in languages that have no usable dictionary entries.
 
-    def __init__(self, languages: list[str]):
-        self.languages = languages[:MAX_LANGUAGES_IN_ERROR]
-        others = " and others" if len(languages) > MAX_LANGUAGES_IN_ERROR else ""
+    Callers can make up any number of codes, so all are in the table ``missing`` and the first in ``languages``.
+    """
+
+    def __init__(self, missing: DataFrame):
+        self.missing = missing
+        self.languages = [row.lang for row in missing.orderBy("lang").take(MAX_LANGUAGES_IN_MESSAGE)]
+        n_others = missing.count() - len(self.languages)
+        others = f" and {n_others} others" if n_others else ""
         super().__init__(f"No dictionary entries for {', '.join(map(repr, self.languages))}{others}")
 
 
 def require_dictionaries(df: DataFrame, lexicon: Lexicon, *, lang: Column | str | None = None) -> None:
     """Raise :class:`MissingDictionaryError` unless every non-null language of ``df`` has entries."""
     needed = df.select(resolve_language(language_code(lang)).alias("lang")).dropna().distinct()
-    missing = needed.join(lexicon.languages, "lang", "left_anti").orderBy("lang").take(MAX_LANGUAGES_IN_ERROR + 1)
-    if missing:
-        raise MissingDictionaryError([row.lang for row in missing])
+    missing = needed.join(lexicon.languages, "lang", "left_anti")
+    if not missing.isEmpty():
+        raise MissingDictionaryError(missing)
 
 
 def _unless_without_language(lemmatized: Column, text_col: str, lang: Column | str | None) -> Column:

@@ -45,7 +45,7 @@ def test_texts(run_with_stops, data):
     assert_matches_sql(result, data.data_dir, streams_sql.STREAMED_TEXTS)
 
 
-def test_the_operator_itself_takes_a_stream(spark, data):
+def test_the_operator_itself_takes_a_stream(spark, data, either_join):
     texts = read_stream(spark, data.table("texts"), schemas.TEXTS)
     writer = lemmatize(texts, data.lexicon).select("text_id", "lang", "lemmatized").writeStream
     query = writer.trigger(availableNow=True).start(data.scratch("out"), checkpointLocation=data.scratch("checkpoint"))
@@ -53,6 +53,13 @@ def test_the_operator_itself_takes_a_stream(spark, data):
     assert_matches_sql(spark.read.parquet(data.scratch("out")), data.data_dir, lemmatizing_sql.LEMMATIZED_TEXTS)
 
 
+def test_a_stream_refuses_another_jobs_table(spark, data):
+    written = Table(spark, data.scratch("texts")).replace(data.texts)
+    locations = data.tables("lexicon") | data.scratches("output", "checkpoint")
+    with pytest.raises(ValueError, match="another job's table"):
+        lemmatizing.stream_texts(spark, texts=written.path, **locations)
+
+
 def test_a_checkpoint_and_its_table_belong_together(spark, data, tmp_path):
     locations = data.tables("texts", "lexicon") | data.scratches("output", "checkpoint")
     lemmatizing.stream_texts(spark, **locations)
