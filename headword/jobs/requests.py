@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from headword.operators import requests as calls
 from headword.operators.counts import Merge, lemmatize_term_counts
-from headword.operators.json_export import MEMBERS_PER_PART, lines_to_json, term_counts_to_json
+from headword.operators.json_export import lines_to_json, term_counts_to_json
 from headword.operators.keyed import lemmatize_lines
 from headword.operators.lexicon import Lexicon
 from headword.plans.lineage import cached
@@ -46,7 +46,7 @@ class Responder:
             if (editions := self.store.editions()) != self._editions:
                 self._editions, self._lexicon = editions, self.store.load()
             judged = calls.reject_unserved(decoded, editions)
-            yield calls.answer_requests(judged, self._lexicon), calls.rejected(judged)
+            yield calls.answer_requests(judged, self._lexicon.narrowed_to(decoded)), calls.rejected(judged)
 
 
 def answer_requests(
@@ -80,14 +80,14 @@ def screen_requests(spark: SparkSession, *, requests: str, output: str, quaranti
 
 
 def export_lines(
-    spark: SparkSession, *, keyed_texts: str, lexicon: str, output: str, members_per_part: int = MEMBERS_PER_PART
+    spark: SparkSession, *, keyed_texts: str, lexicon: str, output: str, bytes_per_part: int | None = None
 ) -> Table:
     """Write each batch's lemmatized lines as one JSON object, in UTF-8 JSON Lines files.
 
-    A batch of more than ``members_per_part`` lines comes in numbered parts, to be put end to end.
+    With ``bytes_per_part`` an object comes in parts, to be put end to end; one over 2 GB needs that.
     """
     lines = lemmatize_lines(read_rows(spark, keyed_texts, schemas.KEYED_TEXTS), read_lexicon(spark, lexicon))
-    return Table(spark, output).replace(lines_to_json(lines, members_per_part), file_format="json")
+    return Table(spark, output).replace(lines_to_json(lines, bytes_per_part), file_format="json")
 
 
 def export_term_counts(
@@ -97,12 +97,12 @@ def export_term_counts(
     lexicon: str,
     output: str,
     merge: Merge = "first",
-    members_per_part: int = MEMBERS_PER_PART,
+    bytes_per_part: int | None = None,
 ) -> Table:
     """Write each batch's counts by lemma as one JSON object per language, in UTF-8 JSON Lines files.
 
-    More than ``members_per_part`` lemmas come in numbered parts, to be put end to end.
+    With ``bytes_per_part`` an object comes in parts, to be put end to end; one over 2 GB needs that.
     """
     rows = read_rows(spark, term_counts, schemas.TERM_COUNTS)
     counts = lemmatize_term_counts(rows, read_lexicon(spark, lexicon), merge=merge)
-    return Table(spark, output).replace(term_counts_to_json(counts, members_per_part), file_format="json")
+    return Table(spark, output).replace(term_counts_to_json(counts, bytes_per_part), file_format="json")

@@ -1,8 +1,8 @@
-"""Exporting each batch as one JSON object, however large the batch.
+"""Exporting each batch as one JSON object.
 
-An object is produced as rows ``(group columns, part, n_parts, body)``. Most batches fit one part,
-which is then the whole object. A larger batch is built by many tasks, and its object is the parts'
-bodies put end to end, so no task ever holds more than one part of it.
+By default a batch gives one row with its whole ``body``, which one task has to hold. With
+``bytes_per_part`` it gives rows ``(offset, body)`` that many tasks build. Put end to end by
+``offset`` they are the object, and none exceeds that many bytes by more than one member.
 """
 
 from __future__ import annotations
@@ -13,47 +13,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headword.functions.arrays import collect_ordered
-from headword.functions.json_text import json_member
+from headword.functions.json_text import json_member, json_object
 from headword.functions.text import utf16_order
+from headword.plans.lineage import pin
 from headword.plans.ranking import number_within
 
-MEMBERS_PER_PART = 10_000
+# The longest string that Spark can hold.
+MAX_BODY_BYTES = 2**31 - 16
 
 
-def _object_parts(members: DataFrame, group: Sequence[str], members_per_part: int) -> DataFrame:
-    """Render rows with a ``member`` text, its ``number`` and the ``group_size``."""
-    parts = members.groupBy(
-        *group,
-        F.floor(F.col("number") / members_per_part).alias("part"),
-        F.ceil(F.col("group_size") / members_per_part).alias("n_parts"),
-    ).agg(F.array_join(collect_ordered(F.col("member"), F.col("number")), ",").alias("body"))
-    opening = F.when(F.col("part") == 0, "{").otherwise(",")
-    closing = F.when(F.col("part") == F.col("n_parts") - 1, "}").otherwise("")
-    return parts.withColumn("body", F.concat(opening, "body", closing))
+def _whole_objects(members: DataFrame, group: Sequence[str]) -> DataFrame:
+    members = pin(members)
+    sizes = members.groupBy(*group).agg((F.sum(F.octet_length("member") + 1) + 1).alias("n_bytes"))
+    if oversized := sizes.where(F.col("n_bytes") > MAX_BODY_BYTES).first():
+        raise ValueError(f"The object {oversized.asDict()} is too long for one string; export with bytes_per_part.")
+    return members.groupBy(*group).agg(json_object(collect_ordered(F.col("member"), F.col("order"))).alias("body"))
 
 
-def lines_to_json(lines: DataFrame, members_per_part: int = MEMBERS_PER_PART) -> DataFrame:
+def _object_parts(members: DataFrame, group: Sequence[str], bytes_per_part: int) -> DataFrame:
+    length = F.octet_length("member") + 1
+    placed = number_within(members, group, "order", "offset", length)
+    piece = F.concat(F.when(F.col("offset") == 0, "{").otherwise(","), "member")
+    closings = placed.groupBy(*group).agg(F.max(F.col("offset") + length), F.lit("}"))
+    pieces = placed.select(*group, "offset", piece.alias("piece")).union(closings)
+    body = F.array_join(collect_ordered(F.col("piece"), F.col("offset")), "")
+    parts = pieces.groupBy(*group, F.floor(F.col("offset") / bytes_per_part).alias("part"))
+    return parts.agg(F.min("offset").alias("offset"), body.alias("body")).drop("part")
+
+
+def _objects(members: DataFrame, group: Sequence[str], bytes_per_part: int | None) -> DataFrame:
+    """Render rows that have the group's columns, a ``member`` text and its ``order``."""
+    return _whole_objects(members, group) if bytes_per_part is None else _object_parts(members, group, bytes_per_part)
+
+
+def lines_to_json(lines: DataFrame, bytes_per_part: int | None = None) -> DataFrame:
     """Render the result of ``lemmatize_lines`` as one object per batch, in line order."""
-    member = json_member(F.col("line_no"), F.col("lemmatized"))
-    members = lines.withColumns({"member": member, "number": F.col("line_no")})
-    return _object_parts(members, ["batch_id"], members_per_part)
+    member = json_member(F.col("line_no"), F.col("lemmatized")).alias("member")
+    return _objects(lines.select("batch_id", member, F.col("line_no").alias("order")), ["batch_id"], bytes_per_part)
 
 
-def term_counts_to_json(counts: DataFrame, members_per_part: int = MEMBERS_PER_PART) -> DataFrame:
+def term_counts_to_json(counts: DataFrame, bytes_per_part: int | None = None) -> DataFrame:
     """Render the result of ``lemmatize_term_counts`` as one object per batch and language, in UTF-16 order."""
-    group = ["batch_id", "lang"]
-    numbered = number_within(counts.select(*group, "lemma", "freq"), group, utf16_order("lemma"), "number")
-    members = numbered.withColumn("member", json_member(F.col("lemma"), F.col("freq")))
-    return _object_parts(members, group, members_per_part)
-
-
-def whole_objects(parts: DataFrame) -> DataFrame:
-    """Put exported parts together into one row per object, for readers that need it as one string.
-
-    Only objects of several parts are shuffled. A string cannot exceed 2 GB in Spark; read the
-    parts in order to stream a larger object.
-    """
-    group = [name for name in parts.columns if name not in ("part", "n_parts", "body")]
-    body = F.array_join(collect_ordered(F.col("body"), F.col("part")), "")
-    assembled = parts.where(F.col("n_parts") > 1).groupBy(*group).agg(body.alias("body"))
-    return parts.where(F.col("n_parts") == 1).select(*group, "body").unionByName(assembled)
+    group, member = ["batch_id", "lang"], json_member(F.col("lemma"), F.col("freq")).alias("member")
+    return _objects(counts.select(*group, member, utf16_order("lemma").alias("order")), group, bytes_per_part)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headword.functions.request_body import COUNTS_ROUTE, LINES_ROUTE
 from headword.jobs import requests as jobs
-from headword.operators.json_export import whole_objects
 from headword.operators.requests import parse_lines, parse_term_counts
 from headword.queries.workspace import Workspace
 from headword.sources.table import Table
@@ -33,15 +32,15 @@ def json_term_counts_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def json_lines_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's lemmatized lines as one JSON object."""
     data = Workspace(spark, data_dir)
-    parts = jobs.export_lines(spark, **data.tables("keyed_texts", "lexicon"), output=data.scratch("output"))
-    return whole_objects(parts.read())
+    bodies = jobs.export_lines(spark, **data.tables("keyed_texts", "lexicon"), output=data.scratch("output"))
+    return bodies.read()
 
 
 def json_term_counts_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch's counts by lemma as one JSON object per language."""
     data = Workspace(spark, data_dir)
-    parts = jobs.export_term_counts(spark, **data.tables("term_counts", "lexicon"), output=data.scratch("output"))
-    return whole_objects(parts.read())
+    bodies = jobs.export_term_counts(spark, **data.tables("term_counts", "lexicon"), output=data.scratch("output"))
+    return bodies.read()
 
 
 def _answers(spark: SparkSession, data_dir: str, route: str) -> DataFrame:

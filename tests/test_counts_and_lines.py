@@ -1,11 +1,15 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from headword import lemmatize_keyed, lemmatize_lines, lemmatize_ngram_counts, lemmatize_term_counts
-from headword.operators.json_export import lines_to_json, term_counts_to_json, whole_objects
+from headword.jobs.requests import export_lines
+from headword.operators import json_export
+from headword.operators.json_export import lines_to_json, term_counts_to_json
+from tests import odd_tables
 from tests.helpers import bag, frame
-from tests.odd_tables import SMILEY, WIDE_A
+from tests.odd_tables import SMILEY, START, WIDE_A
 
 LOG = "batch_id long, line_key long, sent_at long, entry_id long, lang string, text string"
 
@@ -46,12 +50,36 @@ def test_keys_are_kept_or_replaced_by_line_numbers(spark, lexicon):
     assert dict(numbered.collect()) == {0: "cat", 1: None, 2: "dog"}
 
 
-def test_a_large_batch_is_exported_in_parts_that_make_one_object(spark, lexicon):
+def put_together(parts):
+    bodies = {}
+    for part in parts.orderBy("offset").collect():
+        assert part.offset == len(bodies.setdefault(part.batch_id, "").encode())
+        bodies[part.batch_id] += part.body
+    return bodies
+
+
+def test_every_written_body_is_a_whole_object(spark, odd_dir, tmp_path):
+    rows = [(key, key // 25_000, -key, "en", f"cats #{key}", START, START) for key in range(25_001)]
+    log = odd_tables.write(tmp_path / "log.parquet", "keyed_texts", rows)
+    table = export_lines(spark, keyed_texts=log, lexicon=odd_dir / "lexicon.parquet", output=tmp_path / "out")
+    lines = [line for file in Path(*table.current_folders()).glob("part-*") for line in file.read_bytes().splitlines()]
+    small, large = sorted((json.loads(json.loads(line)["body"]) for line in lines), key=len)
+    assert small == {"0": "cat #25000"}
+    assert list(large.items()) == [(str(number), f"cat #{24_999 - number}") for number in range(25_000)]
+
+
+def test_a_body_too_long_for_a_string_is_refused_with_advice(spark, monkeypatch):
+    monkeypatch.setattr(json_export, "MAX_BODY_BYTES", 10)
+    with pytest.raises(ValueError, match="'batch_id': 7, 'n_bytes': 11.*bytes_per_part"):
+        lines_to_json(frame(spark, [(7, 0, "abc")], "batch_id long, line_no long, lemmatized string"))
+
+
+def test_on_request_a_batch_is_exported_in_parts_of_bounded_bytes(spark, lexicon):
     log = [(1, key * 7, 0, key, "en", f"cats #{key}") for key in range(105)] + [(2, 0, 0, 999, None, '"\x1f/é\n}')]
-    parts = lines_to_json(lemmatize_lines(frame(spark, log, LOG), lexicon), members_per_part=10)
-    assert bag(parts.select("batch_id", "n_parts")) == {(1, 11): 11, (2, 1): 1}
+    parts = lines_to_json(lemmatize_lines(frame(spark, log, LOG), lexicon), bytes_per_part=100)
+    assert max(len(part.body.encode()) for part in parts.collect()) < 100 + len(',"104":"cat #104"')
 
-    bodies = dict(whole_objects(parts).collect())
+    bodies = put_together(parts)
     assert list(json.loads(bodies[1]).items()) == [(str(key), f"cat #{key}") for key in range(105)]
     assert bodies[2] == '{"0":"\\"\\u001F/é\\n}"}'
 
@@ -60,4 +88,5 @@ def test_exported_counts_are_in_utf16_order_across_parts(spark):
     counts = [(1, None, lemma, freq) for freq, lemma in enumerate([WIDE_A, "b", SMILEY, "", "a"])]
     rows = frame(spark, counts, "batch_id long, lang string, lemma string, freq long")
     body = f'{{"":3,"a":4,"b":1,"{SMILEY}":2,"{WIDE_A}":0}}'
-    assert whole_objects(term_counts_to_json(rows, members_per_part=2)).collect() == [(1, None, body)]
+    assert term_counts_to_json(rows).collect() == [(1, None, body)]
+    assert put_together(term_counts_to_json(rows, bytes_per_part=8)) == {1: body}
