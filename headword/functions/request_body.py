@@ -8,6 +8,7 @@ and all further work is done on the columns it yields.
 from __future__ import annotations
 
 import json
+import re
 from decimal import Decimal
 
 import pyarrow as pa
@@ -21,6 +22,10 @@ TERMS_MEMBER = "lines"
 
 _SPARK_TYPE = "struct<error: string, texts: array<string>, freqs: array<bigint>>"
 _ARROW_TYPE = pa.struct({"error": pa.string(), "texts": pa.list_(pa.string()), "freqs": pa.list_(pa.int64())})
+# Matches every string, ended or not, so that only the brackets outside strings are left to match.
+_STRING_OR_BRACKET = re.compile(r'"(?:[^"\\]|\\.)*+"?|[][{}]', re.DOTALL)
+# The body and its members are read. What lies deeper only has to be well formed.
+_LEVELS_READ = 2
 
 
 class _Number(str):
@@ -59,20 +64,45 @@ def _read_counts(members: dict) -> dict:
     terms = members.get(TERMS_MEMBER)
     if not isinstance(terms, dict):
         return {"error": "bad_value"}
-    counts = {_utf8(term): _count(members.get(term), inner) for term, inner in terms.items()}
-    if None in counts.values():
+    freqs = [_count(members.get(term), inner) for term, inner in terms.items()]
+    if None in freqs:
         return {"error": "bad_value"}
+    counts = dict(zip(map(_utf8, terms), freqs))
     return {"texts": list(counts), "freqs": list(counts.values())}
 
 
+def _flattened(parser: json.JSONDecoder, text: str) -> str:
+    """Check deeply nested values from the inside out, without recursion, and put an empty array in their place."""
+    levels, start = [[]], 0
+    for found in _STRING_OR_BRACKET.finditer(text):
+        if found[0] in ("[", "{"):
+            levels[-1].append(text[start : found.start()])
+            levels.append([])
+            start = found.start()
+        elif found[0] in ("]", "}") and len(levels) > 1:
+            value, start = "".join(levels.pop()) + text[start : found.end()], found.end()
+            parser.decode(value)
+            levels[-1].append("[]" if len(levels) > _LEVELS_READ else value)
+    if len(levels) > 1:
+        raise ValueError("A bracket is never closed.")
+    return "".join(levels[0]) + text[start:]
+
+
+def _parse(parser: json.JSONDecoder, text: str) -> object:
+    try:
+        return parser.decode(text)
+    except RecursionError:
+        return parser.decode(_flattened(parser, text))
+
+
 def _decode(parser: json.JSONDecoder, route: str | None, body: bytes | None) -> dict:
     if route not in (LINES_ROUTE, COUNTS_ROUTE):
         return {"error": "unknown_route"}
     if not body:
         return {"error": "empty"}
     try:
-        members = parser.decode(body.decode("utf-8"))
-    except (ValueError, RecursionError):
+        members = _parse(parser, body.decode("utf-8"))
+    except ValueError:
         return {"error": "malformed"}
     if not isinstance(members, dict):
         return {"error": "malformed"}

@@ -22,6 +22,15 @@ def test_only_exactly_one_strict_object_is_well_formed(spark):
     assert {result.error for result in decode(spark, "lines", bodies)} == {"malformed"}
 
 
+def test_nesting_of_any_depth_is_judged_by_its_syntax(spark):
+    def nested(core, tail=""):
+        return '{"lines":{"a]":2},"extra":' + '[{"[\\"":' * 20_000 + core + "}]" * 20_000 + "}" + tail
+
+    sound, *broken = decode(spark, "counts", [nested("1"), nested("1,"), nested("[}"), nested('"'), nested("1", "]")])
+    assert (sound.error, sound.texts, sound.freqs) == (None, ["a]"], [2])
+    assert {result.error for result in broken} == {"malformed"}
+
+
 def test_bytes_that_are_not_utf8_are_malformed(spark):
     assert decode(spark, "lines", [b'{"a":"\xff"}'], "binary")[0].error == "malformed"
 
@@ -56,6 +65,7 @@ def test_counts(spark):
         '{"lines":{"a":1},"a":9223372036854775808}': "bad_value",
         '{"lines":{"a":1e99999999999999999999}}': "bad_value",
         '{"lines":{"a":true}}': "bad_value",
+        '{"lines":{"\\ud83d":"x","?":1}}': "bad_value",
         '{"lines":"{}"}': "bad_value",
         "{}": "bad_value",
     }
