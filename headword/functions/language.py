@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Codes that use another language's dictionary: Norwegian means Bokmål.
@@ -29,6 +29,12 @@ def language_code(lang: Column | str | None) -> Column:
     return F.col("lang") if lang is None else F.lit(lang)
 
 
+def with_language(df: DataFrame, lang: Column | str | None) -> DataFrame:
+    """Put an operator's ``lang`` argument into column ``lang``. With neither argument nor column, the code is null."""
+    is_given = lang is not None or "lang" in df.columns
+    return df.withColumn("lang", (language_code(lang) if is_given else F.lit(None)).cast("string"))
+
+
 def resolve_language(code: Column) -> Column:
     """The language whose dictionary serves ``code``; null stays null."""
     return _translate(code, ALIASES, code)

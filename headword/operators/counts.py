@@ -7,7 +7,8 @@ A term or n-gram is lemmatized as one text. Where several then coincide, ``merge
   it once per colliding n-gram. Totals change; :func:`merge_drift` shows by how much.
 
 Tables are kept apart by ``group_cols`` and by the language code as given, so ``no`` and ``nb``
-share a dictionary but not their counts.
+share a dictionary but not their counts. ``group_cols`` defaults to ``batch_id``, if there is one.
+``lang`` and ``strict`` are those of ``lemmatize``; if there is no language at all, terms stay untouched.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headword.functions.language import with_language
 from headword.functions.text import utf16_order
 from headword.operators.lexicon import Lexicon
 from headword.operators.texts import lemmatize
@@ -31,12 +33,18 @@ def _merged_freq(merge: Merge, by_first: Column) -> Column:
     return by_first if merge == "first" else F.col("true_freq")
 
 
-def _collisions(counts: DataFrame, lexicon: Lexicon, form_col: str, group_cols: Sequence[str]) -> DataFrame:
+def _grouping(counts: DataFrame, group_cols: Sequence[str] | None) -> Sequence[str]:
+    return [name for name in counts.columns if name == "batch_id"] if group_cols is None else group_cols
+
+
+def _collisions(
+    counts: DataFrame, lexicon: Lexicon, form_col: str, group_cols: Sequence[str], strict: bool
+) -> DataFrame:
     """Per group, language and lemma: the ``first`` form with its count, ``n_forms`` and ``true_freq``."""
     counted = counts.dropna(subset=[form_col, "freq"])
     forms = counted.groupBy(*group_cols, "lang", F.col(form_col).alias("form")).agg(F.sum("freq").alias("freq"))
     return (
-        lemmatize(forms, lexicon, "form", "lemma")
+        lemmatize(forms, lexicon, "form", "lemma", strict=strict)
         .groupBy("lemma", "lang", *group_cols)
         .agg(
             F.min_by(F.struct("form", "freq"), utf16_order("form")).alias("first"),
@@ -47,29 +55,41 @@ def _collisions(counts: DataFrame, lexicon: Lexicon, form_col: str, group_cols:
 
 
 def lemmatize_term_counts(
-    counts: DataFrame, lexicon: Lexicon, *, merge: Merge = "first", group_cols: Sequence[str] = ("batch_id",)
+    counts: DataFrame,
+    lexicon: Lexicon,
+    *,
+    merge: Merge = "first",
+    group_cols: Sequence[str] | None = None,
+    lang: Column | str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Re-key rows ``(lang, term, freq)`` by lemma. Rows without a count are dropped.
 
     Returns the group columns, ``lang``, ``lemma``, ``freq``, the number of distinct terms
     ``n_terms`` and the sum of all their counts, ``true_freq``.
     """
-    freq = _merged_freq(merge, F.col("first.freq"))
-    return _collisions(counts, lexicon, "term", group_cols).select(
+    freq, group_cols = _merged_freq(merge, F.col("first.freq")), _grouping(counts, group_cols)
+    return _collisions(with_language(counts, lang), lexicon, "term", group_cols, strict).select(
         *group_cols, "lang", "lemma", freq.alias("freq"), F.col("n_forms").alias("n_terms"), "true_freq"
     )
 
 
 def lemmatize_ngram_counts(
-    counts: DataFrame, lexicon: Lexicon, *, merge: Merge = "first", group_cols: Sequence[str] = ("batch_id",)
+    counts: DataFrame,
+    lexicon: Lexicon,
+    *,
+    merge: Merge = "first",
+    group_cols: Sequence[str] | None = None,
+    lang: Column | str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Collapse rows ``(lang, original_form, freq)`` by lemmatized form. Null forms are dropped.
 
     Returns the group columns, ``lang``, ``lemmatized_form``, the first ``original_form``, ``freq``,
     the number of distinct forms ``n_forms`` and the sum of all their counts, ``true_freq``.
     """
-    freq = _merged_freq(merge, F.col("first.freq") * F.col("n_forms"))
-    return _collisions(counts, lexicon, "original_form", group_cols).select(
+    freq, group_cols = _merged_freq(merge, F.col("first.freq") * F.col("n_forms")), _grouping(counts, group_cols)
+    return _collisions(with_language(counts, lang), lexicon, "original_form", group_cols, strict).select(
         *group_cols,
         "lang",
         F.col("lemma").alias("lemmatized_form"),

@@ -1,13 +1,15 @@
 """Texts that callers send under their own keys, perhaps many times over.
 
-The input is a log with the columns ``batch_id``, ``line_key``, ``entry_id``, ``sent_at``, ``lang``
-and ``text``.
+The input needs a key and a ``text``. With a ``batch_id``, keys count per batch. With ``sent_at`` and
+``entry_id``, it is a log in which a later entry replaces an earlier one. ``lang`` and ``strict`` are
+those of ``lemmatize``; if there is no language at all, the texts stay untouched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
+from headword.functions.language import with_language
 from headword.operators.lexicon import Lexicon
 from headword.operators.texts import lemmatize
 from headword.plans.ranking import greatest_per_key, number_within
@@ -17,20 +19,46 @@ KEY = ("batch_id", "line_key")
 VERSION = ("sent_at", "entry_id")
 
 
-def current_entries(log: DataFrame) -> DataFrame:
-    """Reduce the log to each key's current entry, whatever the order of arrival."""
-    return greatest_per_key(log.select(*KEY, *VERSION, "lang", "text"), KEY, VERSION)
+def _key_of(log: DataFrame, key_col: str | None) -> list[str]:
+    batch = ["batch_id"] if "batch_id" in log.columns else []
+    return [*batch, key_col or ("line_key" if "line_key" in log.columns else "key")]
 
 
-def lemmatize_keyed(log: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Lemmatize each key's current entry; ``text`` is replaced by ``lemmatized``."""
-    return lemmatize(current_entries(log), lexicon).drop("text")
+def current_entries(log: DataFrame, key_col: str | None = None) -> DataFrame:
+    """Reduce the log to each key's current entry, whatever the order of arrival; without versions, to its greatest."""
+    key = _key_of(log, key_col)
+    version = [name for name in VERSION if name in log.columns and name not in key]
+    return greatest_per_key(log.select(*key, *version, "lang", "text"), key, version or ["text", "lang"])
 
 
-def lemmatize_lines(log: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Lemmatize each batch's current entries and number them from 0 in ascending key order.
+def lemmatize_keyed(
+    log: DataFrame,
+    lexicon: Lexicon,
+    *,
+    key_col: str | None = None,
+    lang: Column | str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Lemmatize each key's current entry; ``text`` is replaced by ``lemmatized``.
 
-    Returns ``(batch_id, line_no, lemmatized, group_size)``; the last is the batch's number of lines.
+    ``key_col`` defaults to ``line_key`` or, in a table without one, to ``key``.
     """
-    lines = number_within(current_entries(log).drop(*VERSION), ["batch_id"], "line_key", "line_no")
-    return lemmatize(lines, lexicon).select("batch_id", "line_no", "lemmatized", "group_size")
+    return lemmatize(current_entries(with_language(log, lang), key_col), lexicon, strict=strict).drop("text")
+
+
+def lemmatize_lines(
+    log: DataFrame,
+    lexicon: Lexicon,
+    *,
+    key_col: str | None = None,
+    lang: Column | str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Like :func:`lemmatize_keyed`, but number the entries from 0 in ascending key order.
+
+    Returns ``(line_no, lemmatized)``, after ``batch_id`` if there is one.
+    """
+    *batch, key = _key_of(log, key_col)
+    entries = current_entries(with_language(log, lang), key).select(*batch, key, "lang", "text")
+    lines = number_within(entries, batch, key, "line_no")
+    return lemmatize(lines, lexicon, strict=strict).select(*batch, "line_no", "lemmatized")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial, reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from headword.operators.stages import DocumentStage, lemma_stages
 from headword.queries.workspace import Workspace
 from headword.sources import schemas
 from headword.sources.readers import read_rows
+from headword.sources.table import Table
 
 
 def text_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +55,17 @@ def finish_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The annotators' labels of every sentence, joined into the text that a perfect lemmatizer would give."""
-    sentences = Workspace(spark, data_dir).sentences
-    return sentences.select("sentence_id", text.join_lemmas("tokens.lemma").alias("lemmatized"))
+    """The annotators' labels of every sentence, joined into the text that a perfect lemmatizer would give.
+
+    A word without a label stands as it is written, and ``n_unlabelled`` counts those words.
+    """
+    targets = F.transform("tokens", lambda token: F.coalesce(token.lemma, token.form))
+    unlabelled = F.filter("tokens", lambda token: token.lemma.isNull() & token.form.isNotNull())
+    return Workspace(spark, data_dir).sentences.select(
+        "sentence_id",
+        text.join_lemmas(targets).alias("lemmatized"),
+        F.array_size(unlabelled).cast("long").alias("n_unlabelled"),
+    )
 
 
 def lemmatize_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +156,26 @@ def lemmatize_ngram_counts_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.lemmatize_ngram_counts(data.ngram_counts, data.lexicon, merge="sum").drop("n_forms", "true_freq")
 
 
+def lemmatize_plain_calls(spark: SparkSession, data_dir: str, lang: str = "en") -> DataFrame:
+    """Keyed texts, lines, terms and n-grams as plain tables in one language, whose dictionary is fetched once."""
+    data = Workspace(spark, data_dir)
+    shared = {"plain": True, "lang": lang, "lexicon": data.scratch("store"), "catalog": data.table("model_catalog")}
+
+    def call(kind: str, job: Callable[..., Table], table: str, **options: str) -> DataFrame:
+        written = job(spark, **data.tables(table), output=data.scratch(kind), **shared, **options)
+        names = {"key": "item_key", "line_no": "item_key", "lemma": "lemmatized", "lemmatized_form": "lemmatized"}
+        return written.read().withColumnsRenamed(names).withColumn("kind", F.lit(kind))
+
+    results = [
+        call("keyed", jobs.lemmatize_keyed, "keyed_texts", key_col="entry_id"),
+        call("lines", jobs.lemmatize_lines, "keyed_texts", key_col="entry_id"),
+        call("terms", jobs.lemmatize_term_counts, "term_counts"),
+        call("ngrams", jobs.lemmatize_ngram_counts, "ngram_counts"),
+    ]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results)
+    return together.select("kind", "item_key", "lemmatized", "original_form", "freq")
+
+
 def count_merge_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far merging by the first term moves each batch's totals, to find results worth redoing."""
     data = Workspace(spark, data_dir)

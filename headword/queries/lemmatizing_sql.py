@@ -6,6 +6,7 @@ from headword.queries.common_sql import (
     TOKENS,
     json_string,
     lemmatized,
+    reduced,
     resolved,
     stripped,
     tokens_of,
@@ -37,8 +38,12 @@ FROM texts LEFT JOIN lists USING (text_id)
 """
 
 JOINED_LABELS = f"""
-SELECT sentence_id, CASE WHEN tokens IS NOT NULL THEN {stripped("coalesce(labels, '')")} END AS lemmatized
-FROM (SELECT *, array_to_string(list_transform(tokens, lambda t: t.lemma), ' ') AS labels FROM annotated_sentences)
+SELECT sentence_id, CASE WHEN tokens IS NOT NULL THEN {stripped("coalesce(labels, '')")} END AS lemmatized,
+  len(list_filter(tokens, lambda t: t.lemma IS NULL AND t.form IS NOT NULL)) AS n_unlabelled
+FROM (
+  SELECT *, array_to_string(list_transform(tokens, lambda t: coalesce(t.lemma, t.form)), ' ') AS labels
+  FROM annotated_sentences
+)
 """
 
 LEMMATIZED_TEXTS = f"WITH {ENTRIES} SELECT text_id, lang, lemmatized FROM {lemmatized('texts')}"
@@ -126,9 +131,9 @@ FROM ({CURRENT_ENTRIES})
 """
 
 
-def _collisions(table: str, form: str) -> str:
+def _collisions(table: str, form: str, lexicon: str = "lexicon") -> str:
     return f"""(
-  WITH {ENTRIES},
+  WITH entries AS {reduced(lexicon)},
   summed AS (
     SELECT batch_id, lang, {form} AS written, sum(freq)::BIGINT AS freq
     FROM {table} WHERE freq IS NOT NULL AND {form} IS NOT NULL GROUP BY ALL
@@ -151,6 +156,22 @@ FIRST_NGRAM_COUNTS = f"SELECT {_NGRAM_KEY}, first_freq * n_forms AS freq FROM {_
 
 SUMMED_NGRAM_COUNTS = f"SELECT {_NGRAM_KEY}, total AS freq FROM {_NGRAMS}"
 
+_IN_ENGLISH = "(SELECT * REPLACE (0 AS batch_id, 'en' AS lang) FROM {})"
+
+PLAIN_CALLS = f"""
+WITH offered AS {reduced("model_catalog")},
+keyed AS (FROM {lemmatized("(SELECT DISTINCT entry_id, 'en' AS lang, text FROM keyed_texts)", entries="offered")})
+SELECT 'keyed' AS kind, entry_id AS item_key, lemmatized, NULL AS original_form, NULL AS freq FROM keyed
+UNION ALL
+SELECT 'lines', row_number() OVER (ORDER BY entry_id) - 1, lemmatized, NULL, NULL FROM keyed
+UNION ALL
+SELECT 'terms', NULL, lemmatized, NULL, first_freq
+FROM {_collisions(_IN_ENGLISH.format("term_counts"), "term", "model_catalog")}
+UNION ALL
+SELECT 'ngrams', NULL, lemmatized, first_form, first_freq * n_forms
+FROM {_collisions(_IN_ENGLISH.format("ngram_counts"), "original_form", "model_catalog")}
+"""
+
 MERGE_DRIFT = f"""
 SELECT kind, batch_id, count(*) AS n_groups, count(*) FILTER (n_forms > 1) AS n_collided,
   sum(freq)::BIGINT AS merged_total, sum(total)::BIGINT AS true_total, merged_total - true_total AS drift
