@@ -2,16 +2,43 @@
 
 from __future__ import annotations
 
+from typing import Literal, get_args
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from headword.folder import Folder
+
+FieldOrder = Literal["form-lemma", "lemma-form"]
+
 
 def read_language_folders(spark: SparkSession, path: str) -> DataFrame:
-    """Read ``(lang, line)`` from UTF-8 files that lie in folders named like ``en`` or ``lang=en``.
+    """Read ``(lang, line)`` from UTF-8 files at any depth below the subfolders of ``path``.
 
-    A line ends at CRLF, LF or a lone CR. Empty and repeated lines are kept, and large files are
-    split over tasks.
+    Those are named like ``en`` or ``lang=en``; a file beside them has no language. A line ends at
+    CRLF, LF or a lone CR. Empty and repeated lines are kept, and large files are split over tasks.
     """
     lines = spark.read.text(str(path), recursiveFileLookup=True)
-    folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return lines.select(F.substring_index(folder, "lang=", -1).alias("lang"), F.col("value").alias("line"))
+    first_below_root = rf"\A[^/]*+(?://[^/]*+)?+(?:/[^/]++){{{Folder(spark, path).depth()}}}/(?:lang=)?([^/]+)/"
+    folder = F.nullif(F.regexp_extract("_metadata.file_path", first_below_root, 1), F.lit(""))
+    lang = F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))
+    return lines.select(lang.alias("lang"), F.col("value").alias("line"))
+
+
+def parse_entries(lines: DataFrame, delimiter: str = "\t", fields: FieldOrder = "form-lemma") -> DataFrame:
+    """Add ``form``, ``lemma`` and ``problem`` to the rows ``(lang, line)`` of dictionary files.
+
+    A good line has exactly two fields, neither empty, which count as written. The problem of any
+    other is ``no_language``, ``not_utf8``, ``field_count`` or ``empty_field``.
+    """
+    if not delimiter or fields not in get_args(FieldOrder):
+        raise ValueError(f"The delimiter must not be empty, and the fields must be one of {get_args(FieldOrder)}.")
+    parts = F.split("line", "".join(f"\\x{{{ord(character):X}}}" for character in delimiter))
+    problem = (
+        F.when(F.col("lang").isNull(), "no_language")
+        .when(~F.is_valid_utf8("line"), "not_utf8")
+        .when(F.size(parts) != 2, "field_count")
+        .when(F.array_contains(parts, ""), "empty_field")
+    )
+    named = {name: F.get(parts, place) for place, name in enumerate(fields.split("-"))}
+    return lines.withColumns(named | {"problem": problem})

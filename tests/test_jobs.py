@@ -82,7 +82,8 @@ def test_exported_bodies_are_plain_utf8_files(spark, data, tmp_path):
 
 
 def test_files_are_lemmatized_line_by_line_into_a_folder_per_language(spark, data, tmp_path):
-    for name, content in {"en/a.txt": "cats\r\n\ndogs\rcats\n", "en/b.txt": "ran", "no/a.txt": "studenter å\n"}.items():
+    contents = {"en/a.txt": "cats\r\n\ndogs\rcats\n", "en/2025/b.txt": "ran", "no/a.txt": "studenter å\n"}
+    for name, content in contents.items():
         (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_bytes(content.encode("utf-8"))
     locations = dict(folders=tmp_path / "in", lexicon=data.table("lexicon"), output=tmp_path / "out")
