@@ -33,9 +33,11 @@ JOBS = (
     requests.export_lines,
     requests.export_term_counts,
     dictionaries.import_dictionaries,
+    dictionaries.import_dictionary_files,
     dictionaries.upgrade_dictionaries,
     dictionaries.relemmatize,
     learning.train_dictionaries,
+    learning.extend_dictionaries,
     learning.learn_inflection,
     learning.guess_lemmas,
     learning.learn_context,

@@ -36,6 +36,11 @@ def is_word(token: Column | str) -> Column:
     return F.regexp_like(token, F.lit(r"\p{L}"))
 
 
+def is_plain_word(token: Column | str) -> Column:
+    """Whether a token has only letters, accents, hyphens and apostrophes, unlike addresses, handles and codes."""
+    return F.regexp_like(token, F.lit(r"\A\p{L}[\p{L}\p{M}'’-]*\z"))
+
+
 def mask_non_words(tokens: Column | str) -> Column:
     """Replace tokens that are not words by null, so that the words keep their positions."""
     return F.transform(tokens, lambda token: F.when(is_word(token), token))

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from headword.corpus.words import word_counts
-from headword.learning.annotations import TRAIN, in_fold, train_lexicon, training_pairs
+from headword.functions.language import model_name
+from headword.functions.text import is_plain_word
+from headword.learning.annotations import TRAIN, in_fold, scored_proposals, train_lexicon, training_pairs
 from headword.learning.context import ContextModel
 from headword.learning.inflection import InflectionModel
 from headword.operators.lexicon import Lexicon
 from headword.plans.lineage import pin
-from headword.sources.lexicon_store import TRAINED, LexiconStore
+from headword.sources.lexicon_store import EXTENDED, TRAINED, LexiconStore
 from headword.sources.readers import read_lexicon, read_sentences, read_texts
 from headword.sources.table import Table
 
@@ -25,6 +28,24 @@ def train_dictionaries(spark: SparkSession, *, sentences: str, store: str, repor
     return entries
 
 
+def extend_dictionaries(spark: SparkSession, *, sentences: str, store: str, report: str) -> Table:
+    """Add annotators' words and corrections to the store, in the languages where that raises held-out accuracy.
+
+    ``report`` lists every proposal with its language's scores, and is written before the store changes.
+    If nothing is published, an earlier report stays as well, so a second run changes nothing.
+    """
+    dictionaries, table = LexiconStore(spark, store), Table(spark, report)
+    current = dictionaries.load()
+    proposals = pin(scored_proposals(read_sentences(spark, sentences), current))
+    accepted = proposals.where("published").select("lang", "form", F.col("new_lemma").alias("lemma"))
+    published = [row.lang for row in accepted.select("lang").distinct().collect()]
+    if published or not table.exists():
+        table.replace(proposals)
+    untouched = current.only(published).usable.join(accepted, ["form", "lang"], "left_anti")
+    dictionaries.put(Lexicon.from_pairs(untouched.unionByName(accepted)), EXTENDED)
+    return table
+
+
 def learn_inflection(spark: SparkSession, *, sentences: str, lexicon: str, model: str) -> Table:
     """Learn inflection patterns from the dictionaries and training sentences, and save the model."""
     pairs = training_pairs(read_sentences(spark, sentences), read_lexicon(spark, lexicon))
@@ -34,11 +55,16 @@ def learn_inflection(spark: SparkSession, *, sentences: str, lexicon: str, model
 def guess_lemmas(spark: SparkSession, *, texts: str, lexicon: str, model: str, output: str) -> Table:
     """Apply a saved inflection model to the words of the texts that the dictionaries lack.
 
-    The output has a lexicon's columns, so it can be checked and then added to one.
+    The output has a lexicon's columns and a ``confidence``, so it can be checked and then added to
+    one. Addresses, handles and the like get no entry. Nor do words that no rule fits, so a faulty
+    language code never comes to look as if it had a dictionary.
     """
     words = word_counts(read_texts(spark, texts), read_lexicon(spark, lexicon))
-    guesses = InflectionModel.load(spark, model).guess(pin(words.where("NOT known")))
-    return Table(spark, output).replace(Lexicon.from_pairs(guesses.withColumnRenamed("guess", "lemma")).rows)
+    guesses = InflectionModel.load(spark, model).guess(pin(words.where(~F.col("known") & is_plain_word("form"))))
+    entries = guesses.where(F.col("confidence") > 0).select(
+        "lang", model_name(F.col("lang")).alias("model"), "form", F.col("guess").alias("lemma"), "confidence"
+    )
+    return Table(spark, output).replace(entries)
 
 
 def learn_context(spark: SparkSession, *, sentences: str, model: str) -> Table:

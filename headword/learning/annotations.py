@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headword.functions.arrays import best_by
 from headword.functions.language import model_name, resolve_language
 from headword.operators.lexicon import Lexicon
+from headword.plans.joins import lookup_join
+from headword.plans.lineage import pin
 
 TRAIN = "train"
 TEST = "test"
@@ -80,6 +82,30 @@ def score_lexicons(sentences: DataFrame, lexicons: Mapping[str, Lexicon]) -> Dat
     )
 
 
+def scored_proposals(sentences: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """The trained entries that ``lexicon`` lacks or contradicts, and whether their language gains by taking them all.
+
+    Returns ``(lang, form, old_lemma, new_lemma, right_before, right_after, published)``. The two counts
+    are the language's test tokens that lookup gets right without and with its proposals.
+    """
+    key = ["form", "lang"]
+    stored = lexicon.entries.select(*key, F.col("lemma").alias("old_lemma"))
+    trained = train_lexicon(sentences).select(*key, F.col("lemma").alias("new_lemma"))
+    proposals = pin(trained.join(stored, key, "left").where(~F.col("old_lemma").eqNullSafe(F.col("new_lemma"))))
+
+    def n_right(*answers: str) -> Column:
+        return F.sum(F.when(F.coalesce(*answers, "form") == F.col("lemma"), F.col("count")))
+
+    labels = labelled_tokens(in_fold(sentences, TEST)).groupBy(*key, "lemma").count()
+    trials = labels.join(stored, key, "left").join(proposals.drop("old_lemma"), key, "left")
+    scores = trials.groupBy("lang").agg(
+        n_right("old_lemma").alias("right_before"), n_right("new_lemma", "old_lemma").alias("right_after")
+    )
+    scored = lookup_join(proposals, pin(scores), ["lang"], "left").fillna(0)
+    published = (F.col("right_after") > F.col("right_before")).alias("published")
+    return scored.select("lang", "form", "old_lemma", "new_lemma", "right_before", "right_after", published)
+
+
 def disputed_entries(sentences: DataFrame, lexicon: Lexicon, min_tokens: int = 2) -> DataFrame:
     """The entries whose form the annotators, in any fold, more often give another label.
 

@@ -18,14 +18,11 @@ from headword.plans.joins import fits_broadcast, lookup_join
 from headword.plans.lineage import pin
 from headword.sources.table import Table
 
-MAX_ENDING = 6
 # A vote is this many times heavier for each character of its ending, and for a known lemma.
 WEIGHT_PER_CHARACTER = 3
 WEIGHT_OF_KNOWN_LEMMA = 300
 # Added to an ending's count, so that one or two examples do not make a certainty.
 SMOOTHING = 2
-# Rewrites that are rarer than this among an ending's examples are taken for labelling errors.
-MIN_CONFIDENCE = 0.01
 
 _CONTEXT = ["lang", "shape", "ending"]
 _REWRITE = ["casing", "cut", "suffix"]
@@ -46,9 +43,9 @@ def _shared_start(one: Column, other: Column) -> Column:
     return F.least(F.array_position(F.array_append(alike, False), False).cast("int") - 1, F.length(one))
 
 
-def _with_endings(words: DataFrame, shortest: Column) -> DataFrame:
-    """One row per ``ending`` of ``form`` that has at least ``shortest`` characters."""
-    longest = F.least(F.length("form"), F.lit(MAX_ENDING))
+def _with_endings(words: DataFrame, shortest: Column, longest: Column) -> DataFrame:
+    """One row per ``ending`` of ``form`` that has from ``shortest`` to ``longest`` characters."""
+    longest = F.least(F.length("form"), longest)
     described = words.withColumns({"shape": _shape(F.col("form")), "lowered": F.lower("form")})
     lengths = described.withColumn("length", F.explode(F.when(shortest <= longest, F.sequence(shortest, longest))))
     return lengths.withColumn("ending", F.right("lowered", "length")).drop("lowered", "length")
@@ -62,8 +59,13 @@ class InflectionModel:
     lemmas: DataFrame
 
     @classmethod
-    def learn(cls, pairs: DataFrame) -> InflectionModel:
-        """Learn from rows ``(lang, form, lemma)``. Each pair counts once, as unseen words behave like rare ones."""
+    def learn(cls, pairs: DataFrame, max_ending: int = 6, min_confidence: float = 0.01) -> InflectionModel:
+        """Learn from rows ``(lang, form, lemma)``. Each pair counts once, as unseen words behave like rare ones.
+
+        A rule looks at up to ``max_ending`` last characters; a pair that changes more counts as
+        irregular and teaches none. A rewrite with a smaller share of an ending's examples than
+        ``min_confidence`` is taken for a labelling error.
+        """
         form, lemma = F.col("form"), F.col("lemma")
         same_start = F.left(form, F.lit(2)) == F.left(lemma, F.lit(2))
         casing = F.when(lemma == F.lower(lemma), "lower").when(same_start, "keep").otherwise("capital")
@@ -75,12 +77,12 @@ class InflectionModel:
             .withColumn("kept", _shared_start(F.col("recased"), lemma))
             .withColumns({"cut": F.length("recased") - F.col("kept"), "suffix": F.substr(lemma, F.col("kept") + 1)})
         )
-        counts = pin(_with_endings(rewrites, F.col("cut")).groupBy(*_CONTEXT, *_REWRITE).count())
+        counts = pin(_with_endings(rewrites, F.col("cut"), F.lit(max_ending)).groupBy(*_CONTEXT, *_REWRITE).count())
         examples = counts.groupBy(*_CONTEXT).agg(F.sum("count").alias("n_examples"))
         confidence = (F.col("count") / (F.col("n_examples") + SMOOTHING)).alias("confidence")
         shares = lookup_join(counts, examples, _CONTEXT, small=fits_broadcast(counts))
         rules = shares.select(*_CONTEXT, *_REWRITE, confidence)
-        return cls(rules.where(F.col("confidence") >= MIN_CONFIDENCE), pairs.select("lang", "lemma").distinct())
+        return cls(rules.where(F.col("confidence") >= min_confidence), pairs.select("lang", "lemma").distinct())
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> InflectionModel:
@@ -94,11 +96,14 @@ class InflectionModel:
         return Table(rows.sparkSession, path).replace(rows)
 
     def guess(self, words: DataFrame) -> DataFrame:
-        """Guess for distinct rows ``(lang, form)`` and return ``(lang, form, guess)``.
+        """Guess for distinct rows ``(lang, form)`` and return ``(lang, form, guess, confidence)``.
 
-        A word that no rule fits is its own lemma.
+        ``confidence`` is the guess's share of the weighted votes. A word that no rule fits is its own
+        lemma, with confidence 0.
         """
-        ballots = lookup_join(_with_endings(words.select("lang", "form"), F.lit(0)), self.rules, _CONTEXT, "left")
+        [(longest,)] = self.rules.agg(F.max(F.length("ending"))).collect()
+        endings = _with_endings(words.select("lang", "form"), F.lit(0), F.lit(longest or 0))
+        ballots = lookup_join(endings, self.rules, _CONTEXT, "left")
         recased = _recase(F.col("form"), F.col("casing"))
         rewritten = F.concat(F.left(recased, F.length(recased) - F.col("cut")), "suffix")
         # Votes are whole numbers, so that their sum does not depend on the order of adding.
@@ -109,4 +114,5 @@ class InflectionModel:
         known = self.lemmas.withColumn("weight", F.lit(WEIGHT_OF_KNOWN_LEMMA))
         weighed = lookup_join(tallies, known, ["lang", "lemma"], "left")
         scored = weighed.withColumn("score", F.col("votes") * F.coalesce("weight", F.lit(1)))
-        return scored.groupBy("lang", "form").agg(best_by("lemma", "score").alias("guess"))
+        share = F.coalesce(F.try_divide(F.max("score"), F.sum("score")), F.lit(0.0))
+        return scored.groupBy("lang", "form").agg(best_by("lemma", "score").alias("guess"), share.alias("confidence"))

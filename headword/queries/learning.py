@@ -19,6 +19,13 @@ def train_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.train_dictionaries(spark, sentences=sentences, **data.scratches("store", "report")).read()
 
 
+def extend_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annotators' new words and corrections, and whether their language's held-out accuracy let them in."""
+    data = Workspace(spark, data_dir)
+    sentences, store = data.table("annotated_sentences"), data.stocked_store()["store"]
+    return jobs.extend_dictionaries(spark, sentences=sentences, store=store, report=data.scratch("report")).read()
+
+
 def lemmatizer_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored, offered and self-trained dictionaries, scored per language on the test sentences."""
     data = Workspace(spark, data_dir)
@@ -38,11 +45,12 @@ def learn_unseen_form_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Workspace(spark, data_dir)
     model = data.scratch("model")
     jobs.learn_inflection(spark, sentences=data.table("annotated_sentences"), **data.tables("lexicon"), model=model)
-    return InflectionModel.load(spark, model).guess(annotations.unseen_forms(data.sentences, data.lexicon))
+    unseen = annotations.unseen_forms(data.sentences, data.lexicon)
+    return InflectionModel.load(spark, model).guess(unseen).drop("confidence")
 
 
 def guess_unknown_lemmas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Guessed dictionary entries for every word of the texts that the lexicon lacks."""
+    """Guessed dictionary entries with a confidence, for the words of the texts that the lexicon lacks."""
     data = Workspace(spark, data_dir)
     shared = data.tables("lexicon") | data.scratches("model")
     jobs.learn_inflection(spark, sentences=data.table("annotated_sentences"), **shared)

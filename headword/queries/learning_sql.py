@@ -24,6 +24,21 @@ LEFT JOIN answers USING (dictionary, lang, form)
 GROUP BY lang, dictionary
 """
 
+SCORED_PROPOSALS = f"""
+WITH {LABELS},
+stored AS (SELECT lang, form, lemma AS old_lemma FROM {reduced("lexicon")}),
+trained AS (SELECT lang, form, lemma AS new_lemma FROM ({TRAINED_ENTRIES})),
+scores AS (
+  SELECT lang, count(*) FILTER (coalesce(old_lemma, form) = lemma) AS n_before,
+    count(*) FILTER (coalesce(new_lemma, old_lemma, form) = lemma) AS n_after
+  FROM labels LEFT JOIN stored USING (lang, form) LEFT JOIN trained USING (lang, form) WHERE fold = 'test' GROUP BY lang
+)
+SELECT lang, form, old_lemma, new_lemma, coalesce(n_before, 0) AS right_before, coalesce(n_after, 0) AS right_after,
+  right_after > right_before AS published
+FROM trained LEFT JOIN stored USING (lang, form) LEFT JOIN scores USING (lang)
+WHERE old_lemma IS DISTINCT FROM new_lemma
+"""
+
 DISPUTED_ENTRIES = f"""
 WITH {LABELS},
 votes AS (SELECT lang, form, lemma AS label, count(*) AS n FROM labels GROUP BY ALL)

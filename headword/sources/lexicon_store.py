@@ -18,6 +18,7 @@ from headword.sources.commits import CommitLog
 IMPORTED = "imported"
 FETCHED = "fetched"
 TRAINED = "trained"
+EXTENDED = "extended"
 
 _PARTITION = "language"
 _HEX_MARK = "0x"

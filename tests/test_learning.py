@@ -8,6 +8,7 @@ from headword.learning.inflection import InflectionModel
 from headword.queries import learning
 from headword.queries.learning_sql import AMBIGUOUS_TEST_TOKENS, UNKNOWN_WORDS, UNSEEN_TEST_TOKENS
 from headword.sources import schemas
+from tests import odd_tables
 from tests.helpers import bag, frame, run_sql
 
 
@@ -29,11 +30,18 @@ def test_every_odd_unseen_word_gets_a_guess(spark, odd_dir, no_broadcast):
     assert ("ko", "word", "word") in guesses and ("en", "rats", "rat") in guesses
 
 
-def test_every_unknown_word_of_the_texts_gets_an_entry(spark, odd_dir):
-    entries = learning.guess_unknown_lemmas(spark, str(odd_dir))
-    _, unknown = run_sql(odd_dir, UNKNOWN_WORDS)
-    assert bag(Lexicon(entries).usable.select("lang", "form")) == bag(unknown)
-    assert ("en", "lemma_antbnc", "dogscats", "dogscat") in entries.collect()
+def test_only_plain_words_of_languages_with_rules_get_an_entry(spark, tmp_path):
+    texts = [(1, 1, code, "cats dogscats @dogs www.dogs 4dogs") for code in ("en", "EN", "en-US", "../en", "fr ", "")]
+    for table, rows in {**odd_tables.ROWS, "texts": texts}.items():
+        odd_tables.write(tmp_path / f"{table}.parquet", table, rows)
+    entries = learning.guess_unknown_lemmas(spark, str(tmp_path))
+    assert Lexicon(entries).usable.collect() == [("en", "dogscats", "dogscat")]
+    assert 0.5 < entries.first().confidence <= 1
+
+
+def test_guessed_entries_are_for_unknown_words_of_odd_texts(spark, odd_dir):
+    guessed = bag(learning.guess_unknown_lemmas(spark, str(odd_dir)).select("lang", "form"))
+    assert guessed and guessed <= bag(run_sql(odd_dir, UNKNOWN_WORDS)[1])
 
 
 def test_a_saved_inflection_model_applies_to_other_words(spark, tmp_path):
@@ -43,7 +51,7 @@ def test_a_saved_inflection_model_applies_to_other_words(spark, tmp_path):
 
     expected = [("en", "ponies", "pony"), ("en", "Bats", "bat"), ("en", "movies", "movie"), ("fr", "Bats", "Bats")]
     words = frame(spark, expected, "lang string, form string")
-    assert bag(InflectionModel.load(spark, tmp_path).guess(words)) == bag(expected)
+    assert bag(InflectionModel.load(spark, tmp_path).guess(words).drop("confidence")) == bag(expected)
 
 
 def test_context_beats_plain_lookup(spark, data_root):
