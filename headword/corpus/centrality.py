@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from headword.corpus.network import Network
 from headword.plans.joins import Join, lookup_join, repeated_join
-from headword.plans.lineage import pin
+from headword.plans.lineage import pin, release
 
 STEPS_PER_PIN = 7
 
@@ -78,9 +78,11 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     weights, error_bound = _chebyshev_weights(damping), math.inf
     with repeated_join(network.arcs_with_loops(), "id", network.small, then_by="to") as along_arcs:
         while error_bound > tolerance / (1 + tolerance):
+            earlier = ranks
             for weight in islice(weights, STEPS_PER_PIN):
                 ranks = _step(along_arcs, ranks, damping, weight)
             ranks = pin(ranks)
+            release(earlier)
             error_bound = _relative_error_bound(ranks, network, damping)
 
     score = (F.col("old_rank") + F.col("residual")) / F.col("n_nodes")

@@ -7,48 +7,66 @@ that a node's strength alone explains, so function words do not pull everything
 
 from __future__ import annotations
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headword.corpus.network import Network
 from headword.functions.arrays import best_by
 from headword.plans.joins import Join, lookup_join, repeated_join
-from headword.plans.lineage import pin
+from headword.plans.lineage import pin, release
 
-# If all nodes moved at once, neighbours would swap places for ever; so each pass draws this share by lot.
-MOVING_PERCENT = 70
+# If all nodes moved at once, neighbours would swap places for ever. So each pass draws a share of them by lot,
+# and that share shrinks whenever a pass has not brought the end nearer.
+FIRST_MOVING_SHARE = 0.7
+LEAST_MOVING_SHARE = 0.1
+CAUTION = 0.85
 
 
-def _move(along_arcs: Join, members: DataFrame, lot: int, small: bool) -> DataFrame:
-    """Let nodes ``(id, strength, community)`` join their best neighbouring community.
+def _offers(along_arcs: Join, members: DataFrame, small: bool) -> DataFrame:
+    """Add to nodes ``(id, strength, community)`` their ``best`` neighbouring community and the ``gain`` of going there.
 
     The arcs carry ``pull``: the weight that chance gives their end ``to``, per unit of strength.
     """
-    volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"))
-    neighbours = along_arcs(lookup_join(members, volumes, ["community"], small=small))
-    ties = neighbours.groupBy("to", "pull", "community", "volume").agg(
+    volumes = members.groupBy("community").agg(F.sum("strength").alias("volume"), F.count("*").alias("count"))
+    neighbours = along_arcs(lookup_join(members, volumes.drop("count"), ["community"], small=small, counts=volumes))
+    ties = neighbours.groupBy("to", "lang", "pull", "community", "volume").agg(
         F.sum("weight").alias("weight"), F.max(F.when(F.col("id") == F.col("to"), F.col("strength"))).alias("own")
     )
     is_home = F.col("own").isNotNull()
-    may_move = F.pmod(F.xxhash64(F.lit(lot), "to"), F.lit(100)) < MOVING_PERCENT
-    gain = F.col("weight") - F.col("pull") * (F.col("volume") - F.coalesce("own", F.lit(0)))
-    choice = F.max(F.struct(gain, is_home, "community"))["community"]
-    options = ties.where(is_home | may_move).groupBy(F.col("to").alias("id"))
-    return options.agg(F.max("own").alias("strength"), choice.alias("community"))
+    worth = F.col("weight") - F.col("pull") * (F.col("volume") - F.coalesce("own", F.lit(0)))
+    return ties.groupBy(F.col("to").alias("id"), "lang").agg(
+        F.max("own").alias("strength"),
+        F.max(F.when(is_home, F.col("community"))).alias("community"),
+        F.max(F.struct(worth, is_home, "community"))["community"].alias("best"),
+        (F.max(worth) - F.max(F.when(is_home, worth))).alias("gain"),
+    )
 
 
-def _local_communities(network: Network, resolution: float, lots: range) -> DataFrame:
-    """Start every node in a community of its own and make one pass of moves per lot."""
+def _local_communities(network: Network, resolution: float, tolerance: float) -> DataFrame | None:
+    """Start every node alone and move nodes until little is left to gain. None if that is so from the start."""
     totals = network.nodes.groupBy("lang").agg(F.sum("strength").alias("total"))
     pulls = lookup_join(network.nodes, totals, ["lang"], small=network.small).select(
-        F.col("id").alias("to"), (resolution * F.col("strength") / F.col("total")).alias("pull")
+        F.col("id").alias("to"), "lang", (resolution * F.col("strength") / F.col("total")).alias("pull")
     )
     arcs = lookup_join(network.arcs_with_loops(), pulls, ["to"], small=network.small)
-    members = network.nodes.select("id", "strength", F.col("id").alias("community"))
+    members = offers = network.nodes.select("id", "strength", F.col("id").alias("community"))
+    excess = F.greatest(2 * F.sum("gain") / F.sum("strength") - tolerance, F.lit(0.0)).alias("excess")
+    moving_share, left = FIRST_MOVING_SHARE, math.inf
     with repeated_join(arcs, "id", network.small, then_by="to") as along_arcs:
-        for lot in lots:
-            members = pin(_move(along_arcs, members, lot, network.small))
-    return members.select("id", "community")
+        for lot in count():
+            earlier, offers = offers, pin(_offers(along_arcs, members, network.small))
+            release(earlier)
+            left_before, left = left, offers.groupBy("lang").agg(excess).agg(F.sum("excess")).first()[0]
+            if not left:
+                return offers.select("id", "community") if lot else None
+            if left >= left_before:
+                moving_share = max(LEAST_MOVING_SHARE, CAUTION * moving_share)
+            moves = F.pmod(F.xxhash64(F.lit(lot), "id"), F.lit(1000)) < 1000 * moving_share
+            community = F.when(moves, F.col("best")).otherwise(F.col("community"))
+            members = offers.select("id", "strength", community.alias("community"))
 
 
 def _merge(network: Network, members: DataFrame) -> Network:
@@ -62,26 +80,38 @@ def _merge(network: Network, members: DataFrame) -> Network:
     return Network(pin(nodes.agg(F.sum("strength").alias("strength"))), pin(arcs), network.small)
 
 
-def communities(edges: DataFrame, resolution: float = 1.0, passes: tuple[int, ...] = (5, 4, 3)) -> DataFrame:
+def _modularities(merged: Network, resolution: float) -> DataFrame:
+    """Each language's ``modularity``, from the network whose nodes are its communities."""
+    leaving = merged.arcs.groupBy("id").agg(F.sum("weight").alias("leaving"))
+    total = F.sum(F.col("strength").cast("double"))
+    by_chance = F.sum(F.pow("strength", 2)) / (total * total)
+    modularity = 1 - F.coalesce(F.sum("leaving"), F.lit(0)) / total - resolution * by_chance
+    return merged.nodes.join(leaving, "id", "left").groupBy("lang").agg(modularity.alias("modularity"))
+
+
+def communities(edges: DataFrame, resolution: float = 1.0, tolerance: float = 0.002) -> DataFrame:
     """Assign every node of ``cooccurrence`` edges to one community of its language.
 
-    Returns ``(lang, lemma, community, community_size, strength)``, where a community is named after
-    its strongest lemma. ``passes`` gives the number of moves on each level of merging; a higher
-    ``resolution`` makes smaller communities. The same edges always give the same result.
+    Returns ``(lang, lemma, community, community_size, strength, modularity)``, where a community is
+    named after its strongest lemma and the modularity is the language's. On each level nodes move
+    until their best moves together would add no more than ``tolerance`` to any language's modularity,
+    and levels go on until that also holds for whole communities. A higher ``resolution`` makes
+    smaller communities. The same edges always give the same result.
     """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
     network = lemmas = Network.from_edges(edges)
     placed = lemmas.nodes
-    for level, n_passes in enumerate(passes):
-        first_lot = sum(passes[:level])
-        members = _local_communities(network, resolution, range(first_lot, first_lot + n_passes))
+    while (members := _local_communities(network, resolution, tolerance)) is not None:
         placed = lookup_join(placed, members, ["id"], small=lemmas.small)
         placed = placed.withColumn("id", F.col("community")).drop("community")
-        if level + 1 < len(passes):
-            network = _merge(network, members)
+        finer, network = network, _merge(network, members)
+        release(finer.arcs)
 
     placed = pin(placed)
     names = placed.groupBy("id").agg(
         best_by("lemma", "strength").alias("community"), F.count("*").alias("community_size")
     )
     named = lookup_join(placed, names, ["id"], small=lemmas.small)
-    return named.select("lang", "lemma", "community", "community_size", "strength")
+    scored = lookup_join(named, _modularities(network, resolution), ["lang"], small=lemmas.small)
+    return scored.select("lang", "lemma", "community", "community_size", "strength", "modularity")

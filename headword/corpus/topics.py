@@ -1,35 +1,43 @@
 """Topics per language, by latent Dirichlet allocation with variational EM (Blei, Ng and Jordan, 2003).
 
 Spark's own LDA would need one fit per language and holds the whole model in one process, which
-caps the vocabulary. Here the model is a table with a row per language and lemma. It is joined to
-the texts, so all languages are learned in the same passes and no lemma is left out.
+caps the vocabulary. Here the model is a table with a row per language and lemma. The texts are
+placed in blocks once, and each pass sends a block just the rows of its own lemmas. So all languages
+are learned in the same passes, no lemma is left out, and the corpus is not shuffled again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from headword.corpus.words import lemma_bags
 from headword.functions.arrays import collect_ordered
 from headword.functions.vectors import as_lists, as_matrix, hashed_noise, vector_sum
 from headword.operators.lexicon import Lexicon
 from headword.plans.identifiers import with_hashed_ids
-from headword.plans.joins import fits_broadcast, lookup_join, repeated_join
-from headword.plans.lineage import pin
+from headword.plans.joins import fits_broadcast, lookup_join
+from headword.plans.lineage import cached, pin, release
 from headword.plans.ranking import top_per_group
+from headword.plans.settings import shuffle_partitions
 
 # Dirichlet priors: small values favour few topics per text and few lemmas per topic.
 MIX_PRIOR = 0.1
 LEMMA_PRIOR = 0.05
-# How far the topics start from being equal, and how often a text's mix is refined in each pass.
+# How far the topics start from being equal.
 START_NOISE = 0.3
-MIX_STEPS = 8
+# A text's mix is refined until no more than this share of it moves in a step.
+MIX_TOLERANCE = 2e-3
+TERMS_PER_BLOCK = 500_000
+MASSES = "id long, gathered array<double>"
+MIXES = "text_id long, lang string, mix array<double>"
 
 
 def _exp_digamma(x: np.ndarray) -> np.ndarray:
@@ -37,47 +45,37 @@ def _exp_digamma(x: np.ndarray) -> np.ndarray:
     return (x + 0.5 + 1 / (24 * (x + 0.5))) * np.exp(-1 / x)
 
 
-def _whole_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut batches, in which a text's rows are adjacent, so that no text straddles two."""
-    held = []
-    for batch in batches:
-        rows = pa.Table.from_batches([*held, batch])
-        ids = rows["text_id"].to_numpy()
-        last_text = int(np.argmax(ids == ids[-1]))
-        held = rows.slice(last_text).to_batches()
-        if last_text:
-            yield rows.slice(0, last_text)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _infer(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Return each text's first row, its topic mix, and how each row's count is shared among the topics."""
-    ids = rows["text_id"].to_numpy()
-    firsts = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]])
-    lengths = np.diff(firsts, append=len(ids))
-    # Topics run along the first axis, so that every operation works on long, contiguous rows.
-    chances, counts = as_matrix(rows["chances"]).T.copy(), rows["tf"].to_numpy()
-    shares = chances.copy()
-    for step in range(MIX_STEPS):
-        shares *= counts / shares.sum(axis=0)
-        mixes = MIX_PRIOR + np.add.reduceat(shares, firsts, axis=1)
-        if step + 1 < MIX_STEPS:
-            shares = chances * np.repeat(_exp_digamma(mixes), lengths, axis=1)
-    return firsts, (mixes / mixes.sum(axis=0)).T, shares
-
-
-def _lemma_masses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_texts(batches):
-        ids, slots = np.unique(rows["id"].to_numpy(), return_inverse=True)
-        masses = np.stack([np.bincount(slots, topic_shares) for topic_shares in _infer(rows)[2]], axis=1)
-        yield pa.record_batch({"id": ids, "masses": as_lists(masses)})
-
-
-def _text_mixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _whole_texts(batches):
-        firsts, mixes, _ = _infer(rows)
-        yield from rows.select(["text_id", "lang"]).take(firsts).append_column("mix", as_lists(mixes)).to_batches()
+def _shares(chances: np.ndarray, counts: np.ndarray, lengths: np.ndarray, mixes: np.ndarray) -> np.ndarray:
+    """How each term's count is shared among the topics, which run along the first axis."""
+    shares = chances * np.repeat(_exp_digamma(mixes), lengths, axis=1)
+    return shares * (counts / shares.sum(axis=0))
+
+
+def _infer(block: pa.Table, model: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The topic mix of each text of a block, and the mass that the block gives to each row of its ``model``."""
+    ids, lengths = model["id"].to_numpy(), pc.list_value_length(block["ids"]).to_numpy()
+    rows = pc.index_in(pc.list_flatten(block["ids"]), model["id"]).to_numpy()
+    chances = np.take(as_matrix(model["chances"]).T.astype(np.float32), rows, axis=1)
+    terms = chances, pc.list_flatten(block["counts"]).to_numpy().astype(np.float32), lengths
+    mixes, unsettled = np.ones((len(chances), len(block)), np.float32), np.arange(len(block))
+    chances, counts, lengths = terms
+    while len(unsettled):
+        old = mixes[:, unsettled]
+        new = MIX_PRIOR + np.add.reduceat(_shares(chances, counts, lengths, old), np.cumsum(lengths) - lengths, axis=1)
+        mixes[:, unsettled], moves = new, np.abs(new - old).sum(axis=0) > 2 * MIX_TOLERANCE * new.sum(axis=0)
+        open_terms = np.repeat(moves, lengths)
+        chances, counts = np.compress(open_terms, chances, axis=1), counts[open_terms]
+        unsettled, lengths = unsettled[moves], lengths[moves]
+    masses = np.stack([np.bincount(rows, shares, len(ids)) for shares in _shares(*terms, mixes)], axis=1)
+    return (mixes / mixes.sum(axis=0, dtype=np.float64)).T, masses
+
+
+def _lemma_masses(block: pa.Table, model: pa.Table) -> pa.Table:
+    return pa.table({"id": model["id"], "gathered": as_lists(_infer(block, model)[1])})
+
+
+def _text_mixes(block: pa.Table, model: pa.Table) -> pa.Table:
+    return block.select(["text_id", "lang"]).append_column("mix", as_lists(_infer(block, model)[0]))
 
 
 @dataclass(frozen=True)
@@ -120,27 +118,52 @@ def _normalize(masses: DataFrame, n_topics: int, small: bool) -> DataFrame:
     return with_totals.select("id", "lang", "lemma", F.zip_with("masses", "totals", chance).alias("chances"))
 
 
-def _by_text(terms: DataFrame, small: bool) -> DataFrame:
-    """Bring each text's rows together again after a join. A broadcast join has left them so."""
-    return terms if small else terms.repartition("text_id").sortWithinPartitions("text_id")
+def _in_blocks(bags: DataFrame) -> DataFrame:
+    [(n_terms,)] = bags.agg(F.sum(F.size("ids"))).collect()
+    n_tasks = shuffle_partitions(bags.sparkSession)
+    n_blocks = n_tasks * math.ceil((n_terms or 1) / (TERMS_PER_BLOCK * n_tasks))
+    dealt = bags.withColumn("block", F.pmod(F.hash("text_id"), F.lit(n_blocks)))
+    return dealt.repartition(n_tasks, "block").sortWithinPartitions("block")
 
 
-def learn_topics(texts: DataFrame, lexicon: Lexicon, n_topics: int = 10, passes: int = 10, seed: int = 0) -> Topics:
-    """Learn ``n_topics`` topics in each language, and the mix of every text that has a word."""
-    terms = pin(lemma_bags(texts, lexicon)).select("text_id", "lang", F.inline("terms"))
-    vocabulary, identify = with_hashed_ids(terms.select("lang", "lemma").distinct(), ["lang", "lemma"])
-    terms = terms.select("text_id", "lang", identify("lang", "lemma").alias("id"), "tf")
+def learn_topics(
+    texts: DataFrame, lexicon: Lexicon, n_topics: int = 10, tolerance: float = 0.005, seed: int = 0
+) -> Topics:
+    """Learn ``n_topics`` topics in each language, and the mix of every text that has a word.
 
+    Passes go on until one moves no more than ``tolerance`` of any language's words between topics.
+    """
+    if tolerance <= 0:
+        raise ValueError("tolerance must be positive")
+    bags = pin(lemma_bags(texts, lexicon)).where(F.size("terms") > 0)
+    lemmas = bags.select("lang", F.explode("terms.lemma").alias("lemma")).distinct()
+    vocabulary, identify = with_hashed_ids(lemmas, ["lang", "lemma"])
+    ids = F.transform("terms.lemma", lambda lemma: identify("lang", lemma))
     start = F.transform(hashed_noise(F.col("id"), n_topics, seed), lambda noise: 1 + START_NOISE * noise)
     masses = pin(vocabulary.withColumn("masses", start))
     small = fits_broadcast(masses)
-    model = _normalize(masses, n_topics, small)
-    with repeated_join(terms.drop("lang"), "id", small) as with_model:
-        for _ in range(passes):
-            rows = _by_text(with_model(model.select("id", "chances")), small)
-            partial = rows.mapInArrow(_lemma_masses, "id long, masses array<double>")
-            masses = partial.groupBy("id").agg(vector_sum("masses", n_topics).alias("masses"))
-            model = _normalize(pin(masses.join(vocabulary, "id")), n_topics, small)
-
-    rows = _by_text(lookup_join(terms, model.select("id", "chances"), ["id"], small=small), small)
-    return Topics(model.drop("id"), rows.mapInArrow(_text_mixes, "text_id long, lang string, mix array<double>"))
+
+    def total(values: Column | str) -> Column:
+        return F.sum(F.aggregate(values, F.lit(0.0), lambda subtotal, value: subtotal + value))
+
+    moved = total(F.zip_with("masses", "before", lambda new, old: F.abs(new - old))) / 2 / total("masses")
+    numbered = bags.select("text_id", "lang", ids.alias("ids"), F.col("terms.tf").alias("counts"))
+    with cached(_in_blocks(numbered)) as blocks:
+        needs = pin(blocks.select(F.col("block").alias("asker"), F.explode("ids").alias("id")).distinct())
+
+        def blocks_with(model: DataFrame) -> PandasCogroupedOps:
+            rows = model.select("id", "chances")
+            needed = needs.join(F.broadcast(rows) if small else rows, "id")
+            return blocks.groupBy("block").cogroup(needed.groupBy("asker"))
+
+        movement = math.inf
+        while movement > tolerance:
+            partial = blocks_with(_normalize(masses, n_topics, small)).applyInArrow(_lemma_masses, MASSES)
+            sums = partial.groupBy("id").agg(vector_sum("gathered", n_topics).alias("masses"))
+            earlier = masses
+            masses = pin(earlier.select("id", "lang", "lemma", F.col("masses").alias("before")).join(sums, "id"))
+            release(earlier)
+            movement = masses.groupBy("lang").agg(moved.alias("moved")).agg(F.max("moved")).first()[0] or 0
+
+        model = _normalize(masses, n_topics, small)
+        return Topics(model.drop("id"), pin(blocks_with(model).applyInArrow(_text_mixes, MIXES)))

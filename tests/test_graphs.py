@@ -107,6 +107,25 @@ def test_planted_communities_are_found_despite_a_hub(spark, either_join):
     assert all(row.community_size == len(members[row.lang, row.community]) for row in found)
 
 
+def test_communities_report_their_modularity_and_no_merge_would_raise_it(spark):
+    draw, words = random.Random(1), names("word", 90)
+    chances = {(a, b): 0.03 + 0.3 * (i % 6 == j % 6) for (i, a), (j, b) in combinations(enumerate(words), 2)}
+    pairs = [pair for pair, chance in chances.items() if draw.random() < chance]
+    found = communities(frame(spark, [("en", *pair, 1) for pair in pairs], EDGES), tolerance=0.002).collect()
+
+    def modularity(community_of):
+        volumes = Counter(community_of[end] for pair in pairs for end in pair)
+        inside = sum(community_of[a] == community_of[b] for a, b in pairs)
+        return inside / len(pairs) - sum((volume / 2 / len(pairs)) ** 2 for volume in volumes.values())
+
+    placed = {row.lemma: row.community for row in found}
+    assert found[0].modularity == pytest.approx(modularity(placed))
+    assert modularity(placed) > modularity({word: at % 6 for at, word in enumerate(words)}) - 0.03
+    for one, other in combinations(set(placed.values()), 2):
+        merged = {word: one if community == other else community for word, community in placed.items()}
+        assert modularity(merged) <= modularity(placed) + 0.002
+
+
 @pytest.fixture
 def odd_networks(odd_dir):
     networks = defaultdict(list)

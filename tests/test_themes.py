@@ -6,10 +6,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from headword.corpus.neighbours import lemma_vectors, nearest_lemmas
+from headword.corpus.lemma_vectors import lemma_vectors
+from headword.corpus.neighbours import nearest_lemmas
 from headword.corpus.network import cooccurrence
 from headword.corpus.topics import learn_topics
-from headword.plans.settings import preferring
 from headword.queries import corpus, corpus_sql
 from tests.helpers import frame, run_sql
 
@@ -29,10 +29,8 @@ def themed_texts(spark):
     return frame(spark, rows, "text_id long, lang string, text string")
 
 
-def test_topics_separate_the_themes(spark, themed_texts, lexicon, either_join):
-    # Batches this small cut most texts in two.
-    with preferring(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "11"}):
-        rows = learn_topics(themed_texts, lexicon, n_topics=3, passes=5).labelled_mixes().collect()
+def test_topics_separate_the_themes(themed_texts, lexicon, either_join):
+    rows = learn_topics(themed_texts, lexicon, n_topics=3).labelled_mixes().collect()
     mixes = defaultdict(list)
     for row in rows:
         mixes[row.text_id].append(row)
@@ -45,6 +43,20 @@ def test_topics_separate_the_themes(spark, themed_texts, lexicon, either_join):
     assert {row.topic_lemmas for row in mixes[900]} == {"cheval"}
 
 
+def test_further_passes_leave_the_topics_within_the_tolerance(themed_texts, lexicon):
+    def mixes(tolerance):
+        learned = learn_topics(themed_texts, lexicon, n_topics=3, tolerance=tolerance)
+        return np.array([row.mix for row in learned.mixes.orderBy("text_id").collect()])
+
+    assert np.abs(mixes(0.005) - mixes(0.0002)).sum(axis=1).mean() / 2 <= 0.005
+
+
+def test_a_single_context_is_enough_for_a_vector(spark, lexicon):
+    texts = frame(spark, [(1, "en", "one two three"), (2, "en", "alone")], "text_id long, lang string, text string")
+    vectors = lemma_vectors(cooccurrence(texts, lexicon, min_texts=1))
+    assert {row.lemma for row in vectors.collect()} == {"one", "two", "three"}
+
+
 def test_neighbours_share_their_theme(themed_texts, lexicon, either_join):
     vectors = lemma_vectors(cooccurrence(themed_texts, lexicon, min_texts=1))
     rows = [row for row in nearest_lemmas(vectors, limit=5).collect() if row.lemma[0] in THEMES]
@@ -52,20 +64,18 @@ def test_neighbours_share_their_theme(themed_texts, lexicon, either_join):
     assert all(row.neighbour[0] == row.lemma[0] and row.neighbour != row.lemma for row in rows)
 
 
-@pytest.mark.parametrize("block_size, least_recall", [(1000, 1.0), (100, 0.9)])
-def test_blocked_search_against_brute_force(spark, block_size, least_recall):
-    draw = np.random.default_rng(5)
-    points = np.repeat(draw.normal(size=(40, 16)), 20, axis=0) + 0.4 * draw.normal(size=(800, 16))
+def test_descent_against_brute_force_with_a_thousand_blocks(spark):
+    points = np.random.default_rng(5).normal(size=(4000, 16))
     points = (points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.float32)
-    cosines = points @ points.T - 9 * np.eye(800)
+    cosines = points @ points.T - 9 * np.eye(len(points), dtype=np.float32)
     rows = [("en", str(at), point.tolist()) for at, point in enumerate(points)] + [("fr", "seul", points[0].tolist())]
     vectors = frame(spark, rows, "lang string, lemma string, vector array<float>")
 
-    neighbours = nearest_lemmas(vectors, limit=5, block_size=block_size).collect()
+    neighbours = nearest_lemmas(vectors, block_size=4).collect()
     found = {(int(row.lemma), int(row.neighbour)): row.similarity for row in neighbours}
-    true = {(at, other) for at in range(800) for other in np.argsort(-cosines[at])[:5]}
-    assert len(found) == len(true) and len(found.keys() & true) / len(true) >= least_recall
-    assert all(similarity == pytest.approx(cosines[pair], abs=1e-5) for pair, similarity in found.items())
+    true = {(at, other) for at, others in enumerate(np.argpartition(cosines, -10)[:, -10:]) for other in others}
+    assert len(found) == len(true) and len(found.keys() & true) / len(true) >= 0.9
+    assert np.allclose(list(found.values()), [cosines[pair] for pair in found], atol=1e-5)
 
 
 def test_every_odd_text_with_a_word_gets_a_mix(spark, odd_dir):
