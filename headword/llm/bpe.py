@@ -22,6 +22,7 @@ from headword.llm.arrays import bounded_slices, listed, offsets_of, unpacked
 from headword.llm.frames import MEGABYTE
 from headword.llm.pair_index import Merges
 from headword.llm.pre_tokenizing import SPECIAL_MARK, WordSplitter, byte_letters, cut_into_chunks
+from headword.plans.sharing import share
 
 SLICE_BYTES = 8 * MEGABYTE
 SLICE_TOKENS = 1_000_000
@@ -61,7 +62,7 @@ class BytePairModel:
         self._separator = b" " if decoder is None else b""
         as_bytes = {ord(letter): byte for byte, letter in enumerate(byte_letters())}
         spelled = {
-            number: token.encode() if decoder is None or token in specials else token.translate(as_bytes).encode("latin-1")
+            number: token.translate(as_bytes).encode("latin-1") if decoder and token not in specials else token.encode()
             for token, number in (ids | specials).items()
         }
         self._spellings = pa.array(map(spelled.get, range(max(spelled) + 1)), pa.binary())
@@ -105,9 +106,9 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._model = spark.sparkContext.broadcast(BytePairModel(Path(path).read_text("utf-8")))
+        self._model = share(spark, BytePairModel(Path(path).read_text("utf-8")))
 
-    def _column(self, work: Callable[[BytePairModel, pa.Array], Iterator[pa.Array]], kind: str) -> Callable[..., Column]:
+    def _column(self, work: Callable[[BytePairModel, pa.Array], Iterator[pa.Array]], kind: str) -> Callable:
         model = self._model
 
         def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -31,7 +31,9 @@ FINDINGS = "high long, low long, id long, n_links long, root long"
 MIN_WIDTH = 32
 
 
-def _count_probes(hasher: CrossPolytopeHash, n_tables: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probed_buckets(
+    hasher: CrossPolytopeHash, n_tables: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         units = unit_rows(padded_matrix(batch["vector"], hasher.width))
         for table in range(n_tables):
@@ -68,7 +70,8 @@ def _roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
 def _verify(tile: pa.Table, hasher: CrossPolytopeHash, table: int, threshold: float) -> pa.Table:
     """A pair is a candidate if its first vector probes the own bucket of its second, and did so in no earlier table."""
     tile = tile.sort_by([(name, "ascending") for name in ("id", *FINGERPRINT)])
-    ids, copies, probes, blocks, partners = (tile[name].to_numpy() for name in ("id", "copies", "probe", "block", "partner"))
+    ids, copies, probes = (tile[name].to_numpy() for name in ("id", "copies", "probe"))
+    blocks, partners = tile["block"].to_numpy(), tile["partner"].to_numpy()
     units, at_home = unit_rows(padded_matrix(tile["vector"], hasher.width)), np.flatnonzero(probes == 0)
     one, other = np.nonzero(units @ units[at_home].T >= threshold)
     pairs = np.stack([one, at_home[other]])
@@ -118,14 +121,16 @@ def near_duplicate_embeddings(
     rows = rows.withColumns({name: F.when(takes_part, F.xxhash64(F.lit(name), "vector")) for name in FINGERPRINT})
     with lean(embeddings.sparkSession):
         alike = rows.where(F.col("high").isNotNull()).groupBy(*FINGERPRINT)
-        classes = pin(alike.agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")))
+        vector = F.first("vector").alias("vector")
+        classes = pin(alike.agg(F.min("id").alias("id"), F.count("*").alias("copies"), vector))
         [(count, width)] = classes.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(MIN_WIDTH))).collect()
         width = 1 << (width - 1).bit_length()
         bits = max(MIN_WIDTH.bit_length(), math.ceil(math.log2(1 + count / bucket_rows)))
         hasher = CrossPolytopeHash(width, bits, n_probes, seed)
         n_tables = hasher.tables_for(threshold, recall)
 
-        loads = classes.select("vector").mapInArrow(partial(_count_probes, hasher, n_tables), "table long, bucket long")
+        probe = partial(_probed_buckets, hasher, n_tables)
+        loads = classes.select("vector").mapInArrow(probe, "table long, bucket long")
         blocks = loads.groupBy("bucket", "table").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
         crowded = pin(blocks.where(F.col("n_blocks") > 1))
         small = fits_broadcast(crowded)

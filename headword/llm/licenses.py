@@ -67,7 +67,8 @@ def _template_vectors(spark: SparkSession, templates: Sequence[tuple[str, str]])
     """The inverse document frequencies, and the unit vectors of each template whole and as a header."""
     rows = F.array(*[F.struct(F.lit(name), F.lit(text)) for name, text in templates])
     listed = spark.range(1).select(F.inline(rows.cast("array<struct<license: string, text: string>>")))
-    forms = listed.select("license", F.explode(F.array_distinct(F.array("text", _header(F.col("text"))))).alias("notice"))
+    wordings = F.array_distinct(F.array("text", _header(F.col("text"))))
+    forms = listed.select("license", F.explode(wordings).alias("notice"))
     counts = pin(_term_counts(forms.withColumn("key", F.struct("license", F.md5("notice").alias("form")))))
     n_forms = counts.select("key").distinct().count()
     rarities = pin(counts.groupBy("term").agg((1 + F.log((1 + n_forms) / (1 + F.count("*")))).alias("rarity")))
@@ -135,9 +136,11 @@ def scan_licenses(
         best = _best_templates(scanned.select("key", "notice").dropna().distinct(), templates)
         matched = lookup_join(scanned, pin(best.where(F.col("similarity") >= min_similarity)), ["key"], "left")
         named = matched.withColumn("license", F.coalesce("license", F.when(F.col("is_license_file"), UNKNOWN)))
-        finding = F.when(F.col("license").isNotNull(), F.struct("license", "similarity", F.col("path").alias("found_in")))
+        finding = F.struct("license", "similarity", F.col("path").alias("found_in"))
+        finding = F.when(F.col("license").isNotNull(), finding)
         judged = named.select("id", "path", "folder", "is_license_file", finding.alias("own"))
         resolved = lookup_join(judged, pin(_inherited(judged)), ["folder"], "left")
     inherited = F.col("own").isNull() & F.col("nearest").isNotNull()
     final = resolved.withColumn("final", F.coalesce("own", "nearest"))
-    return final.select(F.col("id").alias(id_col), F.col("path").alias(path_col), "final.*", inherited.alias("inherited"))
+    names = F.col("id").alias(id_col), F.col("path").alias(path_col)
+    return final.select(*names, "final.*", inherited.alias("inherited"))

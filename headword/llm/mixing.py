@@ -70,7 +70,8 @@ def _thresholds(sizes: DataFrame, quotas: DataFrame) -> DataFrame:
             break
     # The document on the boundary is taken if that comes nearer to the target.
     threshold = F.when(2 * F.col("rest") >= F.col("size"), F.col("lowest")).otherwise(F.col("lowest") - 1)
-    return reduce(DataFrame.union, steps).where("lowest = highest").select("group", "budget", threshold.alias("threshold"))
+    ended = reduce(DataFrame.union, steps).where("lowest = highest")
+    return ended.select("group", "budget", threshold.alias("threshold"))
 
 
 def plan_mixes(

@@ -24,6 +24,7 @@ from headword.llm.embeddings import is_usable, padded_matrix
 from headword.llm.frames import lean
 from headword.llm.kmeans_tree import KMeansTree
 from headword.plans.lineage import pin, release
+from headword.plans.sharing import share
 
 MATCHES = "query_id long, id long, leaf int, score double"
 # Bounds on the components held in the training sample, on a shelf and in a block of queries, and on the scores held.
@@ -76,7 +77,8 @@ def _best_matches(queries: pa.Table, filed: pa.Table, visits: np.ndarray, width:
     scores = sum(asked[who, axis] * points[rows, axis] for axis in range(width))
     order = np.lexsort((ids[rows], -scores, who))
     best = order[ranges(0, np.diff(stretches(who))) < k]
-    return pa.table({"query_id": query_ids[who[best]], "id": ids[rows[best]], "leaf": leaves[rows[best]], "score": scores[best]})
+    who, rows = who[best], rows[best]
+    return pa.table({"query_id": query_ids[who], "id": ids[rows], "leaf": leaves[rows], "score": scores[best]})
 
 
 def _scan(queries: pa.Table, filed: pa.Table, width: int, k: int) -> Iterator[pa.RecordBatch]:
@@ -157,7 +159,7 @@ class VectorIndex:
             drawn = _drawn(rows, count, min(sample_rows, SAMPLE_CELLS // width), seed)
             sample = padded_matrix(drawn["vector"], width) if count else np.zeros((1, width))
             leaf_sample = max(MIN_LEAF_SAMPLE, leaf_rows * len(drawn) / max(count, 1))
-            tree = self._tree = self._spark.sparkContext.broadcast(KMeansTree(sample, branching, leaf_sample, seed))
+            tree = self._tree = share(self._spark, KMeansTree(sample, branching, leaf_sample, seed))
 
             def leaf_of(vectors: pa.Array) -> pa.Array:
                 return pa.array(tree.value.leaf_of(padded_matrix(vectors, width)))
@@ -167,7 +169,8 @@ class VectorIndex:
         self._width, self._sizes = width, np.zeros(tree.value.n_nodes, np.int64)
         for leaf, size in self._filed.groupBy("leaf").count().collect():
             self._sizes[leaf] = size
-        self._shelf_rows = max(1, min(SHELF_CELLS // width, math.ceil(count / self._spark.sparkContext.defaultParallelism)))
+        rows_per_core = math.ceil(count / self._spark.sparkContext.defaultParallelism)
+        self._shelf_rows = max(1, min(SHELF_CELLS // width, rows_per_core))
 
     def calibrate(self, queries: DataFrame, k: int, recall: float = 0.95, n_trials: int = 256) -> Calibration:
         """Widen the search until up to ``n_trials`` of the queries find ``recall`` of their true ``k`` nearest.

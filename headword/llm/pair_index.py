@@ -38,7 +38,7 @@ class Merges:
         return np.where(self._pairs[places] == pairs, self._ranks[places], NO_RANK)
 
     def apply(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge within the non-empty words ``symbols[offsets[i]:offsets[i + 1]]``; return the same two for the tokens."""
+        """Merge within the non-empty words ``symbols[offsets[i]:offsets[i + 1]]``; return tokens and offsets."""
         edge = len(symbols)
         symbols = np.append(symbols, NO_SYMBOL).astype(np.int32)
         following, preceding = np.arange(1, edge + 2, dtype=np.int32), np.arange(-1, edge, dtype=np.int32)

@@ -19,7 +19,7 @@ SUFFIX_PARTS = 8
 
 
 def suffix_bound(one: np.ndarray, other: np.ndarray) -> int:
-    """An upper bound on the overlap of two sorted arrays: cut at the same pivots, each part shares at most its less."""
+    """A bound on the overlap of two sorted arrays. Cut at the same pivots, two parts share at most the shorter."""
     cuts = np.arange(SUFFIX_PARTS + 1) * len(one) // SUFFIX_PARTS
     other_cuts = np.append(other.searchsorted(one[cuts[:-1]]), len(other))
     return np.minimum(cuts[1:] - cuts[:-1], other_cuts[1:] - other_cuts[:-1]).sum()
@@ -30,7 +30,9 @@ def overlap(one: np.ndarray, other: np.ndarray) -> int:
     return np.count_nonzero(other.take(other.searchsorted(one), mode="clip") == one) if len(other) else 0
 
 
-def _candidates(tile: pa.Table, tokens: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, *tuple[np.ndarray, ...]]]:
+def _candidates(
+    tile: pa.Table, tokens: np.ndarray, offsets: np.ndarray
+) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """For each member, the earlier members that share a listed prefix token, and where both have the first such."""
     lists = tile["places"].combine_chunks()
     owners, places = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()

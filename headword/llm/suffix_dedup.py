@@ -6,6 +6,7 @@
    the merge yields anyway show the repeats. Bytes are compared, never hashes.
 
 With more buckets than ``fan_out``, the runs are merged and cut again on the way, so they stay long.
+Every task puts its input in a fixed order first, so one that is redone cuts exactly the same runs.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from headword.llm.frames import MEGABYTE, bring_back, count_parts, lean, set_asi
 from headword.llm.suffix_runs import Suffixes, as_strings, encode_run, merge_runs
 from headword.llm.suffix_windows import PORTION_SUFFIXES, SPAN, Document, Windows
 from headword.plans.lineage import pin, release
+from headword.plans.sharing import share
 
 RUNS = "target long, lane long, run binary, spans binary"
 SPANS = "doc long, variant long, start long, end long"
@@ -132,7 +134,7 @@ def _merge_level(runs: DataFrame, windows: Windows, next_stride: int) -> DataFra
     """Merge the runs of each lane. Cut them finer for the next level or, after the last, read off the spans."""
 
     def merge(lane: pa.Table) -> pa.Table:
-        encoded, spans = [run for run in lane["run"].to_pylist() if run], unpacked(lane["spans"], SPAN)[0]
+        encoded, spans = sorted(filter(None, lane["run"].to_pylist())), np.sort(unpacked(lane["spans"], SPAN)[0])
         if encoded:
             suffixes, shared = merge_runs(encoded, windows.width, windows.reach)
             if next_stride:
@@ -182,7 +184,7 @@ def repeated_spans(
         levels = max(1, math.ceil(math.log(layout.n_buckets, fan_out)))
         ways = max(2, math.ceil(layout.n_buckets ** (1 / levels)))
         stride = ways ** (levels - 1)
-        rows = texts.mapInArrow(partial(_first_runs, spark.sparkContext.broadcast(layout), stride), RUNS)
+        rows = texts.sortWithinPartitions(*key).mapInArrow(partial(_first_runs, share(spark, layout), stride), RUNS)
         while stride:
             stride //= ways
             rows = _merge_level(rows, windows, stride)

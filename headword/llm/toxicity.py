@@ -102,5 +102,5 @@ class ToxicityLexicon:
         return F.arrow_udf(score_texts, "double")(text)
 
     def keep_clean(self, documents: DataFrame, threshold: float = 0.7, text_col: str = "text") -> DataFrame:
-        """Drop the rows that score ``threshold`` or more. Each row is judged by its text alone, and nothing shuffles."""
+        """Drop the rows that score ``threshold`` or more. Each is judged by its text alone, without a shuffle."""
         return documents.where(self.score(text_col) < threshold)

@@ -84,7 +84,8 @@ def _matches(examples: DataFrame, terms: Sequence[str], exceptions: Sequence[str
 
 def _fit(matches: pa.Table, n_terms: int) -> tuple[np.ndarray, float]:
     """Weights and bias, by accelerated projected gradient steps that restart whenever they overshoot."""
-    # Examples without a match differ only in their label, so they become two rows. Half an example keeps the bias finite.
+    # Examples without a match differ only in their label, so they become two rows.
+    # Half an example more in each keeps the bias finite.
     has_match = pc.greater(pc.list_value_length(matches["terms"]), 0)
     unmatched = np.bincount(matches["toxic"].filter(pc.invert(has_match)).to_numpy().astype(int), minlength=2) + 0.5
     matches = matches.filter(has_match)

@@ -38,7 +38,7 @@ def _with_features(parsed: DataFrame, n_features: int) -> DataFrame:
 
 
 def _longest_rule(rules: Mapping[str, str]) -> Column:
-    """The struct ``(length, verdict, rule)`` of the longest rule that fits, or null. Of equally long ones, block wins."""
+    """The ``(length, verdict, rule)`` of the longest rule that fits, or null. Of equally long ones, block wins."""
     if any("/" not in rule or verdict not in (ALLOW, BLOCK) for rule, verdict in rules.items()):
         raise ValueError(f"A rule is a host and a path, as in 'example.com/', and maps to {ALLOW!r} or {BLOCK!r}.")
 
