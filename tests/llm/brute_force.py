@@ -1,6 +1,11 @@
 """Plain, slow statements of what several operators compute."""
 
 import re
+import zlib
+from fractions import Fraction
+from itertools import combinations
+
+from tests.helpers import bag
 
 
 def words(text):
@@ -15,3 +20,37 @@ def components(nodes, links):
             members[one] |= members[other]
             members.update(dict.fromkeys(members[other], members[one]))
     return {node: min(group) for node, group in members.items()}
+
+
+def repeated_windows(rows, width):
+    """The spans of each distinct row, from a set of every window seen so far."""
+    seen, result = set(), {}
+    in_order = sorted(set(rows), key=lambda row: (row[0] is None, row[0], zlib.crc32((row[1] or "").encode())))
+    for doc_id, text in in_order:
+        data, spans = (text or "").encode(), []
+        for start in range(len(data) - width + 1):
+            if data[start : start + width] not in seen:
+                seen.add(data[start : start + width])
+            elif spans and spans[-1][1] >= start:
+                spans[-1] = (spans[-1][0], start + width)
+            else:
+                spans.append((start, start + width))
+        result[doc_id, text] = tuple(spans)
+    return result
+
+
+def shingles(text, width):
+    tokens = [word.encode().lower() for word in words(text)]
+    starts = range(max(len(tokens) - width + 1, bool(tokens)))
+    return frozenset(tuple(tokens[start : start + width]) for start in starts)
+
+
+def jaccard_links(rows, width, threshold):
+    sets = [(doc_id, shingles(text, width)) for doc_id, text in rows if doc_id is not None and words(text)]
+    scored = ((a, b, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(sets, 2))
+    return [(min(a, b), max(a, b), float(score)) for a, b, score in scored if score >= Fraction(str(threshold))]
+
+
+def jaccard_components(rows, width, threshold):
+    named = components({row[0] for row in rows} - {None}, [link[:2] for link in jaccard_links(rows, width, threshold)])
+    return bag((doc_id, len(shingles(text, width)), named.get(doc_id)) for doc_id, text in rows)

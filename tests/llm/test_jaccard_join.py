@@ -1,6 +1,4 @@
 import random
-from fractions import Fraction
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -11,27 +9,11 @@ from headword.llm.jaccard_join import JaccardJoin
 from headword.llm.prefix_filters import overlap, suffix_bound
 from headword.llm.shingles import shingle_sets
 from tests.helpers import bag, frame
-from tests.llm.brute_force import components, words
+from tests.llm.brute_force import jaccard_components, jaccard_links, shingles
 
 SCHEMA = "doc_id long, text string"
 
 
-def shingles(text, width):
-    tokens = [word.encode().lower() for word in words(text)]
-    return frozenset(tuple(tokens[start : start + width]) for start in range(max(len(tokens) - width + 1, bool(tokens))))
-
-
-def links(rows, width, threshold):
-    sets = [(doc_id, shingles(text, width)) for doc_id, text in rows if doc_id is not None and words(text)]
-    scored = ((a, b, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(sets, 2))
-    return [(min(a, b), max(a, b), float(score)) for a, b, score in scored if score >= Fraction(str(threshold))]
-
-
-def expected_components(rows, width, threshold):
-    named = components({row[0] for row in rows} - {None}, [link[:2] for link in links(rows, width, threshold)])
-    return bag((doc_id, len(shingles(text, width)), named.get(doc_id)) for doc_id, text in rows)
-
-
 def families(seed):
     """Groups of edited copies, some of them edits of edits, over a vocabulary small enough for chance matches."""
     chance, texts = random.Random(seed), []
@@ -64,15 +46,16 @@ def test_the_suffix_filter_never_underestimates(one, other):
 def test_components_equal_brute_force_when_groups_span_many_tiles(spark, either_join):
     rows = families(1)
     found = JaccardJoin(4, 0.85, block_tokens=8000).components(frame(spark, rows, SCHEMA))
-    assert bag(found) == expected_components(rows, 4, 0.85)
+    assert bag(found) == jaccard_components(rows, 4, 0.85)
 
 
 def test_every_pair_is_found_once(spark):
     rows = sorted(families(2))
     first = {shingles(text, 3): doc_id for doc_id, text in reversed(rows)}
     pairs, copies = JaccardJoin(3, 0.7, block_tokens=8000).pairs(frame(spark, rows, SCHEMA))
-    assert bag(pairs) == bag(links([row for row in rows if row[0] in first.values()], 3, 0.7))
-    assert bag(copies) == bag((doc_id, first[shingles(text, 3)]) for doc_id, text in rows if doc_id not in first.values())
+    assert bag(pairs) == bag(jaccard_links([row for row in rows if row[0] in first.values()], 3, 0.7))
+    later = [row for row in rows if row[0] not in first.values()]
+    assert bag(copies) == bag((doc_id, first[shingles(text, 3)]) for doc_id, text in later)
 
 
 def test_odd_rows(spark):
@@ -84,7 +67,7 @@ def test_odd_rows(spark):
     rows += [(8, counted(23)), (9, counted(20)), (10, counted(17)), (None, "a b"), (11, "É"), (12, "é")]
     rows += [(13, counted(200_000)), (14, counted(180_000)), (15, "x"), (15, "y"), (16, "y")]
     found = JaccardJoin(4, 0.85).components(frame(spark, rows, SCHEMA))
-    assert bag(found) == expected_components(rows, 4, 0.85)
+    assert bag(found) == jaccard_components(rows, 4, 0.85)
     assert {(9, 17, 8), (10, 14, 10), (14, 179_997, 13)} <= set(bag(found))
 
 

@@ -65,3 +65,9 @@ def test_the_nearest_licence_file_is_inherited(spark, either_join):
     ]
     found = scan_licenses(frame(spark, [case[:3] for case in cases], SCHEMA))
     assert bag(found.drop("similarity")) == bag(case[:2] + case[3:] for case in cases)
+
+
+def test_clashing_columns_and_an_empty_table(spark):
+    files = frame(spark, [(1, "f", "All rights reserved.", 0, 0, 0)], SCHEMA + ", id int, key int, steps int")
+    assert scan_licenses(files).select("doc_id", "license").collect() == [(1, "LicenseRef-Proprietary")]
+    assert scan_licenses(files.limit(0)).collect() == []

@@ -58,4 +58,5 @@ def test_the_mix_repeats_rows_without_a_shuffle_or_python(spark):
     mixed = mix(documents, frame(spark, [("a", 1.0), ("b", 1.0)], WEIGHTS), budget=0.5)
     assert not any(node in physical_plan(mixed) for node in ("Exchange hashpartitioning", "Sort", "Python"))
     assert mixed.columns == documents.columns
-    assert bag(mixed.groupBy("source").agg(F.count("*"), F.count_distinct("doc_id"))) == bag([("a", 3, 1), ("b", 47, 47)])
+    counts = mixed.groupBy("source").agg(F.count("*"), F.count_distinct("doc_id"))
+    assert bag(counts) == bag([("a", 3, 1), ("b", 47, 47)])

@@ -1,3 +1,5 @@
+from itertools import product
+
 import numpy as np
 import pytest
 
@@ -31,7 +33,7 @@ def test_the_calibrated_recall_holds_for_all_queries_at_a_part_of_the_work(spark
     vectors = chance.normal(size=(60, 16))[chance.integers(60, size=4000)] + 0.5 * chance.normal(size=(4000, 16))
     vectors *= chance.uniform(0.7, 1.4, (4000, 1))
     rows, calibration, scores = searched(spark, vectors, 10, branching=5, leaf_rows=25, sample_rows=2000)
-    assert [(row.query_id, row.rank) for row in rows] == [(query, rank) for query in range(0, 4000, 10) for rank in range(1, 11)]
+    assert [(row.query_id, row.rank) for row in rows] == list(product(range(0, 4000, 10), range(1, 11)))
     assert [row.score for row in rows] == pytest.approx([scores[row.query_id, row.vec_id] for row in rows], rel=1e-12)
     tenth = np.partition(scores, -10, axis=1)[:, -10]
     assert np.mean([scores[row.query_id, row.vec_id] >= tenth[row.query_id] for row in rows]) >= 0.9
@@ -47,7 +49,7 @@ def test_ties_in_a_crowded_leaf_go_to_the_smaller_ids(spark):
 
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    rows = [*enumerate(unusable, 10), (None, [9.0, 9.0]), (1, [1.0, 2.0]), (1, [1.0, 2.0]), (2, [3.0]), (3, [-1.0, 0.0, 5.0])]
+    rows = [*enumerate(unusable, 10), (None, [9.0, 9.0]), *[(1, [1.0, 2.0])] * 2, (2, [3.0]), (3, [-1.0, 0.0, 5.0])]
     table = frame(spark, rows, SCHEMA)
     expected = [(1, 1, 2, 3), (1, 2, 3, -1), (2, 1, 1, 3), (2, 2, 3, -3), (3, 1, 1, -1), (3, 2, 2, -3)]
     assert bag(VectorIndex(table).search(table, k=20, n_leaves=1)) == bag(expected)

@@ -1,6 +1,5 @@
 import os
 import random
-import zlib
 
 import pytest
 from hypothesis import given
@@ -11,29 +10,14 @@ from headword.llm.suffix_dedup import _plan, remaining_bytes, remaining_text, re
 from headword.llm.suffix_runs import tournament
 from headword.llm.suffix_windows import Windows
 from tests.helpers import bag, frame
+from tests.llm.brute_force import repeated_windows
 
 SCHEMA = "doc_id long, text string"
 
 
-def brute_force(rows, width):
-    """The spans of each distinct row, from a set of every window seen so far."""
-    seen, result = set(), {}
-    for doc_id, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0], zlib.crc32((row[1] or "").encode()))):
-        data, spans = (text or "").encode(), []
-        for start in range(len(data) - width + 1):
-            if data[start : start + width] not in seen:
-                seen.add(data[start : start + width])
-            elif spans and spans[-1][1] >= start:
-                spans[-1] = (spans[-1][0], start + width)
-            else:
-                spans.append((start, start + width))
-        result[doc_id, text] = tuple(spans)
-    return result
-
-
 def assert_exact(spark, rows, width, **options):
     found = repeated_spans(frame(spark, rows, SCHEMA).repartition(5), min_bytes=width, **options).collect()
-    expected = brute_force(rows, width)
+    expected = repeated_windows(rows, width)
     assert any(expected.values())
     got = bag((row.doc_id, row.text, tuple(map(tuple, row.repeated_spans))) for row in found)
     assert got == bag((*row, expected[row]) for row in rows)
@@ -74,7 +58,8 @@ def with_prefixes(keys):
 def test_the_loser_tree_sorts_and_gives_common_prefixes(runs):
     merged = list(tournament([iter(with_prefixes(sorted(run))) for run in runs], 5))
     assert [(known, key) for _, known, key in merged] == with_prefixes(sorted(sum(runs, [])))
-    assert [[key for origin, _, key in merged if origin == number] for number in range(len(runs))] == [*map(sorted, runs)]
+    for number, run in enumerate(runs):
+        assert [key for origin, _, key in merged if origin == number] == sorted(run)
 
 
 def test_the_loser_tree_reads_a_shared_prefix_once_per_run():

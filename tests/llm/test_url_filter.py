@@ -53,3 +53,10 @@ def test_parts_and_rules(spark, url_filter):
 def test_without_examples_everything_is_allowed(spark):
     judged = UrlFilter.train(frame(spark, [], LABELLED)).judge(frame(spark, made_up_urls(2, 4), LABELLED))
     assert {(row.verdict, row.score) for row in judged.collect()} == {("allow", 0.0)}
+
+
+def test_clashing_columns_and_an_empty_table(spark, url_filter):
+    schema = "url string, given string, features string, probability string, ngrams string, HOST string"
+    pages = frame(spark, [("http://garden.org/", *["theirs"] * 5)], schema)
+    assert url_filter.judge(pages).first()[1:6] == (*["theirs"] * 4, "garden.org")
+    assert url_filter.judge(pages.limit(0), RULES).collect() == []
