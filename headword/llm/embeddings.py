@@ -16,7 +16,8 @@ def is_usable(vector: Column | str) -> Column:
 
 
 def padded_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Usable vectors as rows of doubles, filled up with zeros to ``width``."""
+    """Usable vectors as rows of doubles, cut off or filled up with zeros to ``width``."""
+    vectors = pc.list_slice(vectors, 0, width)
     matrix = np.zeros((len(vectors), width))
     matrix[np.arange(width) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors).to_numpy()
     return matrix

@@ -14,24 +14,22 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headword.llm.arrays import changes, groups, listed, offsets_of, ranges, stretches
+from headword.llm.arrays import changes, listed, offsets_of, ranges
 from headword.llm.embeddings import is_usable, padded_matrix
 from headword.llm.frames import lean
 from headword.llm.kmeans_tree import KMeansTree
+from headword.llm.leaf_scan import MATCHES, best_matches
 from headword.plans.lineage import pin, release
 from headword.plans.sharing import share
 
-MATCHES = "query_id long, id long, leaf int, score double"
-# Bounds on the components held in the training sample, on a shelf and in a block of queries, and on the scores held.
+# Bounds on the components held in the training sample, on a shelf and in a block of queries.
 SAMPLE_CELLS = 8_000_000
 SHELF_CELLS = 2_000_000
 QUERY_BLOCK_CELLS = 1_000_000
-SCORE_CELLS = 1_000_000
 # A leaf is fitted on at least this many rows of the sample.
 MIN_LEAF_SAMPLE = 8
 ROUTED_QUERIES = 64
@@ -56,45 +54,6 @@ def _drawn(rows: DataFrame, total: int, wanted: int, seed: int) -> pa.Table:
     return rows.where(lot < 2 * wanted + 64).orderBy(lot, "id").limit(wanted).toArrow()
 
 
-def _query_matrix(queries: pa.Table | pa.RecordBatch, width: int) -> np.ndarray:
-    return padded_matrix(pc.list_slice(queries["vector"], 0, width), width)
-
-
-def _best_matches(queries: pa.Table, filed: pa.Table, visits: np.ndarray, width: int, k: int) -> pa.Table:
-    """Each query's ``k`` best rows of ``filed``. ``visits[query, n]`` opens the n-th smallest leaf among them."""
-    asked, points = _query_matrix(queries, width), padded_matrix(filed["vector"], width)
-    query_ids, ids, leaves = queries["id"].to_numpy(), filed["id"].to_numpy(), filed["leaf"].to_numpy()
-    rough = np.full((len(asked), len(points)), -np.inf)
-    for number, (_, rows) in enumerate(groups(leaves)):
-        visitors = np.flatnonzero(visits[:, number])
-        rough[np.ix_(visitors, rows)] = asked[visitors] @ points[rows].T
-    rough[query_ids[:, None] == ids] = -np.inf
-
-    # A matrix product may round equal vectors differently, so all near the k-th are added up again, in one fixed order.
-    kth = np.partition(rough, -min(k, len(points)), axis=1)[:, -min(k, len(points))]
-    slack = 4 * width * np.finfo(float).eps * np.abs(asked).sum(axis=1) * np.abs(points).max()
-    who, rows = np.nonzero((rough >= (kth - slack)[:, None]) & (rough > -np.inf))
-    scores = sum(asked[who, axis] * points[rows, axis] for axis in range(width))
-    order = np.lexsort((ids[rows], -scores, who))
-    best = order[ranges(0, np.diff(stretches(who))) < k]
-    who, rows = who[best], rows[best]
-    return pa.table({"query_id": query_ids[who], "id": ids[rows], "leaf": leaves[rows], "score": scores[best]})
-
-
-def _scan(queries: pa.Table, filed: pa.Table, width: int, k: int) -> Iterator[pa.RecordBatch]:
-    """Search ``filed`` for a few queries at a time, in their ``leaves`` or, without that column, in all."""
-    present, step = np.unique(filed["leaf"].to_numpy()), max(1, SCORE_CELLS // max(1, len(filed)))
-    for first in range(0, len(queries) if len(filed) else 0, step):
-        part = queries.slice(first, step)
-        visits = np.full((len(part), len(present)), "leaves" not in part.column_names)
-        if "leaves" in part.column_names:
-            lists = part["leaves"].combine_chunks()
-            who, wanted = pc.list_parent_indices(lists).to_numpy(), lists.flatten().to_numpy()
-            here = np.isin(wanted, present)
-            visits[who[here], present.searchsorted(wanted[here])] = True
-        yield from _best_matches(part, filed, visits, width, k).to_batches()
-
-
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return matches.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -120,7 +79,7 @@ def _route(
     n_shelves = (starts[1:] - 1) // shelf_rows - first_shelf + 1
     for batch in batches:
         for part in pa.table(batch).to_batches(ROUTED_QUERIES):
-            queries = _query_matrix(part, tree.value.width)
+            queries = padded_matrix(part["vector"], tree.value.width)
             visits = [sorted(_visits(tree.value, size_list, query, n_leaves, k)) for query in queries]
             leaves, who = np.concatenate(visits), np.repeat(np.arange(len(part)), list(map(len, visits)))
             shelves = ranges(first_shelf[leaves], n_shelves[leaves])
@@ -182,12 +141,12 @@ class VectorIndex:
 
         def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _scan(trials, pa.table(batch), width, k)
+                yield from best_matches(trials, pa.table(batch), width, k).to_batches()
 
         truth = _ranked(self._filed.mapInArrow(brute_force, MATCHES), k)
         true_leaves = dict(truth.groupBy("query_id").agg(F.collect_list("leaf")).collect())
         needed, sizes = [], self._sizes.tolist()
-        for query_id, query in zip(trials["id"].to_pylist(), _query_matrix(trials, width)):
+        for query_id, query in zip(trials["id"].to_pylist(), padded_matrix(trials["vector"], width)):
             turns = {leaf: turn for turn, leaf in enumerate(_visits(tree, sizes, query, len(sizes), k), 1)}
             needed += [turns[leaf] for leaf in true_leaves.get(query_id, [])]
         n_leaves, turns_needed = 1, np.array(needed or [1])
@@ -215,8 +174,7 @@ class VectorIndex:
         shelved = placed.select("id", "vector", "leaf", shelf, blocks)
 
         def search_shelf(visitors: pa.Table, filed: pa.Table) -> pa.Table:
-            schema = pa.schema({"query_id": pa.int64(), "id": pa.int64(), "leaf": pa.int32(), "score": pa.float64()})
-            return pa.Table.from_batches(_scan(visitors, filed, width, k), schema)
+            return best_matches(visitors, filed, width, k)
 
         n_tasks = 4 * n_blocks * math.ceil(max(1, self._sizes.sum()) / self._shelf_rows)
         sides = [side.repartition(n_tasks, "shelf", "block").groupBy("shelf", "block") for side in (routed, shelved)]
