@@ -7,6 +7,8 @@ repeated rows fare as each operator's docstring says, and an empty table stays e
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from headword.llm.jaccard_join import JaccardJoin
 from headword.llm.mixing import cycled_weights, mix
 from headword.llm.suffix_dedup import remaining_text, repeated_spans
 from headword.plans.lineage import pin_result, release
+from headword.sources.table import Table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +66,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, pin_result(stage, spark, docs, sf_dir)
         release(previous)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and print the folder that holds its result."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--data", required=True, help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="the table to write")
+    options = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus pipeline").getOrCreate()
+    print(*Table(spark, options.output).replace(run(spark, options.data)).current_folders())
+
+
+if __name__ == "__main__":
+    main()
