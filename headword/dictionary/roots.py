@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from headword.corpus.words import form_counts
 from headword.operators.lexicon import Lexicon
 from headword.plans.joins import lookup_join, measure
-from headword.plans.lineage import pin
+from headword.plans.lineage import pin, release
 
 JUMPS_PER_PASS = 4
 
@@ -36,8 +36,9 @@ def _circles(links: DataFrame) -> DataFrame:
     jumps = links.withColumn("root", F.col("form"))
     facts = measure(jumps, n_targets=n_targets)
     while facts.n_targets:
-        jumps = jumps.withColumn("old_root", F.col("root"))
-        jumps = _lengthen(jumps, "inner", facts.small, target=target, root=root)
+        shorter = jumps
+        jumps = _lengthen(jumps.withColumn("old_root", F.col("root")), "inner", facts.small, target=target, root=root)
+        release(shorter)
         lowered = F.bool_or(F.col("root") != F.col("old_root"))
         before, facts = facts, measure(jumps, n_targets=n_targets, lowered=lowered)
         if facts.n_targets == before.n_targets and not facts.lowered:
@@ -53,7 +54,9 @@ def _chain_ends(links: DataFrame) -> DataFrame:
     jumps, span = links.withColumn("hops", F.lit(1).cast("long")), 1
     # A jump that is shorter than the span has reached the end of its chain.
     while (facts := measure(jumps, longest=F.max("hops"))).longest == span:
+        shorter = jumps
         jumps, span = _lengthen(jumps, "left", facts.small, target=target, hops=hops), span * JUMPS_PER_PASS
+        release(shorter)
     return jumps
 
 
