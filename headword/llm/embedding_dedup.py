@@ -91,6 +91,32 @@ def _search_table(tiles: DataFrame, hasher: CrossPolytopeHash, table: int, thres
     return pin(tiles.groupBy("bucket", "tile").applyInArrow(verify, FINDINGS))
 
 
+def _search(
+    classes: DataFrame, hasher: CrossPolytopeHash, threshold: float, recall: float, block_rows: int
+) -> DataFrame:
+    """The findings of as many tables as ``recall`` takes."""
+    n_tables = hasher.tables_for(threshold, recall)
+    loads = classes.select("vector").mapInArrow(partial(_probed_buckets, hasher, n_tables), "table long, bucket long")
+    blocks = loads.groupBy("bucket", "table").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
+    crowded = pin(blocks.where(F.col("n_blocks") > 1))
+    small = fits_broadcast(crowded)
+    tiles = (_tiles(classes, hasher, table, crowded, small) for table in range(n_tables))
+    return reduce(DataFrame.union, [_search_table(rows, hasher, table, threshold) for table, rows in enumerate(tiles)])
+
+
+def _grouped(rows: DataFrame, classes: DataFrame, found: DataFrame) -> DataFrame:
+    """Give every row ``(id, n_links, component)``, from the links of its class and from its copies."""
+    counts = found.groupBy(*FINGERPRINT).agg(F.sum("n_links").alias("n_links"))
+    linked = classes.join(counts, FINGERPRINT, "left").fillna({"n_links": 0})
+    linked = linked.withColumn("n_links", F.col("n_links") + F.col("copies") - 1).where(F.col("n_links") > 0)
+    linked = pin(linked.select(*FINGERPRINT, "n_links", F.col("id").alias("root")))
+    members = pin(lookup_join(rows.drop("vector"), linked, FINGERPRINT, "left").select("id", "n_links", "root"))
+    links = members.select("id", "root").union(found.select("id", "root")).where("id != root").distinct()
+    named = pin(connected_components(pin(links.toDF("one", "other")))).toDF("id", "component")
+    joined = lookup_join(members, named, ["id"], "left").fillna({"n_links": 0})
+    return joined.select("id", "n_links", F.coalesce("component", "id").alias("component"))
+
+
 def near_duplicate_embeddings(
     embeddings: DataFrame,
     threshold: float = 0.9,
@@ -119,36 +145,15 @@ def near_duplicate_embeddings(
     rows = embeddings.select(F.col(id_col).cast("long"), vector_col).toDF("id", "vector")
     takes_part = F.col("id").isNotNull() & is_usable("vector")
     rows = rows.withColumns({name: F.when(takes_part, F.xxhash64(F.lit(name), "vector")) for name in FINGERPRINT})
-    with lean(embeddings.sparkSession):
-        alike = rows.where(F.col("high").isNotNull()).groupBy(*FINGERPRINT)
-        vector = F.first("vector").alias("vector")
-        classes = pin(alike.agg(F.min("id").alias("id"), F.count("*").alias("copies"), vector))
+
+    def group() -> DataFrame:
+        summary = F.min("id").alias("id"), F.count("*").alias("copies"), F.first("vector").alias("vector")
+        classes = pin(rows.where(F.col("high").isNotNull()).groupBy(*FINGERPRINT).agg(*summary))
         [(count, width)] = classes.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(MIN_WIDTH))).collect()
-        width = 1 << (width - 1).bit_length()
         bits = max(MIN_WIDTH.bit_length(), math.ceil(math.log2(1 + count / bucket_rows)))
-        hasher = CrossPolytopeHash(width, bits, n_probes, seed)
-        n_tables = hasher.tables_for(threshold, recall)
-
-        probe = partial(_probed_buckets, hasher, n_tables)
-        loads = classes.select("vector").mapInArrow(probe, "table long, bucket long")
-        blocks = loads.groupBy("bucket", "table").agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
-        crowded = pin(blocks.where(F.col("n_blocks") > 1))
-        small = fits_broadcast(crowded)
-        searched = [
-            _search_table(_tiles(classes, hasher, table, crowded, small), hasher, table, threshold)
-            for table in range(n_tables)
-        ]
-        found = reduce(DataFrame.union, searched)
-
-        counts = found.groupBy(*FINGERPRINT).agg(F.sum("n_links").alias("n_links"))
-        linked = classes.join(counts, FINGERPRINT, "left").fillna({"n_links": 0})
-        linked = linked.withColumn("n_links", F.col("n_links") + F.col("copies") - 1).where(F.col("n_links") > 0)
-        linked = pin(linked.select(*FINGERPRINT, "n_links", F.col("id").alias("root")))
-        members = pin(lookup_join(rows.drop("vector"), linked, FINGERPRINT, "left").select("id", "n_links", "root"))
-        links = members.select("id", "root").union(found.select("id", "root")).where("id != root").distinct()
-        named = pin(connected_components(pin(links.toDF("one", "other")))).toDF("id", "component")
-        joined = lookup_join(members, named, ["id"], "left").fillna({"n_links": 0})
-    component = F.coalesce("component", "id")
-    return joined.select("id", "n_links", component, component.eqNullSafe(F.col("id"))).toDF(
-        id_col, "n_links", "component_id", "kept"
-    )
+        hasher = CrossPolytopeHash(1 << (width - 1).bit_length(), bits, n_probes, seed)
+        return _grouped(rows, classes, _search(classes, hasher, threshold, recall, block_rows))
+
+    with lean(embeddings.sparkSession):
+        grouped = pin_result(group).toDF(id_col, "n_links", "component_id")
+    return grouped.withColumn("kept", F.col("component_id").eqNullSafe(F.col(id_col)))
