@@ -22,7 +22,7 @@ from headword.llm.embeddings import is_usable, padded_matrix, unit_rows
 from headword.llm.frames import lean
 from headword.plans.components import connected_components
 from headword.plans.joins import fits_broadcast, lookup_join
-from headword.plans.lineage import pin
+from headword.plans.lineage import pin, pin_result
 
 # Two hashes tell distinct vectors apart.
 FINGERPRINT = ["high", "low"]
