@@ -13,8 +13,8 @@ import numpy as np
 
 from headword.llm.embeddings import unit_rows
 
-# Three rounds of sign flips and transforms behave like a truly random rotation.
-ROUNDS = 3
+# Sign flips and a transform, three times over, behave like a truly random rotation.
+N_TRANSFORMS = 3
 TRIAL_PAIRS = 4000
 
 
@@ -37,8 +37,8 @@ class CrossPolytopeHash:
     seed: int = 0
 
     def _rotated(self, units: np.ndarray, table: int, part: int) -> np.ndarray:
-        columns = units.T
-        for signs in np.random.default_rng([self.seed, table, part]).choice([-1.0, 1.0], (ROUNDS, self.width, 1)):
+        columns, chance = units.T, np.random.default_rng([self.seed, table, part])
+        for signs in chance.choice([-1.0, 1.0], (N_TRANSFORMS, self.width, 1)):
             columns = hadamard(columns * signs)
         return columns.T
 

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from headword.llm.arrays import groups, ranges, stretches
+from headword.llm.arrays import as_strings, groups, ranges, stretches
 from headword.llm.embeddings import padded_matrix
 
 MATCHES = "query_id long, id long, leaf int, score double"
@@ -16,6 +16,17 @@ MATCHES = "query_id long, id long, leaf int, score double"
 SCORE_CELLS = 500_000
 
 
+def _first_of_each(labels: np.ndarray, order: np.ndarray, count: int) -> np.ndarray:
+    """The first ``count`` rows of each label in ``order``, which keeps equal labels together."""
+    return order[ranges(0, np.diff(stretches(labels[order]))) < count]
+
+
+def _contenders(filed: pa.Table, width: int, k: int) -> pa.Table:
+    """Of equal vectors, only the ``k + 1`` with the smallest ids can be among any query's best."""
+    contents = as_strings(padded_matrix(filed["vector"], width).view(np.uint8))
+    return filed.take(_first_of_each(contents, np.lexsort((filed["id"].to_numpy(), contents)), k + 1))
+
+
 def _blocks(queries: pa.Table, leaves: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Rows of queries and of vectors to compare: each leaf with its visitors, a few at a time."""
     if "leaves" in queries.column_names:
@@ -35,6 +46,7 @@ def best_matches(queries: pa.Table, filed: pa.Table, width: int, k: int) -> pa.T
     A matrix product may round equal vectors differently. So it only shortlists, with some slack, and
     the scores that count are added up in one fixed order.
     """
+    filed = _contenders(filed, width, k)
     asked, points = padded_matrix(queries["vector"], width), padded_matrix(filed["vector"], width)
     query_ids, ids, leaves = queries["id"].to_numpy(), filed["id"].to_numpy(), filed["leaf"].to_numpy()
     slack = 4 * width * np.finfo(float).eps * np.abs(asked).sum(axis=1) * np.abs(points).max(initial=0)
@@ -45,8 +57,7 @@ def best_matches(queries: pa.Table, filed: pa.Table, width: int, k: int) -> pa.T
         in_reach = rough >= (leading[:, 0] - slack)[who]
         who, rows = who[in_reach], rows[in_reach]
         scores = sum(asked[who, axis] * points[rows, axis] for axis in range(width))
-        order = np.lexsort((ids[rows], -scores, who))
-        best = order[ranges(0, np.diff(stretches(who[order]))) < k]
+        best = _first_of_each(who, np.lexsort((ids[rows], -scores, who)), k)
         return who[best], rows[best], scores[best]
 
     shortlist, n_waiting = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))], 0

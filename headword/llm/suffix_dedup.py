@@ -23,9 +23,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headword.llm.arrays import groups, packed, scramble, unpacked
+from headword.llm.arrays import as_strings, groups, packed, scramble, unpacked
 from headword.llm.frames import MEGABYTE, bring_back, count_parts, lean, set_aside, text_bytes
-from headword.llm.suffix_runs import Suffixes, as_strings, encode_run, merge_runs
+from headword.llm.suffix_runs import Suffixes, encode_run, merge_runs
 from headword.llm.suffix_windows import PORTION_SUFFIXES, SPAN, Document, Windows
 from headword.plans.lineage import pin, release
 from headword.plans.sharing import share

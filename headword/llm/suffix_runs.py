@@ -36,11 +36,6 @@ class Suffixes(NamedTuple):
         return Suffixes(*(part[rows] for part in self))
 
 
-def as_strings(matrix: np.ndarray) -> np.ndarray:
-    """The rows of a byte matrix as values that NumPy sorts and compares byte by byte."""
-    return np.ascontiguousarray(matrix).view(f"S{matrix.shape[1]}").ravel()
-
-
 def leading(lengths: np.ndarray, width: int) -> np.ndarray:
     """A mask of the first ``lengths[row]`` cells of each row."""
     return np.arange(width, dtype=np.int16) < lengths.astype(np.int16)[:, None]

@@ -15,8 +15,8 @@ import numpy as np
 import pandas as pd
 from numpy.lib.stride_tricks import sliding_window_view
 
-from headword.llm.arrays import changes, limbs, offsets_of, ranges, stretches
-from headword.llm.suffix_runs import PLACE, Suffixes, as_strings, common_prefixes, leading
+from headword.llm.arrays import as_strings, changes, limbs, offsets_of, ranges, stretches
+from headword.llm.suffix_runs import PLACE, Suffixes, common_prefixes, leading
 
 SPAN = np.dtype([("doc", "<i8"), ("variant", "<i8"), ("start", "<i8"), ("end", "<i8")])
 # A task holds this much text and this many suffixes at a time, however long or repetitive a document is.
