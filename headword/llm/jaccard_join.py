@@ -26,7 +26,7 @@ from headword.llm.prefix_filters import join_tile
 from headword.llm.rare_first import ordered_sets
 from headword.plans.components import connected_components
 from headword.plans.joins import lookup_join
-from headword.plans.lineage import pin, release
+from headword.plans.lineage import pin, pin_result, release
 from headword.plans.settings import shuffle_partitions
 
 # Rows with ``one`` are links. The others name a member that is connected to its leader.
@@ -41,23 +41,35 @@ def _block(n_blocks: Column | str, seed: int) -> Column:
 
 
 def _members(classes: DataFrame) -> DataFrame:
-    """Rows ``(leader, row, weight, places)``: the places of a set's prefix whose tokens a leader has."""
-    n_tokens = (F.length("tokens") / TOKEN_BYTES).cast("long")
-    postings = classes.select(
-        "row",
-        (n_tokens + MEMBER_TOKENS).alias("weight"),
-        (F.col("size") - n_tokens).alias("n_private"),
-        F.posexplode("prefix").alias("place", "token"),
-    )
-    earliness = F.shiftleft(F.col("n_private") + F.col("place"), 32) + F.shiftrightunsigned(F.xxhash64("row"), 32)
+    """Rows ``(row, leader, size, n_tokens, places)``: the places of a set's prefix whose tokens a leader has."""
+    n_tokens = (F.length("tokens") / TOKEN_BYTES).cast("long").alias("n_tokens")
+    postings = classes.select("row", "size", n_tokens, F.posexplode("prefix").alias("place", "token"))
+    position = F.col("size") - F.col("n_tokens") + F.col("place")
+    earliness = F.shiftleft(position, 32) + F.shiftrightunsigned(F.xxhash64("row"), 32)
     lists = postings.groupBy("token").agg(F.min_by("row", earliness).alias("leader"), F.count("*").alias("n_sets"))
     leaders = pin(lists.where(F.col("n_sets") > 1).drop("n_sets"))
-    led = lookup_join(postings, leaders, ["token"]).groupBy("row", "leader", "weight")
+    led = lookup_join(postings, leaders, ["token"]).groupBy("row", "leader", "size", "n_tokens")
     members = pin(led.agg(F.sort_array(F.collect_list("place")).alias("places")))
     release(leaders)
     return members
 
 
+def _in_blocks(members: DataFrame, block_tokens: int, threshold: Fraction) -> tuple[DataFrame, bool]:
+    """Deal each group into ``n_blocks`` blocks, numbered in ``met``; also tell whether any group has several.
+
+    In those groups the positional filter runs before any set travels: a member stays only if enough
+    of it follows its first listed token to match the group's smallest set.
+    """
+    members = members.withColumn("share", F.least((F.col("n_tokens") + MEMBER_TOKENS) / block_tokens, F.lit(1.0)))
+    sizes = members.groupBy("leader").agg(F.ceil(F.sum("share")).alias("n_blocks"), F.min("size").alias("smallest"))
+    large = pin(sizes.where(F.col("n_blocks") > 1))
+    dealt = lookup_join(members, large, ["leader"], "left").fillna({"n_blocks": 1, "smallest": 0})
+    reach, share_needed = F.col("n_tokens") - F.col("places")[0], threshold / (1 + threshold)
+    can_match = reach * share_needed.denominator >= (F.col("size") + F.col("smallest")) * share_needed.numerator
+    hopeful = dealt.where(can_match | (F.col("row") == F.col("leader")))
+    return hopeful.withColumn("met", _block("n_blocks", 0)), not large.isEmpty()
+
+
 def _own_tiles(members: DataFrame) -> DataFrame:
     """Each block alone, with a copy of its leader."""
     every_block = F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1)
@@ -125,13 +137,15 @@ class JaccardJoin:
 
     def components(self, documents: DataFrame) -> DataFrame:
         """One row ``(id, n_shingles, component_id)`` per row; a component is named after its smallest id."""
-        with lean(documents.sparkSession):
+
+        def connect() -> DataFrame:
             sets, copies, links = self._join(documents, spanning=True)
             named = pin(connected_components(pin(copies.union(links.select("one", "other")))))
-            found = lookup_join(sets.select(F.col("id").alias("node"), "size"), named, ["node"], "left")
-        return found.select("node", "size", F.coalesce("component", "node")).toDF(
-            self.id_col, "n_shingles", "component_id"
-        )
+            found = lookup_join(sets.select("id", "size"), named.toDF("id", "component"), ["id"], "left")
+            return found.withColumn("component", F.coalesce("component", "id"))
+
+        with lean(documents.sparkSession):
+            return pin_result(connect).toDF(self.id_col, "n_shingles", "component_id")
 
     def deduplicate(self, documents: DataFrame) -> DataFrame:
         """Keep, with all its columns, one row of each component's smallest id, and the rows without an id."""
@@ -161,13 +175,9 @@ class JaccardJoin:
         classed = lookup_join(hopeful, classes.select("signature", "representative"), ["signature"])
         copies = classed.where(F.col("id") != F.col("representative")).select("id", "representative")
 
-        members = _members(classes).withColumn("share", F.least(F.col("weight") / self.block_tokens, F.lit(1.0)))
-        sizes = members.groupBy("leader").agg(F.ceil(F.sum("share")).alias("n_blocks"))
-        large = pin(sizes.where(F.col("n_blocks") > 1))
-        members = lookup_join(members, large, ["leader"], "left").fillna({"n_blocks": 1})
-        members = members.withColumn("met", _block("n_blocks", 0))
+        members, any_split = _in_blocks(_members(classes), self.block_tokens, self._fraction)
         found = self._verify(_own_tiles(members), classes, spanning)
-        if not large.isEmpty():
+        if any_split:
             split = members.where((F.col("n_blocks") > 1) & (F.col("row") != F.col("leader")))
             core = found.where(F.col("one").isNull()).select("row", "leader")
             found = found.union(self._verify(_cross_tiles(split, core), classes, spanning))

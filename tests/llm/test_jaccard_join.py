@@ -58,6 +58,20 @@ def test_every_pair_is_found_once(spark):
     assert bag(copies) == bag((doc_id, first[shingles(text, 3)]) for doc_id, text in later)
 
 
+def test_a_large_group_of_near_copies_travels_once(spark, monkeypatch):
+    def edited(number, n_edits):
+        places = random.Random(number).sample(range(5, 145, 5), n_edits)
+        return " ".join(f"{number}@{place}" if place in places else str(place) for place in range(150))
+
+    verify, travelled = JaccardJoin._verify, []
+    monkeypatch.setattr(JaccardJoin, "_verify", lambda *given: travelled.append(given[1].count()) or verify(*given))
+    # With up to two edits a text is linked with the original; with more, with nothing.
+    rows = [(number, edited(number, number and 1 + number % 5)) for number in range(3000)]
+    found = JaccardJoin(4, 0.85, block_tokens=50_000).components(frame(spark, rows, SCHEMA))
+    assert bag(found) == bag((number, 147, 0 if number % 5 < 2 else number) for number in range(3000))
+    assert sum(travelled) < len(rows)
+
+
 def test_odd_rows(spark):
     def counted(count):
         return " ".join(map(str, range(count)))
