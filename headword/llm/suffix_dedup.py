@@ -30,7 +30,7 @@ from headword.llm.suffix_windows import PORTION_SUFFIXES, SPAN, Document, Window
 from headword.plans.lineage import pin, release
 from headword.plans.sharing import share
 
-RUNS = "target long, lane long, run binary, spans binary"
+RUNS = "task int, run binary, spans binary"
 SPANS = "doc long, variant long, start long, end long"
 LAST_ID = 2**63 - 1
 # The sample only balances the buckets. It holds every 32nd suffix of some documents.
@@ -111,14 +111,14 @@ def _plan(texts: DataFrame, windows: Windows, bucket_bytes: int) -> _Layout:
 
 
 def _cut(suffixes: Suffixes, spans: np.ndarray, stride: int) -> pa.RecordBatch:
-    """One run for each ``stride`` buckets, which as many lanes share. Spans that are known ride along."""
-    parts = list(groups(suffixes.places["bucket"] // stride))
-    runs = [encode_run(suffixes.take(rows)) for _, rows in parts] or [b""]
+    """One run for each ``stride`` buckets, sent to any of as many tasks. Spans that are known ride along."""
+    parts = groups(suffixes.places["bucket"] // stride)
+    runs = {number * stride: encode_run(suffixes.take(rows)) for number, rows in parts}
+    runs = runs or {zlib.crc32(spans.tobytes()) >> 2: b""}
     return pa.record_batch(
         {
-            "target": [target for target, _ in parts] or [zlib.crc32(spans.tobytes())],
-            "lane": [zlib.crc32(run) % stride for run in runs],
-            "run": runs,
+            "task": pa.array([first + zlib.crc32(run) % stride for first, run in runs.items()], pa.int32()),
+            "run": list(runs.values()),
             "spans": [part.tobytes() for part in np.array_split(spans, len(runs))],
         }
     )
@@ -130,19 +130,20 @@ def _first_runs(layout: Broadcast, stride: int, batches: Iterator[pa.RecordBatch
             yield _cut(suffixes, spans, stride)
 
 
-def _merge_level(runs: DataFrame, windows: Windows, next_stride: int) -> DataFrame:
-    """Merge the runs of each lane. Cut them finer for the next level or, after the last, read off the spans."""
+def _merge_level(runs: DataFrame, windows: Windows, n_tasks: int, next_stride: int) -> DataFrame:
+    """Merge the runs of each task. Cut them finer for the next level or, after the last, read off the spans."""
 
-    def merge(lane: pa.Table) -> pa.Table:
-        encoded, spans = sorted(filter(None, lane["run"].to_pylist())), np.sort(unpacked(lane["spans"], SPAN)[0])
+    def merge(received: pa.Table) -> pa.Table:
+        encoded = sorted(filter(None, received["run"].to_pylist()))
+        spans = np.sort(unpacked(received["spans"], SPAN)[0])
         if encoded:
             suffixes, shared = merge_runs(encoded, windows.width, windows.reach)
             if next_stride:
                 return pa.table(_cut(suffixes, spans, next_stride))
             spans = np.concatenate([spans, windows.repeats(suffixes, shared)])
-        return lane if next_stride else pa.table({name: spans[name] for name in SPAN.names})
+        return received if next_stride else pa.table({name: spans[name] for name in SPAN.names})
 
-    return runs.groupBy("target", "lane").applyInArrow(merge, RUNS if next_stride else SPANS)
+    return runs.repartitionById(n_tasks, "task").groupBy("task").applyInArrow(merge, RUNS if next_stride else SPANS)
 
 
 def _span_lists(spans: DataFrame) -> DataFrame:
@@ -187,7 +188,7 @@ def repeated_spans(
         rows = texts.sortWithinPartitions(*key).mapInArrow(partial(_first_runs, share(spark, layout), stride), RUNS)
         while stride:
             stride //= ways
-            rows = _merge_level(rows, windows, stride)
+            rows = _merge_level(rows, windows, layout.n_buckets, stride)
         lists = pin(_span_lists(rows))
     found = set_aside(documents, **key).join(lists, list(key), "left")
     return bring_back(found, repeated_spans=F.coalesce("spans", F.array()))
