@@ -32,6 +32,7 @@ class Lexicon:
 
     def __init__(self, rows: DataFrame):
         self.rows = rows
+        self._narrowed: tuple[set[str], Lexicon] | None = None
 
     @classmethod
     def from_pairs(cls, pairs: DataFrame) -> Lexicon:
@@ -76,8 +77,16 @@ class Lexicon:
         return Lexicon(self.rows.where(~F.col("lang").isin(list(langs))))
 
     def narrowed_to(self, df: DataFrame) -> Lexicon:
-        """Leave out languages that column ``lang`` of ``df`` never asks for, if that may allow a broadcast."""
-        return self if self.is_small else self.only(self.languages_among(df))
+        """Leave out languages that column ``lang`` of ``df`` never asks for, if that may allow a broadcast.
+
+        The last result is used again while it has all that is asked for, so a stream broadcasts it only once.
+        """
+        if self.is_small:
+            return self
+        asked = set(self.languages_among(df))
+        if self._narrowed is None or not asked <= self._narrowed[0]:
+            self._narrowed = asked, self.only(asked)
+        return self._narrowed[1]
 
     def languages_among(self, df: DataFrame) -> list[str]:
         """The languages with entries that column ``lang`` of ``df`` asks for.

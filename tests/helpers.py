@@ -46,8 +46,9 @@ def run_sql(data_dir: Path, sql: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: Path, sql: str) -> None:
+def assert_matches_sql(result: DataFrame, data_dir: Path, sql: str, *, may_be_empty: bool = False) -> None:
     columns, rows = run_sql(data_dir, sql)
+    assert rows or may_be_empty
     got, expected = bag(result), bag(rows)
     assert result.columns == columns
     assert not got - expected and not expected - got, (
