@@ -45,28 +45,32 @@ def _exp_digamma(x: np.ndarray) -> np.ndarray:
     return (x + 0.5 + 1 / (24 * (x + 0.5))) * np.exp(-1 / x)
 
 
-def _shares(chances: np.ndarray, counts: np.ndarray, lengths: np.ndarray, mixes: np.ndarray) -> np.ndarray:
-    """How each term's count is shared among the topics, which run along the first axis."""
-    shares = chances * np.repeat(_exp_digamma(mixes), lengths, axis=1)
-    return shares * (counts / shares.sum(axis=0))
+def _mixes(chances: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each text's topic weights, from its ``lengths`` terms. Topics run along the first axis."""
+    mixes, unsettled = np.ones((len(chances), len(lengths)), np.float32), np.arange(len(lengths))
+    while len(unsettled):
+        old, starts, moves = mixes[:, unsettled], np.cumsum(lengths) - lengths, np.ones(len(lengths), bool)
+        # Settled texts stop changing at once, but are taken out of the arrays only when that halves the work.
+        while 2 * lengths[moves].sum() > len(counts):
+            weights = _exp_digamma(old)
+            per_chance = counts / np.einsum("tn,tn->n", chances, np.repeat(weights, lengths, axis=1))
+            new = np.where(moves, MIX_PRIOR + weights * np.add.reduceat(chances * per_chance, starts, axis=1), old)
+            old, moves = new, np.abs(new - old).sum(axis=0) > 2 * MIX_TOLERANCE * new.sum(axis=0)
+        mixes[:, unsettled], open_terms = old, np.repeat(moves, lengths)
+        chances, counts = np.compress(open_terms, chances, axis=1), counts[open_terms]
+        unsettled, lengths = unsettled[moves], lengths[moves]
+    return mixes
 
 
 def _infer(block: pa.Table, model: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The topic mix of each text of a block, and the mass that the block gives to each row of its ``model``."""
-    ids, lengths = model["id"].to_numpy(), pc.list_value_length(block["ids"]).to_numpy()
     rows = pc.index_in(pc.list_flatten(block["ids"]), model["id"]).to_numpy()
     chances = np.take(as_matrix(model["chances"]).T.astype(np.float32), rows, axis=1)
-    terms = chances, pc.list_flatten(block["counts"]).to_numpy().astype(np.float32), lengths
-    mixes, unsettled = np.ones((len(chances), len(block)), np.float32), np.arange(len(block))
-    chances, counts, lengths = terms
-    while len(unsettled):
-        old = mixes[:, unsettled]
-        new = MIX_PRIOR + np.add.reduceat(_shares(chances, counts, lengths, old), np.cumsum(lengths) - lengths, axis=1)
-        mixes[:, unsettled], moves = new, np.abs(new - old).sum(axis=0) > 2 * MIX_TOLERANCE * new.sum(axis=0)
-        open_terms = np.repeat(moves, lengths)
-        chances, counts = np.compress(open_terms, chances, axis=1), counts[open_terms]
-        unsettled, lengths = unsettled[moves], lengths[moves]
-    masses = np.stack([np.bincount(rows, shares, len(ids)) for shares in _shares(*terms, mixes)], axis=1)
+    counts, lengths = pc.list_flatten(block["counts"]).to_numpy(), pc.list_value_length(block["ids"]).to_numpy()
+    mixes = _mixes(chances, counts.astype(np.float32), lengths)
+    shares = chances * np.repeat(_exp_digamma(mixes), lengths, axis=1)
+    shares *= counts / shares.sum(axis=0)
+    masses = np.stack([np.bincount(rows, topic_shares, len(model)) for topic_shares in shares], axis=1)
     return (mixes / mixes.sum(axis=0, dtype=np.float64)).T, masses
 
 
@@ -118,12 +122,11 @@ def _normalize(masses: DataFrame, n_topics: int, small: bool) -> DataFrame:
     return with_totals.select("id", "lang", "lemma", F.zip_with("masses", "totals", chance).alias("chances"))
 
 
-def _in_blocks(bags: DataFrame) -> DataFrame:
+def _in_blocks(bags: DataFrame, n_tasks: int) -> DataFrame:
     [(n_terms,)] = bags.agg(F.sum(F.size("ids"))).collect()
-    n_tasks = shuffle_partitions(bags.sparkSession)
     n_blocks = n_tasks * math.ceil((n_terms or 1) / (TERMS_PER_BLOCK * n_tasks))
     dealt = bags.withColumn("block", F.pmod(F.hash("text_id"), F.lit(n_blocks)))
-    return dealt.repartition(n_tasks, "block").sortWithinPartitions("block")
+    return dealt.repartitionById(n_tasks, "block").sortWithinPartitions("block")
 
 
 def learn_topics(
@@ -141,19 +144,19 @@ def learn_topics(
     ids = F.transform("terms.lemma", lambda lemma: identify("lang", lemma))
     start = F.transform(hashed_noise(F.col("id"), n_topics, seed), lambda noise: 1 + START_NOISE * noise)
     masses = pin(vocabulary.withColumn("masses", start))
-    small = fits_broadcast(masses)
+    small, n_tasks = fits_broadcast(masses), shuffle_partitions(texts.sparkSession)
 
     def total(values: Column | str) -> Column:
         return F.sum(F.aggregate(values, F.lit(0.0), lambda subtotal, value: subtotal + value))
 
     moved = total(F.zip_with("masses", "before", lambda new, old: F.abs(new - old))) / 2 / total("masses")
     numbered = bags.select("text_id", "lang", ids.alias("ids"), F.col("terms.tf").alias("counts"))
-    with cached(_in_blocks(numbered)) as blocks:
+    with cached(_in_blocks(numbered, n_tasks)) as blocks:
         needs = pin(blocks.select(F.col("block").alias("asker"), F.explode("ids").alias("id")).distinct())
 
         def blocks_with(model: DataFrame) -> PandasCogroupedOps:
             rows = model.select("id", "chances")
-            needed = needs.join(F.broadcast(rows) if small else rows, "id")
+            needed = needs.join(F.broadcast(rows) if small else rows, "id").repartitionById(n_tasks, "asker")
             return blocks.groupBy("block").cogroup(needed.groupBy("asker"))
 
         movement = math.inf
