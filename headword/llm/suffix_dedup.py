@@ -99,8 +99,8 @@ def _plan(texts: DataFrame, windows: Windows, bucket_bytes: int) -> _Layout:
     def collected(heads: DataFrame) -> np.ndarray:
         return unpacked(heads.toArrow()["head"], np.uint8)[0].reshape(-1, windows.head)
 
-    share = min(1.0, n_buckets * SAMPLES_PER_BUCKET * SAMPLE_STRIDE / (total * windows.density))
-    sample = pin(texts.sample(share, seed=0).mapInArrow(sample_heads, "head binary"))
+    fraction = min(1.0, n_buckets * SAMPLES_PER_BUCKET * SAMPLE_STRIDE / (total * windows.density))
+    sample = pin(texts.sample(fraction, seed=0).mapInArrow(sample_heads, "head binary"))
     common = sample.groupBy("head").count().where(F.col("count") >= SAMPLES_PER_BUCKET // 2)
     hot_heads = _hashes(collected(common.orderBy(F.desc("count"), "head").limit(MAX_HOT_HEADS)), LAST_ID)
     heads = collected(sample.sample(n_ranges / n_buckets, seed=0).limit(4 * MAX_RANGES * SAMPLES_PER_BUCKET))

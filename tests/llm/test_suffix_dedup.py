@@ -1,11 +1,13 @@
 import os
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from headword.llm import suffix_dedup
 from headword.llm.suffix_dedup import _plan, remaining_bytes, remaining_text, repeated_spans
 from headword.llm.suffix_runs import tournament
 from headword.llm.suffix_windows import Windows
@@ -105,3 +107,14 @@ def test_cutting_keeps_bytes_or_whole_characters(spark):
     columns = F.col("text"), F.col("repeated_spans")
     cut = found.select(remaining_bytes(*columns), remaining_text(*columns)).collect()
     assert list(map(tuple, cut)) == [(rows[0][1].encode(), rows[0][1]), (b"<\xa8>", "<>"), (None, None)]
+
+
+def test_a_redone_task_cuts_the_same_runs_whatever_the_order_of_its_input(spark, monkeypatch):
+    merge_level, seen = suffix_dedup._merge_level, []
+    monkeypatch.setattr(suffix_dedup, "_merge_level", lambda *given: seen.append(bag(given[0])) or merge_level(*given))
+    layout = suffix_dedup._Layout(Windows(100), np.array([b"b"], "S24"), 4, np.array([], int))
+    monkeypatch.setattr(suffix_dedup, "_plan", lambda *_: layout)
+    rows = patchwork(4, 100)
+    for order in (rows, rows[::-1]):
+        repeated_spans(frame(spark, order, SCHEMA).coalesce(1), fan_out=3)
+    assert len(seen) == 4 and seen[:2] == seen[2:]
