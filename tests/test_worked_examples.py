@@ -1,6 +1,7 @@
 """Queries on tables small enough to work out every result by hand. All rows are made up for the tests."""
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from math import log, log2
 
 import pytest
@@ -252,19 +253,25 @@ EXPECTED = {
 
 
 @pytest.fixture(scope="module")
-def small_dir(tmp_path_factory):
+def results(spark, tmp_path_factory):
+    """Start the queries side by side, as each alone is far too small to keep the cores busy."""
     folder = tmp_path_factory.mktemp("worked")
-    for name, rows in TABLES.items():
-        odd_tables.write(folder / f"{name}.parquet", name, rows)
-    return str(folder)
+    for table, rows in TABLES.items():
+        odd_tables.write(folder / f"{table}.parquet", table, rows)
+
+    def run(name):
+        result = named_queries()[name](spark.newSession(), str(folder))
+        return result.schema, bag(result)
+
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(run, name) for name in EXPECTED}
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_a_query_gives_the_rows_worked_out_by_hand(spark, small_dir, name):
+def test_a_query_gives_the_rows_worked_out_by_hand(results, name):
     columns, key_length, expected = EXPECTED[name]
-    result = named_queries()[name](spark, small_dir)
-    rows = bag(result)
-    assert result.schema.simpleString() == StructType.fromDDL(columns).simpleString()
+    schema, rows = results[name].result()
+    assert schema.simpleString() == StructType.fromDDL(columns).simpleString()
     assert rows == bag(expected)
     assert len({row[:key_length] for row in rows}) == rows.total() > 0
 
