@@ -11,15 +11,15 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from headword.llm.arrays import listed, offsets_of, packed, ranges, scramble, stretches, unpacked
 from headword.llm.frames import count_parts
 from headword.llm.shingles import ShingleSets, shingle_sets
 
-QUESTIONS = "bucket long, asker long, keys binary, counts binary"
-ANSWERS = "bucket long, asker long, levels binary"
+QUESTIONS = "bucket int, asker int, keys binary, counts binary"
+ANSWERS = "bucket int, asker int, levels binary"
 ORDERED_SETS = "id long, size long, signature binary, prefix array<long>, tokens binary"
 # A row counts as this many bytes besides its text, which also bounds the rows of a block.
 ROW_BYTES = 128
@@ -33,7 +33,7 @@ def _ask(block: pa.Table, sets: ShingleSets, n_buckets: int) -> pa.Table:
 
     Shingles that collide are counted together everywhere, which leaves the order consistent.
     """
-    buckets = ((sets.vocabulary >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int64)
+    buckets = ((sets.vocabulary >> np.uint64(32)) * np.uint64(n_buckets) >> np.uint64(32)).astype(np.int32)
     bounds, counts = stretches(buckets), np.bincount(sets.members).clip(max=0xFFFF)
     return pa.table(
         {
@@ -96,7 +96,10 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction, block_bytes:
         levels = unpacked(answers.sort_by("bucket")["levels"], np.uint8)[0]
         return _order(block, shingle_sets(block["text"].combine_chunks(), width), levels, threshold)
 
-    placed = texts.withColumn("block", F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)))
-    blocks = placed.repartition(count_parts(spark, n_blocks, 8), "block").groupBy("block")
-    answers = blocks.applyInArrow(ask, QUESTIONS).groupBy("bucket").applyInArrow(_answer, ANSWERS)
-    return blocks.cogroup(answers.groupBy("asker")).applyInArrow(order, ORDERED_SETS)
+    def one_per_task(rows: DataFrame, number: str) -> GroupedData:
+        return rows.repartitionById(n_blocks, number).groupBy(number)
+
+    block = F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)).cast("int")
+    blocks = one_per_task(texts.withColumn("block", block), "block")
+    answers = one_per_task(blocks.applyInArrow(ask, QUESTIONS), "bucket").applyInArrow(_answer, ANSWERS)
+    return blocks.cogroup(one_per_task(answers, "asker")).applyInArrow(order, ORDERED_SETS)
