@@ -24,7 +24,7 @@ from headword.llm.pair_index import Merges
 from headword.llm.pre_tokenizing import SPECIAL_MARK, WordSplitter, byte_letters, cut_into_chunks
 from headword.plans.sharing import share
 
-SLICE_BYTES = 8 * MEGABYTE
+SLICE_BYTES = 4 * MEGABYTE
 SLICE_TOKENS = 1_000_000
 UNSUPPORTED_MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
 UNSUPPORTED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip", "normalized")

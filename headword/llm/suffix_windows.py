@@ -20,8 +20,8 @@ from headword.llm.suffix_runs import PLACE, Suffixes, common_prefixes, leading
 
 SPAN = np.dtype([("doc", "<i8"), ("variant", "<i8"), ("start", "<i8"), ("end", "<i8")])
 # A task holds this much text and this many suffixes at a time, however long or repetitive a document is.
-PORTION_BYTES = 4 << 20
-PORTION_SUFFIXES = 140_000
+PORTION_BYTES = 2 << 20
+PORTION_SUFFIXES = 70_000
 # Anchors are found for this many windows at once, which stay in the processor's cache.
 CACHE_WINDOWS = 1 << 14
 POSITION_BITS = np.uint64(0xFFFF)
