@@ -8,6 +8,12 @@ import numpy as np
 import pyarrow as pa
 
 
+def return_free_memory() -> None:
+    """Give back what earlier work has freed. Arrow and NumPy each keep theirs, so a worker's peaks would add up."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Mix the bits of unsigned 64-bit values, one to one, with the finalizer of SplitMix64."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

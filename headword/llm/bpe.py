@@ -18,7 +18,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from headword.llm.arrays import bounded_slices, listed, offsets_of, unpacked
+from headword.llm.arrays import bounded_slices, listed, offsets_of, return_free_memory, unpacked
 from headword.llm.frames import MEGABYTE
 from headword.llm.pair_index import Merges
 from headword.llm.pre_tokenizing import SPECIAL_MARK, WordSplitter, byte_letters, cut_into_chunks
@@ -79,6 +79,7 @@ class BytePairModel:
     def encode(self, texts: pa.Array) -> Iterator[pa.Array]:
         """The lists of token ids of ``texts``, slice by slice."""
         for rows in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), SLICE_BYTES):
+            return_free_memory()
             chunks, text_offsets = cut_into_chunks(texts[rows])
             chunks = chunks.dictionary_encode()
             words, chunk_offsets = self._split(chunks.dictionary)

@@ -13,7 +13,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from headword.llm.arrays import bounded_slices, changes, limbs, offsets_of, ranges, scramble, unpacked
+from headword.llm.arrays import (
+    bounded_slices,
+    changes,
+    limbs,
+    offsets_of,
+    ranges,
+    return_free_memory,
+    scramble,
+    unpacked,
+)
 
 SLICE_BYTES = 1 << 20
 ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -45,6 +54,7 @@ def count_words(text: Column | str) -> Column:
     """The number of words; a null text has none."""
 
     def count(texts: pa.Array) -> pa.Array:
+        return_free_memory()
         contents = (unpacked(part, np.uint8) for part in _slices(texts))
         counts = [np.diff(np.searchsorted(_word_bounds(data, offsets)[0], offsets)) for data, offsets in contents]
         return pa.array(np.concatenate(counts), pa.int64())
@@ -78,6 +88,7 @@ def shingle_sets(texts: pa.Array, width: int) -> ShingleSets:
 
     A text with fewer words has their whole sequence as its one shingle; a text without words has none.
     """
+    return_free_memory()
     fingerprints, counts = map(np.concatenate, zip(*(_shingles(part, width) for part in _slices(texts))))
     vocabulary, numbers = np.unique(fingerprints, return_inverse=True)
     bases = np.arange(len(texts) + 1) << 32

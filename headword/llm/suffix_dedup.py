@@ -23,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headword.llm.arrays import as_strings, groups, packed, scramble, unpacked
+from headword.llm.arrays import as_strings, groups, packed, return_free_memory, scramble, unpacked
 from headword.llm.frames import MEGABYTE, bring_back, count_parts, lean, set_aside, text_bytes
 from headword.llm.suffix_runs import Suffixes, encode_run, merge_runs
 from headword.llm.suffix_windows import PORTION_SUFFIXES, SPAN, Document, Windows
@@ -127,6 +127,7 @@ def _cut(suffixes: Suffixes, spans: np.ndarray, stride: int) -> pa.RecordBatch:
 def _first_runs(layout: Broadcast, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for unsorted in layout.value.windows.anchored_suffixes(_documents(batches)):
         for suffixes, spans in layout.value.sort(unsorted):
+            return_free_memory()
             yield _cut(suffixes, spans, stride)
 
 
@@ -134,6 +135,7 @@ def _merge_level(runs: DataFrame, windows: Windows, n_tasks: int, next_stride: i
     """Merge the runs of each task. Cut them finer for the next level or, after the last, read off the spans."""
 
     def merge(received: pa.Table) -> pa.Table:
+        return_free_memory()
         encoded = sorted(filter(None, received["run"].to_pylist()))
         spans = np.sort(unpacked(received["spans"], SPAN)[0])
         if encoded:

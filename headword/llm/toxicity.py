@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from headword.llm.arrays import return_free_memory
 from headword.llm.folding import Folding
 
 # Harmless phrases that contain a common English insult.
@@ -97,6 +98,7 @@ class ToxicityLexicon:
                 return 0.5 + 0.5 * math.tanh((self.bias + total * length_factor(folded.count(" ") + 1)) / 2)
 
             for texts in batches:
+                return_free_memory()
                 yield pa.array(map(score_one, texts), pa.float64(), size=len(texts))
 
         return F.arrow_udf(score_texts, "double")(text)
