@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from headword.plans.settings import BROADCAST_LIMIT_SETTING, preferring, shuffle_partitions
@@ -17,6 +17,8 @@ LEAN_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
     BROADCAST_LIMIT_SETTING: str(32 * MEGABYTE),
 }
+# Spark tracks a block for every pair of a sending and a receiving task, so tasks must not multiply with the data.
+MAX_TASKS = 8192
 
 
 def lean(spark: SparkSession) -> AbstractContextManager[None]:
@@ -32,6 +34,19 @@ def count_parts(spark: SparkSession, total: float, per_part: float) -> int:
     return max(shuffle_partitions(spark), math.ceil(total / per_part))
 
 
+def count_tasks(spark: SparkSession, n_parts: int) -> int:
+    """One task per part, up to :data:`MAX_TASKS` or the session's shuffle partitions, whichever is more.
+
+    Beyond that, a task takes several parts one after the other.
+    """
+    return min(n_parts, max(MAX_TASKS, shuffle_partitions(spark)))
+
+
+def by_part(rows: DataFrame, number_col: str, n_parts: int) -> GroupedData:
+    """Group rows by the number of their part, with the parts dealt evenly over the tasks."""
+    return rows.repartitionById(count_tasks(rows.sparkSession, n_parts), number_col).groupBy(number_col)
+
+
 def text_bytes(df: DataFrame, text_col: str) -> int:
     """The UTF-8 bytes of all texts."""
     return df.agg(F.sum(F.octet_length(text_col))).first()[0] or 0

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from headword.llm.arrays import changes, listed, offsets_of, ranges
 from headword.llm.embeddings import is_usable, padded_matrix
-from headword.llm.frames import lean
+from headword.llm.frames import count_tasks, lean
 from headword.llm.kmeans_tree import KMeansTree
 from headword.llm.leaf_scan import MATCHES, best_matches
 from headword.plans.lineage import pin, release
@@ -176,7 +176,7 @@ class VectorIndex:
         def search_shelf(visitors: pa.Table, filed: pa.Table) -> pa.Table:
             return best_matches(visitors, filed, width, k)
 
-        n_tasks = 4 * n_blocks * math.ceil(max(1, self._sizes.sum()) / self._shelf_rows)
+        n_tasks = count_tasks(self._spark, 4 * n_blocks * math.ceil(max(1, self._sizes.sum()) / self._shelf_rows))
         sides = [side.repartition(n_tasks, "shelf", "block").groupBy("shelf", "block") for side in (routed, shelved)]
         found = _ranked(sides[0].cogroup(sides[1]).applyInArrow(search_shelf, MATCHES), k)
         return found.select("query_id", "rank", F.col("id").alias(self._columns[0]), "score")

@@ -11,11 +11,11 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headword.llm.arrays import listed, offsets_of, packed, ranges, scramble, stretches, unpacked
-from headword.llm.frames import count_parts
+from headword.llm.frames import by_part, count_parts
 from headword.llm.shingles import ShingleSets, shingle_sets
 
 QUESTIONS = "bucket int, asker int, keys binary, counts binary"
@@ -96,10 +96,7 @@ def ordered_sets(texts: DataFrame, width: int, threshold: Fraction, block_bytes:
         levels = unpacked(answers.sort_by("bucket")["levels"], np.uint8)[0]
         return _order(block, shingle_sets(block["text"].combine_chunks(), width), levels, threshold)
 
-    def one_per_task(rows: DataFrame, number: str) -> GroupedData:
-        return rows.repartitionById(n_blocks, number).groupBy(number)
-
     block = F.pmod(F.xxhash64("id", "text"), F.lit(n_blocks)).cast("int")
-    blocks = one_per_task(texts.withColumn("block", block), "block")
-    answers = one_per_task(blocks.applyInArrow(ask, QUESTIONS), "bucket").applyInArrow(_answer, ANSWERS)
-    return blocks.cogroup(one_per_task(answers, "asker")).applyInArrow(order, ORDERED_SETS)
+    blocks = by_part(texts.withColumn("block", block), "block", n_blocks)
+    answers = by_part(blocks.applyInArrow(ask, QUESTIONS), "bucket", n_blocks).applyInArrow(_answer, ANSWERS)
+    return blocks.cogroup(by_part(answers, "asker", n_blocks)).applyInArrow(order, ORDERED_SETS)

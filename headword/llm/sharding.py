@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headword.llm.frames import MEGABYTE, bring_back, count_parts, lean, set_aside
+from headword.llm.frames import MEGABYTE, bring_back, count_parts, count_tasks, lean, set_aside
 from headword.plans.joins import lookup_join
 from headword.plans.lineage import pin
 
@@ -79,7 +79,7 @@ def shuffle_into_shards(
         sized = lookup_join(scattered, pin(_bucket_starts(scattered, n_buckets)), ["bucket"])
 
     # By range, a task gets neighbouring buckets and so writes one stretch of one or two shards.
-    gathered = sized.repartitionByRange(count_parts(spark, n_bytes or 0, TASK_BYTES), "bucket")
+    gathered = sized.repartitionByRange(count_tasks(spark, count_parts(spark, n_bytes or 0, TASK_BYTES)), "bucket")
     bucket = Window.partitionBy("bucket").orderBy("identity").rowsBetween(Window.unboundedPreceding, 0)
     placed = gathered.withColumn("place", F.row_number().over(bucket) - 1)
     drawn_once = F.when(F.col("place") == 0, fisher_yates(F.col("n_rows"), F.xxhash64("bucket", F.lit(seed))))

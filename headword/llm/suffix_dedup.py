@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headword.llm.arrays import as_strings, groups, packed, return_free_memory, scramble, unpacked
-from headword.llm.frames import MEGABYTE, bring_back, count_parts, lean, set_aside, text_bytes
+from headword.llm.frames import MEGABYTE, bring_back, by_part, count_parts, lean, set_aside, text_bytes
 from headword.llm.suffix_runs import Suffixes, encode_run, merge_runs
 from headword.llm.suffix_windows import PORTION_SUFFIXES, SPAN, Document, Windows
 from headword.plans.lineage import pin, release
@@ -131,7 +131,7 @@ def _first_runs(layout: Broadcast, stride: int, batches: Iterator[pa.RecordBatch
             yield _cut(suffixes, spans, stride)
 
 
-def _merge_level(runs: DataFrame, windows: Windows, n_tasks: int, next_stride: int) -> DataFrame:
+def _merge_level(runs: DataFrame, windows: Windows, n_buckets: int, next_stride: int) -> DataFrame:
     """Merge the runs of each task. Cut them finer for the next level or, after the last, read off the spans."""
 
     def merge(received: pa.Table) -> pa.Table:
@@ -145,7 +145,7 @@ def _merge_level(runs: DataFrame, windows: Windows, n_tasks: int, next_stride: i
             spans = np.concatenate([spans, windows.repeats(suffixes, shared)])
         return received if next_stride else pa.table({name: spans[name] for name in SPAN.names})
 
-    return runs.repartitionById(n_tasks, "task").groupBy("task").applyInArrow(merge, RUNS if next_stride else SPANS)
+    return by_part(runs, "task", n_buckets).applyInArrow(merge, RUNS if next_stride else SPANS)
 
 
 def _span_lists(spans: DataFrame) -> DataFrame:

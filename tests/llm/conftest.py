@@ -2,6 +2,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from headword.llm import frames
+
 # Names that the operators use for their own columns.
 CLASHING = (
     "given id doc variant spans repeated_spans size block bucket row key group draw weight rules copies targets "
@@ -10,6 +12,12 @@ CLASHING = (
 ).split()
 
 
+@pytest.fixture
+def few_tasks(monkeypatch):
+    """Allow no more tasks than shuffle partitions, so that each gets several parts, as on a very large corpus."""
+    monkeypatch.setattr(frames, "MAX_TASKS", 1)
+
+
 @pytest.fixture(scope="session")
 def corpus_dir(data_root, tmp_path_factory):
     """The smallest sample tables with some values nulled or emptied, and with columns of clashing names."""

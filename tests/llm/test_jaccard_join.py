@@ -1,4 +1,5 @@
 import random
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -7,6 +8,7 @@ from hypothesis import strategies as st
 
 from headword.llm.jaccard_join import JaccardJoin
 from headword.llm.prefix_filters import overlap, suffix_bound
+from headword.llm.rare_first import ordered_sets
 from headword.llm.shingles import shingle_sets
 from tests.helpers import bag, frame
 from tests.llm.brute_force import jaccard_components, jaccard_links, shingles
@@ -43,6 +45,13 @@ def test_the_suffix_filter_never_underestimates(one, other):
     assert len(one & other) == overlap(*arrays) <= suffix_bound(*arrays) <= min(len(one), len(other))
 
 
+def test_blocks_that_share_a_task_give_the_same_order(spark, few_tasks):
+    texts = frame(spark, families(3), "id long, text string")
+    one_each, several_each = (ordered_sets(texts, 4, Fraction(4, 5), block_bytes) for block_bytes in (1 << 20, 4000))
+    assert several_each.rdd.getNumPartitions() == 8
+    assert bag(several_each.drop("prefix")) == bag(one_each.drop("prefix"))
+
+
 def test_components_equal_brute_force_when_groups_span_many_tiles(spark, either_join):
     rows = families(1)
     found = JaccardJoin(4, 0.85, block_tokens=8000).components(frame(spark, rows, SCHEMA))

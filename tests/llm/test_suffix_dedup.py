@@ -81,6 +81,10 @@ def test_merging_in_several_levels_changes_nothing(spark):
     assert_exact(spark, patchwork(1, 200), 100, bucket_bytes=5000, fan_out=3)
 
 
+def test_buckets_that_share_a_task_are_merged_apart(spark, few_tasks):
+    assert_exact(spark, patchwork(3, 200), 100, bucket_bytes=5000, fan_out=6)
+
+
 def test_a_line_in_every_document_is_spread_out_and_stays_exact(spark):
     chance = random.Random(2)
     line = noise(chance, 95, "abcdefgh ")
