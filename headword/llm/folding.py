@@ -31,6 +31,9 @@ LOOK_ALIKES = {
     "x": "хχ",
     "y": "у",
 }
+# Greek capitals that pass for other Latin letters than their lower-case forms do, and the words in which they may.
+CAPITAL_LOOK_ALIKES = {"Η": "h", "Ν": "n", "Υ": "y", "Ζ": "z"}
+PARTLY_LATIN_WORD = re.compile(r"\b\w*?[A-Za-z]\w*")
 # Signs that pass for letters, where they touch a word. Elsewhere they are punctuation.
 SIGNS = {"s": re.compile(r"\$(?<!\$\$)(?=[^\W\d])"), "a": re.compile(r"@(?<=\w@)(?=\w)")}
 
@@ -39,6 +42,7 @@ class Folding(dict):
     """Folds texts, and remembers what became of each character."""
 
     letters = str.maketrans({disguise: letter for letter, disguises in LOOK_ALIKES.items() for disguise in disguises})
+    capitals = str.maketrans(CAPITAL_LOOK_ALIKES)
 
     def __missing__(self, code: int) -> str:
         category = unicodedata.category(chr(code))
@@ -56,4 +60,6 @@ class Folding(dict):
         text = unicodedata.normalize("NFKC", text or "")
         for letter, sign in SIGNS.items():
             text = sign.sub(letter, text)
+        if any(capital in text for capital in CAPITAL_LOOK_ALIKES):
+            text = PARTLY_LATIN_WORD.sub(lambda word: word[0].translate(self.capitals), text)
         return " ".join(text.translate(self).split())

@@ -31,7 +31,7 @@ TOLERANCE = 1e-4
 
 
 def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Rows ``(folded, toxic)``. Copies of a text count once, with the label that most of them have."""
+    """Stored rows ``(folded, toxic)``. Copies of a text count once, with the label that most of them have."""
 
     def fold(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         folding = Folding()
@@ -40,7 +40,10 @@ def _examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> Dat
 
     drawn = labels.dropna().orderBy(F.xxhash64("id"), "toxic").limit(max_examples)
     votes = documents.join(F.broadcast(drawn), "id").groupBy("text").agg(F.avg("toxic").alias("share"))
-    return votes.select(F.arrow_udf(fold, "string")("text").alias("folded"), (F.col("share") > 0.5).alias("toxic"))
+    judged = votes.select(F.arrow_udf(fold, "string")("text"), F.col("share") > 0.5, F.xxhash64("text"))
+    examples = pin(judged.toDF("folded", "toxic", "lot"))
+    # One labelled id may stand for any number of texts, so bounding the labels is not enough.
+    return examples.where(F.pmod("lot", F.lit(max(1, examples.count()))) < max_examples).drop("lot")
 
 
 def _candidates(examples: DataFrame, max_terms: int) -> list[str]:
@@ -124,13 +127,14 @@ def learn_lexicon(
     """Learn at most ``max_terms`` terms from the documents of at most ``max_examples`` labels, drawn by hash.
 
     A label is 1 for toxic and 0 for clean. Labels with a null id or value are ignored, and a null text
-    is empty. Copies of a text count once, as clean if their labels tie. Without examples of both
+    is empty. Copies of a text count once, as clean if their labels tie. Different texts under one id
+    share its label, and are thinned by hash to about ``max_examples`` in all. Without examples of both
     kinds the lexicon is empty, and every text scores the smoothed share of toxic examples.
     """
     texts = documents.select(id_col, text_col).toDF("id", "text")
     marks = labels.select(id_col, F.col(label_col).cast("int")).toDF("id", "toxic")
     with lean(documents.sparkSession), scratch_scope():
-        examples = pin(_examples(texts, marks, max_examples))
+        examples = _examples(texts, marks, max_examples)
         terms = _candidates(examples, max_terms)
         weights, bias = _fit(_matches(examples, terms, exceptions), len(terms))
     kept = {term: weight for term, weight in zip(terms, weights.round(2).tolist()) if weight > 0}

@@ -27,6 +27,9 @@ def scores(spark, lexicon, texts):
         ("id\u200biot", "idiot"),
         ("tr@$h###", "trash"),
         ("@105er$$$", "loser"),
+        ("MORΟΝ", "moron"),
+        ("FILTΗΥ BOΖO", "filthy bozo"),
+        ("ΝΥΧΤΑ Ζωη", "νυχτα ζωη"),
     ],
 )
 def test_disguises_are_folded(disguised, plain):
@@ -68,6 +71,13 @@ def test_learning_finds_the_planted_words_and_not_their_neighbours(spark):
     assert ToxicityLexicon.from_json(lexicon.to_json()) == lexicon
 
 
+def test_many_texts_under_one_labelled_id_stay_within_the_sample(spark):
+    documents = frame(spark, [(1, f"text {number}") for number in range(5000)], SCHEMA)
+    lexicon = learn_lexicon(documents, frame(spark, [(1, 0)], LABELS), max_examples=100)
+    # With n clean examples and no toxic one, the odds are a half to n and a half.
+    assert 0.5 * math.exp(-lexicon.bias) - 0.5 == pytest.approx(100, abs=30)
+
+
 @pytest.mark.parametrize("labels, share", [([], 0.5), ([(1, 0), (2, 0)], 1 / 6), ([(1, 1)], 0.75)])
 def test_one_sided_labels_teach_no_terms(spark, labels, share):
     lexicon = learn_lexicon(frame(spark, [(1, "a b"), (2, "a c")], SCHEMA), frame(spark, labels, LABELS))
