@@ -1,21 +1,24 @@
 """The wordings that a licence scan compares with, unless the caller brings others."""
 
-# SPDX identifiers, each with the names that one-line notices use for the licence.
+# SPDX identifiers, each with the names that titles and one-line notices use for the licence.
 NAMES = {
     "AGPL-3.0": ["GNU Affero General Public License, version 3"],
-    "Apache-2.0": ["Apache License, Version 2.0"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License, Version 2.0, January 2004"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
     "CC-BY-4.0": ["CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-NC-4.0": ["CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
     "CC-BY-ND-4.0": ["CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
     "CC-BY-SA-4.0": ["CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 1.0 Universal Public Domain Dedication"],
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
     "ISC": ["ISC License"],
+    "LGPL-2.0": ["GNU Library General Public License, version 2"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "MIT": ["MIT License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
     "Unlicense": ["Unlicense"],
 }
@@ -55,6 +58,7 @@ this software without specific prior written permission.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any
 purpose with or without fee is hereby granted, provided that the above
 copyright notice and this permission notice appear in all copies.""",
+    "LGPL-2.1": _GNU.format("GNU Lesser General Public License", 2.1),
     "LGPL-3.0": _GNU.format("GNU Lesser General Public License", 3),
     "LicenseRef-Proprietary": "Copyright. All rights reserved.",
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy

@@ -2,8 +2,9 @@
 
 A file's *notice* is its whole text if it is a licence file. Otherwise it is the sentences that
 speak of rights, wherever they stand. Notices and templates are sparse TF-IDF vectors of words and
-word pairs, held as one row per term, so their cosines come from a join on the term. A file without
-a licence of its own inherits that of the nearest licence file above it.
+word pairs, held as one row per term, so their cosines come from a join on the term. The full text of
+a long licence outweighs any short template, so its paragraphs, such as its title, are compared too.
+A file without a licence of its own inherits that of the nearest licence file above it.
 """
 
 from __future__ import annotations
@@ -26,6 +27,9 @@ LICENSE_FILE = r"(?i)\A(?:(?:un)?licen[cs]e|copying)(?:-[\w.]+)?(?:\.(?:txt|md|r
 # Parts of words that show a sentence to be about rights.
 CUES = ("licens", "licenc", "copyright", "rights", "permission", "warrant", "redistribut", "public domain")
 SENTENCE_BREAK = r"\n|\. +(?=\p{Lu})"
+PARAGRAPH_BREAK = r"\n\s*\n"
+# Paragraphs without a word, and the holder's, which often reserves all rights whatever licence follows it.
+IDLE_PARAGRAPH = r"(?i)\A[^\p{L}\p{N}]*+(?:copyright|\z)"
 # Words that notices use in place of "license", and words that tell nothing.
 LICENSE_SYNONYMS = r"\b(?:licen[cs]e[ds]?|released)\b"
 FILLERS = ("", "a", "an", "is", "of", "the", "this", "work", "file")
@@ -91,6 +95,21 @@ def _best_templates(notices: DataFrame, templates: Sequence[tuple[str, str]]) ->
     return best.select("key", "best.license", (-F.col("best.negated")).alias("similarity"))
 
 
+def _recognized(
+    notices: DataFrame, templates: Sequence[tuple[str, str]], min_whole: float, min_paragraph: float
+) -> DataFrame:
+    """Rows ``(key, license, similarity)`` for the notices that fit a template, whole or in a paragraph."""
+    paragraphs = F.filter(F.split("notice", PARAGRAPH_BREAK), lambda paragraph: ~paragraph.rlike(IDLE_PARAGRAPH))
+    parts = notices.select("key", F.posexplode(F.array_distinct(F.array_prepend(paragraphs, F.col("notice")))))
+    best = _best_templates(parts.select(F.struct("key", "pos"), "col").toDF("key", "notice"), templates)
+    # The whole notice is part 0, and its title part 1.
+    part, is_close = F.col("pos"), F.col("similarity") >= min_paragraph
+    fitting = best.select("key.*", "license", "similarity").where(F.col("similarity") >= min_whole)
+    rank = F.struct(part > 1, ~is_close, part)
+    findings = [F.min_by(name, rank).alias(name) for name in ("license", "similarity")]
+    return fitting.where(is_close | (part == 0)).groupBy("key").agg(*findings)
+
+
 def _inherited(files: DataFrame) -> DataFrame:
     """Rows ``(folder, nearest)`` with the finding of the nearest licence file in or above each folder."""
     rank = F.struct(F.col("own.license") == UNKNOWN, -F.col("own.similarity"), "own")
@@ -107,6 +126,7 @@ def scan_licenses(
     templates: Sequence[tuple[str, str]] = TEMPLATES,
     *,
     min_similarity: float = 0.5,
+    min_paragraph_similarity: float = 0.8,
     id_col: str = "doc_id",
     path_col: str = "path",
     text_col: str = "text",
@@ -114,7 +134,10 @@ def scan_licenses(
     """One row ``(id, path, license, similarity, found_in, inherited)`` per row of ``files``.
 
     ``templates`` are pairs of a licence's name and a wording. Paths use ``/`` and start with the
-    repository. ``found_in`` is the file whose notice decided, and ``similarity`` is its cosine.
+    repository. ``found_in`` is the file whose notice decided, and ``similarity`` is its cosine. A whole
+    notice must reach ``min_similarity``, and a paragraph also ``min_paragraph_similarity``. A title that
+    does so outranks a whole text that does not. Later paragraphs, which often hold the licences of
+    bundled code, count only if neither fits, and then the first of them.
 
     A licence file that fits no template is ``NOASSERTION``, and hides the licences further up. A file
     with no licence anywhere has nulls. Null and empty texts have no notice, and long ones are read
@@ -133,8 +156,9 @@ def scan_licenses(
     )
     with lean(files.sparkSession):
         scanned = pin(noticed).withColumn("key", F.md5("notice"))
-        best = _best_templates(scanned.select("key", "notice").dropna().distinct(), templates)
-        matched = lookup_join(scanned, pin(best.where(F.col("similarity") >= min_similarity)), ["key"], "left")
+        notices = scanned.select("key", "notice").dropna().distinct()
+        recognized = pin(_recognized(notices, templates, min_similarity, min_paragraph_similarity))
+        matched = lookup_join(scanned, recognized, ["key"], "left")
         named = matched.withColumn("license", F.coalesce("license", F.when(F.col("is_license_file"), UNKNOWN)))
         finding = F.struct("license", "similarity", F.col("path").alias("found_in"))
         finding = F.when(F.col("license").isNotNull(), finding)

@@ -46,6 +46,21 @@ def test_every_template_is_told_from_the_others_as_a_header_and_as_a_file(spark)
     assert [row.license for row in scanned(spark, headers + files)] == [name for name, _ in TEMPLATES] * 2
 
 
+def test_a_long_licence_file_is_told_by_its_first_fitting_paragraph(spark):
+    # The holder and the clauses are made up for the test, and the clauses are as long as a real licence's.
+    holder = "Copyright (c) Example Authors. All rights reserved."
+    clauses = [f"Clause{number} binds party{number} to duty{number}." for number in range(800)]
+    cases = [
+        (["  GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007", *clauses], "GPL-3.0"),
+        ([holder, "GNU LESSER GENERAL PUBLIC LICENSE\nVersion 2.1, February 1999", *clauses], "LGPL-2.1"),
+        (["Mozilla Public License Version 2.0\n=====", *clauses, WORDINGS["MIT"]], "MPL-2.0"),
+        ([*clauses, WORDINGS["Apache-2.0"]], "Apache-2.0"),
+        ([holder, "Example Public License, Version 2.0", *clauses], "NOASSERTION"),
+    ]
+    files = [(f"{number}/COPYING", "\r\n\r\n".join(paragraphs)) for number, (paragraphs, _) in enumerate(cases)]
+    assert [row.license for row in scanned(spark, files)] == [name for _, name in cases]
+
+
 def test_the_nearest_licence_file_is_inherited(spark, either_join):
     cases = [
         (1, "a/LICENSE", WORDINGS["MIT"], "MIT", "a/LICENSE", False),
