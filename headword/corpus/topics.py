@@ -4,11 +4,15 @@ Spark's own LDA would need one fit per language and holds the whole model in one
 caps the vocabulary. Here the model is a table with a row per language and lemma. The texts are
 placed in blocks once, and each pass sends a block just the rows of its own lemmas. So all languages
 are learned in the same passes, no lemma is left out, and the corpus is not shuffled again.
+
+A lemma travels once per block that has it. Blocks are therefore large and keep to one language where
+they can, and a task works through its block in small slices.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,13 +24,14 @@ from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from headword.corpus.words import lemma_bags
 from headword.functions.arrays import collect_ordered
+from headword.functions.slices import bounded_slices
 from headword.functions.vectors import as_lists, as_matrix, hashed_noise, vector_sum
 from headword.operators.lexicon import Lexicon
+from headword.plans.blocks import block_count, dealt
 from headword.plans.identifiers import with_hashed_ids
 from headword.plans.joins import fits_broadcast, lookup_join
 from headword.plans.lineage import cached, pin, release
-from headword.plans.ranking import top_per_group
-from headword.plans.settings import shuffle_partitions
+from headword.plans.ranking import number_within, top_per_group
 
 # Dirichlet priors: small values favour few topics per text and few lemmas per topic.
 MIX_PRIOR = 0.1
@@ -35,7 +40,10 @@ LEMMA_PRIOR = 0.05
 START_NOISE = 0.3
 # A text's mix is refined until no more than this share of it moves in a step.
 MIX_TOLERANCE = 2e-3
-TERMS_PER_BLOCK = 500_000
+TERMS_PER_BLOCK = 8_000_000
+TERMS_PER_SLICE = 30_000
+SLICES = "block int, text_id array<long>, lang array<string>, lengths binary, rows binary, counts binary"
+TERMS = ["lengths", "rows", "counts"]
 MASSES = "id long, gathered array<double>"
 MIXES = "text_id long, lang string, mix array<double>"
 
@@ -62,24 +70,49 @@ def _mixes(chances: np.ndarray, counts: np.ndarray, lengths: np.ndarray) -> np.n
     return mixes
 
 
-def _infer(block: pa.Table, model: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The topic mix of each text of a block, and the mass that the block gives to each row of its ``model``."""
-    rows = pc.index_in(pc.list_flatten(block["ids"]), model["id"]).to_numpy()
-    chances = np.take(as_matrix(model["chances"]).T.astype(np.float32), rows, axis=1)
-    counts, lengths = pc.list_flatten(block["counts"]).to_numpy(), pc.list_value_length(block["ids"]).to_numpy()
-    mixes = _mixes(chances, counts.astype(np.float32), lengths)
-    shares = chances * np.repeat(_exp_digamma(mixes), lengths, axis=1)
-    shares *= counts / shares.sum(axis=0)
-    masses = np.stack([np.bincount(rows, topic_shares, len(model)) for topic_shares in shares], axis=1)
-    return (mixes / mixes.sum(axis=0, dtype=np.float64)).T, masses
+def _sliced(block: pa.Table) -> pa.Table:
+    """A block's texts as one row per slice, in which a lemma goes by its place among the block's sorted ids."""
+    terms = pc.list_flatten(block["ids"]).combine_chunks().dictionary_encode()
+    places = np.unique(terms.dictionary.to_numpy(), return_inverse=True)[1].astype(np.int32)
+    rows, counts = places[terms.indices.to_numpy()], pc.list_flatten(block["counts"]).to_numpy()
+    lengths = pc.list_value_length(block["ids"]).to_numpy()
+    texts = np.array([0, *[part.stop for part in bounded_slices(lengths, TERMS_PER_SLICE)]], np.int32)
+    cuts = np.cumsum(lengths)[texts[1:-1] - 1]
+    return pa.table(
+        {
+            "block": block["block"].take(texts[:-1]),
+            "text_id": pa.ListArray.from_arrays(texts, block["text_id"].combine_chunks()),
+            "lang": pa.ListArray.from_arrays(texts, block["lang"].combine_chunks()),
+            "lengths": [part.tobytes() for part in np.split(lengths, texts[1:-1])],
+            "rows": [part.tobytes() for part in np.split(rows, cuts)],
+            "counts": [part.tobytes() for part in np.split(counts, cuts)],
+        }
+    )
+
+
+def _infer(block: pa.Table, model: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Per slice: its texts' topic mixes, and each term's row of the sorted ``model`` and mass for each topic."""
+    all_chances = np.ascontiguousarray(as_matrix(model.sort_by("id")["chances"]).T)
+    for packed in zip(*block.select(TERMS).columns):
+        lengths, rows, counts = (np.frombuffer(values.as_buffer(), np.int32) for values in packed)
+        chances = np.take(all_chances, rows, axis=1)
+        mixes = _mixes(chances, counts.astype(np.float32), lengths)
+        shares = chances * np.repeat(_exp_digamma(mixes), lengths, axis=1)
+        shares *= counts / shares.sum(axis=0)
+        yield (mixes / mixes.sum(axis=0, dtype=np.float64)).T, rows, shares
 
 
 def _lemma_masses(block: pa.Table, model: pa.Table) -> pa.Table:
-    return pa.table({"id": model["id"], "gathered": as_lists(_infer(block, model)[1])})
+    masses = np.zeros((len(model["chances"][0]), len(model)))
+    for _, rows, shares in _infer(block, model):
+        for topic_masses, topic_shares in zip(masses, shares.astype(np.float64)):
+            np.add.at(topic_masses, rows, topic_shares)
+    return pa.table({"id": model["id"].sort(), "gathered": as_lists(masses.T)})
 
 
 def _text_mixes(block: pa.Table, model: pa.Table) -> pa.Table:
-    return block.select(["text_id", "lang"]).append_column("mix", as_lists(_infer(block, model)[0]))
+    mixes = np.concatenate([mixes for mixes, _, _ in _infer(block, model)])
+    return pa.table({name: pc.list_flatten(block[name]) for name in ("text_id", "lang")} | {"mix": as_lists(mixes)})
 
 
 @dataclass(frozen=True)
@@ -119,14 +152,18 @@ def _normalize(masses: DataFrame, n_topics: int, small: bool) -> DataFrame:
         return (mass + LEMMA_PRIOR) / (total + LEMMA_PRIOR * F.col("n_lemmas"))
 
     with_totals = lookup_join(masses, totals, ["lang"], small=small)
-    return with_totals.select("id", "lang", "lemma", F.zip_with("masses", "totals", chance).alias("chances"))
+    return with_totals.select("id", "lang", "askers", F.zip_with("masses", "totals", chance).alias("chances"))
 
 
-def _in_blocks(bags: DataFrame, n_tasks: int) -> DataFrame:
-    [(n_terms,)] = bags.agg(F.sum(F.size("ids"))).collect()
-    n_blocks = n_tasks * math.ceil((n_terms or 1) / (TERMS_PER_BLOCK * n_tasks))
-    dealt = bags.withColumn("block", F.pmod(F.hash("text_id"), F.lit(n_blocks)))
-    return dealt.repartitionById(n_tasks, "block").sortWithinPartitions("block")
+def _in_blocks(bags: DataFrame) -> tuple[DataFrame, int]:
+    """Lay the languages' terms end to end and cut them into even blocks; a text lands anywhere in its language."""
+    sizes = pin(bags.groupBy("lang").agg(F.sum(F.size("counts")).alias("n_terms")))
+    [(n_terms,)] = sizes.agg(F.sum("n_terms")).collect()
+    n_blocks = block_count(bags.sparkSession, n_terms, TERMS_PER_BLOCK)
+    spans = number_within(sizes, [], "lang", "first_term", F.col("n_terms"))
+    place = F.col("first_term") + F.pmod(F.xxhash64("text_id"), "n_terms")
+    block = (place / math.ceil((n_terms or 1) / n_blocks)).cast("int")
+    return lookup_join(bags, spans, ["lang"]).select(*bags.columns, block.alias("block")), n_blocks
 
 
 def learn_topics(
@@ -143,30 +180,37 @@ def learn_topics(
     vocabulary, identify = with_hashed_ids(lemmas, ["lang", "lemma"])
     ids = F.transform("terms.lemma", lambda lemma: identify("lang", lemma))
     start = F.transform(hashed_noise(F.col("id"), n_topics, seed), lambda noise: 1 + START_NOISE * noise)
-    masses = pin(vocabulary.withColumn("masses", start))
-    small, n_tasks = fits_broadcast(masses), shuffle_partitions(texts.sparkSession)
+    placed, n_blocks = _in_blocks(bags.select("text_id", "lang", ids.alias("ids"), F.col("terms.tf").alias("counts")))
+    needs = placed.select("block", F.explode("ids").alias("id")).distinct()
+    askers = needs.repartition("id").groupBy("id").agg(F.collect_list("block").alias("askers"))
+    masses = pin(vocabulary.drop("lemma").join(askers, "id").withColumn("masses", start))
+    small = fits_broadcast(vocabulary.select("lang").distinct().withColumn("totals", F.lit([0.0] * n_topics)))
 
     def total(values: Column | str) -> Column:
-        return F.sum(F.aggregate(values, F.lit(0.0), lambda subtotal, value: subtotal + value))
+        return F.aggregate(values, F.lit(0.0), lambda subtotal, value: subtotal + value)
 
-    moved = total(F.zip_with("masses", "before", lambda new, old: F.abs(new - old))) / 2 / total("masses")
-    numbered = bags.select("text_id", "lang", ids.alias("ids"), F.col("terms.tf").alias("counts"))
-    with cached(_in_blocks(numbered, n_tasks)) as blocks:
-        needs = pin(blocks.select(F.col("block").alias("asker"), F.explode("ids").alias("id")).distinct())
+    change = total(F.zip_with("masses", "before", lambda new, old: F.abs(new - old)))
+    moved = F.sum("change") / 2 / F.sum(total("masses"))
+    slices = dealt(placed, n_blocks).groupBy("block").applyInArrow(_sliced, SLICES)
+    with cached(dealt(slices, n_blocks).sortWithinPartitions("block")) as blocks:
+        # Later plans can rely on the layout only once the cache is filled.
+        blocks.write.save(format="noop", mode="append")
 
-        def blocks_with(model: DataFrame) -> PandasCogroupedOps:
-            rows = model.select("id", "chances")
-            needed = needs.join(F.broadcast(rows) if small else rows, "id").repartitionById(n_tasks, "asker")
-            return blocks.groupBy("block").cogroup(needed.groupBy("asker"))
+        def blocks_with(model: DataFrame, *columns: str) -> PandasCogroupedOps:
+            needed = model.select("id", F.col("chances").cast("array<float>"), F.explode("askers").alias("asker"))
+            arrived = dealt(needed, n_blocks, "asker").groupBy("asker")
+            return blocks.select("block", *TERMS, *columns).groupBy("block").cogroup(arrived)
 
         movement = math.inf
         while movement > tolerance:
             partial = blocks_with(_normalize(masses, n_topics, small)).applyInArrow(_lemma_masses, MASSES)
-            sums = partial.groupBy("id").agg(vector_sum("gathered", n_topics).alias("masses"))
+            sums = partial.repartition("id").groupBy("id").agg(vector_sum("gathered", n_topics).alias("masses"))
             earlier = masses
-            masses = pin(earlier.select("id", "lang", "lemma", F.col("masses").alias("before")).join(sums, "id"))
+            before = earlier.select("id", "lang", "askers", F.col("masses").alias("before")).hint("shuffle_hash")
+            masses = pin(before.join(sums, "id").withColumn("change", change).drop("before"))
             release(earlier)
             movement = masses.groupBy("lang").agg(moved.alias("moved")).agg(F.max("moved")).first()[0] or 0
 
         model = _normalize(masses, n_topics, small)
-        return Topics(model.drop("id"), pin(blocks_with(model).applyInArrow(_text_mixes, MIXES)))
+        mixes = pin(blocks_with(model, "text_id", "lang").applyInArrow(_text_mixes, MIXES))
+    return Topics(vocabulary.join(model.select("id", "chances"), "id").drop("id"), mixes)
