@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headword.corpus.words import resolved_texts, word_lemmas
+from headword.corpus.phrase_search import count_runs
+from headword.corpus.words import word_lemmas
 from headword.functions.arrays import ahead, best_by, zip_named
 from headword.functions.language import resolve_language
+from headword.functions.packed_lists import pack_list
 from headword.functions.text import tokenize
 from headword.operators.lexicon import Lexicon
 from headword.plans.joins import fits_broadcast, lookup_join
@@ -78,36 +80,6 @@ def recurring_ngrams(texts: DataFrame, lexicon: Lexicon, max_n: int = 4, min_fre
     )
 
 
-def _ends_bit(first: Column, last: Column) -> Column:
-    """One of 64 bits, chosen by the two ends of a run of lemmas."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(first, last), F.lit(64)))
-
-
-def _candidate_runs(texts: DataFrame, phrases: DataFrame, lexicon: Lexicon, small: bool) -> DataFrame:
-    """The runs of lemmas in each text that could equal one of its batch's phrases.
-
-    A run is cut out only if the batch has a phrase of its length whose ends set the same bit. That
-    loses no match, and keeps a rare long phrase from costing its length at every position.
-    """
-    batch = ["batch_id", "lang"]
-    lengths = phrases.groupBy(*batch, F.size("run").alias("length")).agg(
-        F.bit_or(_ends_bit(F.get("run", 0), F.try_element_at("run", F.lit(-1)))).alias("ends")
-    )
-    shapes = lengths.groupBy(*batch).agg(F.collect_list(F.struct("length", "ends")).alias("shapes"))
-    searched = lookup_join(resolved_texts(texts).select(*batch, "text_id", "text"), shapes, batch, small=small)
-
-    start, length = F.col("start"), F.col("length")
-    starts = F.when(length <= F.size("lemmas"), F.sequence(F.lit(0), F.size("lemmas") - length))
-    ends = _ends_bit(F.get("lemmas", start), F.get("lemmas", start + length - 1))
-    return (
-        lexicon.lookup_lists(searched, tokenize("text"))
-        .select(*batch, "text_id", "lemmas", F.inline("shapes"))
-        .withColumn("start", F.explode(starts))
-        .where(ends.bitwiseAND(F.col("ends")) != 0)
-        .select(*batch, "text_id", F.slice("lemmas", start + 1, length).alias("run"))
-    )
-
-
 def ngram_occurrences(ngrams: DataFrame, texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Search each batch's texts for its n-grams ``(batch_id, lang, original_form)`` in any inflection.
 
@@ -117,22 +89,9 @@ def ngram_occurrences(ngrams: DataFrame, texts: DataFrame, lexicon: Lexicon) ->
     """
     asked = ngrams.select("batch_id", F.col("lang").alias("code"), "original_form").dropna().distinct()
     asked = asked.where(F.size(tokenize("original_form")) > 0).withColumn("lang", resolve_language(F.col("code")))
-    phrases = pin(lexicon.lookup_lists(asked, tokenize("original_form"), "run"))
-
-    key = ["batch_id", "lang", "run"]
-    small = fits_broadcast(phrases.select(*key))
-    candidates = _candidate_runs(texts, phrases, lexicon, small)
-    found = (
-        lookup_join(candidates, phrases.select(*key).distinct(), key, "left_semi", small=small)
-        .groupBy(*key)
-        .agg(
-            F.count("*").alias("n_matches"),
-            F.count_distinct("text_id").alias("n_texts"),
-            F.min("text_id").alias("first_text_id"),
-        )
-    )
+    phrases = pin(lexicon.lookup_lists(asked, tokenize("original_form"), "run")).withColumn("packed", pack_list("run"))
     return (
-        phrases.join(found, key, "left")
+        phrases.join(count_runs(phrases, texts, lexicon), ["batch_id", "lang", "packed"], "left")
         .fillna(0, ["n_matches", "n_texts"])
         .select("batch_id", F.col("code").alias("lang"), "original_form", "n_matches", "n_texts", "first_text_id")
     )

@@ -60,6 +60,20 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_shuffled(df: DataFrame) -> int:
+    """The rows that the plan of ``df`` wrote to shuffles when it was collected."""
+
+    def under(step) -> int:
+        if step.nodeName() == "AdaptiveSparkPlan":
+            return under(step.executedPlan())
+        if step.nodeName().endswith("QueryStage"):
+            return under(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if step.nodeName() == "Exchange" else 0
+        return own + sum(under(step.children().apply(at)) for at in range(step.children().size()))
+
+    return under(df._jdf.queryExecution().executedPlan())
+
+
 def files_under(folder: Path) -> set[Path]:
     return {path for path in Path(folder).rglob("*") if path.is_file()}
 
