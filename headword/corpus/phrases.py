@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
+from headword.corpus.batch_blocks import BATCH, BatchBlocks, batch_numbers
 from headword.corpus.phrase_search import count_runs
-from headword.corpus.words import word_lemmas
+from headword.corpus.words import resolved_texts, word_lemmas
 from headword.functions.arrays import ahead, best_by, zip_named
 from headword.functions.language import resolve_language
-from headword.functions.packed_lists import pack_list
+from headword.functions.packed_lists import pack_list, unpack_lists
 from headword.functions.text import tokenize
 from headword.operators.lexicon import Lexicon
+from headword.plans.blocks import dealt
 from headword.plans.joins import fits_broadcast, lookup_join
 from headword.plans.lineage import pin
 
@@ -49,10 +55,30 @@ def collocations(texts: DataFrame, lexicon: Lexicon, min_freq: int = 5) -> DataF
     return scored.select(*pair, "freq", F.log2(observed / expected).alias("pmi"))
 
 
-def _joined(prefix: str, n: int) -> Column:
-    """Columns ``prefix0`` and on, joined by spaces; null if any of the ``n`` is."""
-    spaced = [part for offset in range(n) for part in (F.lit(" "), F.col(f"{prefix}{offset}"))]
-    return F.concat(*spaced[1:])
+def _joined(items: pa.Array, starts: np.ndarray, n: int) -> pa.Array:
+    """The ``n`` items from each of the ``starts`` on, joined by spaces."""
+    return pc.binary_join_element_wise(*[items.take(starts + offset) for offset in range(n)], b" ")
+
+
+def _spellings(block: pa.Table, max_n: int, min_freq: int) -> pa.Table:
+    """Count how a block's phrases are written. Rare phrases are dropped only if their whole batch is here."""
+    (words, rows), (lemmas, _) = unpack_lists(block["words"]), unpack_lists(block["lemmas"])
+    batches, is_split = batch_numbers(block)[rows], block["is_split"].to_numpy()[rows]
+    is_word = words.is_valid().to_numpy(zero_copy_only=False)
+    starts, counts = np.flatnonzero(is_word), []
+    for n in range(2, max_n + 1):
+        starts = starts[is_word[starts + n - 1]]
+        forms = _joined(lemmas, starts, n)
+        phrases = batches[starts] * len(words) + forms.dictionary_encode().indices.to_numpy()
+        numbers = pa.array(phrases).dictionary_encode().indices.to_numpy()
+        kept = np.flatnonzero(is_split[starts] | (np.bincount(numbers)[numbers] >= min_freq))
+        found = {name: block[name].take(rows[starts[kept]]) for name in BATCH} | {
+            "n": np.full(len(kept), n),
+            "lemmatized_form": forms.take(kept).cast(pa.string()),
+            "written": _joined(words, starts[kept], n).cast(pa.string()),
+        }
+        counts.append(pa.table(found).group_by(list(found), use_threads=False).aggregate([([], "count_all")]))
+    return pa.concat_tables(counts).rename_columns({"count_all": "written_freq"})
 
 
 def recurring_ngrams(texts: DataFrame, lexicon: Lexicon, max_n: int = 4, min_freq: int = 2) -> DataFrame:
@@ -60,20 +86,30 @@ def recurring_ngrams(texts: DataFrame, lexicon: Lexicon, max_n: int = 4, min_fre
 
     Returns ``(batch_id, lang, n, lemmatized_form, original_form, freq)``, where ``original_form``
     is the commonest way the phrase is written. Any token that is no word breaks a phrase.
+
+    Texts are shuffled to their batch's block, where the many phrases that do not recur are dropped.
+    Only a batch that is split over blocks sends all its phrases on to be added up.
     """
-    window = {f"{name}{offset}": ahead(name, offset) for name in ("words", "lemmas") for offset in range(max_n)}
-    sizes = range(2, max_n + 1)
-    grams = [field for n in sizes for field in (F.lit(n).cast("long"), _joined("lemmas", n), _joined("words", n))]
-    key = ["batch_id", "lang", "n", "lemmatized_form"]
+
+    def count(block: pa.Table) -> pa.Table:
+        return _spellings(block, max_n, min_freq).cast(arrow_schema)
+
+    layout = BatchBlocks.for_texts(resolved_texts(texts))
+    spread = texts.select(*BATCH, "text", F.xxhash64(F.to_json(F.struct("*"))).alias("spread"))
+    placed = layout.place(word_lemmas(spread, lexicon), F.col("spread"))
+    rows = placed.select(*BATCH, "block", "is_split", *[pack_list(name).alias(name) for name in ("words", "lemmas")])
+    kinds = {"n": "long", "lemmatized_form": "string", "written": "string", "written_freq": "long"}
+    schema = rows.select(*BATCH, *[F.lit(None).cast(kind).alias(name) for name, kind in kinds.items()]).schema
+    arrow_schema = to_arrow_schema(schema)
+    spellings = dealt(rows, layout.n_blocks).groupBy("block").applyInArrow(count, schema)
+
+    # Phrases often start alike, so they sort much faster behind a hash. One shuffle by it serves both groupings.
+    key = ["key_hash", *BATCH, "n", "lemmatized_form"]
     return (
-        word_lemmas(texts, lexicon)
-        .select("batch_id", "lang", F.inline(zip_named(**window)))
-        .select("batch_id", "lang", F.stack(F.lit(len(sizes)), *grams).alias("n", "lemmatized_form", "written"))
-        .where(F.col("written").isNotNull())
+        dealt(spellings.withColumn("key_hash", F.hash(*key[1:])), layout.n_blocks, "key_hash")
         .groupBy(*key, "written")
-        .agg(F.count("*").alias("written_freq"))
-        # Phrases often start alike, so they sort much faster behind a hash.
-        .groupBy(F.xxhash64(*key).alias("key_hash"), *key)
+        .agg(F.sum("written_freq").alias("written_freq"))
+        .groupBy(*key)
         .agg(best_by("written", "written_freq").alias("original_form"), F.sum("written_freq").alias("freq"))
         .where(F.col("freq") >= min_freq)
         .drop("key_hash")
