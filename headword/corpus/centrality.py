@@ -6,14 +6,17 @@ import math
 from collections.abc import Iterator
 from itertools import islice
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headword.corpus.network import Network
-from headword.plans.joins import Join, lookup_join, repeated_join
+from headword.corpus.arc_blocks import Sweep, first_arcs, network_in_blocks
+from headword.plans.joins import lookup_join
 from headword.plans.lineage import pin, release
 
 STEPS_PER_PIN = 7
+INFLOWS = "id long, strength double, rank double, old_rank double, inflow double"
 
 
 def _chebyshev_weights(damping: float) -> Iterator[float]:
@@ -29,15 +32,18 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _step(along_arcs: Join, ranks: DataFrame, damping: float, weight: float) -> DataFrame:
+def _inflows(ranks: pa.Table, starts: np.ndarray, ends: np.ndarray, weights: np.ndarray) -> pa.Table:
+    shares, firsts = ranks["rank"].to_numpy() / ranks["strength"].to_numpy(), first_arcs(ends)
+    return ranks.take(ends[firsts]).append_column("inflow", pa.array(np.add.reduceat(shares[starts] * weights, firsts)))
+
+
+def _step(sweep: Sweep, ranks: DataFrame, damping: float, weight: float) -> DataFrame:
     """Pass rank along every arc. ``residual`` is what the plain update would add to the old rank."""
-    is_loop = F.col("id") == F.col("to")
-    own = [F.max(F.when(is_loop, F.col(name))).alias(name) for name in ("strength", "rank", "old_rank")]
-    inflow = F.sum(F.col("rank") * F.col("weight") / F.col("strength"))
-    received = along_arcs(ranks.drop("residual")).groupBy("to").agg(inflow.alias("inflow"), *own)
+    own = [F.max(name).alias(name) for name in ("strength", "rank", "old_rank")]
+    received = sweep(ranks.drop("residual"), _inflows, INFLOWS).groupBy("id").agg(F.sum("inflow").alias("inflow"), *own)
     update = (1 - damping) + damping * F.col("inflow")
     return received.select(
-        F.col("to").alias("id"),
+        "id",
         "strength",
         (weight * update + (1 - weight) * F.col("old_rank")).alias("rank"),
         F.col("rank").alias("old_rank"),
@@ -45,7 +51,7 @@ def _step(along_arcs: Join, ranks: DataFrame, damping: float, weight: float) ->
     )
 
 
-def _relative_error_bound(ranks: DataFrame, network: Network, damping: float) -> float:
+def _relative_error_bound(ranks: DataFrame, nodes: DataFrame, damping: float) -> float:
     """An upper bound on every node's relative error, proven from the residuals.
 
     The error is the residuals spread through the network just as the constant ``1 - damping`` is
@@ -56,7 +62,8 @@ def _relative_error_bound(ranks: DataFrame, network: Network, damping: float) ->
     residual = F.abs("residual")
     strength_per_rank = F.col("strength") / F.greatest("old_rank", F.lit(1 - damping))
     bound = F.least(F.max(residual), F.max(residual / F.col("strength")) * F.max(strength_per_rank))
-    per_language = ranks.join(network.nodes.select("id", "lang"), "id").groupBy("lang").agg(bound.alias("bound"))
+    langs = nodes.select("id", "lang").hint("shuffle_hash")
+    per_language = ranks.join(langs, "id").groupBy("lang").agg(bound.alias("bound"))
     [(worst,)] = per_language.agg(F.max("bound")).collect()
     return (worst or 0.0) / (1 - damping)
 
@@ -69,21 +76,20 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance must be positive")
-    network = Network.from_edges(edges)
-    sizes = network.nodes.groupBy("lang").agg(F.count("*").alias("n_nodes"), F.avg("strength").alias("average"))
-    nodes = lookup_join(network.nodes, sizes, ["lang"], small=network.small)
-    # Ranks average 1 while iterating. In an undirected network they nearly follow strength, so they start there.
-    guess = (1 - damping) + damping * F.col("strength") / F.col("average")
-    ranks = nodes.select("id", "strength", guess.alias("rank"), guess.alias("old_rank"))
-    weights, error_bound = _chebyshev_weights(damping), math.inf
-    with repeated_join(network.arcs_with_loops(), "id", network.small, then_by="to") as along_arcs:
+    with network_in_blocks(edges) as (lemmas, sweep):
+        sizes = pin(lemmas.groupBy("lang").agg(F.count("*").alias("n_nodes"), F.avg("strength").alias("average")))
+        nodes = lookup_join(lemmas, sizes, ["lang"])
+        # Ranks average 1 while iterating. In an undirected network they nearly follow strength, so they start there.
+        guess = (1 - damping) + damping * F.col("strength") / F.col("average")
+        ranks = nodes.select("id", F.col("strength").cast("double"), guess.alias("rank"), guess.alias("old_rank"))
+        weights, error_bound = _chebyshev_weights(damping), math.inf
         while error_bound > tolerance / (1 + tolerance):
             earlier = ranks
             for weight in islice(weights, STEPS_PER_PIN):
-                ranks = _step(along_arcs, ranks, damping, weight)
+                ranks = _step(sweep, ranks, damping, weight)
             ranks = pin(ranks)
             release(earlier)
-            error_bound = _relative_error_bound(ranks, network, damping)
+            error_bound = _relative_error_bound(ranks, lemmas, damping)
 
     score = (F.col("old_rank") + F.col("residual")) / F.col("n_nodes")
     return nodes.join(ranks.drop("strength"), "id").select("lang", "lemma", "strength", score.alias("score"))
