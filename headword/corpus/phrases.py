@@ -36,13 +36,19 @@ def collocations(texts: DataFrame, lexicon: Lexicon, min_freq: int = 5) -> DataF
     """
     pair = ["lang", "first_lemma", "second_lemma"]
     counts = lemma_pairs(texts, lexicon).groupBy(*pair).agg(F.count("*").alias("freq"))
-    # One more aggregation adds the margins. Those of a frequent pair are frequent too, so nothing rare is stored.
-    levels = [pair, ["lang", "first_lemma"], ["lang", "second_lemma"], ["lang"]]
-    totals = counts.groupingSets(levels, *pair).agg(F.sum("freq").alias("freq"))
-    frequent = pin(totals.where(F.col("freq") >= min_freq))
-
     has_first, has_second = F.col("first_lemma").isNotNull(), F.col("second_lemma").isNotNull()
-    scored, margins = frequent.where(has_first & has_second), frequent.where(~(has_first & has_second))
+    is_pair, is_frequent = has_first & has_second, F.col("freq") >= min_freq
+
+    # Each pair also counts towards three margins, in which null stands for any lemma.
+    any_lemma = F.lit(None).cast("string")
+    levels = counts.withColumn("first_lemma", F.explode(F.array("first_lemma", any_lemma)))
+    levels = levels.withColumn("second_lemma", F.explode(F.array("second_lemma", any_lemma)))
+    # A pair's own count is final, so the many rare pairs are dropped before the shuffle that adds up the margins.
+    totals = levels.where(is_frequent | ~is_pair).groupBy(*pair).agg(F.sum("freq").alias("freq"))
+    # The margins of a frequent pair are frequent too, so nothing rare is stored.
+    frequent = pin(totals.where(is_frequent))
+
+    scored, margins = frequent.where(is_pair), frequent.where(~is_pair)
     small = fits_broadcast(margins)
     for name, key, level in [
         ("as_first", ["lang", "first_lemma"], has_first),
