batch_lemma_counts: count each small batch behind one shuffle

Symptom: Counting lemmas per batch in 58 MB of texts shuffled 309 MB.
Evidence: Counts per form (4.5 million rows, 169 MB) and per lemma (4.0 million rows, 140 MB) each had a shuffle, and in small batches they hardly shrink.
Fix: A small batch's words are shuffled once, a row per text, and both counts finish in that task; tasks grow in number with the data, and large batches stay spread over all tasks.
Effect: at 1 GB of input CPU 912 -> 898 s, shuffle 3.19 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 2.03 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 604 -> 210 MB; at 6 GB of input CPU 4788 -> 3802 s, shuffle 17.29 -> 5.47 GB, spill 4.53 -> 0.00 GB, read 5.57 -> 12.15 GB, longest task 86 -> 37 s, peak JVM execution memory of a task 1007 -> 377 MB; with hot keys, at 1 GB of input CPU 884 -> 833 s, shuffle 2.89 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 1.99 GB, longest task 36 -> 20 s, peak JVM execution memory of a task 570 -> 172 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,13 @@ from headword.corpus.words import word_counts, word_lemmas
 from headword.functions.arrays import behind, best_by, zip_named
 from headword.functions.utc import utc_date
 from headword.operators.lexicon import Lexicon
+from headword.plans.gathering import apply_gathered
 from headword.plans.lineage import pin
 from headword.plans.ranking import top_per_group
 
+# By default, JSON that holds a very long word is read as null.
+WHOLE_JSON = {"maxStringLen": str(2**31 - 1), "mode": "FAILFAST"}
+
 
 def top_lemmas(texts: DataFrame, lexicon: Lexicon, limit: int = 100) -> DataFrame:
     """Each language's most frequent lemmas as ``(lang, lemma, place, freq, n_forms, share)``.
@@ -25,26 +31,36 @@ def top_lemmas(texts: DataFrame, lexicon: Lexicon, limit: int = 100) -> DataFram
     return top.select("lang", "lemma", "place", "freq", "n_forms", (F.col("freq") / F.col("n_words")).alias("share"))
 
 
-def word_occurrences(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+def _gathered(texts: DataFrame, n_tasks: int) -> DataFrame:
+    """Shuffle texts by batch and language. Their ``words`` travel as JSON, at about half the size of Spark's arrays."""
+    as_json = {"_lemmas": F.to_json("words.lemma"), "_forms": F.to_json("words.form")}
+    # JSON would alter a lemma that is not valid UTF-8, so a text that has one keeps its array.
+    kept = F.when(~F.is_valid_utf8(F.array_join("words.lemma", " ")), F.col("words"))
+    shuffled = texts.withColumns(as_json).withColumn("words", kept).repartition(n_tasks, "batch_id", "lang")
+    lemmas, forms = (F.from_json(name, "array<string>", WHOLE_JSON) for name in as_json)
+    return shuffled.withColumn("words", F.coalesce("words", zip_named(lemma=lemmas, form=forms))).drop(*as_json)
+
+
+def word_occurrences(texts: DataFrame, lexicon: Lexicon, n_tasks: int | None = None) -> DataFrame:
     """One row per word with its ``form`` and ``lemma``; ``once_per_text`` marks one word of each lemma in a text.
 
-    Counting the marks counts texts, so no text id has to go through a shuffle.
+    Counting the marks counts texts, so no text id has to go through a shuffle. With ``n_tasks``, a
+    batch's words of one language all come out in one of that many tasks.
     """
     words = F.filter(zip_named(lemma="lemmas", form="words"), lambda word: word["form"].isNotNull())
     ordered = word_lemmas(texts, lexicon).withColumn("words", F.sort_array(words)).drop("lemmas")
+    if n_tasks:
+        # This must follow the lookup, across which Spark forgets how rows are partitioned.
+        ordered = _gathered(ordered, n_tasks)
     lemmas = F.col("words.lemma")
     rows = ordered.select("*", F.inline(zip_named(form="words.form", lemma=lemmas, previous=behind(lemmas, 1))))
     return rows.withColumn("once_per_text", ~F.col("lemma").eqNullSafe(F.col("previous"))).drop("words", "previous")
 
 
-def batch_lemma_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
-    """Each batch's frequency table as ``(batch_id, lang, lemma, freq, n_texts, n_forms, top_form)``.
-
-    ``top_form`` is the lemma's commonest written form, for display; ties go to the smallest.
-    """
+def _count_by_batch(texts: DataFrame, lexicon: Lexicon, n_tasks: int | None = None) -> DataFrame:
     key = ["lemma", "lang", "batch_id"]
     return (
-        word_occurrences(texts, lexicon)
+        word_occurrences(texts, lexicon, n_tasks)
         .groupBy(*key, "form")
         .agg(F.count("*").alias("form_freq"), F.count_if("once_per_text").alias("n_marked"))
         .groupBy(*key)
@@ -58,6 +74,15 @@ def batch_lemma_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     )
 
 
+def batch_lemma_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Each batch's frequency table as ``(batch_id, lang, lemma, freq, n_texts, n_forms, top_form)``.
+
+    ``top_form`` is the lemma's commonest written form, for display; ties go to the smallest.
+    A small batch's words are shuffled once, text by text. A large one is counted over many tasks.
+    """
+    return apply_gathered(partial(_count_by_batch, lexicon=lexicon), texts, "batch_id", "text")
+
+
 def daily_lemma_counts(texts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Words and texts per lemma and UTC day of ``written_at``, as ``(day, lang, lemma, freq, n_texts)``."""
     dated = texts.select(utc_date("written_at").alias("day"), "lang", "text")
