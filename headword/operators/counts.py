@@ -9,11 +9,15 @@ A term or n-gram is lemmatized as one text. Where several then coincide, ``merge
 Tables are kept apart by ``group_cols`` and by the language code as given, so ``no`` and ``nb``
 share a dictionary but not their counts. ``group_cols`` defaults to ``batch_id``, if there is one.
 ``lang`` and ``strict`` are those of ``lemmatize``; if there is no language at all, terms stay untouched.
+
+With ``n_tasks``, each table is merged whole in one of that many tasks, behind one shuffle instead of two.
+Pass it only for tables that are known to be small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +27,7 @@ from headword.functions.language import with_language
 from headword.functions.text import utf16_order
 from headword.operators.lexicon import Lexicon
 from headword.operators.texts import lemmatize
+from headword.plans.gathering import apply_gathered
 
 Merge = Literal["first", "sum"]
 
@@ -38,19 +43,23 @@ def _grouping(counts: DataFrame, group_cols: Sequence[str] | None) -> Sequence[s
 
 
 def _collisions(
-    counts: DataFrame, lexicon: Lexicon, form_col: str, group_cols: Sequence[str], strict: bool
+    counts: DataFrame, lexicon: Lexicon, form_col: str, group_cols: Sequence[str], strict: bool, n_tasks: int | None
 ) -> DataFrame:
     """Per group, language and lemma: the ``first`` form with its count, ``n_forms`` and ``true_freq``."""
-    counted = counts.dropna(subset=[form_col, "freq"])
-    forms = counted.groupBy(*group_cols, "lang", F.col(form_col).alias("form")).agg(F.sum("freq").alias("freq"))
-    return (
-        lemmatize(forms, lexicon, "form", "lemma", strict=strict)
-        .groupBy("lemma", "lang", *group_cols)
-        .agg(
-            F.min_by(F.struct("form", "freq"), utf16_order("form")).alias("first"),
-            F.count("*").alias("n_forms"),
-            F.sum("freq").alias("true_freq"),
-        )
+    table, freq, order = ["lang", *group_cols], F.sum("freq").alias("freq"), utf16_order("form")
+    counted = counts.dropna(subset=[form_col, "freq"]).select(*table, F.col(form_col).alias("form"), "freq")
+    if n_tasks:
+        # The shuffle must follow the lookup, across which Spark forgets how rows are partitioned.
+        gathered = lemmatize(counted, lexicon, "form", "lemma", strict=strict).repartition(n_tasks, *table)
+        # With the order as an aggregate, both groupings share one sort and need no hash table.
+        forms = gathered.groupBy("lemma", *table, "form").agg(freq, F.min(order).alias("_order"))
+    else:
+        summed = counted.groupBy(*group_cols, "lang", "form").agg(freq)
+        forms = lemmatize(summed, lexicon, "form", "lemma", strict=strict).withColumn("_order", order)
+    return forms.groupBy("lemma", *table).agg(
+        F.min_by(F.struct("form", "freq"), "_order").alias("first"),
+        F.count("*").alias("n_forms"),
+        F.sum("freq").alias("true_freq"),
     )
 
 
@@ -62,6 +71,7 @@ def lemmatize_term_counts(
     group_cols: Sequence[str] | None = None,
     lang: Column | str | None = None,
     strict: bool = False,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Re-key rows ``(lang, term, freq)`` by lemma. Rows without a count are dropped.
 
@@ -69,7 +79,7 @@ def lemmatize_term_counts(
     ``n_terms`` and the sum of all their counts, ``true_freq``.
     """
     freq, group_cols = _merged_freq(merge, F.col("first.freq")), _grouping(counts, group_cols)
-    return _collisions(with_language(counts, lang), lexicon, "term", group_cols, strict).select(
+    return _collisions(with_language(counts, lang), lexicon, "term", group_cols, strict, n_tasks).select(
         *group_cols, "lang", "lemma", freq.alias("freq"), F.col("n_forms").alias("n_terms"), "true_freq"
     )
 
@@ -82,6 +92,7 @@ def lemmatize_ngram_counts(
     group_cols: Sequence[str] | None = None,
     lang: Column | str | None = None,
     strict: bool = False,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Collapse rows ``(lang, original_form, freq)`` by lemmatized form. Null forms are dropped.
 
@@ -89,7 +100,7 @@ def lemmatize_ngram_counts(
     the number of distinct forms ``n_forms`` and the sum of all their counts, ``true_freq``.
     """
     freq, group_cols = _merged_freq(merge, F.col("first.freq") * F.col("n_forms")), _grouping(counts, group_cols)
-    return _collisions(with_language(counts, lang), lexicon, "original_form", group_cols, strict).select(
+    return _collisions(with_language(counts, lang), lexicon, "original_form", group_cols, strict, n_tasks).select(
         *group_cols,
         "lang",
         F.col("lemma").alias("lemmatized_form"),
@@ -110,8 +121,9 @@ def lemma_totals(counts: DataFrame, lexicon: Lexicon) -> DataFrame:
 
 def merge_drift(term_counts: DataFrame, ngram_counts: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Per batch and kind of table, how far ``merge="first"`` moves the total from the true one."""
-    terms = lemmatize_term_counts(term_counts, lexicon).withColumnRenamed("n_terms", "n_forms")
-    ngrams = lemmatize_ngram_counts(ngram_counts, lexicon)
+    terms = apply_gathered(partial(lemmatize_term_counts, lexicon=lexicon), term_counts, "batch_id", "term")
+    terms = terms.withColumnRenamed("n_terms", "n_forms")
+    ngrams = apply_gathered(partial(lemmatize_ngram_counts, lexicon=lexicon), ngram_counts, "batch_id", "original_form")
     shared = ["batch_id", "n_forms", "freq", "true_freq"]
     return (
         terms.select(F.lit("terms").alias("kind"), *shared)
